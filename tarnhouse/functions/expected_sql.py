@@ -6,6 +6,11 @@ def json_of(text: str, kind: str) -> str:
     return f"if(json_type(try_cast({text} as json)) = '{kind}', try_cast({text} as json), null)"
 
 
+def json_entry(document: str, key: str) -> str:
+    """The value under a key, which is itself SQL. Of a repeated key, `->` would give the first."""
+    return f"json_extract({document}, '$.*')[-list_position(list_reverse(json_keys({document})), {key})]"
+
+
 def json_string(value: str) -> str:
     return f"if(json_type({value}) = 'VARCHAR', ({value}) ->> '$', null)"
 

@@ -87,10 +87,11 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.001) ->
         F.count("*").alias("rows"),
         *(F.call_function("approx_top_k_accumulate", name, F.lit(tracked)).alias(name) for name in columns),
     )
-    merged = partial.agg(
+    # Grouped by a constant, so that no rows give no group: merging no sketches at all would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_rows"),
         *(F.call_function("approx_top_k_combine", name, F.lit(tracked)).alias(name) for name in columns),
-    ).where(F.col("total_rows") > 0)
+    )
     tops = [
         record(column_name=F.lit(name), top=F.call_function("approx_top_k_estimate", name, F.lit(listed)))
         for name in columns

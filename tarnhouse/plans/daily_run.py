@@ -67,12 +67,16 @@ class RunReport:
     def succeeded(self) -> bool:
         return all(step.status == SUCCESS for step in self.steps)
 
+    @property
+    def problems(self) -> list[str]:
+        """One line for each error and each failed check."""
+        causes = ((step, cause) for step in self.steps for cause in (step.error, *step.failures))
+        return [f"{step.step_name}: {cause}" for step, cause in causes if cause]
+
     def raise_for_failure(self) -> None:
         """For schedulers that learn of a failure through an exception."""
-        for step in self.steps:
-            if step.status == FAILED:
-                cause = step.error or "; ".join(map(str, step.failures))
-                raise RunFailedError(f"{step.step_name} failed: {cause}")
+        if self.problems:
+            raise RunFailedError("; ".join(self.problems))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         types = {

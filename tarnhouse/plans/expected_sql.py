@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from tarnhouse.functions.expected_sql import json_integer, json_of, json_string
+from tarnhouse.functions.expected_sql import json_entry, json_integer, json_of, json_string
 from tarnhouse.models.expected_sql import CURRENT_RECORDS, OBSERVATIONS, newest, with_models
 from tarnhouse.quality.expected_sql import (
     BACKFILL_EVENTS,
@@ -144,10 +144,10 @@ left join (select source, dataset, count(*) as n from ({_OBSERVATIONS_AFTER_REPA
 group by source, dataset
 """
 
-_PAYLOAD = json_of("raw_payload", "OBJECT")
+_QUALITY = json_entry(json_of("raw_payload", "OBJECT"), "'quality'")
 EVENTS_WITH_QUALITY = f"""
-select *, {json_string(_PAYLOAD + " -> '$.quality.flag'")} as quality_flag,
-       {json_integer(_PAYLOAD + " -> '$.quality.samples'")} as quality_samples
+select *, {json_string(json_entry(_QUALITY, "'flag'"))} as quality_flag,
+       {json_integer(json_entry(_QUALITY, "'samples'"))} as quality_samples
 from ({CURRENT_RECORDS})
 """
 

@@ -47,8 +47,10 @@ def reprocess_day(lake: Lakehouse, day: date, *, take_over: bool = False) -> Dat
         changes = repaired.groupBy(*FEED).agg(
             F.count("*").alias("reprocessed_rows"), F.count_if("changed").alias("changed_rows")
         )
-        observed = _count_per_feed(observations_of(lake.raw.read()), "observations_before")
-        before, changed_rows = materialize_measured(union_all([changes, observed]), F.sum("changed_rows"))
+        raw = lake.raw.read()
+        feeds = raw.select(*FEED).distinct()
+        observed = _count_per_feed(observations_of(raw), "observations_before")
+        before, changed_rows = materialize_measured(union_all([feeds, changes, observed]), F.sum("changed_rows"))
         if changed_rows:
             lake.raw.rewrite(files, balanced(repaired, FOLDER))
         rebuild_layer(lake, SILVER)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from tarnhouse.functions.expected_sql import json_number_or_text, json_of, json_string, utc_time
+from tarnhouse.functions.expected_sql import json_entry, json_number_or_text, json_of, json_string, utc_time
 from tarnhouse.models.expected_sql import CURRENT_RECORDS, OBSERVATIONS, newest, with_models
 
 _REQUIRED = """source dataset ingestion_date loaded_at record_hash raw_payload observed_at
@@ -63,7 +63,7 @@ def replayed(records: str) -> str:
     return f"""
     select *, {json_of("raw_payload", "OBJECT")} as object,
            if(dataset = 'macro_indicator_sample', 'value', metric_name) as value_key,
-           object -> ('/' || replace(replace(value_key, '~', '~0'), '/', '~1')) as entry,
+           {json_entry("object", "value_key")} as entry,
            {json_number_or_text("entry")} as payload_value
     from ({records})
     """
@@ -147,7 +147,7 @@ select record_hash, source, dataset, payload_value, {utc_time("time_text")} as p
             when metric_value is distinct from payload_value then 'value_differs'
             when observed_at is distinct from payload_observed_at then 'time_differs'
             else 'consistent' end as verdict
-from (select *, {json_string("object -> 'observed_at'")} as time_text
+from (select *, {json_string(json_entry("object", "'observed_at'"))} as time_text
       from ({replayed(CURRENT_RECORDS)}))
 """
 

@@ -30,11 +30,11 @@ MIN_READINGS = 20
 # A tail is the usual distance from the median to the 5th or 95th percentile.
 OUTLIER_TAILS = 4.0
 NORMAL_TAILS = 1.5
-# Drift compares the last week's level with that of the series' first days with readings.
+# Drift compares the level of the week around a day with that of the series' first days.
 DRIFT_DAYS, BASELINE_DAYS = 7, 14
-# With enough peers, a drift is this many interquartile ranges beyond their shift on that day, and
-# at least half a tail. Without peers, the seasons cannot be told apart and it takes two tails.
-DRIFT_RANGES, MIN_PEERS = 4.0, 8
+# A drift exceeds the peers' shift of the same day by this many of their interquartile ranges, and
+# by this many of the series' usual daily steps. Without peers it cannot be told from a season.
+DRIFT_RANGES, DRIFT_STEPS, MIN_PEERS = 4.0, 6.0, 8
 
 
 def series_profiles(readings: DataFrame) -> DataFrame:
@@ -60,24 +60,31 @@ def series_profiles(readings: DataFrame) -> DataFrame:
 
 def drifting_days(profiled: DataFrame) -> DataFrame:
     """The days on which a sensor's level has left its early level by `drift` more than its peers'."""
-    timeline = Window.partitionBy(*SERIES).orderBy(F.unix_date("day"))
-    week = timeline.rangeBetween(1 - DRIFT_DAYS, 0)
-    is_early = F.col("day_no") <= BASELINE_DAYS
+    series = Window.partitionBy(*SERIES)
+    timeline = series.orderBy(F.unix_date("day"))
+    week = timeline.rangeBetween(-(DRIFT_DAYS // 2), DRIFT_DAYS // 2)
+    level, is_early = F.col("level"), F.col("day_no") <= BASELINE_DAYS
     # Economic series wander by nature, and no sensor is behind them.
     sensors = profiled.where((F.col("dataset") != MACRO_INDICATORS) & (F.col("tails") <= OUTLIER_TAILS))
     shifts = materialize(
         sensors.groupBy(*SERIES, "day")
-        .agg(_median("metric_value").alias("level"), F.max(F.greatest("lower_tail", "upper_tail")).alias("tail"))
+        .agg(_median("metric_value").alias("level"))
         .withColumns(
             {
                 "day_no": F.row_number().over(timeline),
-                "recent": _median("level").over(week),
+                "step": F.abs(level - F.lag(level).over(timeline)),
+                "recent": _median(level).over(week),
                 "recent_days": F.count("*").over(week),
             }
         )
-        .withColumn("early", _median(F.when(is_early, F.col("level"))).over(Window.partitionBy(*SERIES)))
+        .withColumns(
+            {
+                "shift": F.col("recent") - _median(F.when(is_early, level)).over(series),
+                "usual_step": F.avg("step").over(series),
+            }
+        )
         .where(~is_early & (F.col("recent_days") > DRIFT_DAYS // 2))
-        .select(*SERIES, "day", "tail", ((F.col("recent") - F.col("early")) / F.col("tail")).alias("shift"))
+        .select(*SERIES, "day", "shift", "usual_step")
     )
     seasons = (
         shifts.groupBy(*PEERS, "day")
@@ -85,12 +92,12 @@ def drifting_days(profiled: DataFrame) -> DataFrame:
         .where(F.col("peers") >= MIN_PEERS)
     )
     quartiles = F.col("q")
-    excess = F.col("shift") - F.zeroifnull(quartiles[1])
-    limit = F.when(quartiles.isNull(), 2.0).otherwise(F.greatest(DRIFT_RANGES * (quartiles[2] - quartiles[0]), F.lit(0.5)))
+    drift = F.col("shift") - quartiles[1]
+    limit = F.greatest(DRIFT_RANGES * (quartiles[2] - quartiles[0]), DRIFT_STEPS * F.col("usual_step"))
     return (
-        join_null_safe(shifts, seasons, [*PEERS, "day"], "left")
-        .where(F.abs(excess) > limit)
-        .select(*SERIES, "day", (excess * F.col("tail")).alias("drift"))
+        join_null_safe(shifts, seasons, [*PEERS, "day"])
+        .where(F.abs(drift) > limit)
+        .select(*SERIES, "day", drift.alias("drift"))
     )
 
 

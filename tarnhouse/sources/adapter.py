@@ -29,18 +29,20 @@ def deliver(
     records: DataFrame,
     counts: DataFrame,
     rejected: DataFrame | None = None,
-) -> None:
-    """Store a batch in Raw, in `metadata.<adapter>_counts` and in `quarantine.<adapter>`.
+) -> DataFrame:
+    """Store a batch in Raw, `quarantine.<adapter>` and `metadata.<adapter>_counts`; return its counts.
 
     Each replaces only what the same batch stored before, so a failed delivery is simply repeated.
     """
+    counts_table = lake.table(METADATA, f"{adapter}_counts")
     actions = [
         partial(lake.raw.publish, records, f"{adapter}/{batch}"),
-        partial(lake.table(METADATA, f"{adapter}_counts").put, counts, "batch", batch),
+        partial(counts_table.put, counts, "batch", batch),
     ]
     if rejected is not None:
         actions.append(partial(lake.table(QUARANTINE, adapter).put, rejected, "batch", batch))
     in_parallel(lake.spark, actions)
+    return counts_table.read().where(F.col("batch") == batch).drop("batch")
 
 
 def response_problem(is_readable: Column) -> Column:

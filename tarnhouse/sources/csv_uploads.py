@@ -14,15 +14,17 @@ from tarnhouse.functions.columns import any_null, any_of, computed_once, record
 from tarnhouse.functions.numeric import parse_number
 from tarnhouse.functions.temporal import parse_date, parse_utc_time
 from tarnhouse.jobs import job
-from tarnhouse.lakehouse import METADATA, QUARANTINE, RAW_SOURCES, Lakehouse
+from tarnhouse.lakehouse import QUARANTINE, RAW_SOURCES, Lakehouse
 from tarnhouse.session import cached
 from tarnhouse.sources.adapter import WHOLE_INPUT, deliver
 from tarnhouse.sources.inputs import load
 
+ADAPTER = "csv_uploads"
 VERDICTS = ("accepted", "malformed", "bad_type", "missing_required")
 # An upload must say where a record belongs and what it was, even if it measures nothing.
 TECHNICAL_COLUMNS = (*FOLDER, "loaded_at", "record_hash", "raw_payload")
 
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _PARSERS = {"date": parse_date, "timestamp_ntz": parse_utc_time, "double": parse_number}
 # Spark's CSV parser forgives unclosed quotes, so the shape of a line is checked separately.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -33,7 +35,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """Each line with its typed Raw columns and its `verdict`, null for headers and empty lines."""
     text = F.col("line_text")
     as_text = ", ".join(f"{name} string" for name in RAW_COLUMNS)
-    split = lines.withColumn("fields", computed_once(F.from_csv(text, as_text, {"escape": '"'})))
+    split = lines.withColumn("fields", computed_once(F.from_csv(text, as_text, _DOUBLED_QUOTES)))
 
     given = {name: F.nullif(F.col("fields")[name], F.lit("")) for name in RAW_COLUMNS}
     parsed = {name: _PARSERS[kind](given[name]) for name, kind in RAW_TYPES.items() if kind in _PARSERS}
@@ -73,9 +75,9 @@ def ingest_csv(lake: Lakehouse, lines: DataFrame, batch: str) -> DataFrame:
     """Land the accepted records, quarantine the others, and return the stored counts per file."""
     verdict = F.col("verdict")
     with cached(judge_lines(lines)) as judged:
-        deliver(
+        return deliver(
             lake,
-            "csv_uploads",
+            ADAPTER,
             batch,
             records=judged.where(verdict == "accepted"),
             rejected=judged.where(verdict != "accepted").drop(*RAW_COLUMNS),
@@ -84,8 +86,6 @@ def ingest_csv(lake: Lakehouse, lines: DataFrame, batch: str) -> DataFrame:
                 *(F.count_if(verdict == name).alias(f"{name}_count") for name in VERDICTS),
             ),
         )
-    stored = lake.table(METADATA, "csv_uploads_counts").read()
-    return stored.where(F.col("batch") == batch).drop("batch")
 
 
 @job

@@ -1,6 +1,7 @@
 """What the landing jobs and adapters return, stated in DuckDB SQL over the input tables."""
 
 from tarnhouse.functions.expected_sql import (
+    json_entry,
     json_integer,
     json_number,
     json_number_or_text,
@@ -72,8 +73,11 @@ group by all
 JSON_RECORDS = f"""
 with objects as (
     select *, {json_of("line_text", "OBJECT")} as o,
-           {json_string("o -> 'observed_at'")} as time_text,
-           {json_integer("o -> 'observed_at'")} as millis
+           {json_entry("o", "'observed_at'")} as sent_time,
+           {json_entry("o", "'metric_name'")} as sent_name,
+           {json_entry("o", "'metric_value'")} as sent_value,
+           {json_entry("o", "'location_name'")} as sent_location,
+           {json_string("sent_time")} as time_text, {json_integer("sent_time")} as millis
     from json_lines
 )
 select * from (
@@ -82,9 +86,9 @@ select * from (
            coalesce({utc_time("time_text")},
                     epoch_ms(if(millis between -62135596800000 and 253402300799999, millis, null)))
                as observed_at,
-           {json_string("o -> 'metric_name'")} as metric_name,
-           {json_number_or_text("o -> 'metric_value'")} as metric_value,
-           {json_string("o -> 'location_name'")} as location_name
+           {json_string("sent_name")} as metric_name,
+           {json_number_or_text("sent_value")} as metric_value,
+           {json_string("sent_location")} as location_name
     from objects)
 where observed_at is not null and metric_name is not null and isfinite(metric_value)
 """

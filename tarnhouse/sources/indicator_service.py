@@ -102,12 +102,12 @@ def revision_records(points: DataFrame) -> DataFrame:
     )
 
 
-def ingest_indicators(lake: Lakehouse, responses: DataFrame, batch: str) -> None:
+def ingest_indicators(lake: Lakehouse, responses: DataFrame, batch: str) -> DataFrame:
     """Land new and revised points, quarantine unreadable responses and elements, and count both."""
     with cached(judge_elements(responses)) as elements:
         records = materialize(revision_records(published_points(elements)))
         rejected = elements.where(F.col("reason").isNotNull()).drop("metric_date", "metric_value")
-        deliver(lake, ADAPTER, batch, records, outcome_counts(records, rejected), rejected)
+        return deliver(lake, ADAPTER, batch, records, outcome_counts(records, rejected), rejected)
 
 
 @job

@@ -52,14 +52,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", reason).drop("entries", "time_text")
 
 
-def ingest_json(lake: Lakehouse, lines: DataFrame, batch: str) -> None:
-    """Land the accepted lines, quarantine the others, and count both per source.
+def ingest_json(lake: Lakehouse, lines: DataFrame, batch: str) -> DataFrame:
+    """Land the accepted lines, quarantine the others, and return the counts per source.
 
     `lines` are numbered lines with the `source`, `dataset` and `received_at` of their file.
     """
     accepted = F.col("reason").isNull()
     with cached(judge_lines(lines)) as judged:
-        deliver(
+        return deliver(
             lake,
             ADAPTER,
             batch,

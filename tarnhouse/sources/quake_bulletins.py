@@ -53,7 +53,7 @@ def measure_records(reports: DataFrame) -> DataFrame:
     )
 
 
-def ingest_bulletins(lake: Lakehouse, reports: DataFrame, batch: str) -> None:
+def ingest_bulletins(lake: Lakehouse, reports: DataFrame, batch: str) -> DataFrame:
     """Land each revision once and never an outdated one; count what was landed and skipped.
 
     `reports` should hold all polls of the events in it, since only they show what is outdated.
@@ -69,7 +69,7 @@ def ingest_bulletins(lake: Lakehouse, reports: DataFrame, batch: str) -> None:
             (F.count_if(~is_landed) - F.count_if(is_landed)).alias("skipped_count"),
         )
     )
-    deliver(lake, ADAPTER, batch, measure_records(landed), counts)
+    return deliver(lake, ADAPTER, batch, measure_records(landed), counts)
 
 
 @job

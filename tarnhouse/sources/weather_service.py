@@ -105,12 +105,12 @@ def measured_records(entries: DataFrame) -> DataFrame:
     )
 
 
-def ingest_weather(lake: Lakehouse, responses: DataFrame, batch: str) -> None:
+def ingest_weather(lake: Lakehouse, responses: DataFrame, batch: str) -> DataFrame:
     """Land the measured hours, quarantine unusable responses, and count both."""
     with cached(read_bodies(responses)) as bodies:
         records = measured_records(hourly_entries(bodies))
         rejected = bodies.where(F.col("reason").isNotNull()).select(*responses.columns, "reason")
-        deliver(lake, ADAPTER, batch, records, outcome_counts(records, rejected), rejected)
+        return deliver(lake, ADAPTER, batch, records, outcome_counts(records, rejected), rejected)
 
 
 @job

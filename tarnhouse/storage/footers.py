@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -17,6 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tarnhouse.session import small_frame
 
+# Stands for timestamps in nanoseconds, as pandas writes them. Spark reads those only as integers.
+NANOSECONDS = "nanoseconds"
 _FILES_PER_TASK = 64
 
 Drift = tuple[tuple[str, str], ...]
@@ -33,13 +36,16 @@ def group_by_drift(
     expected = dict(expected)
 
     def spark_type(stored: pa.DataType) -> str:
+        if pa.types.is_timestamp(stored) and stored.unit == "ns":
+            return NANOSECONDS
         if pa.types.is_unsigned_integer(stored):
             return "decimal(20,0)" if stored.bit_width == 64 else "bigint"
         return from_arrow_type(stored, prefer_timestamp_ntz=True).simpleString()
 
     def drift_of(uri: str) -> list[list[str]]:
-        file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
-        stored = {f.name.lower(): f.type for f in pq.read_schema(path, filesystem=file_system)}
+        file_system, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@"))
+        with pq.ParquetFile(path, filesystem=file_system, coerce_int96_timestamp_unit="us") as file:
+            stored = {field.name.lower(): field.type for field in file.schema_arrow}
         found = {name: spark_type(stored[name]) for name in expected if name in stored}
         return [[name, kind] for name, kind in found.items() if kind != expected[name]]
 

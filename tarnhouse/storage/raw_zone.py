@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from tarnhouse.contract import FEED, FOLDER, RAW_COLUMNS, RAW_SCHEMA, RAW_TYPES, conform
 from tarnhouse.functions.keys import or_empty
+from tarnhouse.functions.numeric import whole_quotient
+from tarnhouse.functions.temporal import from_epoch_micros
 from tarnhouse.session import small_frame
 from tarnhouse.storage.files import Folder, glob_literal, unique_name
-from tarnhouse.storage.footers import Drift, group_by_drift
+from tarnhouse.storage.footers import NANOSECONDS, Drift, group_by_drift
 from tarnhouse.storage.journal import Journal
 from tarnhouse.storage.layout import balanced, partition_folder, scan_partitioned, write_partitioned
 from tarnhouse.storage.tables import RowCountError
@@ -196,10 +198,13 @@ class RawZone:
         return scan, {_below_root(uri): uri for uri in scan.inputFiles()}
 
     def _read_as(self, drift: Drift, patterns: Iterable[str]) -> DataFrame:
-        types = {**RAW_TYPES, BATCH_COLUMN: "string", **dict(drift)}
+        in_nanos = [name for name, kind in drift if kind == NANOSECONDS]
+        types = RAW_TYPES | {BATCH_COLUMN: "string"} | dict(drift) | dict.fromkeys(in_nanos, "bigint")
         schema = ", ".join(f"{name} {kind}" for name, kind in types.items() if kind != "void")
         paths = [f"{glob_literal(self.path)}/{pattern}" for pattern in patterns]
-        return scan_partitioned(self.spark, self.path, paths, schema)
+        return scan_partitioned(self.spark, self.path, paths, schema).withColumns(
+            {name: from_epoch_micros(whole_quotient(F.col(name), F.lit(1000))) for name in in_nanos}
+        )
 
     def _write(self, rows: DataFrame) -> str:
         write = f"tarn{unique_name()}"

@@ -53,7 +53,8 @@ class Table:
         self.spark = layer_folder.spark
         self.name = name
         self.table_format = table_format
-        self._layer_path = layer_folder.path
+        # Dropping a namespace deletes its folder, so that must not be the one with the tables.
+        self._namespace_path = f"{layer_folder.path}/_namespace"
         self._data_path = f"{layer_folder.path}/{name.table}/data"
         self._journal = Journal(layer_folder / f"{name.table}/journal")
         self._attached_no = 0
@@ -186,7 +187,7 @@ class Table:
     def _attach(self, version: Version) -> None:
         if self._attached_no == version.sequence_no:
             return
-        create_namespace(self.spark, self.name, self._layer_path)
+        create_namespace(self.spark, self.name, self._namespace_path)
         partitions = [f"{self._data_path}/{folder}" for folder in version.folders]
         register_external(
             self.spark,
