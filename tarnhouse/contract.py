@@ -44,16 +44,17 @@ def conform(rows: DataFrame, *extra: Column | str) -> DataFrame:
     its type fails the job, whether or not the session is in ANSI mode.
     """
     found = {name.lower(): kind for name, kind in rows.dtypes}
-    typed = [_typed(name, found.get(name), kind).alias(name) for name, kind in RAW_TYPES.items()]
+    typed = [
+        name if found.get(name) == kind else _cast(name, found.get(name), kind).alias(name)
+        for name, kind in RAW_TYPES.items()
+    ]
     return rows.select(*typed, *extra)
 
 
-def _typed(name: str, found: str | None, wanted: str) -> Column:
+def _cast(name: str, found: str | None, wanted: str) -> Column:
     if found is None:
         return F.lit(None).cast(wanted)
     value = F.col(name)
-    if found == wanted:
-        return value
     if (found, wanted) == ("timestamp", "timestamp_ntz"):
         return from_epoch_micros(F.unix_micros(value))
     complaint = F.concat(F.lit(f"Raw contract: {name} must be {wanted}, got "), value.cast("string"))

@@ -28,7 +28,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_null(names: Iterable[str]) -> Column:
-    return any_of(F.col(name).isNull() for name in names)
+    return F.expr(" or ".join(f"`{name}` is null" for name in names))
 
 
 def computed_once(value: Column) -> Column:

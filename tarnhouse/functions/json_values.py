@@ -6,14 +6,18 @@ judged on what they really sent, so here a value keeps its JSON type and broken
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.columns import computed_once
 from tarnhouse.functions.numeric import parse_number
 
+JSON_OBJECT = "map<string, variant>"
+JSON_ARRAY = "array<variant>"
 
-def parse_json(text: Column) -> Column:
-    """The text as a VARIANT, or null unless all of it is one valid JSON value.
+
+def with_json(rows: DataFrame, name: str, text: str, kind: str = "variant") -> DataFrame:
+    """Add the column `text`, parsed as `kind`. Null unless all of it is one such JSON value.
 
     Where an object repeats a key, the last value counts. Spark offers that only as a session
     setting, which this function turns on.
@@ -21,35 +25,21 @@ def parse_json(text: Column) -> Column:
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as
     `[text,n]`, with n a hash of the text: n arrives in second place only if nothing trailed.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.transform(F.array(sealed), unseal)[0]
-
-
-def json_object(text: Column) -> Column:
-    """The top-level entries as a map of VARIANTs, or null unless the text is a JSON object."""
-    return parse_json(text).try_cast("map<string, variant>")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    is_intact = F.try_variant_get(name, "$[1]", "bigint") == seal
+    value = F.when(is_intact, F.try_variant_get(name, "$[0]", kind))
+    pairs = rows.withColumn(name, computed_once(F.try_parse_json(sealed)))
+    return pairs.withColumn(name, computed_once(value))
 
 
 def json_type(value: Column) -> Column:
     """One of string, number, boolean, null, object and array."""
-    names = {
-        "STR": "string",
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "VOI": "null",
-        "OBJ": "object",
-        "ARR": "array",
-    }
-    by_spark_type = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
+    by_spark_type = F.expr(
+        """map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
+               'BOO', 'boolean', 'VOI', 'null', 'OBJ', 'object', 'ARR', 'array')"""
+    )
     return by_spark_type[F.schema_of_variant(value).substr(1, 3)]
 
 

@@ -13,7 +13,7 @@ from tarnhouse.lakehouse import METADATA, SILVER, Lakehouse, publish
 from tarnhouse.models.gold import DAILY_MARTS, mart_name
 from tarnhouse.models.silver import is_observation
 from tarnhouse.models.staging import current_measurements, current_records
-from tarnhouse.operators.timelines import collapse_runs
+from tarnhouse.operators.timelines import Timelines, crowded_keys
 from tarnhouse.sources.inputs import load_raw
 
 
@@ -21,7 +21,8 @@ def record_versions(raw: DataFrame) -> DataFrame:
     """One row for each period in which a record said the same thing, however often it was loaded."""
     dated = raw.drop("raw_payload").where(~any_null(["record_hash", "loaded_at"]))
     loads = current_records(dated, within=["loaded_at"]).select("record_hash", "loaded_at", *CONTENT_COLUMNS)
-    return collapse_runs(loads, ["record_hash"], ["loaded_at"], CONTENT_COLUMNS).select(
+    timelines = Timelines(["record_hash"], ["loaded_at"], crowded_keys(dated, "record_hash"))
+    return timelines.collapse_runs(loads, CONTENT_COLUMNS).select(
         "record_hash",
         F.col("run_no").alias("version_no"),
         *CONTENT_COLUMNS,

@@ -9,9 +9,8 @@ from tarnhouse.functions.geo import is_located
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import METADATA, SILVER, Lakehouse, publish
 from tarnhouse.operators.latest import latest_by_key
-from tarnhouse.operators.timelines import with_earlier_max
 from tarnhouse.session import in_parallel
-from tarnhouse.sources.indicator_service import POINT, RESPONSE_ORDER, judge_elements, published_points
+from tarnhouse.sources.indicator_service import POINT, RESPONSE_ORDER, judge_elements, point_timelines, published_points
 from tarnhouse.sources.inputs import load
 from tarnhouse.sources.quake_bulletins import is_deleted
 from tarnhouse.sources.weather_service import METRICS, hourly_entries, read_bodies
@@ -55,13 +54,14 @@ def earthquake_events(reports: DataFrame) -> DataFrame:
     return events.where(~is_deleted()).withColumns(coordinates).drop("loaded_at")
 
 
-def macro_indicators(elements: DataFrame) -> DataFrame:
+def macro_indicators(responses: DataFrame) -> DataFrame:
     """Each series and date with its first and latest value, and how often it was revised."""
-    points = published_points(elements.drop("original")).withColumn(
+    points = published_points(judge_elements(responses).drop("original")).withColumn(
         "sighting", F.struct(*RESPONSE_ORDER, "metric_value")
     )
     return (
-        with_earlier_max(points, POINT, RESPONSE_ORDER, "sighting", "previous")
+        point_timelines(responses)
+        .with_earlier_max(points, "sighting", "previous")
         .groupBy(*POINT)
         .agg(
             F.max("sighting")["metric_value"].alias("metric_value"),
@@ -108,6 +108,6 @@ def silver_earthquake_events(spark: SparkSession, data_dir: str, lake: Lakehouse
 @job
 def silver_macro_indicators(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Publish each point of each economic series with its first and its latest value."""
-    elements = judge_elements(load(spark, data_dir, "indicator_responses"))
-    lake = lake or Lakehouse.scratch(spark)
-    return _publish_with_losses(lake, "silver_macro_indicators", macro_indicators(elements), elements)
+    responses = load(spark, data_dir, "indicator_responses")
+    points, elements = macro_indicators(responses), judge_elements(responses)
+    return _publish_with_losses(lake or Lakehouse.scratch(spark), "silver_macro_indicators", points, elements)

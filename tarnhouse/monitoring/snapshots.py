@@ -12,7 +12,7 @@ from tarnhouse.lakehouse import METADATA, Lakehouse, publish
 from tarnhouse.operators.ancestry import walk_up
 from tarnhouse.operators.joins import join_null_safe
 from tarnhouse.operators.latest import latest_by_key
-from tarnhouse.operators.timelines import with_recency_rank
+from tarnhouse.operators.timelines import Timelines, crowded_keys
 from tarnhouse.sources.inputs import load
 
 # A table's current snapshot is its greatest in this order.
@@ -46,7 +46,8 @@ def expiry_plan(snapshots: DataFrame, keep_days: int = 7, keep_minimum: int = 3)
     cutoff = snapshots.agg(F.max("committed_at") - micros(keep_days * DAY)).scalar()
     dated = snapshots.select("snapshot_id", "table_name", "committed_at")
     recent = dated.where(F.col("committed_at") > cutoff).groupBy("table_name").count()
-    ranked = with_recency_rank(dated, ["table_name"], COMMIT_ORDER, "recency_rank")
+    histories = Timelines(["table_name"], COMMIT_ORDER, crowded_keys(dated, "table_name"))
+    ranked = histories.with_recency_rank(dated, "recency_rank")
     rank, recent_count = F.col("recency_rank"), F.zeroifnull("count")
     decision = (
         F.when(rank <= recent_count, "keep_recent")

@@ -22,7 +22,6 @@ def latest_by_key(
     still sends one row per task. The winner doesn't depend on how the rows are partitioned.
     """
     kept = [name for name in rows.columns if name not in totals]
-    ranked = [*order, *(name for name in kept if name not in (*keys, *order))]
+    ranked = [name for name in dict.fromkeys([*order, *kept]) if name not in keys]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_row"), *named(totals))
-    columns = [name if name in keys else F.col("_row")[name].alias(name) for name in kept]
-    return winners.select(*columns, *totals)
+    return winners.select("*", "_row.*").select(*kept, *totals)

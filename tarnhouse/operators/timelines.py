@@ -1,150 +1,168 @@
-"""Ordered computations over each key's timeline that never sort a whole key in one task.
+"""Ordered computations over each key's timeline that never sort a crowded key in one task.
 
-A window partitioned by the key alone would send a hot key's entire history to one task. Here
-each minute of a key is worked on separately and reduced to one summary row. Only the summaries,
-at most one per minute of the calendar, meet to tell each minute what lies before and after it.
-
-`order` starts with a timestamp and is unique within a key. Keys and that timestamp are not null.
+A window partitioned by the key alone would send a hot key's entire history to one task. Here a
+crowded key is cut into segments of a minute, each worked on separately and reduced to one summary
+row. Only the summaries, at most one per minute of the calendar, meet to tell each segment what
+lies before and after it. Any other key is a single segment and costs no more than a plain window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import record
+from tarnhouse.functions.keys import bucket_of
 from tarnhouse.functions.temporal import MINUTE, time_slot
 
+_BUCKETS = 65_536
+
+
+def crowded_keys(rows: DataFrame, *keys: str, limit: int = 100_000) -> Column | None:
+    """A condition that holds for keys with very many rows, or None if there are none.
+
+    Rows are counted per hash bucket, not per key, so the counts are few whatever the input. A
+    bucket is crowded above `limit` rows and twice its even share; its other keys are split too.
+    """
+    bucket = bucket_of(_BUCKETS, *keys)
+    is_large = F.col("count") > limit
+    counts = rows.groupBy(bucket.alias("bucket")).count()
+    large = dict(counts.groupBy(F.when(is_large, F.col("bucket"))).sum("count").collect())
+    even_share = sum(large.values()) / _BUCKETS
+    crowded = [number for number, count in large.items() if number is not None and count > 2 * even_share]
+    return bucket.isin(crowded) if crowded else None
+
+
+@dataclass(frozen=True, eq=False)
+class Timelines:
+    """`order` starts with a timestamp and is unique within a key. Neither holds nulls.
 
-def with_recency_rank(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    """Add each row's position in its key, from 1, newest first."""
-    rows, segment = _segmented(rows, keys, order)
-    later_minutes = _preceding(Window.partitionBy(*keys).orderBy(F.desc("_minute")))
-    offsets = (
-        rows.groupBy(*segment)
-        .count()
-        .select(*segment, F.sum("count").over(later_minutes).alias("_offset"))
-    )
-    position = F.row_number().over(Window.partitionBy(*segment).orderBy(*map(F.desc, order)))
-    return (
-        rows.withColumn(name, position)
-        .join(offsets, segment)
-        .withColumn(name, F.col(name) + F.zeroifnull("_offset"))
-        .drop("_minute", "_offset")
-    )
-
-
-def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the greatest `value` among the earlier rows of each row's key; null for the first."""
-    rows, segment = _segmented(rows, keys, order)
-    earlier_minutes = _preceding(Window.partitionBy(*keys).orderBy("_minute"))
-    carried = (
-        rows.groupBy(*segment)
-        .agg(F.max(value).alias("_max"))
-        .select(*segment, F.max("_max").over(earlier_minutes).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    earlier_rows = _preceding(Window.partitionBy(*segment).orderBy(*order))
-    return (
-        rows.withColumn(name, F.max(value).over(earlier_rows))
-        .join(carried, segment, "left")
-        .withColumn(name, F.greatest(name, "_carried"))
-        .drop("_minute", "_carried")
-    )
-
-
-def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """The first row of each run of consecutive rows with equal `values`, null equalling null.
-
-    Adds `run_no`, from 1 in each key; `run_length`, its rows; and `next_run_at`, the time at
-    which the next run starts, null for the last.
+    `is_crowded` depends on the keys alone. It decides how the work is split, never its result.
     """
-    columns = rows.columns
-    rows, segment = _segmented(rows, keys, order)
-    pieces = _runs_within_minutes(rows, segment, order, values)
-    joined = pieces.join(_surroundings(pieces, keys), segment, "left").withColumns(
-        {name: F.zeroifnull(name) for name in ("_continues", "_runs_before", "_rows_before")}
-    )
-    rows_before = F.col("_rows_before")
-    end = F.coalesce(
-        rows_before + F.col("_next.position"),
-        F.col("_later_run.position"),
-        F.coalesce("_key_rows", "_minute_rows") + 1,
-    )
-    return joined.where(F.col("_piece") > F.col("_continues")).select(
-        *columns,
-        (F.col("_runs_before") + F.col("_piece") - F.col("_continues")).alias("run_no"),
-        (end - rows_before - F.col("_start.position")).alias("run_length"),
-        F.coalesce("_next.at", "_later_run.at").alias("next_run_at"),
-    )
-
-
-def _runs_within_minutes(
-    rows: DataFrame, segment: Sequence[str], order: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """The rows that would start a run if each minute stood alone."""
-    minute = Window.partitionBy(*segment).orderBy(*order)
-    whole_minute = minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = rows.withColumn("_value", F.struct(*values)).withColumns(
-        {
-            "_start": record(position=F.row_number().over(minute), at=F.col(order[0])),
-            "_minute_rows": F.count("*").over(whole_minute),
-            "_repeats": F.col("_value").eqNullSafe(F.lag("_value").over(minute)),
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    is_crowded: Column | None
+
+    def with_recency_rank(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's position in its key, from 1, newest first."""
+        rows = self._segmented(rows)
+        sizes = self._summaries(rows, F.count("*").alias("rows"))
+        offsets = sizes.select(*self._segment, F.sum("rows").over(self._later).alias("_offset"))
+        newest_first = Window.partitionBy(*self._segment).orderBy(*map(F.desc, self.order))
+        return (
+            rows.withColumn(name, F.row_number().over(newest_first))
+            .join(offsets, self._segment, "left")
+            .withColumn(name, F.col(name) + F.zeroifnull("_offset"))
+            .drop("_minute", "_offset")
+        )
+
+    def with_earlier_max(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the greatest `value` among the earlier rows of each row's key; null for the first."""
+        rows = self._segmented(rows)
+        maxima = self._summaries(rows, F.max(value).alias("max"))
+        carried = maxima.select(*self._segment, F.max("max").over(self._earlier).alias("_carried"))
+        return (
+            rows.withColumn(name, F.max(value).over(_preceding(self._within)))
+            .join(carried, self._segment, "left")
+            .withColumn(name, F.greatest(name, "_carried"))
+            .drop("_minute", "_carried")
+        )
+
+    def collapse_runs(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
+        """The first row of each run of consecutive rows with equal `values`, null equalling null.
+
+        Adds `run_no`, from 1 in each key; `run_length`, its rows; and `next_run_at`, the time at
+        which the next run starts, null for the last.
+        """
+        pieces = self._runs_within_segments(rows, values)
+        return (
+            pieces.join(self._surroundings(pieces), self._segment, "left")
+            .fillna(0, ["_continues", "_runs_before", "_rows_before"])
+            .where("_piece > _continues")
+            .selectExpr(
+                *rows.columns,
+                "_runs_before + _piece - _continues as run_no",
+                """coalesce(_rows_before + _next.position, _later_run.position, _key_rows + 1,
+                            _segment_rows + 1) - (_rows_before + _start.position) as run_length""",
+                "coalesce(_next.at, _later_run.at) as next_run_at",
+            )
+        )
+
+    def _runs_within_segments(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
+        """The rows that would start a run if each segment stood alone."""
+        within, value = self._within, F.col("_value")
+        whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        marks = {
+            "_start": record(position=F.row_number().over(within), at=F.col(self.order[0])),
+            "_segment_rows": F.count("*").over(whole),
+            "_repeats": value.eqNullSafe(F.lag(value).over(within)),
         }
-    )
-    return marked.where(~F.col("_repeats")).withColumns(
-        {"_piece": F.row_number().over(minute), "_next": F.lead("_start").over(minute)}
-    )
-
-
-def _surroundings(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each minute of a key that has several: what came before it and which run follows it."""
-    timeline = Window.partitionBy(*keys).orderBy("_minute")
-    earlier = _preceding(timeline)
-    later = _preceding(Window.partitionBy(*keys).orderBy(F.desc("_minute")))
-    minutes = (
-        pieces.groupBy(*keys, "_minute")
-        .agg(
+        return (
+            self._segmented(rows)
+            .withColumn("_value", F.struct(*values))
+            .withColumns(marks)
+            .where("not _repeats")
+            .withColumns({"_piece": F.row_number().over(within), "_next": F.lead("_start").over(within)})
+        )
+
+    def _surroundings(self, pieces: DataFrame) -> DataFrame:
+        """For each segment of a crowded key: what came before it, and which run follows it."""
+        timeline = Window.partitionBy(*self.keys).orderBy("_minute")
+        continues = F.col("first._value").eqNullSafe(F.lag("last_value").over(timeline))
+        segments = self._summaries(
+            pieces,
             F.min_by(F.struct("_value", "_start", "_next"), "_piece").alias("first"),
             F.max_by("_value", "_piece").alias("last_value"),
             F.count("*").alias("pieces"),
-            F.max("_minute_rows").alias("rows"),
+            F.max("_segment_rows").alias("rows"),
+        ).withColumns(
+            {
+                "_continues": continues.cast("int"),
+                "_rows_before": F.coalesce(F.sum("rows").over(self._earlier), F.lit(0)),
+            }
         )
-        .withColumn("_key_rows", F.sum("rows").over(Window.partitionBy(*keys)))
-        .where(F.col("_key_rows") > F.col("rows"))
-    )
-    continues = F.col("first._value").eqNullSafe(F.lag("last_value").over(timeline))
-    minutes = minutes.withColumns(
-        {
-            "_continues": continues.cast("int"),
-            "_rows_before": F.coalesce(F.sum("rows").over(earlier), F.lit(0)),
-        }
-    )
-    opening = F.when(F.col("_continues") == 0, F.col("first._start")).otherwise(F.col("first._next"))
-    first_run = opening.withField("position", opening["position"] + F.col("_rows_before"))
-    return minutes.select(
-        *keys,
-        "_minute",
-        "_continues",
-        "_rows_before",
-        "_key_rows",
-        F.sum(F.col("pieces") - F.col("_continues")).over(earlier).alias("_runs_before"),
-        F.min(first_run).over(later).alias("_later_run"),
-    )
-
-
-def _segmented(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, list[str]]:
-    return rows.withColumn("_minute", time_slot(F.col(order[0]), MINUTE)), [*keys, "_minute"]
+        opening = F.expr("if(_continues = 0, first._start, first._next)")
+        first_run = opening.withField("position", opening["position"] + F.col("_rows_before"))
+        return segments.select(
+            *self._segment,
+            "_continues",
+            "_rows_before",
+            F.sum("rows").over(Window.partitionBy(*self.keys)).alias("_key_rows"),
+            F.sum(F.expr("pieces - _continues")).over(self._earlier).alias("_runs_before"),
+            F.min(first_run).over(self._later).alias("_later_run"),
+        )
+
+    def _segmented(self, rows: DataFrame) -> DataFrame:
+        minute = time_slot(F.col(self.order[0]), MINUTE)
+        return rows.withColumn("_minute", F.when(self._crowded, minute).otherwise(0))
+
+    def _summaries(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """With no crowded key these are plainly empty, and the optimizer drops their join."""
+        return rows.where(self._crowded).groupBy(*self._segment).agg(*aggregates)
+
+    @property
+    def _crowded(self) -> Column:
+        return F.lit(False) if self.is_crowded is None else self.is_crowded
+
+    @property
+    def _segment(self) -> list[str]:
+        return [*self.keys, "_minute"]
+
+    @property
+    def _within(self) -> WindowSpec:
+        return Window.partitionBy(*self._segment).orderBy(*self.order)
+
+    @property
+    def _earlier(self) -> WindowSpec:
+        return _preceding(Window.partitionBy(*self.keys).orderBy("_minute"))
+
+    @property
+    def _later(self) -> WindowSpec:
+        return _preceding(Window.partitionBy(*self.keys).orderBy(F.desc("_minute")))
 
 
 def _preceding(window: WindowSpec) -> WindowSpec:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.columns import any_null, record
+from tarnhouse.functions.columns import any_null
 from tarnhouse.lakehouse import Lakehouse
 from tarnhouse.models.gold import GOLD_MODELS
 from tarnhouse.models.model import Model
@@ -76,35 +76,28 @@ def failure_counts(rows: DataFrame, model: Model, within: Sequence[str] = ()) ->
     All not-null checks share one scan, whose filter lets Parquet skip row groups without nulls.
     """
 
-    def as_results(counts: DataFrame, check_name: str, columns: Sequence[str]) -> DataFrame:
-        results = [
-            record(
-                layer=F.lit(model.layer),
-                model=F.lit(model.name),
-                column_name=F.lit(name),
-                check_name=F.lit(check_name),
-                failures=F.col(f"failures_{name}"),
-            )
-            for name in columns
-        ]
-        return counts.select(*within, F.inline(F.array(*results)))
-
-    parts = []
+    def count(offenders: DataFrame, check_name: str, failures: dict[str, str]) -> DataFrame:
+        by_column = ", ".join(f"'{name}', {aggregate}" for name, aggregate in failures.items())
+        counts = offenders.groupBy(*within).agg(F.expr(f"map({by_column}) as by_column"))
+        return counts.selectExpr(
+            *within,
+            f"'{model.layer}' as layer",
+            f"'{model.name}' as model",
+            f"'{check_name}' as check_name",
+            "explode(by_column) as (column_name, failures)",
+        )
+
+    parts = [count(repeated_values(rows, name, within), "unique", {name: "count(*)"}) for name in model.unique]
     if model.not_null:
-        nulls = [F.count_if(F.col(name).isNull()).alias(f"failures_{name}") for name in model.not_null]
-        counts = rows.where(any_null(model.not_null)).groupBy(*within).agg(*nulls)
-        parts.append(as_results(counts, "not_null", model.not_null))
-    for name in model.unique:
-        repeats = repeated_values(rows, name, within)
-        counts = repeats.groupBy(*within).agg(F.count("*").alias(f"failures_{name}"))
-        parts.append(as_results(counts, "unique", [name]))
+        nulls = {name: f"count_if(`{name}` is null)" for name in model.not_null}
+        parts.append(count(rows.where(any_null(model.not_null)), "not_null", nulls))
     return union_all(parts)
 
 
 def check_models(lake: Lakehouse, models: Iterable[Model]) -> CheckReport:
     """Run all checks of the published models in one Spark query. A failure stops no other check."""
     counts = union_all(failure_counts(model.read(lake), model) for model in models)
-    return CheckReport(tuple(CheckResult(*row) for row in counts.collect()))
+    return CheckReport(tuple(CheckResult(**row.asDict()) for row in counts.collect()))
 
 
 def check_layers(lake: Lakehouse, *layers: str) -> CheckReport:

@@ -109,7 +109,8 @@ def faulty_readings(observations: DataFrame) -> DataFrame:
     """
     value = F.col("metric_value")
     readings = materialize(observations.select("record_hash", *SERIES, "observed_at", value))
-    profiled = join_null_safe(readings, series_profiles(readings), SERIES, "left").withColumns(
+    profiles = materialize(series_profiles(readings))
+    profiled = join_null_safe(readings, profiles, SERIES, "left").withColumns(
         {"day": day_of("observed_at"), "tails": _tails(value)}
     )
     is_outlier, conversion = F.col("tails") > OUTLIER_TAILS, _best_conversion(value)
@@ -120,7 +121,7 @@ def faulty_readings(observations: DataFrame) -> DataFrame:
         .when(F.col("drift").isNotNull(), _finding("drift", value - F.col("drift")))
     )
     return (
-        join_null_safe(profiled, drifting_days(profiled), [*SERIES, "day"], "left")
+        join_null_safe(profiled, materialize(drifting_days(profiled)), [*SERIES, "day"], "left")
         .where(~is_finite(value) | is_outlier | F.col("drift").isNotNull())
         .withColumn("finding", finding)
         .select(*readings.columns, "finding.*", F.col("median").alias("usual_value"), "tails")

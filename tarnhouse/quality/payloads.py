@@ -6,19 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.contract import FEED, MACRO_INDICATORS
-from tarnhouse.functions.columns import any_null, computed_once
-from tarnhouse.functions.json_values import as_number_or_numeric_text, as_string, json_object, json_type
+from tarnhouse.functions.columns import any_null
+from tarnhouse.functions.json_values import JSON_OBJECT, as_number_or_numeric_text, as_string, json_type, with_json
 from tarnhouse.functions.temporal import parse_zoned_time
 from tarnhouse.jobs import job
 from tarnhouse.models.staging import current_records
 from tarnhouse.operators.joins import join_null_safe
-from tarnhouse.sources.inputs import load_raw
+from tarnhouse.sources.inputs import load_raw, spread
 from tarnhouse.storage.shared import materialize
 
 
 def with_payload_entries(records: DataFrame) -> DataFrame:
     """Add `entries`: the payload's top-level values by key, null unless it is a JSON object."""
-    return records.withColumn("entries", computed_once(json_object(F.col("raw_payload"))))
+    return with_json(records, "entries", "raw_payload", JSON_OBJECT)
 
 
 def payload_value() -> Column:
@@ -78,4 +78,4 @@ def payload_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields of each feed's payloads, and when they appear, vanish or change type."""
-    return payload_fields(load_raw(spark, data_dir))
+    return payload_fields(spread(load_raw(spark, data_dir)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,10 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Threads share a session's settings, so a scoped one lasts until the last of its blocks ends.
+_open_scopes: list[tuple[int, str]] = []
+_scopes_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,24 +42,20 @@ def build_session(
 @contextmanager
 def scoped_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Use a tuning value inside the block, unless the session has chosen its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, str(value))
+    scope = (id(spark), key)
+    with _scopes_lock:
+        is_ours = scope in _open_scopes or spark.conf.get(key, None) is None
+        if is_ours:
+            spark.conf.set(key, str(value))
+            _open_scopes.append(scope)
     try:
         yield
     finally:
-        spark.conf.unset(key)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read; lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+        if is_ours:
+            with _scopes_lock:
+                _open_scopes.remove(scope)
+                if scope not in _open_scopes:
+                    spark.conf.unset(key)
 
 
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

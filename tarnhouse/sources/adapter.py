@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tarnhouse.contract import RAW_COLUMNS
 from tarnhouse.functions.temporal import day_of
 from tarnhouse.lakehouse import METADATA, QUARANTINE, Lakehouse
-from tarnhouse.session import in_parallel
+from tarnhouse.session import in_parallel, small_frame
+from tarnhouse.sources.inputs import spread
 
 # The batch under which a ready-made job ingests a whole input table.
 WHOLE_INPUT = "all"
@@ -27,22 +28,42 @@ def deliver(
     adapter: str,
     batch: str,
     records: DataFrame,
-    counts: DataFrame,
     rejected: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Store a batch in Raw, `quarantine.<adapter>` and `metadata.<adapter>_counts`; return its counts.
+    """Store a batch in Raw, `quarantine.<adapter>` and `metadata.<adapter>_counts`.
 
     Each replaces only what the same batch stored before, so a failed delivery is simply repeated.
+    Returns the stored counts. Unless given, they tell how many records were `ingested` and how
+    many inputs were rejected for each `reason`.
     """
-    counts_table = lake.table(METADATA, f"{adapter}_counts")
-    actions = [
-        partial(lake.raw.publish, records, f"{adapter}/{batch}"),
-        partial(counts_table.put, counts, "batch", batch),
-    ]
-    if rejected is not None:
-        actions.append(partial(lake.table(QUARANTINE, adapter).put, rejected, "batch", batch))
-    in_parallel(lake.spark, actions)
-    return counts_table.read().where(F.col("batch") == batch).drop("batch")
+
+    def store(layer: str, name: str, rows: DataFrame | None) -> DataFrame | None:
+        if rows is None:
+            return None
+        table = lake.table(layer, name)
+        return table.read_version(table.put(rows, "batch", batch), [batch]).drop("batch")
+
+    store_counts = partial(store, METADATA, f"{adapter}_counts")
+    landed, quarantined, stored_counts = in_parallel(
+        lake.spark,
+        [
+            partial(lake.raw.publish, records, f"{adapter}/{batch}"),
+            partial(store, QUARANTINE, adapter, rejected),
+            partial(store_counts, counts),
+        ],
+    )
+    if counts is not None:
+        return stored_counts
+    outcomes = small_frame(lake.spark, [("ingested", landed)], "outcome string, rows_count bigint")
+    if quarantined is not None:
+        outcomes = outcomes.union(quarantined.groupBy("reason").count())
+    return store_counts(outcomes)
+
+
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """Each stored answer of a web service once."""
+    return spread(responses, "response_id").distinct()
 
 
 def response_problem(is_readable: Column) -> Column:
@@ -55,9 +76,3 @@ def response_problem(is_readable: Column) -> Column:
 def landed_records(lake: Lakehouse, adapter: str, batch: str) -> DataFrame:
     """What a delivered batch put into the Raw zone, read back from its files."""
     return lake.raw.read_batch(f"{adapter}/{batch}")
-
-
-def outcome_counts(records: DataFrame, rejected: DataFrame) -> DataFrame:
-    """How many records were `ingested`, and how many inputs were rejected for each reason."""
-    outcomes = records.select(F.lit("ingested").alias("outcome")).union(rejected.select("reason"))
-    return outcomes.groupBy("outcome").agg(F.count("*").alias("rows_count"))

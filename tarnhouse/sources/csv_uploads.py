@@ -15,9 +15,9 @@ from tarnhouse.functions.numeric import parse_number
 from tarnhouse.functions.temporal import parse_date, parse_utc_time
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import QUARANTINE, RAW_SOURCES, Lakehouse
-from tarnhouse.session import cached
 from tarnhouse.sources.adapter import WHOLE_INPUT, deliver
-from tarnhouse.sources.inputs import load
+from tarnhouse.sources.inputs import load, spread
+from tarnhouse.storage.shared import materialize, work_scope
 
 ADAPTER = "csv_uploads"
 VERDICTS = ("accepted", "malformed", "bad_type", "missing_required")
@@ -56,25 +56,28 @@ def load_seed(lake: Lakehouse, lines: DataFrame) -> DataFrame:
 
     `quarantine.refused_seed_files` names each other file with its first offending line.
     """
-    judged = judge_lines(lines)
-    offence = record(line_no=F.col("line_no"), verdict=F.col("problem"), line_text=F.col("line_text"))
-    refused = lake.publish(
-        QUARANTINE,
-        "refused_seed_files",
-        judged.withColumn("problem", computed_once(F.col("verdict")))
-        .where(F.col("problem").isin("malformed", "bad_type"))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("offending_lines"), F.min(offence).alias("first"))
-        .select("file_id", "offending_lines", "first.*"),
-    )
-    records = judge_lines(lines.where("line_no != 1 and line_text != ''").join(refused, "file_id", "anti"))
-    return lake.publish(RAW_SOURCES, "raw_source_events", records.select(*RAW_COLUMNS))
+    verdict = F.col("verdict")
+    with work_scope(lake.spark):
+        judged = materialize(judge_lines(spread(lines)))
+        offences = (
+            judged.where(verdict.isin("malformed", "bad_type"))
+            .groupBy("file_id")
+            .agg(
+                F.count("*").alias("offending_lines"),
+                F.min(F.struct("line_no", "verdict", "line_text")).alias("first"),
+            )
+            .select("file_id", "offending_lines", "first.*")
+        )
+        refused = lake.publish(QUARANTINE, "refused_seed_files", offences)
+        records = judged.where(verdict.isNotNull()).join(refused, "file_id", "anti")
+        return lake.publish(RAW_SOURCES, "raw_source_events", records.select(*RAW_COLUMNS))
 
 
 def ingest_csv(lake: Lakehouse, lines: DataFrame, batch: str) -> DataFrame:
     """Land the accepted records, quarantine the others, and return the stored counts per file."""
     verdict = F.col("verdict")
-    with cached(judge_lines(lines)) as judged:
+    with work_scope(lake.spark):
+        judged = materialize(judge_lines(spread(lines)))
         return deliver(
             lake,
             ADAPTER,

@@ -7,25 +7,24 @@ from pyspark.sql import functions as F
 
 from tarnhouse.contract import MACRO_INDICATORS
 from tarnhouse.functions.columns import computed_once, record
-from tarnhouse.functions.json_values import as_string, parse_json
+from tarnhouse.functions.json_values import JSON_ARRAY, as_string, with_json
 from tarnhouse.functions.keys import record_identity
 from tarnhouse.functions.numeric import parse_plain_decimal
 from tarnhouse.functions.temporal import iso_text, parse_day_first_date
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import Lakehouse
 from tarnhouse.operators.latest import latest_by_key
-from tarnhouse.operators.timelines import collapse_runs
-from tarnhouse.session import cached
+from tarnhouse.operators.timelines import Timelines, crowded_keys
 from tarnhouse.sources.adapter import (
     WHOLE_INPUT,
     deliver,
+    distinct_responses,
     landed_records,
-    outcome_counts,
     raw_records,
     response_problem,
 )
 from tarnhouse.sources.inputs import load
-from tarnhouse.storage.shared import materialize
+from tarnhouse.storage.shared import materialize, work_scope
 
 ADAPTER = "indicator_service"
 POINT = ("series_id", "metric_date")
@@ -47,8 +46,7 @@ def judge_elements(responses: DataFrame) -> DataFrame:
     )
     is_usable = F.col("reason").isNull()
     return (
-        responses.distinct()
-        .withColumn("items", computed_once(parse_json(F.col("body")).try_cast("array<variant>")))
+        with_json(distinct_responses(responses), "items", "body", JSON_ARRAY)
         .withColumn("reason", response_problem(items.isNotNull()))
         .select(
             "series_id",
@@ -77,9 +75,14 @@ def published_points(elements: DataFrame) -> DataFrame:
     return latest_by_key(points, [*POINT, *RESPONSE_ORDER], ["position"]).drop("position")
 
 
-def revision_records(points: DataFrame) -> DataFrame:
+def point_timelines(responses: DataFrame) -> Timelines:
+    """The order in which the responses speak about each series and date."""
+    return Timelines(POINT, RESPONSE_ORDER, crowded_keys(responses, "series_id"))
+
+
+def revision_records(points: DataFrame, timelines: Timelines) -> DataFrame:
     """A Raw record for each date's first value and for every later change of it."""
-    revisions = collapse_runs(points, POINT, RESPONSE_ORDER, ["metric_value"])
+    revisions = timelines.collapse_runs(points, ["metric_value"])
     indicator = F.concat(F.lit("series_"), F.col("series_id").cast("string"))
     midnight = F.col("metric_date").cast("timestamp_ntz")
     payload = record(
@@ -104,10 +107,11 @@ def revision_records(points: DataFrame) -> DataFrame:
 
 def ingest_indicators(lake: Lakehouse, responses: DataFrame, batch: str) -> DataFrame:
     """Land new and revised points, quarantine unreadable responses and elements, and count both."""
-    with cached(judge_elements(responses)) as elements:
-        records = materialize(revision_records(published_points(elements)))
+    with work_scope(lake.spark):
+        elements = materialize(judge_elements(responses))
+        records = revision_records(published_points(elements), point_timelines(responses))
         rejected = elements.where(F.col("reason").isNotNull()).drop("metric_date", "metric_value")
-        return deliver(lake, ADAPTER, batch, records, outcome_counts(records, rejected), rejected)
+        return deliver(lake, ADAPTER, batch, records, rejected)
 
 
 @job

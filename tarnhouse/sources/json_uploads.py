@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.contract import FEED
-from tarnhouse.functions.columns import computed_once
-from tarnhouse.functions.json_values import as_integer, as_number_or_numeric_text, as_string, json_object
+from tarnhouse.functions.json_values import JSON_OBJECT, as_integer, as_number_or_numeric_text, as_string, with_json
 from tarnhouse.functions.keys import record_identity
 from tarnhouse.functions.numeric import is_finite
 from tarnhouse.functions.temporal import from_epoch_millis, parse_zoned_time
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import Lakehouse
-from tarnhouse.session import cached
 from tarnhouse.sources.adapter import WHOLE_INPUT, deliver, landed_records, raw_records
-from tarnhouse.sources.inputs import load
+from tarnhouse.sources.inputs import load, spread
+from tarnhouse.storage.shared import materialize, work_scope
 
 ADAPTER = "json_uploads"
 
@@ -27,8 +26,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     entry = F.col("entries")
     decoded = (
-        lines.where(F.col("line_text") != "")
-        .withColumn("entries", computed_once(json_object(F.col("line_text"))))
+        with_json(lines.where(F.col("line_text") != ""), "entries", "line_text", JSON_OBJECT)
         .withColumn("time_text", as_string(entry["observed_at"]))
         .withColumns(
             {
@@ -58,7 +56,8 @@ def ingest_json(lake: Lakehouse, lines: DataFrame, batch: str) -> DataFrame:
     `lines` are numbered lines with the `source`, `dataset` and `received_at` of their file.
     """
     accepted = F.col("reason").isNull()
-    with cached(judge_lines(lines)) as judged:
+    with work_scope(lake.spark):
+        judged = materialize(judge_lines(spread(lines)))
         return deliver(
             lake,
             ADAPTER,

@@ -12,10 +12,10 @@ from tarnhouse.functions.temporal import iso_text
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import Lakehouse
 from tarnhouse.operators.latest import latest_by_key
-from tarnhouse.operators.timelines import with_earlier_max
+from tarnhouse.operators.timelines import Timelines, crowded_keys
 from tarnhouse.sources.adapter import WHOLE_INPUT, deliver, landed_records, raw_records
 from tarnhouse.sources.inputs import load
-from tarnhouse.storage.shared import materialize
+from tarnhouse.storage.shared import materialize, work_scope
 
 ADAPTER = "quake_bulletins"
 MEASURES = (MAGNITUDE, "depth_km")
@@ -29,7 +29,8 @@ def is_deleted(status: Column | str = "status") -> Column:
 def advancing_reports(reports: DataFrame) -> DataFrame:
     """The reports whose revision is newer than any seen for their event up to the same poll."""
     newest_per_poll = latest_by_key(reports, ["event_code", "loaded_at"], ["updated_at"])
-    compared = with_earlier_max(newest_per_poll, ["event_code"], ["loaded_at"], "updated_at", "seen")
+    polls = Timelines(["event_code"], ["loaded_at"], crowded_keys(reports, "event_code"))
+    compared = polls.with_earlier_max(newest_per_poll, "updated_at", "seen")
     return compared.where(F.col("seen").isNull() | (F.col("updated_at") > F.col("seen"))).drop("seen")
 
 
@@ -58,18 +59,19 @@ def ingest_bulletins(lake: Lakehouse, reports: DataFrame, batch: str) -> DataFra
 
     `reports` should hold all polls of the events in it, since only they show what is outdated.
     """
-    landed = materialize(advancing_reports(reports))
-    is_landed = F.col("is_landed")
-    counts = (
-        reports.select("network", F.lit(False).alias("is_landed"))
-        .union(landed.select("network", F.lit(True)))
-        .groupBy("network")
-        .agg(
-            F.count_if(is_landed).alias("landed_count"),
-            (F.count_if(~is_landed) - F.count_if(is_landed)).alias("skipped_count"),
-        )
+    with work_scope(lake.spark):
+        landed = materialize(advancing_reports(reports))
+        return deliver(lake, ADAPTER, batch, measure_records(landed), counts=_counts(reports, landed))
+
+
+def _counts(reports: DataFrame, landed: DataFrame) -> DataFrame:
+    seen = reports.groupBy("network").agg(F.count("*").alias("seen"))
+    landed_count = F.zeroifnull("count")
+    return seen.join(landed.groupBy("network").count(), "network", "left").select(
+        "network",
+        landed_count.alias("landed_count"),
+        (F.col("seen") - landed_count).alias("skipped_count"),
     )
-    return deliver(lake, ADAPTER, batch, measure_records(landed), counts)
 
 
 @job

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from tarnhouse.contract import TEMPERATURE, WEATHER
 from tarnhouse.functions.columns import computed_once, record
-from tarnhouse.functions.json_values import as_integer, as_number, parse_json
+from tarnhouse.functions.json_values import as_integer, as_number, with_json
 from tarnhouse.functions.keys import record_identity
 from tarnhouse.functions.temporal import SECOND, iso_text, micros, parse_local_minute
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import Lakehouse
-from tarnhouse.session import cached
 from tarnhouse.sources.adapter import (
     WHOLE_INPUT,
     deliver,
+    distinct_responses,
     landed_records,
-    outcome_counts,
     raw_records,
     response_problem,
 )
@@ -31,15 +30,18 @@ METRICS = {
     "wind_speed": "wind_speed_kmh",
     "precipitation": "precipitation_mm",
 }
+# Numbers stay VARIANTs here, since a cast would also make numbers of `"3"` and `true`.
+_BODY_SCHEMA = """struct<
+    utc_offset_seconds: variant, temperature_unit: string,
+    hourly: struct<time: array<string>, temperature: array<variant>, wind_speed: array<variant>,
+                   precipitation: array<variant>>>"""
 
 
 def read_bodies(responses: DataFrame) -> DataFrame:
     """Each response once, with its parsed `document` and the `reason` it is unusable, if any."""
-    offset = as_integer(F.try_variant_get("document", "$.utc_offset_seconds", "variant"))
     return (
-        responses.distinct()
-        .withColumn("document", computed_once(parse_json(F.col("body"))))
-        .withColumn("utc_offset_seconds", offset.try_cast("int"))
+        with_json(distinct_responses(responses), "document", "body", _BODY_SCHEMA)
+        .withColumn("utc_offset_seconds", as_integer(F.col("document.utc_offset_seconds")).try_cast("int"))
         .withColumn("reason", response_problem(F.col("utc_offset_seconds").isNotNull()))
     )
 
@@ -50,12 +52,8 @@ def hourly_entries(bodies: DataFrame, arrays: tuple[str, ...] = tuple(METRICS))
     A measure that is absent or no number is null. The entry as it was sent stays in `time`,
     `temperature_unit` and the columns named after the `arrays`.
     """
-    declared = {"time": "array<string>", **dict.fromkeys(arrays, "array<variant>")}
-    hourly = [
-        F.coalesce(F.try_variant_get("document", f"$.hourly.{name}", kind), F.array()).alias(name)
-        for name, kind in declared.items()
-    ]
-    unit = F.try_variant_get("document", "$.temperature_unit", "string").alias("temperature_unit")
+    hourly = [F.coalesce(f"document.hourly.{name}", F.array()).alias(name) for name in ("time", *arrays)]
+    unit = "document.temperature_unit"
     entries = (
         bodies.where(F.col("reason").isNull())
         .select(*RESPONSE_COLUMNS, "utc_offset_seconds", unit, F.arrays_zip(*hourly).alias("entries"))
@@ -107,10 +105,9 @@ def measured_records(entries: DataFrame) -> DataFrame:
 
 def ingest_weather(lake: Lakehouse, responses: DataFrame, batch: str) -> DataFrame:
     """Land the measured hours, quarantine unusable responses, and count both."""
-    with cached(read_bodies(responses)) as bodies:
-        records = measured_records(hourly_entries(bodies))
-        rejected = bodies.where(F.col("reason").isNotNull()).select(*responses.columns, "reason")
-        return deliver(lake, ADAPTER, batch, records, outcome_counts(records, rejected), rejected)
+    bodies = read_bodies(responses)
+    rejected = bodies.where(F.col("reason").isNotNull()).select(*responses.columns, "reason")
+    return deliver(lake, ADAPTER, batch, measured_records(hourly_entries(bodies)), rejected)
 
 
 @job

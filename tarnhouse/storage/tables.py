@@ -123,6 +123,7 @@ class Table:
 
         A listed partition for which there are no rows disappears. `base` is the version that the
         change was worked out from; if another has been published since, this one is refused.
+        Each task writes a file per partition that it has rows of; see `layout.balanced`.
         """
         folders = {}
         if base and values is not None:
@@ -142,7 +143,7 @@ class Table:
 
     def put(self, rows: DataFrame, column: str, value: str | int) -> Version:
         """Store one run's or batch's rows in a lasting table, replacing only its earlier ones."""
-        labelled = rows.withColumn(column, F.lit(value))
+        labelled = balanced(rows.withColumn(column, F.lit(value)), [column])
         return self.replace_partitions(labelled, column, [value], base=self.current())
 
     def attach(self) -> None:
@@ -161,7 +162,7 @@ class Table:
     def _write_partitions(self, rows: DataFrame, column: str) -> dict[str, int]:
         folder = _new_folder()
         path = f"{self._data_path}/{folder}"
-        write_partitioned(balanced(rows, [column]), path, [column], self.table_format)
+        write_partitioned(rows, path, [column], self.table_format)
         files = scan_partitioned(self.spark, path, [glob_literal(path)], rows.schema, self.table_format)
         counts = files.groupBy(column).count().collect()
         return {f"{folder}/{partition_folder(column, value)}": count for value, count in counts}

@@ -78,11 +78,16 @@ def test_only_real_numbers_are_finite():
     assert evaluate(is_finite, [0.0, math.nan, math.inf, -math.inf, None], "double") == [True, False, False, False, None]
 
 
+def parse_and_apply(accessor, texts) -> list:
+    parsed = json_values.with_json(frame("text string", *zip(texts)), "value", "text")
+    return [value for (value,) in rows_of(parsed.select(accessor(F.col("value"))))]
+
+
 def test_json_values_keep_their_type():
     texts = ["5", "5.0", '"5"', "true", "null", "[5]", "{}"]
 
     def read(accessor):
-        return evaluate(lambda text: accessor(json_values.parse_json(text)), texts)
+        return parse_and_apply(accessor, texts)
 
     assert read(json_values.json_type) == ["number", "number", "string", "boolean", "null", "array", "object"]
     assert read(json_values.as_integer) == [5, *[None] * 6]
@@ -104,7 +109,7 @@ def test_json_is_valid_exactly_when_python_finds_it_so(spark, texts):
             return False
         return True
 
-    assert_maps(lambda text: json_values.parse_json(text).isNotNull(), {text: is_valid(text) for text in texts})
+    assert parse_and_apply(F.isnotnull, texts) == list(map(is_valid, texts))
 
 
 def test_standard_names_ignore_case_accents_and_spacing_but_not_punctuation():

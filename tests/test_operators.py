@@ -18,7 +18,7 @@ from tarnhouse.operators.latest import latest_by_key
 from tarnhouse.operators.nearby import summarize_nearby
 from tarnhouse.operators.quantiles import exact_percentiles
 from tarnhouse.operators.sessions import event_spans, merge_spans
-from tarnhouse.operators.timelines import collapse_runs, with_earlier_max, with_recency_rank
+from tarnhouse.operators.timelines import Timelines, crowded_keys
 from tests.compare import assert_same_rows, rows_of
 from tests.records import NOON, frame
 
@@ -61,25 +61,35 @@ class TestTimelines:
     def rows(self, timelines):
         return frame("k string, at timestamp_ntz, n int, v int", *itertools.chain(*timelines.values())).repartition(3)
 
-    def test_recency_rank(self, rows, timelines):
+    @pytest.fixture(params=["false", "true", "k < 'd'"], ids=["whole", "split", "mixed"])
+    def ordered(self, request) -> Timelines:
+        is_crowded = None if request.param == "false" else F.expr(request.param)
+        return Timelines(["k"], ["at", "n"], is_crowded)
+
+    def test_only_keys_with_many_rows_are_crowded(self, spark):
+        rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) as k")
+        assert crowded_keys(rows, "k") is None
+        assert 1000 <= rows.where(crowded_keys(rows, "k", limit=500)).count() < 1010
+
+    def test_recency_rank(self, rows, timelines, ordered):
         expected = [(*row, len(line) - place) for line in timelines.values() for place, row in enumerate(line)]
-        assert_same_rows(with_recency_rank(rows, ["k"], ["at", "n"], "rank"), expected)
+        assert_same_rows(ordered.with_recency_rank(rows, "rank"), expected)
 
-    def test_earlier_max(self, rows, timelines):
+    def test_earlier_max(self, rows, timelines, ordered):
         expected = [
             (*row, max((v for *_, v in line[:place] if v is not None), default=None))
             for line in timelines.values()
             for place, row in enumerate(line)
         ]
-        assert_same_rows(with_earlier_max(rows, ["k"], ["at", "n"], "v", "before"), expected)
+        assert_same_rows(ordered.with_earlier_max(rows, "v", "before"), expected)
 
-    def test_runs_continue_across_minutes(self, rows, timelines):
+    def test_runs_continue_across_minutes(self, rows, timelines, ordered):
         expected = []
         for line in timelines.values():
             runs = [list(run) for _, run in itertools.groupby(line, key=lambda row: row[-1])]
             next_starts = [run[0][1] for run in runs[1:]] + [None]
             expected += [(*run[0], no, len(run), next_starts[no - 1]) for no, run in enumerate(runs, start=1)]
-        assert_same_rows(collapse_runs(rows, ["k"], ["at", "n"], ["v"]), expected)
+        assert_same_rows(ordered.collapse_runs(rows, ["v"]), expected)
 
 
 @pytest.mark.parametrize("bucket_bits", [0, 4, 23])
