@@ -10,6 +10,7 @@ from tarnhouse.functions.columns import any_null
 from tarnhouse.functions.numeric import is_finite, ratio
 from tarnhouse.functions.temporal import day_of
 from tarnhouse.jobs import job
+from tarnhouse.operators.calendars import fill_calendar
 from tarnhouse.operators.latest import latest_by_key
 from tarnhouse.sources.indicator_service import POINT, RESPONSE_ORDER, judge_elements
 from tarnhouse.sources.inputs import load, load_raw
@@ -30,14 +31,13 @@ def as_known_daily(raw: DataFrame) -> DataFrame:
         & is_finite(F.col("metric_value"))
     )
     last_day = used.agg(F.max(load_day)).scalar()
-    timeline = Window.partitionBy(*SERIES).orderBy("load_day")
-    periods = (
-        used.groupBy(*SERIES, load_day.alias("load_day"))
+    so_far = Window.partitionBy(*SERIES).orderBy("as_of_date")
+    load_days = (
+        used.groupBy(*SERIES, load_day.alias("as_of_date"))
         .agg(F.max(F.struct("observed_at", "loaded_at", "metric_value")).alias("newest"))
-        .withColumns({"known": F.max("newest").over(timeline), "until": F.lead("load_day").over(timeline) - 1})
-        .withColumn("until", F.coalesce("until", last_day))
+        .withColumn("known", F.max("newest").over(so_far))
     )
-    return periods.withColumn("as_of_date", F.explode(F.sequence("load_day", "until"))).select(
+    return fill_calendar(load_days, SERIES, "as_of_date", last_day).select(
         *SERIES,
         "as_of_date",
         "known.metric_value",

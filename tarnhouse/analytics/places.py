@@ -10,10 +10,9 @@ from tarnhouse.functions.temporal import day_of
 from tarnhouse.functions.text import standard_name
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import SILVER, Lakehouse, publish
-from tarnhouse.operators.ancestry import walk_up
 from tarnhouse.operators.joins import join_null_safe
+from tarnhouse.operators.subtrees import subtree_totals
 from tarnhouse.sources.inputs import load, load_raw
-from tarnhouse.storage.shared import materialize
 
 
 def location_mapping(raw: DataFrame, places: DataFrame) -> DataFrame:
@@ -45,32 +44,33 @@ def temperatures_by_place(readings: DataFrame, places: DataFrame) -> DataFrame:
     cities = (
         places.where(F.col("kind") == "city")
         .groupBy(F.col("place_name").alias("location_name"))
-        .agg(F.min("place_id").alias("start"))
+        .agg(F.min("place_id").alias("node"))
     )
-    city_months = materialize(
+    city_months = (
         readings.groupBy("location_name", F.trunc(day_of("observed_at"), "month").alias("month_start"))
         .agg(
-            F.count("*").alias("readings"),
-            F.sum("celsius").alias("sum"),
-            F.min("celsius").alias("min"),
-            F.max("celsius").alias("max"),
+            F.lit(1).alias("cities_count"),
+            F.count("*").alias("observations_count"),
+            F.sum("celsius").alias("sum_celsius"),
+            F.min("celsius").alias("min_celsius"),
+            F.max("celsius").alias("max_celsius"),
         )
         .join(cities, "location_name")
     )
     links = places.select(F.col("place_id").alias("node"), F.col("parent_id").alias("parent"))
-    totals = (
-        city_months.join(walk_up(city_months.select("start").distinct(), links), "start")
-        .groupBy(F.col("node").alias("place_id"), "month_start")
-        .agg(
-            F.count("*").alias("cities_count"),
-            F.sum("readings").alias("observations_count"),
-            (F.sum("sum") / F.sum("readings")).alias("avg_celsius"),
-            F.min("min").alias("min_celsius"),
-            F.max("max").alias("max_celsius"),
-        )
+    sums = dict.fromkeys(["cities_count", "observations_count", "sum_celsius"], F.sum)
+    extremes = {"min_celsius": F.min, "max_celsius": F.max}
+    totals = subtree_totals(city_months, links, ["month_start"], sums | extremes)
+    return totals.join(places, F.col("node") == F.col("place_id")).select(
+        "place_id",
+        "month_start",
+        "place_name",
+        "kind",
+        "cities_count",
+        "observations_count",
+        (F.col("sum_celsius") / F.col("observations_count")).alias("avg_celsius"),
+        *extremes,
     )
-    key, figures = totals.columns[:2], totals.columns[2:]
-    return totals.join(places, "place_id").select(*key, "place_name", "kind", *figures)
 
 
 @job

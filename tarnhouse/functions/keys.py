@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Separates the parts of a published id; changing it would change every id.
 KEY_SEPARATOR = "||"
+_LONG_TEXT_BYTES = 256
 
 
 def surrogate_key(*parts: Column | str) -> Column:
@@ -23,6 +24,12 @@ def record_identity(*parts: Column | str) -> Column:
     return F.sha2(F.to_json(F.array(*map(_as_text, parts))), 256)
 
 
+def fingerprint(name: str) -> Column:
+    """Stands for a text in comparisons. A long one becomes its SHA-256, which keeps shuffles narrow."""
+    is_long = F.octet_length(name) > _LONG_TEXT_BYTES
+    return F.when(is_long, F.concat(F.lit("#"), F.sha2(name, 256))).otherwise(F.concat(F.lit("="), name))
+
+
 def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

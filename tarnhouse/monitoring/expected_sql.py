@@ -77,8 +77,8 @@ select *, {_SECONDS} as duration_seconds from (
            count(distinct task_name) as tasks_count,
            count(*) - count(distinct task_name) as retries_count,
            min(started_at) as started_at, max(ended_at) as ended_at
-    from (select *, 1 = row_number() over (partition by workflow_id, run_date, task_name
-                                           order by try_number desc, attempt_id desc) as is_final
+    from (select *, 1 = rank() over (partition by workflow_id, run_date, task_name
+                                     order by try_number desc) as is_final
           from task_attempts)
     group by workflow_id, run_date)
 """
@@ -128,6 +128,24 @@ select *, (recovered_date - first_failed_date)::int as days_to_recover from (
     from streaks s)
 """
 
+ERROR_BUDGETS = f"""
+with finished as (
+    select source, run_date, status = 'failed' as is_failed
+    from ({RUNS})
+    join (select workflow_id, run_date, min(source) as source from task_attempts group by all)
+        using (workflow_id, run_date)
+    where status <> 'unfinished'
+)
+select source, d.run_date, count(*) as runs_count, count(*) filter (is_failed) as failed_count,
+       10 * failed_count / runs_count as budget_used,
+       case when 10 * failed_count > runs_count then 'breached'
+            when sum(if(is_failed, 9, -1)) filter (d.run_date - f.run_date < 7) > 0 then 'burning'
+            else 'healthy' end as status
+from (select distinct source, run_date from finished) d join finished f using (source)
+where d.run_date - f.run_date between 0 and 27
+group by source, d.run_date
+"""
+
 _RANKED_SNAPSHOTS = """
 select *, row_number() over (
     partition by table_name order by committed_at desc, snapshot_id desc) as recency_rank,
@@ -172,6 +190,31 @@ window whole as (partition by table_name)
 qualify recency_rank = 1
 """
 
+STORAGE_GROWTH = """
+with log as (
+    select *, regexp_extract(table_name, '(?s)(.*)[.]', 1) as namespace from table_snapshots
+), calendar as (
+    select namespace,
+           unnest(generate_series(min(committed_at)::date, (select max(committed_at)::date from log),
+                                  interval 1 day))::date as storage_date
+    from log group by namespace
+), tables as (
+    select namespace, storage_date, table_name,
+           count(*) filter (committed_at::date = storage_date) as commits,
+           last(summary order by committed_at, snapshot_id)
+               filter (summary.total_files + summary.total_bytes is not null) as size
+    from calendar join log using (namespace) where committed_at::date <= storage_date group by all
+), days as (
+    select namespace, storage_date, count(*) as tables_count, sum(commits)::bigint as commits_count,
+           ifnull(sum(size.total_files), 0)::bigint as total_files,
+           ifnull(sum(size.total_bytes), 0)::bigint as total_bytes
+    from tables group by all
+)
+select *, total_bytes - lag(total_bytes, 1, 0) over (partition by namespace order by storage_date)
+              as bytes_change
+from days
+"""
+
 _PUBLISHES = union_all(
     f"select *, {number} as sequence_no from ({with_models(row_counts(SILVER_CHECKS), events)})"
     for number, events in enumerate(BACKFILL_EVENTS, start=1)

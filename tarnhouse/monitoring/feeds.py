@@ -13,6 +13,7 @@ from tarnhouse.jobs import job
 from tarnhouse.lakehouse import MARTS, METADATA, Lakehouse, publish
 from tarnhouse.models.silver import dataset_freshness
 from tarnhouse.models.staging import current_measurements
+from tarnhouse.operators.calendars import fill_calendar, on_own_day
 from tarnhouse.operators.quantiles import exact_percentiles
 from tarnhouse.sources.inputs import load, load_raw
 
@@ -76,12 +77,7 @@ def volume_alerts(raw: DataFrame) -> DataFrame:
     landed = raw.groupBy(*FOLDER).count()
     last_day = landed.agg(F.max("ingestion_date")).scalar()
     timeline = Window.partitionBy(*FEED).orderBy("ingestion_date")
-    calendar = (
-        landed.withColumn("until", F.lead("ingestion_date").over(timeline) - 1)
-        .withColumn("until", F.coalesce("until", last_day))
-        .select(*FEED, "count", F.posexplode(F.sequence("ingestion_date", "until")).alias("days_since", "ingestion_date"))
-        .select(*FOLDER, F.when(F.col("days_since") == 0, F.col("count")).otherwise(0).alias("rows_count"))
-    )
+    calendar = fill_calendar(landed, FEED, "ingestion_date", last_day).withColumn("rows_count", on_own_day("count"))
     rows, week, baseline = F.col("rows_count"), F.col("week"), F.col("baseline_rows")
     status = (
         F.when(rows == 0, "missing")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.columns import named
 from tarnhouse.functions.numeric import ratio, total
 from tarnhouse.functions.temporal import SECOND, micros_between
 from tarnhouse.jobs import job
@@ -14,22 +15,24 @@ from tarnhouse.operators.quantiles import exact_percentiles
 from tarnhouse.sources.inputs import load
 
 RUN = ("workflow_id", "run_date")
-# Should a try have been logged twice, the later entry counts.
+# Should a landing have been logged twice, the later entry counts.
 _TRY_ORDER = ("try_number", "attempt_id")
 
 
 def runs(attempts: DataFrame) -> DataFrame:
     """One row per run. Only each task's final attempt decides whether the run failed."""
-    span = {"started_at": F.min("started_at"), "ended_at": F.max("ended_at")}
+    overall = {"source": F.min("source"), "started_at": F.min("started_at"), "ended_at": F.max("ended_at")}
+    failed, succeeded = F.col("state") == "failed", F.col("state") == "success"
+    # A final try that was logged twice counts in its worse state.
+    severity = F.when(failed, 2).when(succeeded, 0).otherwise(1).alias("severity")
     tasks = latest_by_key(
-        attempts.select(*RUN, "task_name", *_TRY_ORDER, "state", *span),
+        attempts.select(*RUN, "task_name", "try_number", severity, "state", *overall),
         [*RUN, "task_name"],
-        _TRY_ORDER,
+        ["try_number", "severity"],
         tries=F.count("*"),
-        **span,
+        **overall,
     )
-    failed = F.col("state") == "failed"
-    status = F.when(F.some(failed), "failed").when(F.every(F.col("state") == "success"), "success")
+    status = F.when(F.some(failed), "failed").when(F.every(succeeded), "success")
     return (
         tasks.groupBy(*RUN)
         .agg(
@@ -37,7 +40,7 @@ def runs(attempts: DataFrame) -> DataFrame:
             F.min(F.when(failed, F.col("task_name"))).alias("failed_task"),
             F.count("*").alias("tasks_count"),
             F.sum(F.col("tries") - 1).alias("retries_count"),
-            *(time.alias(name) for name, time in span.items()),
+            *named(overall),
         )
         .withColumn("duration_seconds", _duration() / SECOND)
     )
@@ -54,7 +57,7 @@ def task_durations(attempts: DataFrame) -> DataFrame:
         "timed_count": F.count("duration"),
     }
     totals = timed.groupBy(*task_day).agg(
-        *(count.alias(name) for name, count in counts.items()),
+        *named(counts),
         F.avg("duration").alias("avg"),
         F.max("duration").alias("max"),
     )
@@ -106,6 +109,36 @@ def incidents(run_rows: DataFrame) -> DataFrame:
     )
 
 
+def error_budgets(run_rows: DataFrame, target_percent: int = 90, days: int = 28) -> DataFrame:
+    """How each source's finished runs of the last `days` meet a success target, day by day.
+
+    The target allows some failures; `budget_used` is the share of those that were spent. A source
+    is `breached` beyond its budget, and `burning` while within it but beyond it in the last week.
+    """
+    timeline = Window.partitionBy("source").orderBy(F.unix_date("run_date"))
+
+    def trailing(name: str, span: int) -> Column:
+        return F.sum(name).over(timeline.rangeBetween(1 - span, 0))
+
+    def budget_used(span: int) -> Column:
+        return 100 * trailing("failed", span) / ((100 - target_percent) * trailing("runs", span))
+
+    status = F.when(budget_used(days) > 1, "breached").when(budget_used(7) > 1, "burning")
+    return (
+        run_rows.where(F.col("status") != "unfinished")
+        .groupBy("source", "run_date")
+        .agg(F.count("*").alias("runs"), F.count_if(F.col("status") == "failed").alias("failed"))
+        .select(
+            "source",
+            "run_date",
+            trailing("runs", days).alias("runs_count"),
+            trailing("failed", days).alias("failed_count"),
+            budget_used(days).alias("budget_used"),
+            status.otherwise("healthy").alias("status"),
+        )
+    )
+
+
 def _duration() -> Column:
     """In microseconds; null if a time is lost or the end precedes the start."""
     start, end = F.col("started_at"), F.col("ended_at")
@@ -115,7 +148,8 @@ def _duration() -> Column:
 @job
 def run_history(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Publish one row per daily run with its outcome, retries and duration."""
-    return publish(runs(load(spark, data_dir, "task_attempts")), SILVER, "run_history", lake)
+    history = runs(load(spark, data_dir, "task_attempts")).drop("source")
+    return publish(history, SILVER, "run_history", lake)
 
 
 @job
@@ -134,3 +168,10 @@ def source_ingest_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse |
 def run_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group consecutive failed runs into incidents, and measure the time to recovery."""
     return incidents(runs(load(spark, data_dir, "task_attempts")))
+
+
+@job
+def run_error_budget(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Store how much of its four-week budget of failed runs each source has spent, to alert on."""
+    budgets = error_budgets(runs(load(spark, data_dir, "task_attempts")))
+    return publish(budgets, METADATA, "run_error_budget", lake)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.columns import any_null
 from tarnhouse.functions.numeric import ratio, total
-from tarnhouse.functions.temporal import DAY, micros
+from tarnhouse.functions.temporal import DAY, day_of, micros
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import METADATA, Lakehouse, publish
 from tarnhouse.operators.ancestry import walk_up
+from tarnhouse.operators.calendars import fill_calendar, on_own_day
 from tarnhouse.operators.joins import join_null_safe
 from tarnhouse.operators.latest import latest_by_key
 from tarnhouse.operators.timelines import Timelines, crowded_keys
@@ -83,6 +85,39 @@ def storage_metrics(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def storage_growth(snapshots: DataFrame) -> DataFrame:
+    """Each namespace's tables, files and bytes at the end of every day since its first commit.
+
+    A table keeps its last reported size on days without one. Rather than repeating every table on
+    every day, each contributes its changes of size, and a namespace's totals are their running sums.
+    """
+    sizes = ("total_files", "total_bytes")
+    day = day_of("committed_at")
+    report = F.when(~any_null(sizes), F.struct(*COMMIT_ORDER, *sizes))
+    history = Window.partitionBy("table_name").orderBy("storage_date")
+    known = {name: F.zeroifnull(F.col("known")[name]) for name in sizes}
+    changes = (
+        snapshots.select("table_name", *COMMIT_ORDER, "summary.*")
+        .groupBy("table_name", day.alias("storage_date"))
+        .agg(F.count("*").alias("commits"), F.max(report).alias("report"))
+        .withColumn("known", F.max("report").over(history))
+        .withColumn("is_new", F.row_number().over(history) == 1)
+        .withColumns({name: size - F.lag(size, 1, 0).over(history) for name, size in known.items()})
+        .groupBy(F.regexp_extract("table_name", r"(?s)(.*)\.", 1).alias("namespace"), "storage_date")
+        .agg(F.count_if("is_new").alias("tables"), *(F.sum(name).alias(name) for name in ("commits", *sizes)))
+    )
+    days = fill_calendar(changes, ["namespace"], "storage_date", snapshots.agg(F.max(day)).scalar())
+    so_far = Window.partitionBy("namespace").orderBy("storage_date")
+    return days.select(
+        "namespace",
+        "storage_date",
+        F.sum(on_own_day("tables")).over(so_far).alias("tables_count"),
+        on_own_day("commits").alias("commits_count"),
+        *(F.sum(on_own_day(name)).over(so_far).alias(name) for name in sizes),
+        on_own_day("total_bytes").alias("bytes_change"),
+    )
+
+
 @job
 def snapshot_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each table's live lineage from the commits that rollbacks and re-creations left behind."""
@@ -99,3 +134,10 @@ def snapshot_expiry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_storage_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store each table's snapshot count, size and churn, to see which need compaction."""
     return publish(storage_metrics(load(spark, data_dir, "table_snapshots")), METADATA, "table_storage_metrics", lake)
+
+
+@job
+def storage_growth_daily(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Store how each namespace's tables, files and bytes grew from day to day, to plan capacity."""
+    growth = storage_growth(load(spark, data_dir, "table_snapshots"))
+    return publish(growth, METADATA, "storage_growth_daily", lake)

@@ -67,6 +67,11 @@ class RunReport:
     def succeeded(self) -> bool:
         return all(step.status == SUCCESS for step in self.steps)
 
+    @property
+    def tested_gold(self) -> bool:
+        """Whether the run got as far as the results of the Gold checks, good or bad."""
+        return self.steps[-1].failed_checks is not None
+
     @property
     def problems(self) -> list[str]:
         """One line for each error and each failed check."""
@@ -211,7 +216,7 @@ def daily_run_with_quarantine(spark: SparkSession, data_dir: str, lake: Lakehous
     """Take dirty feeds through to Gold by setting bad records aside, and report each table."""
     lake = lake or Lakehouse.scratch(spark)
     report = run_daily(lake, INPUT_BATCH, load_raw(spark, data_dir), quarantine=True)
-    if report.steps[-1].failed_checks is None:
+    if not report.tested_gold:
         report.raise_for_failure()
     failed = Counter(failure.model for step in report.steps for failure in step.failures)
     rows = [

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tarnhouse.contract import CONTENT_COLUMNS, RAW_COLUMNS
 from tarnhouse.functions.columns import all_of
 from tarnhouse.functions.json_values import as_integer, as_string
+from tarnhouse.functions.keys import fingerprint
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import Lakehouse
 from tarnhouse.models.silver import SOURCE_EVENTS
@@ -43,11 +44,9 @@ def changed_records(old: DataFrame, new: DataFrame) -> DataFrame:
     A record is `inserted`, `removed`, `corrected` if it now says something else, or merely
     `redelivered` if only its delivery differs.
     """
-    pairs = old.select(F.struct(*RAW_COLUMNS).alias("old")).join(
-        new.select(F.struct(*RAW_COLUMNS).alias("new")),
-        F.col("old.record_hash").eqNullSafe(F.col("new.record_hash")),
-        "full",
-    )
+    row = F.struct(*RAW_COLUMNS).withField("raw_payload", fingerprint("raw_payload"))
+    same_record = F.expr("old.record_hash <=> new.record_hash")
+    pairs = old.select(row.alias("old")).join(new.select(row.alias("new")), same_record, "full")
     same_content = all_of(F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in CONTENT_COLUMNS)
     change_type = (
         F.when(F.col("old").isNull(), "inserted")

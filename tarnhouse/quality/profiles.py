@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.contract import FEED, FOLDER, RAW_COLUMNS, RAW_TYPES
-from tarnhouse.functions.columns import record
+from tarnhouse.functions.columns import all_of, record
+from tarnhouse.functions.keys import fingerprint
 from tarnhouse.functions.numeric import total
 from tarnhouse.jobs import job
 from tarnhouse.sources.inputs import load_raw
 
 _PROFILED = {name: kind for name, kind in RAW_TYPES.items() if name not in FOLDER}
-# A cell keeps its value in the slot of its type, so that nothing is turned into text to be counted.
-_SLOTS = {"string": "text", "timestamp_ntz": "time", "double": "number"}
+# A cell fills the slots of its own type, so that nothing is turned into text to be counted.
+_SLOTS = {"text": "string", "length": "int", "time": "timestamp_ntz", "number": "double"}
 
 
 def duplicate_volume(raw: DataFrame) -> DataFrame:
@@ -21,7 +22,8 @@ def duplicate_volume(raw: DataFrame) -> DataFrame:
     has_hash = F.col("record_hash").isNotNull()
     rows, hashes = F.sum("deliveries"), F.count("record_hash")
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        raw.withColumn("raw_payload", fingerprint("raw_payload"))
+        .groupBy(*RAW_COLUMNS)
         .count()
         .groupBy(*FEED, "record_hash")
         .agg(F.sum("count").alias("deliveries"), F.count("*").alias("variants"))
@@ -40,27 +42,29 @@ def duplicate_volume(raw: DataFrame) -> DataFrame:
 def column_profile(raw: DataFrame) -> DataFrame:
     """Nulls, distinct values, the commonest value's count, blanks and lengths, in a single scan."""
     cells = raw.select(*FEED, F.inline(F.array(*map(_cell, _PROFILED))))
-    values = cells.groupBy(*FEED, "column_name", *_SLOTS.values()).count()
+    values = cells.groupBy(*FEED, "column_name", *_SLOTS).count()
 
-    rows, text = F.col("count"), F.col("text")
-    is_null = text.isNull() & F.col("time").isNull() & F.col("number").isNull()
-    is_text = F.col("column_name").isin([name for name, kind in _PROFILED.items() if kind == "string"])
+    rows, length = F.col("count"), F.col("length")
+    is_null = all_of(F.col(slot).isNull() for slot in _SLOTS)
+    text_columns = [name for name, kind in _PROFILED.items() if kind == "string"]
+    is_text = F.col("column_name").isin(text_columns)
     return values.groupBy(*FEED, "column_name").agg(
         F.sum(rows).alias("rows_count"),
         total(F.when(is_null, rows)).alias("null_count"),
         F.count_if(~is_null).alias("distinct_count"),
         F.max(F.when(is_null, 0).otherwise(rows)).alias("top_value_count"),
-        F.when(is_text, total(F.when(text == "", rows))).alias("empty_count"),
-        F.max(F.length(text)).cast("long").alias("max_length"),
+        F.when(is_text, total(F.when(length == 0, rows))).alias("empty_count"),
+        F.max(length).cast("long").alias("max_length"),
     )
 
 
 def _cell(name: str) -> Column:
-    slots = {
-        slot: F.col(name) if kind == _PROFILED[name] else F.lit(None).cast(kind)
-        for kind, slot in _SLOTS.items()
-    }
-    return record(column_name=F.lit(name), **slots)
+    empty = {slot: F.lit(None).cast(kind) for slot, kind in _SLOTS.items()}
+    if _PROFILED[name] == "string":
+        filled = {"text": fingerprint(name), "length": F.length(name)}
+    else:
+        filled = {slot: F.col(name) for slot, kind in _SLOTS.items() if kind == _PROFILED[name]}
+    return record(column_name=F.lit(name), **(empty | filled))
 
 
 @job

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.contract import FEED
+from tarnhouse.functions.columns import named
 from tarnhouse.functions.numeric import total
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import METADATA, Lakehouse
@@ -21,58 +22,59 @@ class ReconciliationError(RuntimeError):
     pass
 
 
-def row_accounts(lake: Lakehouse, raw: DataFrame) -> DataFrame:
+def row_accounts(lake: Lakehouse, raw: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Where each feed's Raw rows ended up. Every figure is counted in its own published table."""
+
+    def per_feed(rows: DataFrame, **figures: Column) -> DataFrame:
+        return rows.groupBy(*FEED).agg(*named(figures))
+
     figures = [
-        raw.groupBy(*FEED).agg(F.count("*").alias("landed")),
-        SOURCE_EVENTS.read(lake)
-        .groupBy(*FEED)
-        .agg(F.count("*").alias("current"), F.count_if(~is_observation()).alias("incomplete")),
-        METRIC_OBSERVATIONS.read(lake).groupBy(*FEED).agg(F.count_if(mart_name().isNull()).alias("unrouted")),
-        *(
-            model.read(lake).select(*FEED, F.col(mart.count_column).alias("aggregated"))
-            for model, mart in DAILY_MARTS.items()
-        ),
+        per_feed(raw, landed=F.count("*")),
+        per_feed(quarantined, set_aside=F.count("*")),
+        per_feed(SOURCE_EVENTS.read(lake), kept=F.count("*"), incomplete=F.count_if(~is_observation())),
+        per_feed(METRIC_OBSERVATIONS.read(lake), unrouted=F.count_if(mart_name().isNull())),
     ]
-    return (
-        union_all(figures)
-        .groupBy(*FEED)
-        .agg(
-            total("landed").alias("raw_rows"),
-            (total("landed") - total("current")).alias("superseded_rows"),
-            total("current").alias("silver_rows"),
-            total("incomplete").alias("incomplete_rows"),
-            total("unrouted").alias("unrouted_rows"),
-            total("aggregated").alias("mart_rows"),
-        )
+    for model, mart in DAILY_MARTS.items():
+        figures.append(per_feed(model.read(lake), aggregated=F.sum(mart.count_column)))
+    return per_feed(
+        union_all(figures),
+        raw_rows=total("landed"),
+        superseded_rows=total("landed") - total("set_aside") - total("kept"),
+        quarantined_rows=total("set_aside"),
+        silver_rows=total("kept"),
+        incomplete_rows=total("incomplete"),
+        unrouted_rows=total("unrouted"),
+        mart_rows=total("aggregated"),
     )
 
 
-def reconcile(lake: Lakehouse, raw: DataFrame, set_aside: int = 0) -> DataFrame:
+def reconcile(lake: Lakehouse, raw: DataFrame, quarantined: DataFrame | None = None) -> DataFrame:
     """Store and return the accounts, raising `ReconciliationError` unless they add up.
 
-    Silver and the `set_aside` records in quarantine must together hold each Raw hash once, and
-    each feed's Silver rows must all be incomplete, unrouted or counted in a mart.
+    Silver and the `quarantined` records must together hold each Raw hash once, and each feed's
+    Silver rows must all be incomplete, unrouted or counted in a mart.
     """
+    counted = row_accounts(lake, raw, raw.limit(0) if quarantined is None else quarantined)
     accounts, hashes = in_parallel(
         lake.spark,
         [
-            lambda: lake.publish(METADATA, "layer_reconciliation", row_accounts(lake, raw)),
+            lambda: lake.publish(METADATA, "layer_reconciliation", counted),
             raw.select("record_hash").distinct().count,
         ],
     )
     unbalanced = F.expr("silver_rows != incomplete_rows + unrouted_rows + mart_rows or superseded_rows < 0")
-    silver_rows, example = accounts.agg(total("silver_rows"), F.min(F.when(unbalanced, F.struct("*")))).first()
+    records, example = accounts.agg(
+        total(F.expr("silver_rows + quarantined_rows")), F.min(F.when(unbalanced, F.struct("*")))
+    ).first()
     if example:
         raise ReconciliationError(f"The layers don't add up: {example.asDict()}")
-    if silver_rows + set_aside != hashes:
-        raise ReconciliationError(
-            f"Raw has {hashes} records, but Silver has {silver_rows} and {set_aside} were set aside"
-        )
+    if records != hashes:
+        raise ReconciliationError(f"Raw has {hashes} records, but Silver and the quarantine {records}")
     return accounts
 
 
 @job
 def layer_reconciliation(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Build Silver and Gold, and account for every Raw row of every feed."""
-    return reconcile(gold_lakehouse(spark, data_dir, lake), load_raw(spark, data_dir))
+    accounts = reconcile(gold_lakehouse(spark, data_dir, lake), load_raw(spark, data_dir))
+    return accounts.drop("quarantined_rows")

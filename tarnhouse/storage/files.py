@@ -35,8 +35,11 @@ class Folder:
         """The last path components of the entries that match a pattern below this folder."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))
 
-    def count(self, pattern: str) -> int:
-        return len(self._matches(pattern))
+    def has_match(self, pattern: str) -> bool:
+        return len(self._matches(pattern)) > 0
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -55,8 +58,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._child(name)
-        if not self._fs.exists(target) and self._fs.rename(self._child(draft), target):
+        if not self.has(name) and self._fs.rename(self._child(draft), self._child(name)):
             return True
         self.discard_own(draft)
         return False

@@ -20,9 +20,18 @@ class Journal:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._known: dict[int, dict] = {}
+        self._seen_length = 0
 
     def length(self) -> int:
-        return self._folder.count("*.json")
+        """Positions have no gaps, so a few probes find the end of a journal of any length."""
+        length, step = self._seen_length, 1
+        while step:
+            if self._folder.has(_file_name(length + step)):
+                length, step = length + step, 2 * step
+            else:
+                step //= 2
+        self._seen_length = length
+        return length
 
     def entry(self, number: int) -> dict:
         """The note at a position, from 1, with its `sequence_no` and its UTC `written_at`."""

@@ -192,7 +192,7 @@ class RawZone:
         return [f"{self.path}/{path}" for path in sorted(found.keys() - self.list().files.keys())]
 
     def _find(self, pattern: str) -> tuple[DataFrame | None, dict[str, str]]:
-        if not self._root.count(pattern):
+        if not self._root.has_match(pattern):
             return None, {}
         scan = self._read_as((), [pattern])
         return scan, {_below_root(uri): uri for uri in scan.inputFiles()}

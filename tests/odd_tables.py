@@ -34,6 +34,7 @@ PAYLOADS = [
     '{"Value": 3, "a.b": [], "\\u00e9": null, "quality": {"Flag": "x", "samples": 3.0}}',
     '{"quality": {"flag": "", "samples": -3}, "observed_at": 17, "a.b": 5}',
     '{"quality": [{"flag": "ok"}], "value": {"value": 1}}',
+    *(json.dumps({"note": "long " * 100 + ending}) for ending in "ab"),
     *(
         json.dumps({"value": 20, "magnitude": "20.0", "temperature_celsius": 2e1, "observed_at": time})
         for time in (

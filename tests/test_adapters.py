@@ -6,6 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tarnhouse.models.gold import GOLD_MODELS
+from tarnhouse.plans.expected_sql import QUARANTINED_RUN_TABLES
+from tarnhouse.plans.full_day import adapters_to_gold_run
 from tarnhouse.quality.payloads import replay_audit
 from tarnhouse.session import scoped_setting
 from tarnhouse.sources import csv_uploads, expected_sql
@@ -81,6 +84,21 @@ def test_quake_bulletins(spark, data_dir, lake):
     assert landed + skipped == count("from quake_reports", data_dir)
 
 
+def test_all_adapters_feed_one_lakehouse_through_to_gold(spark, odd_dir, lake, tmp_path):
+    accounts = adapters_to_gold_run(spark, odd_dir, lake)
+    raw_rows = dict(rows_of(accounts.groupBy("source").sum("raw_rows")))
+    assert raw_rows["drop"] == count(expected_sql.JSON_RECORDS, odd_dir)
+    assert raw_rows["weather_service"] == count(expected_sql.WEATHER_RECORDS, odd_dir)
+    assert raw_rows["indicator_service"] == count(expected_sql.INDICATOR_RECORDS, odd_dir)
+    assert raw_rows["north"] + raw_rows["south"] == count(expected_sql.QUAKE_RECORDS, odd_dir)
+
+    lake.raw.read().write.parquet(str(tmp_path / "raw_source_events.parquet"))
+    expected = {name: rows for name, rows, _ in run_sql(QUARANTINED_RUN_TABLES, str(tmp_path))[1]}
+    totals = accounts.groupBy().sum("quarantined_rows", "silver_rows")
+    assert_same_rows(totals, [(expected["quarantine"], expected["silver_source_events"])])
+    assert all(model.read(lake).count() == expected[model.name] > 0 for model in GOLD_MODELS)
+
+
 def lines_of(**files: list[str]):
     rows = [(name, no, text) for name, lines in files.items() for no, text in enumerate(["header", *lines], start=1)]
     return frame("file_id string, line_no bigint, line_text string", *rows)

@@ -18,6 +18,7 @@ from tarnhouse.operators.latest import latest_by_key
 from tarnhouse.operators.nearby import summarize_nearby
 from tarnhouse.operators.quantiles import exact_percentiles
 from tarnhouse.operators.sessions import event_spans, merge_spans
+from tarnhouse.operators.subtrees import subtree_totals
 from tarnhouse.operators.timelines import Timelines, crowded_keys
 from tests.compare import assert_same_rows, rows_of
 from tests.records import NOON, frame
@@ -105,20 +106,45 @@ def test_percentiles_are_exact_at_any_bucket_width(bucket_bits):
     assert_same_rows(exact_percentiles(frame("k string, v bigint", *rows), ["k"], "v", percents, bucket_bits), expected)
 
 
-def test_walks_follow_long_chains_and_end_in_rings():
+def tangled_parents() -> dict:
+    """A long chain, a long ring with a tail, and a random tangle."""
     rng = random.Random(3)
     parents = {n: n + 1 for n in range(300)} | {n: rng.choice([None, *range(400, 460)]) for n in range(400, 450)}
-    starts = [0, 237, 299, 300, *range(400, 450)]
-    expected = []
-    for start in starts:
-        path = [start]
-        while parents.get(path[-1]) not in (None, *path):
-            path.append(parents[path[-1]])
-        expected += [(start, node, steps) for steps, node in enumerate(path)]
+    return parents | {n: n + 1 for n in range(500, 560)} | {560: 510, 600: 600}
+
+
+def path_up(parents: dict, start: int) -> list[int]:
+    path = [start]
+    while parents.get(path[-1]) not in (None, *path):
+        path.append(parents[path[-1]])
+    return path
+
+
+def test_walks_follow_long_chains_and_end_in_rings():
+    parents = tangled_parents()
+    starts = [0, 237, 299, 300, 500, 600, *range(400, 450)]
+    expected = [(start, node, steps) for start in starts for steps, node in enumerate(path_up(parents, start))]
     walks = walk_up(frame("start bigint", *zip(starts)), frame("node bigint, parent bigint", *parents.items()))
     assert_same_rows(walks, expected)
 
 
+@pytest.mark.parametrize("nodes", [range(700), range(300), range(510, 700), range(0)])
+def test_a_figure_counts_once_for_every_node_above_it(nodes):
+    parents = {node: parent for node, parent in tangled_parents().items() if node in nodes}
+    figures = [(node, node % 2, node, node) for node in [*parents, 999, 999]]
+    below = defaultdict(list)
+    for start, parity, *_ in figures:
+        for node in path_up(parents, start):
+            below[node, parity].append(start)
+    totals = subtree_totals(
+        frame("node bigint, parity int, total bigint, least bigint", *figures),
+        frame("node bigint, parent bigint", *parents.items()),
+        ["parity"],
+        {"total": F.sum, "least": F.min},
+    )
+    assert_same_rows(totals, [(*key, sum(values), min(values)) for key, values in below.items()])
+
+
 def test_components_are_found_across_tiny_chunks(many_small_tasks):
     rng = random.Random(4)
     edges = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(1000, 1100)]
