@@ -46,7 +46,9 @@ def with_climate_type(lake: Lakehouse, climates: DataFrame) -> DataFrame:
 
 
 @job
-def city_climate_clusters(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def city_climate_clusters(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Group the cities into four climate types, and store the centres for assigning new ones."""
     lake = lake or Lakehouse.scratch(spark)
     climates = materialize(city_climates(load_temperatures(spark, data_dir)))

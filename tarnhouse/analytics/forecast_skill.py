@@ -19,7 +19,7 @@ from tarnhouse.storage.shared import materialize
 
 
 def forecast_pairs(responses: DataFrame) -> DataFrame:
-    """Every `forecast` with its `lead_hours` and the `actual`, the newest measurement of its hour."""
+    """Every `forecast` with its `lead_hours` and the `actual`, its hour's newest measurement."""
     hour = ["location_name", "observed_at"]
     entries = materialize(
         hourly_entries(read_bodies(responses), arrays=("temperature",)).select(
@@ -29,9 +29,13 @@ def forecast_pairs(responses: DataFrame) -> DataFrame:
     actuals = latest_by_key(entries.where("not is_forecast"), hour, ENTRY_ORDER)
     lead = micros_between(F.col("fetched_at"), F.col("observed_at"))
     forecasts = entries.where("is_forecast").select(
-        *hour, whole_quotient(lead + (HOUR - 1), F.lit(HOUR)).alias("lead_hours"), F.col(TEMPERATURE).alias("forecast")
+        *hour,
+        whole_quotient(lead + (HOUR - 1), F.lit(HOUR)).alias("lead_hours"),
+        F.col(TEMPERATURE).alias("forecast"),
+    )
+    return join_null_safe(
+        forecasts, actuals.select(*hour, F.col(TEMPERATURE).alias("actual")), hour
     )
-    return join_null_safe(forecasts, actuals.select(*hour, F.col(TEMPERATURE).alias("actual")), hour)
 
 
 def error_by_lead(pairs: DataFrame) -> DataFrame:
@@ -86,7 +90,9 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def forecast_bias_correction(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def forecast_bias_correction(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish a linear correction of the temperature forecasts for every city."""
     corrections = linear_corrections(forecast_pairs(load(spark, data_dir, "weather_responses")))
     return publish(corrections, MARTS, "forecast_bias_correction", lake)

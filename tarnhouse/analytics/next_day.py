@@ -30,7 +30,10 @@ _MIN_EXAMPLES = 10 * len(FEATURES)
 def examples(readings: DataFrame) -> DataFrame:
     """Each city's days that follow a day with a mean, with features made of earlier days only."""
     previous = F.avg("avg_celsius").over(preceding_days(1))
-    pulls = {name: F.avg("avg_celsius").over(preceding_days(days)) - previous for name, days in FEATURES.items()}
+    pulls = {
+        name: F.avg("avg_celsius").over(preceding_days(days)) - previous
+        for name, days in FEATURES.items()
+    }
     return (
         daily_means(readings, "location_name")
         .withColumns({"previous_celsius": previous, **pulls})
@@ -44,7 +47,9 @@ def train(lake: Lakehouse, training: DataFrame) -> None:
     weights = [0.0] * len(FEATURES)
     if training.count() >= _MIN_EXAMPLES:
         labelled = training.withColumn("label", F.col("actual_celsius") - F.col("previous_celsius"))
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
+        vectors = VectorAssembler(
+            inputCols=list(FEATURES), outputCol="features"
+        ).transform(labelled)
         model = LinearRegression(solver="normal", regParam=0.01, fitIntercept=False).fit(vectors)
         # Few decimals, so that the order in which floats were added cannot change a prediction.
         weights = [round(float(weight), 6) for weight in model.coefficients]
@@ -64,7 +69,10 @@ def scores(predictions: DataFrame) -> DataFrame:
     guesses = {"model_rmse": "predicted_celsius", "previous_day_rmse": "previous_celsius"}
     return predictions.agg(
         F.count("*").alias("days_count"),
-        *(F.sqrt(F.avg((F.col(guess) - F.col("actual_celsius")) ** 2)).alias(name) for name, guess in guesses.items()),
+        *(
+            F.sqrt(F.avg((F.col(guess) - F.col("actual_celsius")) ** 2)).alias(name)
+            for name, guess in guesses.items()
+        ),
     )
 
 
@@ -80,7 +88,12 @@ def backtest(lake: Lakehouse, readings: DataFrame, held_out_from: date) -> DataF
 
 @job
 def temperature_next_day_forecast(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, held_out_from: date = date(2025, 4, 17)
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    held_out_from: date = date(2025, 4, 17),
 ) -> DataFrame:
     """Learn to predict each city's next daily mean, and return the held-out days' predictions."""
-    return backtest(lake or Lakehouse.scratch(spark), load_temperatures(spark, data_dir), held_out_from)
+    return backtest(
+        lake or Lakehouse.scratch(spark), load_temperatures(spark, data_dir), held_out_from
+    )

@@ -21,7 +21,11 @@ def location_mapping(raw: DataFrame, places: DataFrame) -> DataFrame:
         raw.where(F.col("location_name").isNotNull())
         .groupBy("location_name")
         .agg(F.count("*").alias("rows_count"))
-        .select("location_name", standard_name(F.col("location_name")).alias("standard_name"), "rows_count")
+        .select(
+            "location_name",
+            standard_name(F.col("location_name")).alias("standard_name"),
+            "rows_count",
+        )
     )
     matches = (
         places.withColumn("standard_name", standard_name(F.col("place_name")))
@@ -32,7 +36,9 @@ def location_mapping(raw: DataFrame, places: DataFrame) -> DataFrame:
             F.min_by("place_name", "place_id").alias("place_name"),
         )
     )
-    return join_null_safe(spellings, matches, ["standard_name"], "left").fillna({"matches_count": 0})
+    return join_null_safe(spellings, matches, ["standard_name"], "left").fillna(
+        {"matches_count": 0}
+    )
 
 
 def temperatures_by_place(readings: DataFrame, places: DataFrame) -> DataFrame:
@@ -47,7 +53,9 @@ def temperatures_by_place(readings: DataFrame, places: DataFrame) -> DataFrame:
         .agg(F.min("place_id").alias("node"))
     )
     city_months = (
-        readings.groupBy("location_name", F.trunc(day_of("observed_at"), "month").alias("month_start"))
+        readings.groupBy(
+            "location_name", F.trunc(day_of("observed_at"), "month").alias("month_start")
+        )
         .agg(
             F.lit(1).alias("cities_count"),
             F.count("*").alias("observations_count"),
@@ -74,7 +82,9 @@ def temperatures_by_place(readings: DataFrame, places: DataFrame) -> DataFrame:
 
 
 @job
-def location_name_standardization(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def location_name_standardization(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish which place each spelling means, ignoring case, accents and white space."""
     mapping = location_mapping(load_raw(spark, data_dir), load(spark, data_dir, "places"))
     return publish(mapping, SILVER, "location_names", lake)
@@ -83,4 +93,6 @@ def location_name_standardization(spark: SparkSession, data_dir: str, lake: Lake
 @job
 def place_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll city temperatures up through districts, provinces and regions, month by month."""
-    return temperatures_by_place(load_temperatures(spark, data_dir), load(spark, data_dir, "places"))
+    return temperatures_by_place(
+        load_temperatures(spark, data_dir), load(spark, data_dir, "places")
+    )

@@ -24,15 +24,25 @@ PLAUSIBLE_MAGNITUDES = (-2, 10)
 
 
 def strongest_per_day(observations: DataFrame, top: int = 10) -> DataFrame:
-    """Each source's strongest quakes of each day. Every task keeps only its own `top` before the shuffle."""
+    """Each source's strongest quakes of each day. A task shuffles only its own `top`."""
     quakes = observations.where(
         earthquake_summary_daily.takes() & F.col("metric_value").between(*PLAUSIBLE_MAGNITUDES)
     ).withColumns({"event_date": day_of("observed_at"), "magnitude": F.col("metric_value")})
-    ranking = Window.partitionBy("source", "event_date").orderBy(F.desc("magnitude"), "observed_at", "record_hash")
+    ranking = Window.partitionBy("source", "event_date").orderBy(
+        F.desc("magnitude"), "observed_at", "record_hash"
+    )
     return (
         quakes.withColumn("day_rank", F.row_number().over(ranking))
         .where(F.col("day_rank") <= top)
-        .select("source", "event_date", "day_rank", "record_hash", "observed_at", "location_name", "magnitude")
+        .select(
+            "source",
+            "event_date",
+            "day_rank",
+            "record_hash",
+            "observed_at",
+            "location_name",
+            "magnitude",
+        )
     )
 
 
@@ -40,14 +50,20 @@ def located_events(reports: DataFrame) -> DataFrame:
     """The live events that have a position, with `magnitude` null unless it is finite."""
     events = live_events(reports, "event_time", "magnitude", "latitude", "longitude")
     magnitude = F.when(is_finite(F.col("magnitude")), F.col("magnitude")).alias("magnitude")
-    return events.where(is_located()).select("event_code", "event_time", magnitude, *named(position()))
+    return events.where(is_located()).select(
+        "event_code", "event_time", magnitude, *named(position())
+    )
 
 
 def city_exposure(reports: DataFrame, places: DataFrame, radius_km: float = 50) -> DataFrame:
     """For every located city, the events within a great-circle radius of it."""
     cities = places.where((F.col("kind") == "city") & is_located())
     nearby = summarize_nearby(
-        cities.withColumns(position()), "place_id", located_events(reports), chord_km(radius_km), ["magnitude", "event_time"]
+        cities.withColumns(position()),
+        "place_id",
+        located_events(reports),
+        chord_km(radius_km),
+        ["magnitude", "event_time"],
     )
     return cities.join(nearby, "place_id", "left").select(
         "place_id",
@@ -66,8 +82,12 @@ def identity_groups(reports: DataFrame) -> DataFrame:
     most recently revised, then the least code.
     """
     events = materialize(live_events(reports, "linked_codes"))
-    links = events.select("event_code", F.explode("linked_codes").alias("linked")).where("linked != event_code")
-    members = events.join(connected_components(links).toDF("event_code", "component"), "event_code", "left")
+    links = events.select(
+        "event_code", F.explode("linked_codes").alias("linked")
+    ).where("linked != event_code")
+    members = events.join(
+        connected_components(links).toDF("event_code", "component"), "event_code", "left"
+    )
     members = members.withColumn("component", F.coalesce("component", "event_code"))
     preference = record(
         unreviewed=~F.equal_null("status", F.lit("reviewed")),
@@ -80,7 +100,9 @@ def identity_groups(reports: DataFrame) -> DataFrame:
         F.min(preference).alias("preferred"),
     )
     is_preferred = (F.col("event_code") == F.col("preferred.code")).alias("is_preferred")
-    return join_null_safe(members, groups, ["component"]).select("event_code", "group_code", "group_size", is_preferred)
+    return join_null_safe(members, groups, ["component"]).select(
+        "event_code", "group_code", "group_size", is_preferred
+    )
 
 
 def sequences(reports: DataFrame, radius_km: float = 30, hours: int = 24) -> DataFrame:
@@ -98,7 +120,10 @@ def sequences(reports: DataFrame, radius_km: float = 30, hours: int = 24) -> Dat
         .otherwise("aftershock")
     )
     return join_null_safe(clustered, mains, ["cluster"]).select(
-        "event_code", F.col("main.event_code").alias("main_event_code"), "sequence_size", role.alias("shock_role")
+        "event_code",
+        F.col("main.event_code").alias("main_event_code"),
+        "sequence_size",
+        role.alias("shock_role"),
     )
 
 

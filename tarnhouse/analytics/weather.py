@@ -25,7 +25,7 @@ _WIDE_MEASURES = {
 
 
 def temperatures(observations: DataFrame) -> DataFrame:
-    """The plausible temperatures that name a place: `source`, `location_name`, `observed_at`, `celsius`."""
+    """The plausible temperatures that name a place, with their value as `celsius`."""
     usable = F.col("location_name").isNotNull() & F.col("metric_value").between(*PLAUSIBLE_CELSIUS)
     return observations.where(environment_city_daily.takes() & usable).select(
         "source", "location_name", "observed_at", F.col("metric_value").alias("celsius")
@@ -44,7 +44,11 @@ def daily_means(readings: DataFrame, *keys: str) -> DataFrame:
 
 def preceding_days(days: int) -> WindowSpec:
     """A city's daily rows of the given number of calendar days before each one."""
-    return Window.partitionBy("location_name").orderBy(F.unix_date("metric_date")).rangeBetween(-days, -1)
+    return (
+        Window.partitionBy("location_name")
+        .orderBy(F.unix_date("metric_date"))
+        .rangeBetween(-days, -1)
+    )
 
 
 def city_days(observations: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def city_days(observations: DataFrame) -> DataFrame:
 
 
 def rolling_baseline(readings: DataFrame, days: int = 14, min_days: int = 5) -> DataFrame:
-    """Each city's daily mean beside its means of the preceding days, if there are enough of them."""
+    """Each city's daily mean beside its means of the preceding days, if there are enough."""
     mean, baseline = F.col("avg_celsius"), preceding_days(days)
     is_known = F.count("*").over(baseline) >= min_days
     return (
@@ -90,7 +94,10 @@ def hourly_series(readings: DataFrame, max_gap_hours: int = 12) -> DataFrame:
         readings.groupBy(*series, time_slot(F.col("observed_at"), HOUR).alias("hour"))
         .agg(F.avg("celsius").alias("mean"), F.count("*").alias("readings"))
         .withColumns(
-            {"gap": F.lead("hour").over(timeline) - F.col("hour"), "rise": F.lead(mean).over(timeline) - mean}
+            {
+                "gap": F.lead("hour").over(timeline) - F.col("hour"),
+                "rise": F.lead(mean).over(timeline) - mean,
+            }
         )
     )
     last_step = F.when(gap <= max_gap_hours, gap - 1).otherwise(0)
@@ -125,9 +132,16 @@ def source_agreement(readings: DataFrame) -> DataFrame:
 
 
 @job
-def weather_city_daily_wide(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def weather_city_daily_wide(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish one row per city and day with its temperature, wind, rain and humidity."""
-    return publish(city_days(observations_of(load_raw(spark, data_dir))), MARTS, "weather_city_daily_wide", lake)
+    return publish(
+        city_days(observations_of(load_raw(spark, data_dir))),
+        MARTS,
+        "weather_city_daily_wide",
+        lake,
+    )
 
 
 @job

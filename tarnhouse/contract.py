@@ -57,5 +57,7 @@ def _cast(name: str, found: str | None, wanted: str) -> Column:
     value = F.col(name)
     if (found, wanted) == ("timestamp", "timestamp_ntz"):
         return from_epoch_micros(F.unix_micros(value))
-    complaint = F.concat(F.lit(f"Raw contract: {name} must be {wanted}, got "), value.cast("string"))
+    complaint = F.concat(
+        F.lit(f"Raw contract: {name} must be {wanted}, got "), value.cast("string")
+    )
     return F.when(value.isNotNull(), F.coalesce(value.try_cast(wanted), F.raise_error(complaint)))

@@ -8,7 +8,8 @@ def json_of(text: str, kind: str) -> str:
 
 def json_entry(document: str, key: str) -> str:
     """The value under a key, which is itself SQL. Of a repeated key, `->` would give the first."""
-    return f"json_extract({document}, '$.*')[-list_position(list_reverse(json_keys({document})), {key})]"
+    from_end = f"list_position(list_reverse(json_keys({document})), {key})"
+    return f"json_extract({document}, '$.*')[-{from_end}]"
 
 
 def json_string(value: str) -> str:

@@ -25,9 +25,11 @@ def record_identity(*parts: Column | str) -> Column:
 
 
 def fingerprint(name: str) -> Column:
-    """Stands for a text in comparisons. A long one becomes its SHA-256, which keeps shuffles narrow."""
+    """Stands for a text in comparisons. A long one is shuffled as its SHA-256."""
     is_long = F.octet_length(name) > _LONG_TEXT_BYTES
-    return F.when(is_long, F.concat(F.lit("#"), F.sha2(name, 256))).otherwise(F.concat(F.lit("="), name))
+    return F.when(is_long, F.concat(F.lit("#"), F.sha2(name, 256))).otherwise(
+        F.concat(F.lit("="), name)
+    )
 
 
 def or_empty(name: str) -> Column:

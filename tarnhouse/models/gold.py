@@ -13,7 +13,12 @@ from tarnhouse.functions.keys import or_empty, surrogate_key
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import MARTS, Lakehouse, publish
 from tarnhouse.models.model import Model
-from tarnhouse.models.silver import DATASET_FRESHNESS, METRIC_OBSERVATIONS, dataset_freshness, observations_of
+from tarnhouse.models.silver import (
+    DATASET_FRESHNESS,
+    METRIC_OBSERVATIONS,
+    dataset_freshness,
+    observations_of,
+)
 from tarnhouse.models.staging import current_measurements
 from tarnhouse.operators.rollup import Measure, daily_rollup
 from tarnhouse.sources.inputs import load_raw
@@ -41,7 +46,11 @@ class DailyMart:
     def takes(self) -> Column:
         """Whether an observation belongs in this mart."""
         in_dataset = F.col("dataset") == self.dataset
-        return in_dataset if self.metric is None else in_dataset & (F.col("metric_name") == self.metric)
+        return (
+            in_dataset
+            if self.metric is None
+            else in_dataset & (F.col("metric_name") == self.metric)
+        )
 
     def row_id(self, day: Column) -> Column:
         return surrogate_key(*FEED, or_empty(self.id_subject), day)
@@ -111,11 +120,17 @@ def feed_health_daily(freshness: DataFrame) -> DataFrame:
 
 def _daily_model(name: str, mart: DailyMart, also_required: str) -> Model:
     required = (mart.id_column, *FEED, mart.day, also_required)
-    return Model(MARTS, name, METRIC_OBSERVATIONS, mart, not_null=required, unique=(mart.id_column,))
+    return Model(
+        MARTS, name, METRIC_OBSERVATIONS, mart, not_null=required, unique=(mart.id_column,)
+    )
 
 
-ENVIRONMENT = _daily_model("gold_environment_city_daily", environment_city_daily, "observations_count")
-EARTHQUAKE_SUMMARY = _daily_model("gold_earthquake_summary_daily", earthquake_summary_daily, "events_count")
+ENVIRONMENT = _daily_model(
+    "gold_environment_city_daily", environment_city_daily, "observations_count"
+)
+EARTHQUAKE_SUMMARY = _daily_model(
+    "gold_earthquake_summary_daily", earthquake_summary_daily, "events_count"
+)
 MACRO = _daily_model("gold_macro_indicators_daily", macro_indicators_daily, "metric_name")
 FEED_HEALTH = Model(
     MARTS,
@@ -150,32 +165,42 @@ def all_metrics_daily(observations: DataFrame) -> DataFrame:
 
 
 @job
-def gold_environment_city_daily(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def gold_environment_city_daily(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish each day's temperature count, mean and extremes per source and city."""
     return ENVIRONMENT.publish_from(observations_of(load_raw(spark, data_dir)), lake)
 
 
 @job
-def gold_earthquake_summary_daily(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def gold_earthquake_summary_daily(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish each day's number of earthquakes and their magnitudes per source and place."""
     return EARTHQUAKE_SUMMARY.publish_from(observations_of(load_raw(spark, data_dir)), lake)
 
 
 @job
-def gold_macro_indicators_daily(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def gold_macro_indicators_daily(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish every economic indicator's daily mean per source and economy."""
     return MACRO.publish_from(observations_of(load_raw(spark, data_dir)), lake)
 
 
 @job
-def gold_feed_health_daily(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def gold_feed_health_daily(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish each feed's latest landing day, freshness and record counts."""
     freshness = dataset_freshness(current_measurements(load_raw(spark, data_dir)))
     return FEED_HEALTH.publish_from(freshness, lake)
 
 
 @job
-def metric_daily_rollup(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def metric_daily_rollup(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish daily statistics of every metric, also of datasets without a mart of their own."""
     rollup = all_metrics_daily(observations_of(load_raw(spark, data_dir)))
     return publish(rollup, MARTS, "metric_daily_rollup", lake)

@@ -1,4 +1,4 @@
-"""Where published rows came from: each record's corrections, and the records behind each mart row."""
+"""Where rows came from: each record's corrections, and the records behind each mart row."""
 
 from __future__ import annotations
 
@@ -18,9 +18,11 @@ from tarnhouse.sources.inputs import load_raw
 
 
 def record_versions(raw: DataFrame) -> DataFrame:
-    """One row for each period in which a record said the same thing, however often it was loaded."""
+    """One row for each period in which a record said the same thing, however often loaded."""
     dated = raw.drop("raw_payload").where(~any_null(["record_hash", "loaded_at"]))
-    loads = current_records(dated, within=["loaded_at"]).select("record_hash", "loaded_at", *CONTENT_COLUMNS)
+    loads = current_records(dated, within=["loaded_at"]).select(
+        "record_hash", "loaded_at", *CONTENT_COLUMNS
+    )
     timelines = Timelines(["record_hash"], ["loaded_at"], crowded_keys(dated, "record_hash"))
     return timelines.collapse_runs(loads, CONTENT_COLUMNS).select(
         "record_hash",
@@ -51,12 +53,18 @@ def record_lineage(raw: DataFrame) -> DataFrame:
 
 
 @job
-def record_version_history(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def record_version_history(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish how each record was corrected, as versions with validity periods."""
-    return publish(record_versions(load_raw(spark, data_dir)), SILVER, "record_version_history", lake)
+    return publish(
+        record_versions(load_raw(spark, data_dir)), SILVER, "record_version_history", lake
+    )
 
 
 @job
-def gold_record_lineage(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def gold_record_lineage(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish the trail from every Gold row back to its records and their deliveries."""
     return publish(record_lineage(load_raw(spark, data_dir)), METADATA, "gold_record_lineage", lake)

@@ -82,24 +82,36 @@ DATASET_FRESHNESS = Model(
     "silver_dataset_freshness",
     SOURCE_EVENTS,
     dataset_freshness,
-    not_null=(*FEED, "latest_observed_at", "latest_loaded_at", "records_count", "unique_records_count"),
+    not_null=(
+        *FEED,
+        "latest_observed_at",
+        "latest_loaded_at",
+        "records_count",
+        "unique_records_count",
+    ),
 )
 SILVER_MODELS = (SOURCE_EVENTS, METRIC_OBSERVATIONS, DATASET_FRESHNESS)
 
 
 @job
-def silver_source_events(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def silver_source_events(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish the current version of every record, with its payload for audit and replay."""
     return SOURCE_EVENTS.publish_from(stage(load_raw(spark, data_dir)), lake)
 
 
 @job
-def silver_metric_observations(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def silver_metric_observations(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish the complete measurements among the current records, each with a stable id."""
     return METRIC_OBSERVATIONS.publish_from(current_measurements(load_raw(spark, data_dir)), lake)
 
 
 @job
-def silver_dataset_freshness(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def silver_dataset_freshness(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish each feed's latest times, landing days and record counts."""
     return DATASET_FRESHNESS.publish_from(current_measurements(load_raw(spark, data_dir)), lake)

@@ -65,7 +65,9 @@ def read_feed(zone: RawZone, source: str, dataset: str | None = None) -> DataFra
 
 
 @job
-def staging_source_events(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def staging_source_events(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Land the events, and read each record's current version through the staging view."""
     return stage(landed_lakehouse(spark, data_dir, lake).raw.read())
 

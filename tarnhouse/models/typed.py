@@ -10,7 +10,13 @@ from tarnhouse.jobs import job
 from tarnhouse.lakehouse import METADATA, SILVER, Lakehouse, publish
 from tarnhouse.operators.latest import latest_by_key
 from tarnhouse.session import in_parallel
-from tarnhouse.sources.indicator_service import POINT, RESPONSE_ORDER, judge_elements, point_timelines, published_points
+from tarnhouse.sources.indicator_service import (
+    POINT,
+    RESPONSE_ORDER,
+    judge_elements,
+    point_timelines,
+    published_points,
+)
 from tarnhouse.sources.inputs import load
 from tarnhouse.sources.quake_bulletins import is_deleted
 from tarnhouse.sources.weather_service import METRICS, hourly_entries, read_bodies
@@ -75,10 +81,14 @@ def macro_indicators(responses: DataFrame) -> DataFrame:
     )
 
 
-def _publish_with_losses(lake: Lakehouse, name: str, rows: DataFrame, judged: DataFrame) -> DataFrame:
+def _publish_with_losses(
+    lake: Lakehouse, name: str, rows: DataFrame, judged: DataFrame
+) -> DataFrame:
     """Publish a table, and in `metadata.<name>_unusable` how much input it lost for each reason."""
     losses = (
-        judged.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count("*").alias("rows_count"))
+        judged.where(F.col("reason").isNotNull())
+        .groupBy("reason")
+        .agg(F.count("*").alias("rows_count"))
     )
     published, _ = in_parallel(
         lake.spark,
@@ -91,7 +101,9 @@ def _publish_with_losses(lake: Lakehouse, name: str, rows: DataFrame, judged: Da
 
 
 @job
-def silver_weather_hourly(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def silver_weather_hourly(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish one typed row per city and UTC hour, in which the newest answer wins."""
     bodies = read_bodies(load(spark, data_dir, "weather_responses"))
     lake = lake or Lakehouse.scratch(spark)
@@ -99,15 +111,21 @@ def silver_weather_hourly(spark: SparkSession, data_dir: str, lake: Lakehouse |
 
 
 @job
-def silver_earthquake_events(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def silver_earthquake_events(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish the latest revision of every earthquake that hasn't been withdrawn."""
     events = earthquake_events(load(spark, data_dir, "quake_reports"))
     return publish(events, SILVER, "silver_earthquake_events", lake)
 
 
 @job
-def silver_macro_indicators(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def silver_macro_indicators(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish each point of each economic series with its first and its latest value."""
     responses = load(spark, data_dir, "indicator_responses")
     points, elements = macro_indicators(responses), judge_elements(responses)
-    return _publish_with_losses(lake or Lakehouse.scratch(spark), "silver_macro_indicators", points, elements)
+    return _publish_with_losses(
+        lake or Lakehouse.scratch(spark), "silver_macro_indicators", points, elements
+    )

@@ -37,7 +37,11 @@ def describe_catalog(lake: Lakehouse, layers: Sequence[str] = (SILVER, MARTS)) -
         for layer in layers
         for name in list_tables(lake.spark, lake.catalog, lake.namespace(layer))
     ]
-    return lake.publish(METADATA, "data_catalog", union_all([small_frame(lake.spark, [], _LISTING_SCHEMA), *listings]))
+    return lake.publish(
+        METADATA,
+        "data_catalog",
+        union_all([small_frame(lake.spark, [], _LISTING_SCHEMA), *listings]),
+    )
 
 
 def _describe_table(spark: SparkSession, layer: str, name: TableName) -> DataFrame:
@@ -68,24 +72,39 @@ def publish_history(spark: SparkSession, tables: Iterable[Table]) -> DataFrame:
         for version in versions:
             published_at = datetime.fromisoformat(version.written_at)
             counts = (version.row_count, replaced_rows)
-            rows.append((table.name.table, version.sequence_no, published_at, *counts, version is versions[-1]))
+            rows.append(
+                (
+                    table.name.table,
+                    version.sequence_no,
+                    published_at,
+                    *counts,
+                    version is versions[-1],
+                )
+            )
             replaced_rows = version.row_count
     return small_frame(spark, rows, _HISTORY_SCHEMA)
 
 
 @job
-def data_catalog_listing(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def data_catalog_listing(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish Silver and Gold, and list every table's columns, types, rows and nulls."""
     return describe_catalog(gold_lakehouse(spark, data_dir, lake)).drop("location")
 
 
 @job
 def table_publish_history(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, days: Sequence[date] = BACKFILL_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    days: Sequence[date] = BACKFILL_DAYS,
 ) -> DataFrame:
     """Rebuild Silver as of some past days and of today, and list the publishes that this stored."""
     lake = lake or Lakehouse.scratch(spark)
     for raw in growing_history(load_raw(spark, data_dir), days):
         rebuild_silver(lake, stage(raw))
     stored = lake.reopened()
-    return publish_history(spark, [model.table(stored) for model in SILVER_MODELS]).drop("published_at")
+    return publish_history(
+        spark, [model.table(stored) for model in SILVER_MODELS]
+    ).drop("published_at")

@@ -179,7 +179,8 @@ from (select *, committed_at > max(committed_at) over () - interval 7 day as is_
 """
 
 STORAGE_METRICS = f"""
-select table_name, snapshots_count, snapshots_count - count(parent_id) over whole as creations_count,
+select table_name, snapshots_count,
+       snapshots_count - count(parent_id) over whole as creations_count,
        snapshot_id as current_snapshot_id, committed_at as latest_committed_at,
        summary.total_records, summary.total_files, summary.total_bytes,
        summary.total_bytes / nullif(summary.total_files, 0) as avg_file_bytes,
@@ -195,7 +196,8 @@ with log as (
     select *, regexp_extract(table_name, '(?s)(.*)[.]', 1) as namespace from table_snapshots
 ), calendar as (
     select namespace,
-           unnest(generate_series(min(committed_at)::date, (select max(committed_at)::date from log),
+           unnest(generate_series(min(committed_at)::date,
+                                  (select max(committed_at)::date from log),
                                   interval 1 day))::date as storage_date
     from log group by namespace
 ), tables as (

@@ -30,10 +30,14 @@ def freshness_alerts(freshness: DataFrame, registry: DataFrame, checked_at: date
         .otherwise("fresh")
     )
     # A feed that is listed twice is held to its stricter limit.
-    expected = registry.groupBy(*FEED).agg(*(F.min(name).alias(name) for name in ("feed_id", "max_age_hours")))
+    expected = registry.groupBy(*FEED).agg(
+        *(F.min(name).alias(name) for name in ("feed_id", "max_age_hours"))
+    )
     return (
         freshness.join(expected, list(FEED), "full")
-        .withColumn("age_hours", micros_between(F.col("latest_loaded_at"), timestamp(checked_at)) / HOUR)
+        .withColumn(
+            "age_hours", micros_between(F.col("latest_loaded_at"), timestamp(checked_at)) / HOUR
+        )
         .select(*FEED, "latest_loaded_at", age, "max_age_hours", status.alias("status"))
     )
 
@@ -77,7 +81,9 @@ def volume_alerts(raw: DataFrame) -> DataFrame:
     landed = raw.groupBy(*FOLDER).count()
     last_day = landed.agg(F.max("ingestion_date")).scalar()
     timeline = Window.partitionBy(*FEED).orderBy("ingestion_date")
-    calendar = fill_calendar(landed, FEED, "ingestion_date", last_day).withColumn("rows_count", on_own_day("count"))
+    calendar = fill_calendar(landed, FEED, "ingestion_date", last_day).withColumn(
+        "rows_count", on_own_day("count")
+    )
     rows, week, baseline = F.col("rows_count"), F.col("week"), F.col("baseline_rows")
     status = (
         F.when(rows == 0, "missing")
@@ -87,14 +93,19 @@ def volume_alerts(raw: DataFrame) -> DataFrame:
         .otherwise("normal")
     )
     return (
-        calendar.withColumn("week", F.collect_list(rows).over(timeline.rowsBetween(-_BASELINE_DAYS, -1)))
-        .withColumn("baseline_rows", F.when(F.size(week) == _BASELINE_DAYS, F.sort_array(week)[_BASELINE_DAYS // 2]))
+        calendar.withColumn(
+            "week", F.collect_list(rows).over(timeline.rowsBetween(-_BASELINE_DAYS, -1))
+        )
+        .withColumn(
+            "baseline_rows",
+            F.when(F.size(week) == _BASELINE_DAYS, F.sort_array(week)[_BASELINE_DAYS // 2]),
+        )
         .select(*FOLDER, rows, baseline, status.alias("status"))
     )
 
 
 def lag_profile(raw: DataFrame) -> DataFrame:
-    """How long after their observation each feed's rows are loaded: by band, and exact percentiles."""
+    """How long after observation each feed's rows are loaded, by band and exact percentile."""
     lag = F.col("lag")
     lags = raw.select(*FEED, micros_between(F.col("observed_at"), F.col("loaded_at")).alias("lag"))
     bands = {
@@ -109,13 +120,18 @@ def lag_profile(raw: DataFrame) -> DataFrame:
     )
     percentiles = exact_percentiles(lags, FEED, "lag", {"p50": 50, "p99": 99})
     return counts.join(percentiles, list(FEED), "left").select(
-        *FEED, *bands, *((F.col(name) / SECOND).alias(f"{name}_lag_seconds") for name in ("p50", "p99", "max"))
+        *FEED,
+        *bands,
+        *((F.col(name) / SECOND).alias(f"{name}_lag_seconds") for name in ("p50", "p99", "max")),
     )
 
 
 @job
 def feed_freshness_alerts(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, checked_at: datetime = datetime(2025, 5, 2)
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    checked_at: datetime = datetime(2025, 5, 2),
 ) -> DataFrame:
     """Store which feeds are fresh, stale, silent or unregistered at a given time."""
     freshness = dataset_freshness(current_measurements(load_raw(spark, data_dir)))
@@ -124,7 +140,9 @@ def feed_freshness_alerts(
 
 
 @job
-def feed_health_history(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def feed_health_history(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish the day-by-day history of each feed's health, which the health mart doesn't keep."""
     return publish(health_history(load_raw(spark, data_dir)), MARTS, "feed_health_history", lake)
 

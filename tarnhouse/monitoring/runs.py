@@ -21,7 +21,11 @@ _TRY_ORDER = ("try_number", "attempt_id")
 
 def runs(attempts: DataFrame) -> DataFrame:
     """One row per run. Only each task's final attempt decides whether the run failed."""
-    overall = {"source": F.min("source"), "started_at": F.min("started_at"), "ended_at": F.max("ended_at")}
+    overall = {
+        "source": F.min("source"),
+        "started_at": F.min("started_at"),
+        "ended_at": F.max("ended_at"),
+    }
     failed, succeeded = F.col("state") == "failed", F.col("state") == "success"
     # A final try that was logged twice counts in its worse state.
     severity = F.when(failed, 2).when(succeeded, 0).otherwise(1).alias("severity")
@@ -63,7 +67,9 @@ def task_durations(attempts: DataFrame) -> DataFrame:
     )
     percentiles = exact_percentiles(timed, task_day, "duration", {"p50": 50, "p95": 95})
     return totals.join(percentiles, task_day, "left").select(
-        *task_day, *counts, *((F.col(name) / SECOND).alias(f"{name}_seconds") for name in ("avg", "p50", "p95", "max"))
+        *task_day,
+        *counts,
+        *((F.col(name) / SECOND).alias(f"{name}_seconds") for name in ("avg", "p50", "p95", "max")),
     )
 
 
@@ -86,12 +92,14 @@ def landing_metrics(attempts: DataFrame) -> DataFrame:
             total(F.when(succeeded, rejected)).alias("rows_rejected"),
         )
         .withColumn("reject_rate", ratio(rejected, ingested + rejected))
-        .withColumn("is_latest", F.col("run_date") == F.max("run_date").over(Window.partitionBy("source")))
+        .withColumn(
+            "is_latest", F.col("run_date") == F.max("run_date").over(Window.partitionBy("source"))
+        )
     )
 
 
 def incidents(run_rows: DataFrame) -> DataFrame:
-    """Streaks of failed runs. The failures that wait for the same successful run are one incident."""
+    """Streaks of failed runs. Failures that wait for the same success are one incident."""
     status = F.col("status")
     newest_first = Window.partitionBy("workflow_id").orderBy(F.desc("run_date"))
     next_success = F.min(F.when(status == "success", F.col("run_date"))).over(newest_first)
@@ -104,7 +112,9 @@ def incidents(run_rows: DataFrame) -> DataFrame:
             F.max("run_date").alias("last_failed_date"),
             F.count("*").alias("failed_runs"),
         )
-        .select("workflow_id", "first_failed_date", "last_failed_date", "failed_runs", "recovered_date")
+        .select(
+            "workflow_id", "first_failed_date", "last_failed_date", "failed_runs", "recovered_date"
+        )
         .withColumn("days_to_recover", F.datediff("recovered_date", "first_failed_date"))
     )
 
@@ -159,9 +169,16 @@ def task_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def source_ingest_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def source_ingest_metrics(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Store each source's daily landing status with its ingested and rejected rows."""
-    return publish(landing_metrics(load(spark, data_dir, "task_attempts")), METADATA, "source_ingest_metrics", lake)
+    return publish(
+        landing_metrics(load(spark, data_dir, "task_attempts")),
+        METADATA,
+        "source_ingest_metrics",
+        lake,
+    )
 
 
 @job
@@ -171,7 +188,9 @@ def run_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def run_error_budget(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def run_error_budget(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Store how much of its four-week budget of failed runs each source has spent, to alert on."""
     budgets = error_budgets(runs(load(spark, data_dir, "task_attempts")))
     return publish(budgets, METADATA, "run_error_budget", lake)

@@ -26,7 +26,9 @@ _SKETCHED = {"records": "record_hash", "locations": "location_name"}
 _MERGE_GROUPS = 64
 
 
-def store_daily_sketches(lake: Lakehouse, raw: DataFrame, days: Collection[date] | None = None) -> None:
+def store_daily_sketches(
+    lake: Lakehouse, raw: DataFrame, days: Collection[date] | None = None
+) -> None:
     """Summarize each feed and landing day. Given `days`, only those are read and replaced."""
     table = lake.table(METADATA, SKETCH_TABLE)
     # A sketch would skip empty text, so every value gets a prefix.
@@ -35,14 +37,16 @@ def store_daily_sketches(lake: Lakehouse, raw: DataFrame, days: Collection[date]
         for name, column in _SKETCHED.items()
     ]
     is_wanted = F.lit(True) if days is None else F.col("ingestion_date").isin(list(days))
-    summaries = raw.where(is_wanted).groupBy(*FOLDER).agg(F.count("*").alias("rows_count"), *sketches)
+    summaries = (
+        raw.where(is_wanted).groupBy(*FOLDER).agg(F.count("*").alias("rows_count"), *sketches)
+    )
     if days is not None and table.current():
         summaries = summaries.unionByName(table.read().where(~is_wanted))
     table.replace(summaries)
 
 
 def distinct_estimates(lake: Lakehouse) -> DataFrame:
-    """Each feed's distinct records and locations by day, month and overall, from the summaries alone."""
+    """Each feed's distinct records and locations by day, month and overall, from the sketches."""
     day = F.col("ingestion_date")
     starts = {"day": day, "month": F.trunc(day, "month"), "all": F.lit(None).cast("date")}
     periods = [record(grain=F.lit(grain), period_start=start) for grain, start in starts.items()]
@@ -83,17 +87,27 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.001) ->
     quarter of `share`, so every value that reaches it is listed and none that is under half of it.
     """
     tracked, listed = math.ceil(12 / share), math.ceil(2 / share)
-    partial = rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group").agg(
+    grouped = rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    partial = grouped.groupBy("merge_group").agg(
         F.count("*").alias("rows"),
-        *(F.call_function("approx_top_k_accumulate", name, F.lit(tracked)).alias(name) for name in columns),
+        *(
+            F.call_function("approx_top_k_accumulate", name, F.lit(tracked)).alias(name)
+            for name in columns
+        ),
     )
     # Grouped by a constant, so that no rows give no group: merging no sketches at all would fail.
     merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_rows"),
-        *(F.call_function("approx_top_k_combine", name, F.lit(tracked)).alias(name) for name in columns),
+        *(
+            F.call_function("approx_top_k_combine", name, F.lit(tracked)).alias(name)
+            for name in columns
+        ),
     )
     tops = [
-        record(column_name=F.lit(name), top=F.call_function("approx_top_k_estimate", name, F.lit(listed)))
+        record(
+            column_name=F.lit(name),
+            top=F.call_function("approx_top_k_estimate", name, F.lit(listed)),
+        )
         for name in columns
     ]
     return (
@@ -104,7 +118,9 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.001) ->
 
 
 @job
-def approx_distinct_records(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def approx_distinct_records(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Store small daily summaries, and estimate distinct records and locations for any period."""
     lake = lake or Lakehouse.scratch(spark)
     store_daily_sketches(lake, load_raw(spark, data_dir))
@@ -113,11 +129,11 @@ def approx_distinct_records(spark: SparkSession, data_dir: str, lake: Lakehouse
 
 @job
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each metric's median and tails over all history, as a basis for validation limits."""
+    """Estimate each metric's median and tails over all history, to set validation limits by."""
     return metric_quantiles(observations_of(load_raw(spark, data_dir)))
 
 
 @job
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot locations and hashes that flood the Raw zone, like a runaway sensor or stuck producer."""
+    """Spot locations and hashes that flood Raw, such as a runaway sensor or a stuck producer."""
     return heavy_keys(load_raw(spark, data_dir), ["location_name", "record_hash"])

@@ -22,12 +22,14 @@ COMMIT_ORDER = ("committed_at", "snapshot_id")
 
 
 def ancestry(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot with its `steps_back` from its table's current one; null if it was abandoned."""
+    """Each snapshot with its `steps_back` from its table's current one; null if abandoned."""
     ids = snapshots.select("table_name", F.col("snapshot_id").alias("parent_id"))
     links = snapshots.join(ids, ["table_name", "parent_id"], "semi").select(
         F.col("snapshot_id").alias("node"), F.col("parent_id").alias("parent")
     )
-    current = latest_by_key(snapshots.select("table_name", *COMMIT_ORDER), ["table_name"], COMMIT_ORDER)
+    current = latest_by_key(
+        snapshots.select("table_name", *COMMIT_ORDER), ["table_name"], COMMIT_ORDER
+    )
     lineage = walk_up(current.select(F.col("snapshot_id").alias("start")), links)
     return snapshots.join(lineage, F.col("snapshot_id") == F.col("node"), "left").select(
         "snapshot_id",
@@ -57,7 +59,9 @@ def expiry_plan(snapshots: DataFrame, keep_days: int = 7, keep_minimum: int = 3)
         .when(rank <= keep_minimum, "keep_minimum")
         .otherwise("expire")
     )
-    return join_null_safe(ranked, recent, ["table_name"], "left").select(*dated.columns, rank, decision.alias("decision"))
+    return join_null_safe(ranked, recent, ["table_name"], "left").select(
+        *dated.columns, rank, decision.alias("decision")
+    )
 
 
 def storage_metrics(snapshots: DataFrame) -> DataFrame:
@@ -89,7 +93,8 @@ def storage_growth(snapshots: DataFrame) -> DataFrame:
     """Each namespace's tables, files and bytes at the end of every day since its first commit.
 
     A table keeps its last reported size on days without one. Rather than repeating every table on
-    every day, each contributes its changes of size, and a namespace's totals are their running sums.
+    every day, each contributes its changes of size, and a namespace's totals are their running
+    sums.
     """
     sizes = ("total_files", "total_bytes")
     day = day_of("committed_at")
@@ -103,8 +108,13 @@ def storage_growth(snapshots: DataFrame) -> DataFrame:
         .withColumn("known", F.max("report").over(history))
         .withColumn("is_new", F.row_number().over(history) == 1)
         .withColumns({name: size - F.lag(size, 1, 0).over(history) for name, size in known.items()})
-        .groupBy(F.regexp_extract("table_name", r"(?s)(.*)\.", 1).alias("namespace"), "storage_date")
-        .agg(F.count_if("is_new").alias("tables"), *(F.sum(name).alias(name) for name in ("commits", *sizes)))
+        .groupBy(
+            F.regexp_extract("table_name", r"(?s)(.*)\.", 1).alias("namespace"), "storage_date"
+        )
+        .agg(
+            F.count_if("is_new").alias("tables"),
+            *(F.sum(name).alias(name) for name in ("commits", *sizes)),
+        )
     )
     days = fill_calendar(changes, ["namespace"], "storage_date", snapshots.agg(F.max(day)).scalar())
     so_far = Window.partitionBy("namespace").orderBy("storage_date")
@@ -120,7 +130,7 @@ def storage_growth(snapshots: DataFrame) -> DataFrame:
 
 @job
 def snapshot_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each table's live lineage from the commits that rollbacks and re-creations left behind."""
+    """Tell each table's live lineage from what rollbacks and re-creations left behind."""
     return ancestry(load(spark, data_dir, "table_snapshots"))
 
 
@@ -131,13 +141,22 @@ def snapshot_expiry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def table_storage_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def table_storage_metrics(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Store each table's snapshot count, size and churn, to see which need compaction."""
-    return publish(storage_metrics(load(spark, data_dir, "table_snapshots")), METADATA, "table_storage_metrics", lake)
+    return publish(
+        storage_metrics(load(spark, data_dir, "table_snapshots")),
+        METADATA,
+        "table_storage_metrics",
+        lake,
+    )
 
 
 @job
-def storage_growth_daily(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def storage_growth_daily(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Store how each namespace's tables, files and bytes grew from day to day, to plan capacity."""
     growth = storage_growth(load(spark, data_dir, "table_snapshots"))
     return publish(growth, METADATA, "storage_growth_daily", lake)

@@ -21,7 +21,9 @@ def walk_up(starts: DataFrame, links: DataFrame) -> DataFrame:
     up, and both grow fourfold per pass. A chain of a million nodes takes ten passes, none of which
     needs the chain in one place.
     """
-    walks = starts.select("start", F.col("start").alias("node"), F.lit(0).cast("long").alias("steps"))
+    walks = starts.select(
+        "start", F.col("start").alias("node"), F.lit(0).cast("long").alias("steps")
+    )
     strides = links.where(F.col("parent").isNotNull()).select(
         F.col("node").alias("start"), F.col("parent").alias("node"), F.lit(None).alias("steps")
     )

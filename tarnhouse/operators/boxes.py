@@ -59,7 +59,9 @@ def least_distance(a: Column, b: Column) -> Column:
 
 def greatest_distance(a: Column, b: Column) -> Column:
     """No two points of these boxes are further apart."""
-    return _length([F.greatest(a["hi"][axis] - b["lo"][axis], b["hi"][axis] - a["lo"][axis]) for axis in AXES])
+    return _length(
+        [F.greatest(a["hi"][axis] - b["lo"][axis], b["hi"][axis] - a["lo"][axis]) for axis in AXES]
+    )
 
 
 def _length(vector: Sequence[Column]) -> Column:

@@ -16,7 +16,9 @@ def fill_calendar(rows: DataFrame, keys: Sequence[str], day: str, last_day: Colu
     next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
     days = F.posexplode(F.sequence(day, "_until")).alias("days_carried", day)
     others = [name for name in rows.columns if name != day]
-    periods = rows.withColumn("_until", next_day - 1).withColumn("_until", F.coalesce("_until", last_day))
+    periods = rows.withColumn("_until", next_day - 1).withColumn(
+        "_until", F.coalesce("_until", last_day)
+    )
     return periods.select(*others, days)
 
 

@@ -66,13 +66,16 @@ def with_chain_cluster(points: DataFrame, near: Neighbourhood, sparse_size: int
     points = materialize(points.withColumn("node", near.cell(0)))
     components = connected_components(_linked_cells(points, near, sparse_size))
     clustered = join_null_safe(points, components, ["node"], "left")
-    return clustered.withColumn("cluster", F.coalesce("component", "node")).drop("node", "component")
+    return clustered.withColumn("cluster", F.coalesce("component", "node")).drop(
+        "node", "component"
+    )
 
 
 def _linked_cells(points: DataFrame, near: Neighbourhood, sparse_size: int) -> DataFrame:
     edge = ["node_a", "node_b"]
     a, b = F.col("a"), F.col("b")
-    # Cell a is never in a later time slot than b, so its last point and b's first are a likely pair.
+    # Cell a is never in a later time slot than b, so its last point and b's first are a likely
+    # pair.
     status = (
         F.when(near.holds(a["last"], b["first"]), "linked")
         .when(F.greatest(a["size"], b["size"]) <= sparse_size, "sparse")
@@ -83,7 +86,9 @@ def _linked_cells(points: DataFrame, near: Neighbourhood, sparse_size: int) -> D
     links, depth = [], 0
     while True:
         pairs, crowded = materialize_measured(
-            pairs.where(near.may_hold(a, b)).select(*edge, "cell_a", "cell_b", status.alias("status")),
+            pairs.where(near.may_hold(a, b)).select(
+                *edge, "cell_a", "cell_b", status.alias("status")
+            ),
             F.count_if(F.col("status") == "crowded"),
         )
         linked = pairs.where("status = 'linked'").select(*edge)
@@ -95,7 +100,9 @@ def _linked_cells(points: DataFrame, near: Neighbourhood, sparse_size: int) -> D
         undecided = pairs.where("status = 'crowded'").join(linked, edge, "anti")
         finer = {"parent": F.col("cell"), "cell": near.cell(depth)}
         members = materialize(_members_of(undecided, members).withColumns(finer))
-        pairs = undecided.select(*edge, F.col("cell_a").alias("parent_a"), F.col("cell_b").alias("parent_b"))
+        pairs = undecided.select(
+            *edge, F.col("cell_a").alias("parent_a"), F.col("cell_b").alias("parent_b")
+        )
         for side in "ab":
             parts = _boxes(members).toDF(f"parent_{side}", f"cell_{side}", side)
             pairs = join_null_safe(pairs, parts, [f"parent_{side}"])

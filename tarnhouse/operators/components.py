@@ -58,7 +58,9 @@ def _label_chunks(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
 
     def label(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
-        priorities = np.concatenate([batch[end] for end in ("a_rank", "b_rank") for batch in batches])
+        priorities = np.concatenate(
+            [batch[end] for end in ("a_rank", "b_rank") for batch in batches]
+        )
         encoded = ends.dictionary_encode()
         codes = encoded.indices.to_numpy()
         priority = np.empty(len(encoded.dictionary), np.int64)

@@ -22,7 +22,11 @@ _DECIMALS = 9
 
 
 def fit_centres(
-    points: DataFrame, features: Sequence[str], order: Sequence[str], k: int, unsettled_share: float = 0.002
+    points: DataFrame,
+    features: Sequence[str],
+    order: Sequence[str],
+    k: int,
+    unsettled_share: float = 0.002,
 ) -> Centres:
     """At most `k` centres, in ascending order of the means of the points nearest to them.
 
@@ -32,7 +36,11 @@ def fit_centres(
     points = materialize(
         points.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select(*features, F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("id"))
+        .select(
+            *features,
+            F.spark_partition_id().alias("part"),
+            F.monotonically_increasing_id().alias("id"),
+        )
     )
     centres, _ = _means(points, features, _equal_groups(points, k), F.lit(0))
     previous: Centres = []
@@ -56,7 +64,9 @@ def nearest_centre(features: Sequence[str], centres: Centres) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _means(points: DataFrame, features: Sequence[str], cluster: Column, earlier: Column) -> tuple[Centres, float]:
+def _means(
+    points: DataFrame, features: Sequence[str], cluster: Column, earlier: Column
+) -> tuple[Centres, float]:
     """The means of the clusters that have points, and the share of points that were in another."""
     clusters = sorted(
         points.withColumn("cluster", cluster)

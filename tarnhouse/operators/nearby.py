@@ -45,7 +45,9 @@ def summarize_nearby(
     `tolerance` too large.
     """
     side = 2 * radius
-    points = materialize(points.select(*AXES, *maxima, cell_name(*grid_indices(side)).alias("cell")))
+    points = materialize(
+        points.select(*AXES, *maxima, cell_name(*grid_indices(side)).alias("cell"))
+    )
     points = points.withColumn("reached", F.col("cell"))
     visits = sites.select(key, point_box().alias("site"), F.lit(False).alias("counted"))
     visits = with_cells_in_reach(visits, F.col("site"), radius, side)
@@ -53,9 +55,13 @@ def summarize_nearby(
     findings = []
     while True:
         meetings, splits = materialize_measured(
-            _meet(visits, key, points, radius, maxima, sparse_size, tolerance), F.count_if("needs_split")
+            _meet(visits, key, points, radius, maxima, sparse_size, tolerance),
+            F.count_if("needs_split"),
         )
-        findings += [_measured(meetings, key, points, radius, maxima), _wholesale(meetings, key, maxima)]
+        findings += [
+            _measured(meetings, key, points, radius, maxima),
+            _wholesale(meetings, key, maxima),
+        ]
         if not splits:
             break
         visits = meetings.where("needs_split").select(
@@ -64,7 +70,9 @@ def summarize_nearby(
         side /= _SPLIT
         finer = {"reached": F.col("cell"), "cell": cell_name(*grid_indices(side))}
         split_cells = visits.select("reached").distinct()
-        points = materialize(join_null_safe(points.withColumns(finer), split_cells, ["reached"], "semi"))
+        points = materialize(
+            join_null_safe(points.withColumns(finer), split_cells, ["reached"], "semi")
+        )
 
     return (
         union_all(findings)
@@ -94,19 +102,24 @@ def _meet(
     may_hold_nearest = closest <= F.min(furthest).over(Window.partitionBy(key))
     return (
         join_null_safe(visits, cells, ["reached"])
-        .withColumns({"closest": least_distance(site, box), "furthest": greatest_distance(site, box)})
+        .withColumns(
+            {"closest": least_distance(site, box), "furthest": greatest_distance(site, box)}
+        )
         .where(closest <= radius)
         .withColumns(
             {
                 "is_sparse": is_sparse,
                 "is_inside": is_inside,
-                "needs_split": ~is_sparse & (~is_inside | may_hold_nearest & (furthest - closest > tolerance)),
+                "needs_split": ~is_sparse
+                & (~is_inside | may_hold_nearest & (furthest - closest > tolerance)),
             }
         )
     )
 
 
-def _measured(meetings: DataFrame, key: str, points: DataFrame, radius: float, maxima: Sequence[str]) -> DataFrame:
+def _measured(
+    meetings: DataFrame, key: str, points: DataFrame, radius: float, maxima: Sequence[str]
+) -> DataFrame:
     return (
         meetings.where("is_sparse")
         .join(points, "cell")

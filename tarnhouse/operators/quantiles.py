@@ -51,5 +51,7 @@ def exact_percentiles(
         .withColumn("reached", reached)
         .where(F.col("reached") >= F.col("rank_in_bucket"))
         .groupBy(*keys)
-        .agg(*(F.min(F.when(F.col("label") == name, F.col(value))).alias(name) for name in percents))
+        .agg(
+            *(F.min(F.when(F.col("label") == name, F.col(value))).alias(name) for name in percents)
+        )
     )

@@ -27,7 +27,9 @@ def subtree_totals(
     """
 
     def merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("node", *by).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+        return rows.groupBy("node", *by).agg(
+            *(merge(name).alias(name) for name, merge in merges.items())
+        )
 
     spark = figures.sparkSession
     links = strides = links.where(F.col("parent").isNotNull()).select("node", "parent")
@@ -37,14 +39,18 @@ def subtree_totals(
     while targets not in (0, earlier_targets):
         doubled = merged(totals.unionByName(_moved(totals, "node", strides)))
         totals, strides = in_parallel(
-            spark, [partial(materialize, rows) for rows in (doubled, _moved(strides, "parent", strides))]
+            spark,
+            [partial(materialize, rows) for rows in (doubled, _moved(strides, "parent", strides))],
         )
         earlier_targets, targets = targets, _count_targets(strides)
     if not targets:
         return totals
 
-    # Figures that circled a ring were added many times. Each of its nodes is above all that enter it.
-    rings = connected_components(links.join(strides.select(F.col("parent").alias("node")), "node", "semi"))
+    # Figures that circled a ring were added many times. Each of its nodes is above all that enter
+    # it.
+    rings = connected_components(
+        links.join(strides.select(F.col("parent").alias("node")), "node", "semi")
+    )
     ring_totals = merged(_moved(_moved(own, "node", strides), "node", rings))
     on_rings = _moved(ring_totals, "node", rings.select("component", "node"))
     return totals.join(rings, "node", "anti").unionByName(on_rings)

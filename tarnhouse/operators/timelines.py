@@ -32,7 +32,9 @@ def crowded_keys(rows: DataFrame, *keys: str, limit: int = 100_000) -> Column |
     counts = rows.groupBy(bucket.alias("bucket")).count()
     large = dict(counts.groupBy(F.when(is_large, F.col("bucket"))).sum("count").collect())
     even_share = sum(large.values()) / _BUCKETS
-    crowded = [number for number, count in large.items() if number is not None and count > 2 * even_share]
+    crowded = [
+        number for number, count in large.items() if number is not None and count > 2 * even_share
+    ]
     return bucket.isin(crowded) if crowded else None
 
 
@@ -106,7 +108,9 @@ class Timelines:
             .withColumn("_value", F.struct(*values))
             .withColumns(marks)
             .where("not _repeats")
-            .withColumns({"_piece": F.row_number().over(within), "_next": F.lead("_start").over(within)})
+            .withColumns(
+                {"_piece": F.row_number().over(within), "_next": F.lead("_start").over(within)}
+            )
         )
 
     def _surroundings(self, pieces: DataFrame) -> DataFrame:

@@ -195,7 +195,9 @@ def daily_gated_run(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
 
 
 @job
-def daily_run_restart(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def daily_run_restart(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Recovery drill: stop the daily run halfway through Silver, then resume it from storage."""
 
     def stop_after_source_events(table_name: str) -> None:
@@ -212,7 +214,9 @@ def daily_run_restart(spark: SparkSession, data_dir: str, lake: Lakehouse | None
 
 
 @job
-def daily_run_with_quarantine(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def daily_run_with_quarantine(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Take dirty feeds through to Gold by setting bad records aside, and report each table."""
     lake = lake or Lakehouse.scratch(spark)
     report = run_daily(lake, INPUT_BATCH, load_raw(spark, data_dir), quarantine=True)

@@ -1,4 +1,4 @@
-"""What the rebuilds, runs, merges and repairs report, stated in DuckDB SQL over the input tables."""
+"""What the rebuilds, runs, merges and repairs report, in DuckDB SQL over the input tables."""
 
 from collections.abc import Iterable
 
@@ -15,7 +15,9 @@ from tarnhouse.quality.expected_sql import (
 
 
 def row_counts(tables: Iterable[str]) -> str:
-    return union_all(f"select '{name}' as table_name, count(*) as row_count from {name}" for name in tables)
+    return union_all(
+        f"select '{name}' as table_name, count(*) as row_count from {name}" for name in tables
+    )
 
 
 SILVER_SUMMARY = with_models(
@@ -79,7 +81,9 @@ def _per_source(checks: dict[str, tuple[str | None, str]]) -> str:
         failing = [f"count({column}) < count(*)" for column in required.split()]
         failing += [f"count(distinct {unique}) < count({unique})"] if unique else []
         failed = " + ".join(f"({condition})::int" for condition in failing)
-        tables.append(f"select source, count(*) as n, {failed} as failed from {table} group by source")
+        tables.append(
+            f"select source, count(*) as n, {failed} as failed from {table} group by source"
+        )
     return f"""select source, sum(n)::bigint as n, sum(failed)::bigint as failed
                from ({union_all(tables)}) group by source"""
 
@@ -101,7 +105,8 @@ SOURCE_OUTCOMES = with_models(
 _SOUND_RECORDS = f"""
 from ({CURRENT_RECORDS}) where columns(* exclude (location_name)) is not null
 qualify 1 = row_number() over (
-    partition by concat_ws('||', source, dataset, metric_name, observed_at, ifnull(location_name, ''))
+    partition by concat_ws('||', source, dataset, metric_name, observed_at,
+                           ifnull(location_name, ''))
     order by loaded_at desc, record_hash desc)
 """
 QUARANTINED_RUN_TABLES = with_models(

@@ -34,7 +34,8 @@ def ingest_and_build(lake: Lakehouse, batch: str, inputs: Mapping[str, DataFrame
     """Take uploads and service answers, keyed like `ADAPTERS`, all the way to Gold.
 
     Adapters land nulls on purpose, to withdraw earlier values, so the run uses the quarantine.
-    Returns where every feed's Raw rows ended up, and raises if Gold wasn't reached or rows were lost.
+    Returns where every feed's Raw rows ended up, and raises if Gold wasn't reached or rows were
+    lost.
     """
     with RunLock(lake, batch):
         for name, rows in inputs.items():
@@ -46,7 +47,9 @@ def ingest_and_build(lake: Lakehouse, batch: str, inputs: Mapping[str, DataFrame
 
 
 @job
-def adapters_to_gold_run(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def adapters_to_gold_run(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Run all five adapters into one Raw zone, build Silver and Gold, and account for every row."""
     inputs = {name: load(spark, data_dir, name) for name in ADAPTERS}
     return ingest_and_build(lake or Lakehouse.scratch(spark), WHOLE_INPUT, inputs)

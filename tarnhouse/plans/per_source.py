@@ -47,7 +47,9 @@ def run_per_source(
         failing = silver.where(F.col("silver_failed_checks") > 0).select("source")
 
         lock.confirm()
-        in_parallel(lake.spark, [partial(_refresh, lake, model, passing, failing) for model in GOLD_MODELS])
+        in_parallel(
+            lake.spark, [partial(_refresh, lake, model, passing, failing) for model in GOLD_MODELS]
+        )
         gold = _audit(lake, GOLD_MODELS, "gold").join(passing, "source", "semi")
 
         outcome = (
@@ -56,7 +58,11 @@ def run_per_source(
             .otherwise("success")
         )
         landed = raw.groupBy("source").agg(F.count("*").alias("raw_rows"))
-        report = landed.join(silver, "source").join(gold, "source", "left").withColumn("outcome", outcome)
+        report = (
+            landed.join(silver, "source")
+            .join(gold, "source", "left")
+            .withColumn("outcome", outcome)
+        )
         return lake.publish(METADATA, "source_outcomes", report)
 
 
@@ -85,6 +91,8 @@ def _audit(lake: Lakehouse, models: Sequence[Model], label: str) -> DataFrame:
 
 
 @job
-def daily_run_per_source(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def daily_run_per_source(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Do the daily run with a gate for each source, and report each source's outcome."""
     return run_per_source(lake or Lakehouse.scratch(spark), INPUT_BATCH, load_raw(spark, data_dir))

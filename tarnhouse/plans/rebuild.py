@@ -14,7 +14,12 @@ from tarnhouse.jobs import job
 from tarnhouse.lakehouse import MARTS, SILVER, Lakehouse
 from tarnhouse.models.gold import DAILY_MARTS, GOLD_MODELS
 from tarnhouse.models.model import Model
-from tarnhouse.models.silver import DATASET_FRESHNESS, METRIC_OBSERVATIONS, SILVER_MODELS, SOURCE_EVENTS
+from tarnhouse.models.silver import (
+    DATASET_FRESHNESS,
+    METRIC_OBSERVATIONS,
+    SILVER_MODELS,
+    SOURCE_EVENTS,
+)
 from tarnhouse.models.staging import stage
 from tarnhouse.operators.joins import union_all
 from tarnhouse.session import in_parallel
@@ -38,7 +43,7 @@ def rebuild_layer(lake: Lakehouse, layer: str, raw_pattern: str = WHOLE_ZONE) ->
 def rebuild_silver(
     lake: Lakehouse, staged: DataFrame, on_publish: PublishListener | None = None
 ) -> dict[str, int]:
-    """Store the staged records once; the other two tables read them back, without their payloads."""
+    """Store the staged records once; the other two tables read them back without payloads."""
     counts = {SOURCE_EVENTS.name: _rebuild(lake, SOURCE_EVENTS, on_publish, staged)}
     return counts | rebuild_models(lake, [METRIC_OBSERVATIONS, DATASET_FRESHNESS], on_publish)
 
@@ -51,12 +56,17 @@ def rebuild_models(
     lake: Lakehouse, models: Sequence[Model], on_publish: PublishListener | None = None
 ) -> dict[str, int]:
     """Rebuild, side by side, tables that don't read one another."""
-    counts = in_parallel(lake.spark, [partial(_rebuild, lake, model, on_publish) for model in models])
+    counts = in_parallel(
+        lake.spark, [partial(_rebuild, lake, model, on_publish) for model in models]
+    )
     return {model.name: count for model, count in zip(models, counts)}
 
 
 def _rebuild(
-    lake: Lakehouse, model: Model, on_publish: PublishListener | None, upstream_rows: DataFrame | None = None
+    lake: Lakehouse,
+    model: Model,
+    on_publish: PublishListener | None,
+    upstream_rows: DataFrame | None = None,
 ) -> int:
     version = model.rebuild(lake, upstream_rows)
     if on_publish:
@@ -106,7 +116,9 @@ def gold_summary(lake: Lakehouse) -> DataFrame:
 
 
 @job
-def silver_layer_rebuild(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def silver_layer_rebuild(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Land the events, replace all of Silver from the Raw zone, and measure its tables."""
     lake = landed_lakehouse(spark, data_dir, lake)
     rebuild_layer(lake, SILVER)
@@ -114,6 +126,8 @@ def silver_layer_rebuild(spark: SparkSession, data_dir: str, lake: Lakehouse | N
 
 
 @job
-def gold_layer_rebuild(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def gold_layer_rebuild(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Replace the four Gold marts from the published Silver tables, and measure them."""
     return gold_summary(gold_lakehouse(spark, data_dir, lake))

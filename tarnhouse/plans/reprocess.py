@@ -25,12 +25,14 @@ _FIGURES = ("reprocessed_rows", "changed_rows", "observations_before", "observat
 
 
 def with_replayed_values(raw: DataFrame) -> DataFrame:
-    """Take `metric_value` from the payload wherever that has a number; `changed` tells if it differs."""
+    """Take `metric_value` from the payload where that has a number, and note if it `changed`."""
     replayed = F.coalesce("payload_value", "metric_value")
     return (
         with_payload_entries(raw)
         .withColumn("payload_value", payload_value())
-        .withColumns({"metric_value": replayed, "changed": ~replayed.eqNullSafe(F.col("metric_value"))})
+        .withColumns(
+            {"metric_value": replayed, "changed": ~replayed.eqNullSafe(F.col("metric_value"))}
+        )
         .select(*raw.columns, "changed")
     )
 
@@ -50,12 +52,18 @@ def reprocess_day(lake: Lakehouse, day: date, *, take_over: bool = False) -> Dat
         raw = lake.raw.read()
         feeds = raw.select(*FEED).distinct()
         observed = _count_per_feed(observations_of(raw), "observations_before")
-        before, changed_rows = materialize_measured(union_all([feeds, changes, observed]), F.sum("changed_rows"))
+        before, changed_rows = materialize_measured(
+            union_all([feeds, changes, observed]), F.sum("changed_rows")
+        )
         if changed_rows:
             lake.raw.rewrite(files, balanced(repaired, FOLDER))
         rebuild_layer(lake, SILVER)
         after = _count_per_feed(METRIC_OBSERVATIONS.read(lake), "observations_after")
-    return union_all([before, after]).groupBy(*FEED).agg(*(total(name).alias(name) for name in _FIGURES))
+    return (
+        union_all([before, after])
+        .groupBy(*FEED)
+        .agg(*(total(name).alias(name) for name in _FIGURES))
+    )
 
 
 def _count_per_feed(rows: DataFrame, name: str) -> DataFrame:

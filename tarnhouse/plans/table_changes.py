@@ -47,7 +47,9 @@ def changed_records(old: DataFrame, new: DataFrame) -> DataFrame:
     row = F.struct(*RAW_COLUMNS).withField("raw_payload", fingerprint("raw_payload"))
     same_record = F.expr("old.record_hash <=> new.record_hash")
     pairs = old.select(row.alias("old")).join(new.select(row.alias("new")), same_record, "full")
-    same_content = all_of(F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in CONTENT_COLUMNS)
+    same_content = all_of(
+        F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in CONTENT_COLUMNS
+    )
     change_type = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "removed")
@@ -66,7 +68,9 @@ def changed_records(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 @job
-def schema_change_rebuild(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def schema_change_rebuild(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish the source events, then re-create the table with two payload fields as columns."""
     lake = lake or Lakehouse.scratch(spark)
     SOURCE_EVENTS.rebuild(lake, stage(load_raw(spark, data_dir)))
@@ -76,7 +80,10 @@ def schema_change_rebuild(spark: SparkSession, data_dir: str, lake: Lakehouse |
 
 @job
 def silver_time_travel_diff(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, since: date = BACKFILL_DAYS[-1]
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    since: date = BACKFILL_DAYS[-1],
 ) -> DataFrame:
     """Publish the source events as of a past day and of today, and list what changed between."""
     lake = lake or Lakehouse.scratch(spark)

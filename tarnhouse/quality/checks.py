@@ -50,7 +50,9 @@ class CheckReport:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         schema = """layer string, model string, column_name string, check_name string,
                     failures bigint, passed boolean"""
-        return small_frame(spark, [(*result, not result.failures) for result in self.results], schema)
+        return small_frame(
+            spark, [(*result, not result.failures) for result in self.results], schema
+        )
 
 
 def null_cells(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -87,7 +89,10 @@ def failure_counts(rows: DataFrame, model: Model, within: Sequence[str] = ()) ->
             "explode(by_column) as (column_name, failures)",
         )
 
-    parts = [count(repeated_values(rows, name, within), "unique", {name: "count(*)"}) for name in model.unique]
+    parts = [
+        count(repeated_values(rows, name, within), "unique", {name: "count(*)"})
+        for name in model.unique
+    ]
     if model.not_null:
         nulls = {name: f"count_if(`{name}` is null)" for name in model.not_null}
         parts.append(count(rows.where(any_null(model.not_null)), "not_null", nulls))

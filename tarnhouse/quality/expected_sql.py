@@ -2,7 +2,13 @@
 
 from collections.abc import Iterable
 
-from tarnhouse.functions.expected_sql import json_entry, json_number_or_text, json_of, json_string, utc_time
+from tarnhouse.functions.expected_sql import (
+    json_entry,
+    json_number_or_text,
+    json_of,
+    json_string,
+    utc_time,
+)
 from tarnhouse.models.expected_sql import CURRENT_RECORDS, OBSERVATIONS, newest, with_models
 
 _REQUIRED = """source dataset ingestion_date loaded_at record_hash raw_payload observed_at
@@ -43,9 +49,13 @@ def check_results(checks: dict[str, tuple[str | None, str]]) -> str:
     counts = []
     for table, (unique, required) in checks.items():
         for column in required.split():
-            counts.append(f"select '{table}', '{column}', 'not_null', count(*) - count({column}) from {table}")
+            counts.append(
+                f"select '{table}', '{column}', 'not_null', count(*) - count({column}) from {table}"
+            )
         if unique:
-            counts.append(f"select '{table}', '{unique}', 'unique', count(*) from ({_repeats(table, unique)})")
+            counts.append(
+                f"select '{table}', '{unique}', 'unique', count(*) from ({_repeats(table, unique)})"
+            )
     return f"""select *, failures = 0 as passed
                from ({union_all(counts)}) checks(model, column_name, check_name, failures)"""
 
@@ -106,7 +116,11 @@ MISSING_VALUES = with_models(
 )
 
 REPEATED_IDS = with_models(
-    union_all(_repeats(table, unique) for table, (unique, _) in (SILVER_CHECKS | GOLD_CHECKS).items() if unique)
+    union_all(
+        _repeats(table, unique)
+        for table, (unique, _) in (SILVER_CHECKS | GOLD_CHECKS).items()
+        if unique
+    )
 )
 
 DUPLICATE_VOLUME = """
@@ -136,7 +150,10 @@ def _profile(column: str, is_text: bool) -> str:
 
 
 COLUMN_PROFILE = union_all(
-    [_profile(name, True) for name in ("record_hash", "raw_payload", "metric_name", "location_name")]
+    [
+        _profile(name, True)
+        for name in ("record_hash", "raw_payload", "metric_name", "location_name")
+    ]
     + [_profile(name, False) for name in ("loaded_at", "observed_at", "metric_value")]
 )
 

@@ -42,11 +42,22 @@ def series_profiles(readings: DataFrame) -> DataFrame:
     own = materialize(
         readings.where(is_finite(F.col("metric_value")))
         .groupBy(*SERIES)
-        .agg(F.count("*").alias("readings"), F.percentile_approx("metric_value", [0.05, 0.25, 0.5, 0.75, 0.95]).alias("q"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.percentile_approx("metric_value", [0.05, 0.25, 0.5, 0.75, 0.95]).alias("q"),
+        )
         .where(F.col("readings") >= MIN_READINGS)
-        .selectExpr(*SERIES, "q[2] as median", "q[3] - q[1] as spread", "q[2] - q[0] as lower", "q[4] - q[2] as upper")
+        .selectExpr(
+            *SERIES,
+            "q[2] as median",
+            "q[3] - q[1] as spread",
+            "q[2] - q[0] as lower",
+            "q[4] - q[2] as upper",
+        )
+    )
+    peers = own.groupBy(*PEERS).agg(
+        *(_median(name).alias(f"peer_{name}") for name in ("spread", "lower", "upper"))
     )
-    peers = own.groupBy(*PEERS).agg(*(_median(name).alias(f"peer_{name}") for name in ("spread", "lower", "upper")))
     scale = F.greatest(ratio(F.col("spread"), F.col("peer_spread")), F.lit(1.0))
     # A series that rests on a bound, as rain does on 0, has no tail there and borrows the other.
     lower, upper = (F.nullifzero(name) for name in ("peer_lower", "peer_upper"))
@@ -59,13 +70,15 @@ def series_profiles(readings: DataFrame) -> DataFrame:
 
 
 def drifting_days(profiled: DataFrame) -> DataFrame:
-    """The days on which a sensor's level has left its early level by `drift` more than its peers'."""
+    """The days on which a sensor has left its early level by `drift` more than its peers'."""
     series = Window.partitionBy(*SERIES)
     timeline = series.orderBy(F.unix_date("day"))
     week = timeline.rangeBetween(-(DRIFT_DAYS // 2), DRIFT_DAYS // 2)
     level, is_early = F.col("level"), F.col("day_no") <= BASELINE_DAYS
     # Economic series wander by nature, and no sensor is behind them.
-    sensors = profiled.where((F.col("dataset") != MACRO_INDICATORS) & (F.col("tails") <= OUTLIER_TAILS))
+    sensors = profiled.where(
+        (F.col("dataset") != MACRO_INDICATORS) & (F.col("tails") <= OUTLIER_TAILS)
+    )
     shifts = materialize(
         sensors.groupBy(*SERIES, "day")
         .agg(_median("metric_value").alias("level"))
@@ -88,12 +101,16 @@ def drifting_days(profiled: DataFrame) -> DataFrame:
     )
     seasons = (
         shifts.groupBy(*PEERS, "day")
-        .agg(F.count("*").alias("peers"), F.percentile_approx("shift", [0.25, 0.5, 0.75]).alias("q"))
+        .agg(
+            F.count("*").alias("peers"), F.percentile_approx("shift", [0.25, 0.5, 0.75]).alias("q")
+        )
         .where(F.col("peers") >= MIN_PEERS)
     )
     quartiles = F.col("q")
     drift = F.col("shift") - quartiles[1]
-    limit = F.greatest(DRIFT_RANGES * (quartiles[2] - quartiles[0]), DRIFT_STEPS * F.col("usual_step"))
+    limit = F.greatest(
+        DRIFT_RANGES * (quartiles[2] - quartiles[0]), DRIFT_STEPS * F.col("usual_step")
+    )
     return (
         join_null_safe(shifts, seasons, [*PEERS, "day"])
         .where(F.abs(drift) > limit)
@@ -102,7 +119,7 @@ def drifting_days(profiled: DataFrame) -> DataFrame:
 
 
 def faulty_readings(observations: DataFrame) -> DataFrame:
-    """The suspect observations, each with its `fault` and, where one can be told, a `corrected_value`.
+    """The suspect observations, each with its `fault` and, if one is known, a `corrected_value`.
 
     A fault is `not_finite`; `unit_error`, an outlier that another unit or a slipped decimal point
     explains; `spike`, any other outlier; or `drift`. `tails` is the distance from `usual_value`.
@@ -116,7 +133,10 @@ def faulty_readings(observations: DataFrame) -> DataFrame:
     is_outlier, conversion = F.col("tails") > OUTLIER_TAILS, _best_conversion(value)
     finding = (
         F.when(~is_finite(value), _finding("not_finite"))
-        .when(is_outlier & (conversion["tails"] <= NORMAL_TAILS), _finding("unit_error", conversion["value"]))
+        .when(
+            is_outlier & (conversion["tails"] <= NORMAL_TAILS),
+            _finding("unit_error", conversion["value"]),
+        )
         .when(is_outlier, _finding("spike"))
         .when(F.col("drift").isNotNull(), _finding("drift", value - F.col("drift")))
     )
@@ -134,7 +154,10 @@ def _best_conversion(value: Column) -> Column:
     from_fahrenheit, from_kelvin = (value - 32) * 5 / 9, value - 273.15
     is_temperature = F.col("metric_name") == TEMPERATURE
     options = [record(tails=_tails(candidate), value=candidate) for candidate in candidates]
-    options += [F.when(is_temperature, record(tails=_tails(celsius), value=celsius)) for celsius in (from_fahrenheit, from_kelvin)]
+    options += [
+        F.when(is_temperature, record(tails=_tails(celsius), value=celsius))
+        for celsius in (from_fahrenheit, from_kelvin)
+    ]
     return F.least(*options)
 
 
@@ -152,6 +175,9 @@ def _median(value: Column | str) -> Column:
 
 
 @job
-def faulty_reading_detection(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def faulty_reading_detection(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish the spikes, unit errors and drifting sensors that fixed ranges miss."""
-    return publish(faulty_readings(observations_of(load_raw(spark, data_dir))), QUARANTINE, "faulty_readings", lake)
+    faults = faulty_readings(observations_of(load_raw(spark, data_dir)))
+    return publish(faults, QUARANTINE, "faulty_readings", lake)

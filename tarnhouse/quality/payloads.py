@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tarnhouse.contract import FEED, MACRO_INDICATORS
 from tarnhouse.functions.columns import any_null
-from tarnhouse.functions.json_values import JSON_OBJECT, as_number_or_numeric_text, as_string, json_type, with_json
+from tarnhouse.functions.json_values import (
+    JSON_OBJECT,
+    as_number_or_numeric_text,
+    as_string,
+    json_type,
+    with_json,
+)
 from tarnhouse.functions.temporal import parse_zoned_time
 from tarnhouse.jobs import job
 from tarnhouse.models.staging import current_records
@@ -22,7 +28,7 @@ def with_payload_entries(records: DataFrame) -> DataFrame:
 
 
 def payload_value() -> Column:
-    """The measurement among the `entries`. Indicators call it `value`, other feeds name the metric."""
+    """The measurement among the `entries`. Indicators call it `value`; others name the metric."""
     key = F.when(F.col("dataset") == MACRO_INDICATORS, "value").otherwise(F.col("metric_name"))
     return as_number_or_numeric_text(F.col("entries")[key])
 
@@ -42,7 +48,9 @@ def replay_audit(records: DataFrame) -> DataFrame:
         .when(~F.equal_null("payload_observed_at", "observed_at"), "time_differs")
         .otherwise("consistent")
     )
-    return replayed.select("record_hash", *FEED, "payload_value", "payload_observed_at", verdict.alias("verdict"))
+    return replayed.select(
+        "record_hash", *FEED, "payload_value", "payload_observed_at", verdict.alias("verdict")
+    )
 
 
 def payload_fields(raw: DataFrame) -> DataFrame:
@@ -50,7 +58,11 @@ def payload_fields(raw: DataFrame) -> DataFrame:
     cells = (
         with_payload_entries(raw)
         .where(F.col("entries").isNotNull())
-        .select(*FEED, "ingestion_date", F.posexplode_outer("entries").alias("place", "field_name", "value"))
+        .select(
+            *FEED,
+            "ingestion_date",
+            F.posexplode_outer("entries").alias("place", "field_name", "value"),
+        )
     )
     # Every payload is counted at its first field, so the totals need no second parse.
     fields = materialize(

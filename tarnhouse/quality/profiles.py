@@ -18,7 +18,7 @@ _SLOTS = {"text": "string", "length": "int", "time": "timestamp_ntz", "number":
 
 
 def duplicate_volume(raw: DataFrame) -> DataFrame:
-    """How much of each feed is redelivery. Rows are counted per copy, then per hash, then per feed."""
+    """How much of each feed is redelivery, counted per copy, then per hash, then per feed."""
     has_hash = F.col("record_hash").isNotNull()
     rows, hashes = F.sum("deliveries"), F.count("record_hash")
     return (

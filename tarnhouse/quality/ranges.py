@@ -27,7 +27,9 @@ def with_range_verdict(observations: DataFrame, rules: DataFrame) -> DataFrame:
     )
     bounds = rules.select("metric_name", "min_value", "max_value", F.lit(True).alias("is_rule"))
     return observations.join(bounds, "metric_name", "left").select(
-        *observations.columns, F.col("is_rule").isNotNull().alias("has_rule"), verdict.alias("verdict")
+        *observations.columns,
+        F.col("is_rule").isNotNull().alias("has_rule"),
+        verdict.alias("verdict"),
     )
 
 
@@ -43,7 +45,11 @@ def validate_ranges(lake: Lakehouse, observations: DataFrame, rules: DataFrame)
 
 
 @job
-def metric_range_validation(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def metric_range_validation(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Set aside observations outside their metric's plausible range, and count them."""
     observations = observations_of(load_raw(spark, data_dir))
-    return validate_ranges(lake or Lakehouse.scratch(spark), observations, load(spark, data_dir, "metric_rules"))
+    return validate_ranges(
+        lake or Lakehouse.scratch(spark), observations, load(spark, data_dir, "metric_rules")
+    )

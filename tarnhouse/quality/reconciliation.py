@@ -31,7 +31,9 @@ def row_accounts(lake: Lakehouse, raw: DataFrame, quarantined: DataFrame) -> Dat
     figures = [
         per_feed(raw, landed=F.count("*")),
         per_feed(quarantined, set_aside=F.count("*")),
-        per_feed(SOURCE_EVENTS.read(lake), kept=F.count("*"), incomplete=F.count_if(~is_observation())),
+        per_feed(
+            SOURCE_EVENTS.read(lake), kept=F.count("*"), incomplete=F.count_if(~is_observation())
+        ),
         per_feed(METRIC_OBSERVATIONS.read(lake), unrouted=F.count_if(mart_name().isNull())),
     ]
     for model, mart in DAILY_MARTS.items():
@@ -62,19 +64,25 @@ def reconcile(lake: Lakehouse, raw: DataFrame, quarantined: DataFrame | None = N
             raw.select("record_hash").distinct().count,
         ],
     )
-    unbalanced = F.expr("silver_rows != incomplete_rows + unrouted_rows + mart_rows or superseded_rows < 0")
+    unbalanced = F.expr(
+        "silver_rows != incomplete_rows + unrouted_rows + mart_rows or superseded_rows < 0"
+    )
     records, example = accounts.agg(
         total(F.expr("silver_rows + quarantined_rows")), F.min(F.when(unbalanced, F.struct("*")))
     ).first()
     if example:
         raise ReconciliationError(f"The layers don't add up: {example.asDict()}")
     if records != hashes:
-        raise ReconciliationError(f"Raw has {hashes} records, but Silver and the quarantine {records}")
+        raise ReconciliationError(
+            f"Raw has {hashes} records, but Silver and the quarantine {records}"
+        )
     return accounts
 
 
 @job
-def layer_reconciliation(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def layer_reconciliation(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Build Silver and Gold, and account for every Raw row of every feed."""
     accounts = reconcile(gold_lakehouse(spark, data_dir, lake), load_raw(spark, data_dir))
     return accounts.drop("quarantined_rows")

@@ -34,7 +34,11 @@ def results_trend(lake: Lakehouse) -> DataFrame:
     check = ["model", "column_name", "check_name"]
     previous = F.lag("failures").over(Window.partitionBy(*check).orderBy("run_no"))
     change = (F.col("failures") - previous).alias("failures_change")
-    return lake.table(METADATA, RESULTS_TABLE).read().select("run_no", *check, "failures", "passed", change)
+    return (
+        lake.table(METADATA, RESULTS_TABLE)
+        .read()
+        .select("run_no", *check, "failures", "passed", change)
+    )
 
 
 def missing_values(raw: DataFrame) -> DataFrame:
@@ -60,19 +64,27 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
 
 
 @job
-def silver_check_suite(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def silver_check_suite(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish Silver and run the checks that decide whether Gold may be rebuilt."""
-    return check_layers(silver_lakehouse(spark, data_dir, lake), SILVER).to_frame(spark).drop("layer")
+    return (
+        check_layers(silver_lakehouse(spark, data_dir, lake), SILVER).to_frame(spark).drop("layer")
+    )
 
 
 @job
-def gold_check_suite(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def gold_check_suite(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Publish Silver and Gold without a gate, and run the checks of the marts."""
     return check_layers(gold_lakehouse(spark, data_dir, lake), MARTS).to_frame(spark).drop("layer")
 
 
 @job
-def full_check_suite(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def full_check_suite(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Build every view and table without a gate, and run all declared checks."""
     return check_layers(gold_lakehouse(spark, data_dir, lake)).to_frame(spark)
 
@@ -91,7 +103,10 @@ def unique_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def quality_results_history(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, days: Sequence[date] = BACKFILL_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    days: Sequence[date] = BACKFILL_DAYS,
 ) -> DataFrame:
     """Check Silver as of some past days and of today, and show which checks got better or worse.
 

@@ -18,7 +18,7 @@ WHOLE_INPUT = "all"
 
 
 def raw_records(rows: DataFrame, **mapping: Column) -> DataFrame:
-    """Map rows onto the Raw contract. Unmapped columns are taken by name; a row lands on its load day."""
+    """Map rows onto the Raw contract. Other columns match by name; a row lands on its load day."""
     mapped = rows.withColumns(mapping)
     return mapped.withColumn("ingestion_date", day_of("loaded_at")).select(*RAW_COLUMNS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.contract import FOLDER, RAW_COLUMNS, RAW_TYPES
-from tarnhouse.functions.columns import any_null, any_of, computed_once, record
+from tarnhouse.functions.columns import any_null, any_of, computed_once
 from tarnhouse.functions.numeric import parse_number
 from tarnhouse.functions.temporal import parse_date, parse_utc_time
 from tarnhouse.jobs import job
@@ -38,7 +38,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     split = lines.withColumn("fields", computed_once(F.from_csv(text, as_text, _DOUBLED_QUOTES)))
 
     given = {name: F.nullif(F.col("fields")[name], F.lit("")) for name in RAW_COLUMNS}
-    parsed = {name: _PARSERS[kind](given[name]) for name, kind in RAW_TYPES.items() if kind in _PARSERS}
+    parsed = {
+        name: _PARSERS[kind](given[name]) for name, kind in RAW_TYPES.items() if kind in _PARSERS
+    }
     verdict = (
         F.when((F.col("line_no") == 1) | (text == ""), None)
         .when(~text.rlike(_WELL_FORMED), "malformed")
@@ -98,6 +100,10 @@ def csv_seed_load(spark: SparkSession, data_dir: str, lake: Lakehouse | None = N
 
 
 @job
-def csv_adapter_ingest(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def csv_adapter_ingest(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Land uploaded CSV records in Raw, quarantine the bad ones and count both per file."""
-    return ingest_csv(lake or Lakehouse.scratch(spark), load(spark, data_dir, "csv_lines"), WHOLE_INPUT)
+    return ingest_csv(
+        lake or Lakehouse.scratch(spark), load(spark, data_dir, "csv_lines"), WHOLE_INPUT
+    )

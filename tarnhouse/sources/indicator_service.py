@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.contract import MACRO_INDICATORS
-from tarnhouse.functions.columns import computed_once, record
+from tarnhouse.functions.columns import record
 from tarnhouse.functions.json_values import JSON_ARRAY, as_string, with_json
 from tarnhouse.functions.keys import record_identity
 from tarnhouse.functions.numeric import parse_plain_decimal
@@ -115,7 +115,9 @@ def ingest_indicators(lake: Lakehouse, responses: DataFrame, batch: str) -> Data
 
 
 @job
-def indicator_adapter_ingest(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def indicator_adapter_ingest(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Land only the new and revised points of overlapping series answers, and return them."""
     lake = lake or Lakehouse.scratch(spark)
     ingest_indicators(lake, load(spark, data_dir, "indicator_responses"), WHOLE_INPUT)

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.contract import FEED
-from tarnhouse.functions.json_values import JSON_OBJECT, as_integer, as_number_or_numeric_text, as_string, with_json
+from tarnhouse.functions.json_values import (
+    JSON_OBJECT,
+    as_integer,
+    as_number_or_numeric_text,
+    as_string,
+    with_json,
+)
 from tarnhouse.functions.keys import record_identity
 from tarnhouse.functions.numeric import is_finite
 from tarnhouse.functions.temporal import from_epoch_millis, parse_zoned_time
@@ -68,7 +74,9 @@ def ingest_json(lake: Lakehouse, lines: DataFrame, batch: str) -> DataFrame:
                 record_hash=record_identity(*FEED, "line_text"),
                 raw_payload=F.col("line_text"),
             ),
-            rejected=judged.where(~accepted).select("file_id", "line_no", *FEED, "line_text", "reason"),
+            rejected=judged.where(~accepted).select(
+                "file_id", "line_no", *FEED, "line_text", "reason"
+            ),
             counts=judged.groupBy("source").agg(
                 F.count_if(accepted).alias("accepted_count"),
                 F.count_if(~accepted).alias("rejected_count"),
@@ -77,7 +85,9 @@ def ingest_json(lake: Lakehouse, lines: DataFrame, batch: str) -> DataFrame:
 
 
 @job
-def json_adapter_ingest(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def json_adapter_ingest(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Map JSON-lines uploads onto the Raw contract, in UTC, and return the landed records."""
     lake = lake or Lakehouse.scratch(spark)
     ingest_json(lake, load(spark, data_dir, "json_lines"), WHOLE_INPUT)

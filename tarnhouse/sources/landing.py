@@ -59,7 +59,18 @@ def folder_summary(raw: DataFrame) -> DataFrame:
 
 def probe_records(spark: SparkSession, at: datetime = PROBE_TIME) -> DataFrame:
     rows = [
-        (PROBE_SOURCE, dataset, at.date(), at, f"smoke_{dataset}", "{}", at, metric, value, "Probeton")
+        (
+            PROBE_SOURCE,
+            dataset,
+            at.date(),
+            at,
+            f"smoke_{dataset}",
+            "{}",
+            at,
+            metric,
+            value,
+            "Probeton",
+        )
         for dataset, metric, value in PROBE_MEASUREMENTS
     ]
     return small_frame(spark, rows, RAW_SCHEMA)
@@ -71,13 +82,17 @@ def publish_probe(zone: RawZone, at: datetime = PROBE_TIME) -> int:
 
 
 @job
-def raw_zone_publish(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def raw_zone_publish(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Land every record as it is, and total each Raw folder from the files read back."""
     return folder_summary(landed_lakehouse(spark, data_dir, lake).raw.read(allow_empty=True))
 
 
 @job
-def smoke_feed_publish(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def smoke_feed_publish(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Probe a populated Raw zone twice, to show that landing works and doubles nothing."""
     zone = landed_lakehouse(spark, data_dir, lake).raw
     publish_probe(zone)

@@ -31,7 +31,9 @@ def advancing_reports(reports: DataFrame) -> DataFrame:
     newest_per_poll = latest_by_key(reports, ["event_code", "loaded_at"], ["updated_at"])
     polls = Timelines(["event_code"], ["loaded_at"], crowded_keys(reports, "event_code"))
     compared = polls.with_earlier_max(newest_per_poll, "updated_at", "seen")
-    return compared.where(F.col("seen").isNull() | (F.col("updated_at") > F.col("seen"))).drop("seen")
+    return compared.where(
+        F.col("seen").isNull() | (F.col("updated_at") > F.col("seen"))
+    ).drop("seen")
 
 
 def measure_records(reports: DataFrame) -> DataFrame:
@@ -61,7 +63,9 @@ def ingest_bulletins(lake: Lakehouse, reports: DataFrame, batch: str) -> DataFra
     """
     with work_scope(lake.spark):
         landed = materialize(advancing_reports(reports))
-        return deliver(lake, ADAPTER, batch, measure_records(landed), counts=_counts(reports, landed))
+        return deliver(
+            lake, ADAPTER, batch, measure_records(landed), counts=_counts(reports, landed)
+        )
 
 
 def _counts(reports: DataFrame, landed: DataFrame) -> DataFrame:
@@ -75,7 +79,9 @@ def _counts(reports: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 @job
-def quake_adapter_ingest(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def quake_adapter_ingest(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Land each new revision of a seismic bulletin as Raw records, and return them."""
     lake = lake or Lakehouse.scratch(spark)
     ingest_bulletins(lake, load(spark, data_dir, "quake_reports"), WHOLE_INPUT)

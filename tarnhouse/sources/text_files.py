@@ -21,7 +21,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("received_at"),
+            from_epoch_micros(
+                F.unix_micros("_metadata.file_modification_time")
+            ).alias("received_at"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )

@@ -41,7 +41,9 @@ def read_bodies(responses: DataFrame) -> DataFrame:
     """Each response once, with its parsed `document` and the `reason` it is unusable, if any."""
     return (
         with_json(distinct_responses(responses), "document", "body", _BODY_SCHEMA)
-        .withColumn("utc_offset_seconds", as_integer(F.col("document.utc_offset_seconds")).try_cast("int"))
+        .withColumn(
+            "utc_offset_seconds", as_integer(F.col("document.utc_offset_seconds")).try_cast("int")
+        )
         .withColumn("reason", response_problem(F.col("utc_offset_seconds").isNotNull()))
     )
 
@@ -52,11 +54,15 @@ def hourly_entries(bodies: DataFrame, arrays: tuple[str, ...] = tuple(METRICS))
     A measure that is absent or no number is null. The entry as it was sent stays in `time`,
     `temperature_unit` and the columns named after the `arrays`.
     """
-    hourly = [F.coalesce(f"document.hourly.{name}", F.array()).alias(name) for name in ("time", *arrays)]
+    hourly = [
+        F.coalesce(f"document.hourly.{name}", F.array()).alias(name) for name in ("time", *arrays)
+    ]
     unit = "document.temperature_unit"
     entries = (
         bodies.where(F.col("reason").isNull())
-        .select(*RESPONSE_COLUMNS, "utc_offset_seconds", unit, F.arrays_zip(*hourly).alias("entries"))
+        .select(
+            *RESPONSE_COLUMNS, "utc_offset_seconds", unit, F.arrays_zip(*hourly).alias("entries")
+        )
         .select("*", F.posexplode_outer("entries").alias("position", "entry"))
         .withColumns({name: as_number(F.col("entry")[name]) for name in arrays})
         .withColumn("time", F.col("entry.time"))
@@ -88,7 +94,11 @@ def measured_records(entries: DataFrame) -> DataFrame:
         observed_at=iso_text(F.col("observed_at")),
         **{name: F.when(metric == name, F.col("metric_value")) for name in METRICS.values()},
         entry=F.struct(
-            "response_id", "time", "utc_offset_seconds", "temperature_unit", F.col("sent").alias("value")
+            "response_id",
+            "time",
+            "utc_offset_seconds",
+            "temperature_unit",
+            F.col("sent").alias("value"),
         ),
     )
     return raw_records(
@@ -111,7 +121,9 @@ def ingest_weather(lake: Lakehouse, responses: DataFrame, batch: str) -> DataFra
 
 
 @job
-def weather_adapter_ingest(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def weather_adapter_ingest(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Turn the weather service's answers into Raw records, and return the landed ones."""
     lake = lake or Lakehouse.scratch(spark)
     ingest_weather(lake, load(spark, data_dir, "weather_responses"), WHOLE_INPUT)

@@ -58,6 +58,8 @@ def group_by_drift(
     if uris:
         tasks = min(-(-len(uris) // _FILES_PER_TASK), 4 * spark.sparkContext.defaultParallelism)
         files = small_frame(spark, [(uri,) for uri in uris], "uri string").repartition(tasks)
-        for uri, drift in files.mapInArrow(describe, "uri string, drift array<array<string>>").collect():
+        for uri, drift in files.mapInArrow(
+            describe, "uri string, drift array<array<string>>"
+        ).collect():
             groups[tuple(map(tuple, drift))].append(uri)
     return groups

@@ -21,7 +21,9 @@ class ManagedTable(Table):
         else:
             as_of = f"{version.written_at}Z"
             rows = self.spark.read.option("timestampAsOf", as_of).table(self.name.qualified)
-        return rows if partitions is None else rows.where(_holds(version.partition_column, partitions))
+        return (
+            rows if partitions is None else rows.where(_holds(version.partition_column, partitions))
+        )
 
     def replace(
         self,

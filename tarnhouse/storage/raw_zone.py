@@ -60,7 +60,9 @@ class Listing:
         return self if files == self.files else Listing(self.journal_length, files, self.batches)
 
     def holding(self, batch: str) -> Listing:
-        return self.only(path for path in self.files if batch in self.batches.get(_write_of(path), ()))
+        return self.only(
+            path for path in self.files if batch in self.batches.get(_write_of(path), ())
+        )
 
     def batch_names(self) -> set[str]:
         writes = set(map(_write_of, self.files))
@@ -95,7 +97,7 @@ class RawZone:
         return self._root.path
 
     def read(self, pattern: str = WHOLE_ZONE, *, allow_empty: bool = False) -> DataFrame:
-        """Every row in the folders or files matching a pattern below the root, under the contract."""
+        """The records in the folders or files that match a pattern below the root."""
         listing = self.list(pattern)
         if not listing.files and not allow_empty:
             raise NoRawFilesError(f"No Raw file matches {self.path}/{pattern}")
@@ -122,7 +124,9 @@ class RawZone:
         if shared.files:
             rows = rows.unionByName(self.scan(shared).where(~in_batch).select(rows.columns))
         landed = Observation()
-        write = self._write(balanced(rows, FOLDER).observe(landed, F.count_if(in_batch).alias("rows")))
+        write = self._write(
+            balanced(rows, FOLDER).observe(landed, F.count_if(in_batch).alias("rows"))
+        )
         self._commit(write, replaced, {batch} | shared.batch_names(), is_rewrite=bool(shared.files))
         return landed.get["rows"]
 
@@ -155,6 +159,9 @@ class RawZone:
         batches = {note["write"]: note["batches"] for note in notes}
         retired = {path for note in notes for path in note["retired"]}
         scan, found = self._find(pattern)
+        if any(note["retired"] for note in self._journal.entries()[len(notes) :]):
+            # Files were replaced meanwhile, and the old ones may be gone already.
+            return self.list(pattern)
         files = {
             path: uri
             for path, uri in found.items()
@@ -163,7 +170,7 @@ class RawZone:
         return Listing(len(notes), files, batches, scan if len(files) == len(found) else None)
 
     def scan(self, listing: Listing) -> DataFrame:
-        """The listed files' rows under the contract, with their batch, `file_path` and `file_bytes`."""
+        """The listed files' records, with their batch, `file_path` and `file_bytes`."""
         if not listing.files:
             extras = f"{BATCH_COLUMN} string, file_path string, file_bytes bigint"
             return small_frame(self.spark, [], f"{RAW_SCHEMA}, {extras}")
@@ -184,7 +191,9 @@ class RawZone:
             F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))).alias("file_path"),
             F.col("_metadata.file_size").alias("file_bytes"),
         )
-        return _with_empty_names(reduce(DataFrame.union, (conform(scan, *extras) for scan in scans)))
+        return _with_empty_names(
+            reduce(DataFrame.union, (conform(scan, *extras) for scan in scans))
+        )
 
     def retired_files(self) -> list[str]:
         """Files that were replaced or whose write never finished. Ask while nothing is writing."""
@@ -199,7 +208,9 @@ class RawZone:
 
     def _read_as(self, drift: Drift, patterns: Iterable[str]) -> DataFrame:
         in_nanos = [name for name, kind in drift if kind == NANOSECONDS]
-        types = RAW_TYPES | {BATCH_COLUMN: "string"} | dict(drift) | dict.fromkeys(in_nanos, "bigint")
+        types = (
+            RAW_TYPES | {BATCH_COLUMN: "string"} | dict(drift) | dict.fromkeys(in_nanos, "bigint")
+        )
         schema = ", ".join(f"{name} {kind}" for name, kind in types.items() if kind != "void")
         paths = [f"{glob_literal(self.path)}/{pattern}" for pattern in patterns]
         return scan_partitioned(self.spark, self.path, paths, schema).withColumns(

@@ -163,7 +163,9 @@ class Table:
         folder = _new_folder()
         path = f"{self._data_path}/{folder}"
         write_partitioned(rows, path, [column], self.table_format)
-        files = scan_partitioned(self.spark, path, [glob_literal(path)], rows.schema, self.table_format)
+        files = scan_partitioned(
+            self.spark, path, [glob_literal(path)], rows.schema, self.table_format
+        )
         counts = files.groupBy(column).count().collect()
         return {f"{folder}/{partition_folder(column, value)}": count for value, count in counts}
 
@@ -172,7 +174,12 @@ class Table:
             raise RowCountError(f"{self.name.qualified}: {row_count} rows, not {expected_rows}")
 
     def _commit(
-        self, base: Version | None, rows: DataFrame, row_count: int, properties: Mapping | None, **layout
+        self,
+        base: Version | None,
+        rows: DataFrame,
+        row_count: int,
+        properties: Mapping | None,
+        **layout,
     ) -> Version:
         note = {
             "row_count": row_count,

@@ -31,7 +31,7 @@ _BUCKETS = 16
 
 
 def watch_feeds(lake: Lakehouse, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each feed's volume, bad and late rows per load hour. State is one row per feed and hour."""
+    """Keep each feed's volume, bad and late rows per load hour, which is all the state."""
     loaded_at = F.col("loaded_at")
     load_hour = from_epoch_micros(time_slot(loaded_at, HOUR) * HOUR).alias("load_hour")
     hours = (
@@ -39,7 +39,9 @@ def watch_feeds(lake: Lakehouse, arriving: DataFrame, every: str | None = None)
         .agg(
             F.count("*").alias("rows_count"),
             F.count_if(any_null(REQUIRED_COLUMNS)).alias("incomplete_count"),
-            F.count_if(micros_between(F.col("observed_at"), loaded_at) > LATE_AFTER).alias("late_count"),
+            F.count_if(
+                micros_between(F.col("observed_at"), loaded_at) > LATE_AFTER
+            ).alias("late_count"),
             F.max("observed_at").alias("latest_observed_at"),
         )
         .withColumn("load_month", F.trunc(day_of("load_hour"), "month"))
@@ -48,7 +50,9 @@ def watch_feeds(lake: Lakehouse, arriving: DataFrame, every: str | None = None)
     return start_stream(lake, "feed_hours", hours, sink, every, "update")
 
 
-def track_sessions(lake: Lakehouse, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_sessions(
+    lake: Lakehouse, arriving: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep each weather station's unbroken reporting periods.
 
     `session_window` needs a watermark and cannot take a session back. The stored sessions are the
@@ -64,14 +68,18 @@ def track_sessions(lake: Lakehouse, arriving: DataFrame, every: str | None = Non
     def sink(rows: DataFrame, batch_no: int, stream_id: str) -> None:
         store(event_spans(rows, station, "observed_at", SESSION_GAP), batch_no, stream_id)
 
-    readings = arriving.where((F.col("dataset") == WEATHER) & ~any_null(["observed_at", "location_name"]))
+    readings = arriving.where(
+        (F.col("dataset") == WEATHER) & ~any_null(["observed_at", "location_name"])
+    )
     bucketed = readings.select("source", "location_name", "observed_at").withColumn(
         "bucket", bucket_of(_BUCKETS, "source", "location_name")
     )
     return start_stream(lake, "reporting_sessions", bucketed, sink, every)
 
 
-def raise_quake_alerts(lake: Lakehouse, reports: DataFrame, every: str | None = None) -> StreamingQuery:
+def raise_quake_alerts(
+    lake: Lakehouse, reports: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep one alert per event that was ever reported strong, in the state of its latest revision.
 
     Weak events have state too: their strong first report may be the last to arrive.

@@ -49,7 +49,9 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def _sort_key(row: tuple) -> tuple:
     exact = tuple("" if isinstance(value, float) else repr(value) for value in row)
-    return exact, tuple((math.isnan(v), 0 if math.isnan(v) else v) for v in row if isinstance(v, float))
+    return exact, tuple(
+        (math.isnan(v), 0 if math.isnan(v) else v) for v in row if isinstance(v, float)
+    )
 
 
 def _same(a: object, b: object) -> bool:

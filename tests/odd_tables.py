@@ -36,7 +36,9 @@ PAYLOADS = [
     '{"quality": [{"flag": "ok"}], "value": {"value": 1}}',
     *(json.dumps({"note": "long " * 100 + ending}) for ending in "ab"),
     *(
-        json.dumps({"value": 20, "magnitude": "20.0", "temperature_celsius": 2e1, "observed_at": time})
+        json.dumps(
+            {"value": 20, "magnitude": "20.0", "temperature_celsius": 2e1, "observed_at": time}
+        )
         for time in (
             "2025-03-09T02:00:00Z",
             "2025-03-08T22:30:00.000000-03:30",
@@ -51,15 +53,36 @@ PAYLOADS = [
 
 def raw_source_events(rng: random.Random) -> tuple[dict, list]:
     feeds = [
-        ("wx_grid", "weather_sample", ["temperature_celsius"] * 5 + ["wind_speed_kmh", "a.b", None]),
+        (
+            "wx_grid",
+            "weather_sample",
+            ["temperature_celsius"] * 5 + ["wind_speed_kmh", "a.b", None],
+        ),
         ("0042", "weather_sample", ["temperature_celsius"] * 3 + ["precipitation_mm", ""]),
-        ("a/b=c %20+*{é}", "earthquake_sample", ["magnitude", "magnitude", "Magnitude", "depth_km"]),
+        (
+            "a/b=c %20+*{é}",
+            "earthquake_sample",
+            ["magnitude", "magnitude", "Magnitude", "depth_km"],
+        ),
         ("", "macro_indicator_sample", ["rate", "index", None]),
         ("wx_grid", "air_quality", ["temperature_celsius", "humidity_percent"]),
     ]
     days = [date(2025, 3, day) for day in (19, 20, 21, 26)]
     days += [date(2025, 4, day) for day in (10, 11, 16, 17, 23, 24)]
-    values = [None, NAN, INF, -INF, 0.0, -999.0, -90.0, 60.0, 60.5, 10.0, -2.0, *[20.0, 4.5, 7.25] * 6]
+    values = [
+        None,
+        NAN,
+        INF,
+        -INF,
+        0.0,
+        -999.0,
+        -90.0,
+        60.0,
+        60.5,
+        10.0,
+        -2.0,
+        *[20.0, 4.5, 7.25] * 6,
+    ]
     moments = [timedelta(hours=hours) for hours in (0, 0, 0, 1, 5, 17, 24, 30, 48, 168)]
     moments += [timedelta(microseconds=count) for count in (1, 120_000, 86_400_000_001)]
     rows = []
@@ -82,7 +105,9 @@ def raw_source_events(rng: random.Random) -> tuple[dict, list]:
         )
     # Copies that tie on both times and differ in one other column, or in none.
     for place, choices in ((2, days), (5, PAYLOADS), (8, values), (9, LOCATIONS)):
-        rows += [(*row[:place], rng.choice(choices), *row[place + 1 :]) for row in rng.sample(rows, 40)]
+        rows += [
+            (*row[:place], rng.choice(choices), *row[place + 1 :]) for row in rng.sample(rows, 40)
+        ]
     rows += rng.sample(rows, 60)
     tidy = (days[0], NIGHT, "{}", NIGHT, "temperature_celsius", 1.5, "Alto")
     rows.append(("tidy", "weather_sample", *tidy[:2], "own hash", *tidy[2:]))
@@ -98,12 +123,20 @@ def csv_lines(rng: random.Random) -> tuple[dict, list]:
     variants = {
         0: ["", '""', " s ", '"0042"', "#s"],
         2: ["", "2025-02-30", "2025-3-9", '"2025-03-10"', "2025-03-09 "],
-        3: ["", "2025-03-09T02:30:00.123456Z", "2025-03-09T02:30:00.1234567Z", time[:-1], "2025-03-09T24:00:00Z"],
+        3: [
+            "",
+            "2025-03-09T02:30:00.123456Z",
+            "2025-03-09T02:30:00.1234567Z",
+            time[:-1],
+            "2025-03-09T24:00:00Z",
+        ],
         5: ["", '""""', '"""a"""', '"a', '"a"b', "a\\", '"a\\"', '" "', '"' + 'x""' * 20_000 + '"'],
         8: ["", "+1.", "-.5", "1E-3", "NaN", "1d", " 1", '"12,5"', "12,5", "0x1"],
         9: ["", " ", '"Old, Town"', '"open', "null"],
     }
-    lines = [",".join([*good[:at], text, *good[at + 1 :]]) for at in variants for text in variants[at]]
+    lines = [
+        ",".join([*good[:at], text, *good[at + 1 :]]) for at in variants for text in variants[at]
+    ]
     header = "source,dataset,ingestion_date,loaded_at,record_hash,raw_payload,observed_at,a,b,c"
     lines += ["", " ", header, "," * 9, ",".join(good[:9])]
     files = [[header, ",".join(good), line, ",".join(good)] for line in lines]
@@ -113,13 +146,46 @@ def csv_lines(rng: random.Random) -> tuple[dict, list]:
 
 
 def json_lines(rng: random.Random) -> tuple[dict, list]:
-    good = dict(observed_at='"2025-03-09T02:30:00Z"', metric_name='"m"', metric_value="1", location_name='"A"')
-    times = ["02:30:00.5+05:45", "02:30:00-00:30", "02:30:00", "02:30Z", "02:30:60Z", "02:30:00+0300", "02:30:00Z\\n"]
+    good = dict(
+        observed_at='"2025-03-09T02:30:00Z"',
+        metric_name='"m"',
+        metric_value="1",
+        location_name='"A"',
+    )
+    times = [
+        "02:30:00.5+05:45",
+        "02:30:00-00:30",
+        "02:30:00",
+        "02:30Z",
+        "02:30:60Z",
+        "02:30:00+0300",
+        "02:30:00Z\\n",
+    ]
     variants = dict(
-        observed_at=["1741487400123", "-1", "1.5", "1e12", '"1741487400123"', "null", "9" * 18, "9" * 30]
+        observed_at=[
+            "1741487400123",
+            "-1",
+            "1.5",
+            "1e12",
+            '"1741487400123"',
+            "null",
+            "9" * 18,
+            "9" * 30,
+        ]
         + [f'"2025-03-09T{time}"' for time in times],
         metric_name=['""', '" \\u00e9\\ud83d\\ude00 "', "5", "null", '["m"]'],
-        metric_value=['"-1.5e2"', "0.1", "1e-3", '"1e999"', '"NaN"', '" 1"', '"1,5"', "true", "null", "[1]"],
+        metric_value=[
+            '"-1.5e2"',
+            "0.1",
+            "1e-3",
+            '"1e999"',
+            '"NaN"',
+            '" 1"',
+            '"1,5"',
+            "true",
+            "null",
+            "[1]",
+        ],
         location_name=["null", "7", '{"a": 1}', '""'],
     )
 
@@ -127,10 +193,25 @@ def json_lines(rng: random.Random) -> tuple[dict, list]:
         return "{" + ", ".join(f'"{key}": {value}' for key, value in fields.items()) + "}"
 
     lines = [line(good | {key: value}) for key in variants for value in variants[key]]
-    lines += [line({key.upper(): value for key, value in good.items()}), line(good)[:-1], f"[{line(good)}]"]
-    lines += ["", " ", line(good), line(good), line(good) * 2, '{"metric_value": "x", ' + line(good)[1:]]
-    rows = [(1, no, "drop", rng.choice("ab"), NIGHT, text) for no, text in enumerate(lines, start=1)]
-    return dict(file_id=LONG, line_no=LONG, source=TEXT, dataset=TEXT, received_at=TIME, line_text=TEXT), rows
+    lines += [
+        line({key.upper(): value for key, value in good.items()}),
+        line(good)[:-1],
+        f"[{line(good)}]",
+    ]
+    lines += [
+        "",
+        " ",
+        line(good),
+        line(good),
+        line(good) * 2,
+        '{"metric_value": "x", ' + line(good)[1:],
+    ]
+    rows = [
+        (1, no, "drop", rng.choice("ab"), NIGHT, text) for no, text in enumerate(lines, start=1)
+    ]
+    return dict(
+        file_id=LONG, line_no=LONG, source=TEXT, dataset=TEXT, received_at=TIME, line_text=TEXT
+    ), rows
 
 
 def weather_responses(rng: random.Random) -> tuple[dict, list]:
@@ -138,35 +219,74 @@ def weather_responses(rng: random.Random) -> tuple[dict, list]:
     times = [*hours * 3, None, 5, "2025-02-30T01:00", "2025-03-09T01:00:00", "2025-03-09 01:00"]
 
     def measures() -> list:
-        return [rng.choice([None, "3", True, 7, *[rng.randrange(400) / 10] * 8]) for _ in range(rng.randrange(5, 12))]
+        return [
+            rng.choice([None, "3", True, 7, *[rng.randrange(400) / 10] * 8])
+            for _ in range(rng.randrange(5, 12))
+        ]
 
     bodies = [None, "", "<html>", '{"error": true}', "[]", '{"utc_offset_seconds": 0}']
-    bodies += ['{"utc_offset_seconds": 0, "hourly": {"time": "2025-03-09T01:00", "temperature": 5}}']
+    bodies += [
+        '{"utc_offset_seconds": 0, "hourly": {"time": "2025-03-09T01:00", "temperature": 5}}'
+    ]
     for _ in range(70):
-        hourly = {"time": rng.choices(times, k=9), "temperature": measures(), "wind_speed": measures()}
+        hourly = {
+            "time": rng.choices(times, k=9),
+            "temperature": measures(),
+            "wind_speed": measures(),
+        }
         body = {
             "utc_offset_seconds": rng.choice([0, 0, 0, 3600, 3600, -1800, 0.0, "0", None]),
             "temperature_unit": rng.choice(["celsius", "fahrenheit", "Fahrenheit", None]),
-            "hourly": hourly | rng.choice([{}, {"precipitation": measures()}, {"precipitation": 1}]),
+            "hourly": hourly
+            | rng.choice([{}, {"precipitation": measures()}, {"precipitation": 1}]),
         }
         bodies.append(json.dumps(body)[: rng.choice([-1, *[None] * 9])])
     rows = [
-        (n, rng.choice(["Alto", "alto", ""]), _fetch_time(rng), rng.choice([None, 500, *[200] * 12]), body)
+        (
+            n,
+            rng.choice(["Alto", "alto", ""]),
+            _fetch_time(rng),
+            rng.choice([None, 500, *[200] * 12]),
+            body,
+        )
         for n, body in enumerate(bodies)
     ]
-    steady = json.dumps({"utc_offset_seconds": 0, "hourly": {"time": hours[3:5], "temperature": [0.1, 0.1]}})
+    steady = json.dumps(
+        {"utc_offset_seconds": 0, "hourly": {"time": hours[3:5], "temperature": [0.1, 0.1]}}
+    )
     rows += [(100 + n, "Steady", NIGHT + timedelta(hours=n), 200, steady) for n in (-2, -1, 2)]
-    columns = dict(response_id=LONG, location_name=TEXT, fetched_at=TIME, http_status=INT, body=TEXT)
+    columns = dict(
+        response_id=LONG, location_name=TEXT, fetched_at=TIME, http_status=INT, body=TEXT
+    )
     return columns, rows + rng.sample(rows, 10)
 
 
 def indicator_responses(rng: random.Random) -> tuple[dict, list]:
-    days = ["31/01/2024", "01/02/2024", "29/02/2024", "01/04/2024", "15/12/2024", "02/01/2025", "28/02/2025"]
+    days = [
+        "31/01/2024",
+        "01/02/2024",
+        "29/02/2024",
+        "01/04/2024",
+        "15/12/2024",
+        "02/01/2025",
+        "28/02/2025",
+    ]
     dates = [*days * 3, "29/02/2025", "1/2/2024", "2024-02-01", None, 7]
-    values = [*["1.50", "1,5", "-2", "0", "3.25"] * 3, "", None, "n.d.", 1.5, "1e3", "+1", "1.", "1,000.5"]
+    values = [
+        *["1.50", "1,5", "-2", "0", "3.25"] * 3,
+        "",
+        None,
+        "n.d.",
+        1.5,
+        "1e3",
+        "+1",
+        "1.",
+        "1,000.5",
+    ]
     bodies = [None, "[]", "{}", '[null, 1, "x", []]', '[{"date": "01/02/2024", "value": "9"}']
     bodies += [
-        json.dumps([{"date": rng.choice(dates), "value": rng.choice(values)} for _ in range(8)]) for _ in range(50)
+        json.dumps([{"date": rng.choice(dates), "value": rng.choice(values)} for _ in range(8)])
+        for _ in range(50)
     ]
     rows = [
         (n, rng.choice([-1, 2, 3]), _fetch_time(rng), rng.choice([None, 404, *[200] * 12]), body)
@@ -206,7 +326,9 @@ def quake_reports(rng: random.Random) -> tuple[dict, list]:
             NIGHT + timedelta(hours=12 * rng.randrange(16), microseconds=rng.choice([0, 0, 1])),
             updated,
             loaded,
-            rng.choice([None, "automatic", "automatic", "reviewed", "reviewed", "deleted", "Deleted"]),
+            rng.choice(
+                [None, "automatic", "automatic", "reviewed", "reviewed", "deleted", "Deleted"]
+            ),
             rng.choice([None, NAN, INF, 5.0, 4.9, 6.5, 0.0, -1.0]),
             *_somewhere(rng),
             rng.choice([None, -3.0, 10.0]),
@@ -215,19 +337,30 @@ def quake_reports(rng: random.Random) -> tuple[dict, list]:
         )
     rows = list(reports.values())
     columns = dict(event_code=TEXT, network=TEXT, event_time=TIME, updated_at=TIME, loaded_at=TIME)
-    columns |= dict(status=TEXT, magnitude=DOUBLE, latitude=DOUBLE, longitude=DOUBLE, depth_km=DOUBLE)
-    return columns | dict(location_name=TEXT, linked_codes=pa.list_(TEXT)), rows + rng.sample(rows, 50)
+    columns |= dict(
+        status=TEXT, magnitude=DOUBLE, latitude=DOUBLE, longitude=DOUBLE, depth_km=DOUBLE
+    )
+    return columns | dict(
+        location_name=TEXT, linked_codes=pa.list_(TEXT)
+    ), rows + rng.sample(rows, 50)
 
 
 def places(rng: random.Random) -> tuple[dict, list]:
     # A chain of 20 districts that ends in a ring, and a region that contains itself.
-    rows = [(n, n + 1 if n < 20 else 17, f"District {n}", "district", 0.0, 0.0) for n in range(1, 21)]
+    rows = [
+        (n, n + 1 if n < 20 else 17, f"District {n}", "district", 0.0, 0.0) for n in range(1, 21)
+    ]
     rows.append((21, 21, "ALTO", "region", None, None))
     parents = {"Alto": 1, "Bélo": 30, "Bélo": 999, "": 21, "a||b": None, "😀": 18}
     names = [*parents.items(), ("Alto", 21), *((f"Town {n}", 5) for n in range(30))]
-    rows += [(n, parent, name, "city", *_somewhere(rng)) for n, (name, parent) in enumerate(names, start=30)]
+    rows += [
+        (n, parent, name, "city", *_somewhere(rng))
+        for n, (name, parent) in enumerate(names, start=30)
+    ]
     rows.append((99, None, "Remote", "city", -45.0, 90.0))
-    return dict(place_id=LONG, parent_id=LONG, place_name=TEXT, kind=TEXT, latitude=DOUBLE, longitude=DOUBLE), rows
+    return dict(
+        place_id=LONG, parent_id=LONG, place_name=TEXT, kind=TEXT, latitude=DOUBLE, longitude=DOUBLE
+    ), rows
 
 
 def task_attempts(rng: random.Random) -> tuple[dict, list]:
@@ -240,7 +373,9 @@ def task_attempts(rng: random.Random) -> tuple[dict, list]:
             date(2025, 3, rng.randrange(1, 30)),
             rng.choice(["land_raw", "land_raw", "Land_raw", "test_gold"]),
             rng.choice([1, 1, 2, 5]),
-            rng.choice([*["success"] * 9, "failed", "failed", "running", "upstream_failed", "Failed"]),
+            rng.choice(
+                [*["success"] * 9, "failed", "failed", "running", "upstream_failed", "Failed"]
+            ),
             rng.choice(times),
             rng.choice(times),
             rng.choice([None, 0, 10]),
@@ -258,18 +393,27 @@ def table_snapshots(rng: random.Random) -> tuple[dict, list]:
     figures = ["added_records", "deleted_records", "total_records", "total_files", "total_bytes"]
 
     def snapshot(number: int, parent: int | None, table: str, seconds: float) -> tuple:
-        summary = rng.choice([None, *[{name: rng.choice([None, 0, 7, 50]) for name in figures}] * 3])
+        summary = rng.choice(
+            [None, *[{name: rng.choice([None, 0, 7, 50]) for name in figures}] * 3]
+        )
         return number, parent, table, NIGHT + timedelta(seconds=seconds), "append", summary
 
     rows = [snapshot(n, n - 1, "deep", 20 * (n // 2)) for n in range(1, 71)]
     rows += [snapshot(100 + n, 100 + (n - 1) % 16, "ring", n) for n in range(16)]
-    rows += [snapshot(200, 200, "own parent", 0), snapshot(201, 70, "foreign parent", 7 * 86_400 + 400)]
     rows += [
-        snapshot(n, rng.choice([None, *range(300, 340)]), rng.choice("tT"), 86_400 * rng.randrange(-2, 2))
+        snapshot(200, 200, "own parent", 0),
+        snapshot(201, 70, "foreign parent", 7 * 86_400 + 400),
+    ]
+    rows += [
+        snapshot(
+            n, rng.choice([None, *range(300, 340)]), rng.choice("tT"), 86_400 * rng.randrange(-2, 2)
+        )
         for n in range(300, 340)
     ]
     summary = pa.struct(dict.fromkeys(figures, LONG))
-    columns = dict(snapshot_id=LONG, parent_id=LONG, table_name=TEXT, committed_at=TIME, operation=TEXT)
+    columns = dict(
+        snapshot_id=LONG, parent_id=LONG, table_name=TEXT, committed_at=TIME, operation=TEXT
+    )
     return columns | dict(summary=summary), rows
 
 
@@ -312,4 +456,6 @@ def write_all(folder: Path, seed: int = 7, empty: bool = False) -> None:
     for build in TABLES:
         columns, rows = build(random.Random(seed))
         records = [] if empty else [dict(zip(columns, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{build.__name__}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{build.__name__}.parquet"
+        )

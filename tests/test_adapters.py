@@ -53,7 +53,9 @@ def test_json_uploads(spark, data_dir, lake):
 def test_weather_service(spark, data_dir, lake):
     records = weather_adapter_ingest(spark, data_dir, lake)
     assert_matches_sql(records, expected_sql.WEATHER_RECORDS, data_dir, CHOSEN_BY_ADAPTER)
-    assert_hash_identifies(records, lambda row: (row.location_name, row.observed_at, row.metric_name))
+    assert_hash_identifies(
+        records, lambda row: (row.location_name, row.observed_at, row.metric_name)
+    )
     assert_same_rows(replay_audit(records).select("verdict").distinct(), [("consistent",)])
     counts = dict(stored(lake, "metadata", "weather_service_counts", "outcome", "rows_count"))
     failed_calls = "select distinct * from weather_responses where http_status is distinct from 200"
@@ -77,7 +79,9 @@ def test_indicator_service(spark, data_dir, lake):
 def test_quake_bulletins(spark, data_dir, lake):
     records = quake_adapter_ingest(spark, data_dir, lake)
     assert_matches_sql(records, expected_sql.QUAKE_RECORDS, data_dir, CHOSEN_BY_ADAPTER)
-    assert_hash_identifies(records, lambda row: (json.loads(row.raw_payload)["event_code"], row.metric_name))
+    assert_hash_identifies(
+        records, lambda row: (json.loads(row.raw_payload)["event_code"], row.metric_name)
+    )
     counts = stored(lake, "metadata", "quake_bulletins_counts", "landed_count", "skipped_count")
     landed, skipped = map(sum, zip(*counts))
     assert 2 * landed == records.count()
@@ -100,7 +104,11 @@ def test_all_adapters_feed_one_lakehouse_through_to_gold(spark, odd_dir, lake, t
 
 
 def lines_of(**files: list[str]):
-    rows = [(name, no, text) for name, lines in files.items() for no, text in enumerate(["header", *lines], start=1)]
+    rows = [
+        (name, no, text)
+        for name, lines in files.items()
+        for no, text in enumerate(["header", *lines], start=1)
+    ]
     return frame("file_id string, line_no bigint, line_text string", *rows)
 
 
@@ -116,9 +124,13 @@ def test_ingesting_a_batch_again_doubles_nothing_and_spares_other_batches(lake):
 
 def test_a_refused_seed_file_is_reported_with_its_first_offending_line(lake):
     bad_date = GOOD_LINE.replace("03-09,", "02-30,")
-    seed = csv_uploads.load_seed(lake, lines_of(good=[GOOD_LINE, ""], bad=[GOOD_LINE, bad_date, "x"]))
+    seed = csv_uploads.load_seed(
+        lake, lines_of(good=[GOOD_LINE, ""], bad=[GOOD_LINE, bad_date, "x"])
+    )
     assert seed.count() == 1
-    assert_same_rows(lake.table("quarantine", "refused_seed_files").read(), [("bad", 2, 3, "bad_type", bad_date)])
+    assert_same_rows(
+        lake.table("quarantine", "refused_seed_files").read(), [("bad", 2, 3, "bad_type", bad_date)]
+    )
 
 
 FIELDS = st.text(alphabet='",\\ \t#aé\0', max_size=5)
@@ -129,7 +141,9 @@ FIELDS = st.text(alphabet='",\\ \t#aé\0', max_size=5)
 @given(st.lists(st.tuples(FIELDS, FIELDS, FIELDS), min_size=60, max_size=60))
 def test_any_text_survives_a_trip_through_csv(spark, quoting, texts):
     file = io.StringIO()
-    csv.writer(file, quoting=quoting).writerows([a, *[""] * 4, b, *[""] * 3, c] for a, b, c in texts)
+    csv.writer(file, quoting=quoting).writerows(
+        [a, *[""] * 4, b, *[""] * 3, c] for a, b, c in texts
+    )
     rows = [(1, no, line) for no, line in enumerate(file.getvalue().splitlines(), start=2)]
     judged = csv_uploads.judge_lines(frame(INPUT_SCHEMAS["csv_lines"], *rows))
     assert_same_rows(
@@ -140,8 +154,12 @@ def test_any_text_survives_a_trip_through_csv(spark, quoting, texts):
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, length in {"long": 400, "short": 3}.items():
-        (tmp_path / name).write_text("".join(f"{name} {n + 1}\r\n" if n % 7 else "\n" for n in range(length)))
+        (tmp_path / name).write_text(
+            "".join(f"{name} {n + 1}\r\n" if n % 7 else "\n" for n in range(length))
+        )
     with scoped_setting(spark, "spark.sql.files.maxPartitionBytes", 500):
         lines = read_lines(spark, str(tmp_path)).collect()
     assert len({(row.file_id, row.line_no) for row in lines}) == 403
-    assert all(row.line_text in ("", f"{row.file_id.rpartition('/')[2]} {row.line_no}") for row in lines)
+    assert all(
+        row.line_text in ("", f"{row.file_id.rpartition('/')[2]} {row.line_no}") for row in lines
+    )

@@ -28,12 +28,18 @@ def test_exit_codes_tell_the_scheduler_whether_the_gate_held(cli, tmp_path):
 
 
 def test_uploaded_files_reach_silver_and_can_be_queried(cli, lake, tmp_path):
-    (tmp_path / "upload.csv").write_text('header\ns,d,2025-03-09,2025-03-09T12:00:00Z,h,"{""a"":1}",,,,Alto\n')
-    (tmp_path / "upload.jsonl").write_text('{"observed_at":0,"metric_name":"m","metric_value":1,"location_name":"Belo"}\n')
+    (tmp_path / "upload.csv").write_text(
+        'header\ns,d,2025-03-09,2025-03-09T12:00:00Z,h,"{""a"":1}",,,,Alto\n'
+    )
+    (tmp_path / "upload.jsonl").write_text(
+        '{"observed_at":0,"metric_name":"m","metric_value":1,"location_name":"Belo"}\n'
+    )
     cli("land-csv", tmp_path / "upload.csv", "--batch", "1")
     cli("land-json", tmp_path / "upload.jsonl", "--batch", "1", "--source", "s", "--dataset", "d")
     assert "silver_source_events: 2 rows" in cli("rebuild", "silver")[1]
-    output = cli("sql", f"select location_name from {lake.namespace('silver')}.silver_source_events")[1]
+    output = cli(
+        "sql", f"select location_name from {lake.namespace('silver')}.silver_source_events"
+    )[1]
     assert "Alto" in output and "Belo" in output
 
     cli("land-csv", tmp_path / "upload.csv", "--batch", "1")

@@ -50,7 +50,13 @@ def test_a_resumed_run_redoes_only_the_unfinished_step(lake):
 
     report = run_daily(lake.reopened(), "monday", failing(raw(event("never read"))), resume=True)
     assert report.succeeded
-    assert [(step.attempt, step.starts_count) for step in report.steps] == [(1, 1), (2, 2), (2, 1), (2, 1), (2, 1)]
+    assert [(step.attempt, step.starts_count) for step in report.steps] == [
+        (1, 1),
+        (2, 2),
+        (2, 1),
+        (2, 1),
+        (2, 1),
+    ]
     assert_same_rows(gold_places(lake), [("a",)])
     assert run_daily(lake, "monday", resume=True) == report
 
@@ -67,7 +73,9 @@ def test_only_one_run_is_active_unless_taken_over(lake):
 
 
 def test_quarantine_holds_each_bad_record_once_with_its_reason(lake):
-    rows = raw(event("a"), event("b", location_name="a"), event("c", loaded_at=None, raw_payload=None))
+    rows = raw(
+        event("a"), event("b", location_name="a"), event("c", loaded_at=None, raw_payload=None)
+    )
     for _ in range(2):
         assert run_daily(lake, "monday", rows, quarantine=True).succeeded
     assert_same_rows(SOURCE_EVENTS.read(lake), [event("b", location_name="a")])
@@ -84,7 +92,10 @@ def test_a_broken_source_keeps_its_old_gold_and_holds_back_no_other(lake):
     run_per_source(lake, "monday", raw(event("a", source="sound"), event("a", source="broken")))
     tuesday = raw(event("b", source="sound"), event("b", source="broken", raw_payload=None))
     outcomes = run_per_source(lake, "tuesday", tuesday)
-    assert_same_rows(outcomes.select("source", "outcome"), [("sound", "success"), ("broken", "silver_failed")])
     assert_same_rows(
-        ENVIRONMENT.read(lake).select("source", "location_name"), [("sound", "a"), ("sound", "b"), ("broken", "a")]
+        outcomes.select("source", "outcome"), [("sound", "success"), ("broken", "silver_failed")]
+    )
+    assert_same_rows(
+        ENVIRONMENT.read(lake).select("source", "location_name"),
+        [("sound", "a"), ("sound", "b"), ("broken", "a")],
     )

@@ -29,7 +29,9 @@ def test_distinct_estimates_are_close_for_every_period(spark, data_dir):
               from raw_source_events)
         group by all"""
     exact = {row[:5]: row[5:] for row in run_sql(exact_sql, data_dir)[1]}
-    estimated = {row[:5]: row[5:] for row in rows_of(sketches.approx_distinct_records(spark, data_dir))}
+    estimated = {
+        row[:5]: row[5:] for row in rows_of(sketches.approx_distinct_records(spark, data_dir))
+    }
     assert estimated.keys() == exact.keys()
     assert all(estimated[key] == pytest.approx(exact[key], rel=0.05) for key in exact)
 
@@ -47,7 +49,9 @@ def test_full_sketches_are_bounded_and_ignore_repeats(spark, lake):
 def test_a_days_sketch_can_be_added_without_rereading_the_others(lake):
     later = DAY + timedelta(1)
     sketches.store_daily_sketches(lake, raw(event("a"), event("b")))
-    sketches.store_daily_sketches(lake, raw(*(event(name, ingestion_date=later) for name in "bc")), [later])
+    sketches.store_daily_sketches(
+        lake, raw(*(event(name, ingestion_date=later) for name in "bc")), [later]
+    )
     overall = sketches.distinct_estimates(lake).where("grain = 'all'")
     assert_same_rows(overall.select("rows_count", "approx_records"), [(4, 3)])
 
@@ -56,7 +60,9 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, data_dir)
     values_sql = f"""select dataset, metric_name, list(metric_value order by metric_value)
                      from ({OBSERVATIONS}) where isfinite(metric_value) group by all"""
     groups = {row[:2]: row[2] for row in run_sql(values_sql, data_dir)[1]}
-    for dataset, metric, count, low, *estimates, high in rows_of(sketches.approx_metric_quantiles(spark, data_dir)):
+    for dataset, metric, count, low, *estimates, high in rows_of(
+        sketches.approx_metric_quantiles(spark, data_dir)
+    ):
         values = groups.pop((dataset, metric))
         assert (count, low, high) == (len(values), values[0], values[-1])
         for share, estimate in zip((0.01, 0.5, 0.99), estimates, strict=True):
@@ -74,7 +80,10 @@ def test_heavy_keys_are_told_from_a_long_tail(spark):
     exact = Counter(value for (value,) in rows_of(rows))
     found = sketches.heavy_keys(rows, ["key"]).collect()
     assert {row.key_value for row in found} == {None, "", "just in"}
-    assert all(abs(row.approx_rows - exact[row.key_value]) <= 75 and row.total_rows == 300_000 for row in found)
+    assert all(
+        abs(row.approx_rows - exact[row.key_value]) <= 75 and row.total_rows == 300_000
+        for row in found
+    )
     assert sketches.heavy_keys(rows.where("key = 'absent'"), ["key"]).isEmpty()
 
 
@@ -85,17 +94,23 @@ def test_heavy_keys_of_the_raw_zone(spark, data_dir):
                      unnest([location_name, record_hash]) as key_value from raw_source_events)
         group by all"""
     shares = {row[:2]: row[2] for row in run_sql(shares_sql, data_dir)[1]}
-    found = {row[:2]: row[2] / row[3] for row in rows_of(sketches.approx_heavy_keys(spark, data_dir))}
+    found = {
+        row[:2]: row[2] / row[3] for row in rows_of(sketches.approx_heavy_keys(spark, data_dir))
+    }
     assert {key for key, share in shares.items() if share >= 0.001} <= found.keys()
-    assert all(shares[key] >= 0.0005 and abs(share - shares[key]) <= 0.0005 for key, share in found.items())
+    assert all(
+        shares[key] >= 0.0005 and abs(share - shares[key]) <= 0.0005 for key, share in found.items()
+    )
 
 
 class TestNextDayForecast:
     def test_predicts_every_held_out_day_that_follows_another(self, spark, data_dir):
         expected = f"""
             with days as (
-                select location_name, metric_date, avg(celsius) as mean from ({TEMPERATURES}) group by all)
-            select d.location_name, d.metric_date, d.mean as actual_celsius, p.mean as previous_celsius
+                select location_name, metric_date, avg(celsius) as mean
+                from ({TEMPERATURES}) group by all)
+            select d.location_name, d.metric_date, d.mean as actual_celsius,
+                   p.mean as previous_celsius
             from days d join days p
               on p.location_name = d.location_name and p.metric_date = d.metric_date - 1
             where d.metric_date >= date '2025-04-17'"""
@@ -111,9 +126,13 @@ class TestNextDayForecast:
 
     def test_a_prediction_knows_nothing_of_its_own_or_later_days(self, spark, sample_dir, lake):
         readings, day = load_temperatures(spark, sample_dir), date(2025, 4, 20)
-        heat_wave = readings.withColumn("celsius", F.expr(f"celsius + if(date(observed_at) >= '{day}', 9, 0)"))
+        heat_wave = readings.withColumn(
+            "celsius", F.expr(f"celsius + if(date(observed_at) >= '{day}', 9, 0)")
+        )
         usual, altered = (
-            next_day.backtest(lake, rows, date(2025, 4, 17)).where(F.col("metric_date") <= day).drop("actual_celsius")
+            next_day.backtest(lake, rows, date(2025, 4, 17))
+            .where(F.col("metric_date") <= day)
+            .drop("actual_celsius")
             for rows in (readings, heat_wave.repartition(3))
         )
         assert_same_rows(altered, usual)
@@ -121,8 +140,9 @@ class TestNextDayForecast:
 
 def test_climate_clusters_improve_on_equal_groups_and_take_new_cities(spark, sample_dir, lake):
     clusters = climate.city_climate_clusters(spark, sample_dir, lake)
-    expected = f"""select location_name, avg(celsius) as avg_celsius, stddev_pop(celsius) as stddev_celsius
-                   from ({TEMPERATURES}) group by all having count(*) >= 20"""
+    expected = f"""
+        select location_name, avg(celsius) as avg_celsius, stddev_pop(celsius) as stddev_celsius
+        from ({TEMPERATURES}) group by all having count(*) >= 20"""
     assert_matches_sql(clusters, expected, sample_dir, free=["cluster_no"])
 
     def spread(groups) -> float:
@@ -130,9 +150,13 @@ def test_climate_clusters_improve_on_equal_groups_and_take_new_cities(spark, sam
 
     table = np.array(sorted(rows_of(clusters.drop("location_name"))))
     points, labels = table[:, :2], table[:, 2]
-    assert spread(points[labels == label] for label in set(labels)) <= spread(np.array_split(points, 4))
+    assert spread(points[labels == label] for label in set(labels)) <= spread(
+        np.array_split(points, 4)
+    )
     newcomers = frame("avg_celsius double, stddev_celsius double", (-40.0, 3.0), (50.0, 3.0))
-    assert [row.cluster_no for row in climate.with_climate_type(lake.reopened(), newcomers).collect()] == [1, 4]
+    assert [
+        row.cluster_no for row in climate.with_climate_type(lake.reopened(), newcomers).collect()
+    ] == [1, 4]
 
 
 class TestFaultyReadings:
@@ -159,28 +183,41 @@ class TestFaultyReadings:
                 place = {"location_name": str(station), "observed_at": time}
                 rain = rng.choice([0.0, 0.0, rng.expovariate(1)])
                 rows.append(event(name, metric_value=value, **place))
-                rows.append(event(f"rain {name}", metric_name="precipitation_mm", metric_value=rain, **place))
-        return planted, {row.record_hash: row for row in faulty_readings(observations_of(raw(*rows))).collect()}
+                rows.append(
+                    event(
+                        f"rain {name}", metric_name="precipitation_mm", metric_value=rain, **place
+                    )
+                )
+        return planted, {
+            row.record_hash: row for row in faulty_readings(observations_of(raw(*rows))).collect()
+        }
 
     def test_spikes_and_unit_errors_are_named_and_corrected(self, outcome):
         planted, found = outcome
         for name, (fault, true) in planted.items():
             if fault != "drift":
-                assert (found[name].fault, found[name].corrected_value) == (fault, pytest.approx(true))
+                assert (found[name].fault, found[name].corrected_value) == (
+                    fault,
+                    pytest.approx(true),
+                )
 
     def test_a_drifting_sensor_is_caught_but_the_season_is_not(self, outcome):
         planted, found = outcome
         drifting = {name for name, row in found.items() if row.fault == "drift"}
         assert {f"3/{step}" for step in range(200, 240)} <= drifting
         assert len(drifting - planted.keys()) <= 0.1 * len(drifting)
-        errors = [found[name].corrected_value - planted[name][1] for name in drifting & planted.keys()]
+        errors = [
+            found[name].corrected_value - planted[name][1] for name in drifting & planted.keys()
+        ]
         assert abs(np.mean(errors)) < 1
 
     def test_sound_readings_are_rarely_flagged(self, outcome):
         planted, found = outcome
         assert len(found.keys() - planted.keys()) <= 0.001 * 40 * 240 * 2
 
-    def test_finds_the_sentinels_in_the_sample_and_spares_its_tidy_weather_feed(self, spark, sample_dir):
+    def test_finds_the_sentinels_in_the_sample_and_spares_its_tidy_weather_feed(
+        self, spark, sample_dir
+    ):
         found = faulty_reading_detection(spark, sample_dir).collect()
         assert any(row.metric_value == -999 for row in found)
         assert not any(row.source == "wx_synoptic" for row in found)

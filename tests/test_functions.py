@@ -30,7 +30,9 @@ def assert_maps(function, cases: dict, kind="string") -> None:
 def test_key_text_of_a_time_has_no_trailing_zeros():
     texts = {0: "02:30:00", 120_000: "02:30:00.12", 1: "02:30:00.000001"}
     cases = {
-        datetime(2025, 3, 9, 2, 30, 0, micros): hashlib.md5(f"é||2025-03-09 {text}".encode()).hexdigest()
+        datetime(2025, 3, 9, 2, 30, 0, micros): hashlib.md5(
+            f"é||2025-03-09 {text}".encode()
+        ).hexdigest()
         for micros, text in texts.items()
     }
     assert_maps(lambda time: surrogate_key(F.lit("é"), time), cases, "timestamp_ntz")
@@ -38,7 +40,9 @@ def test_key_text_of_a_time_has_no_trailing_zeros():
 
 def test_record_identity_cannot_be_confused_by_separators():
     parts = [("a||b", "c"), ("a", "b||c"), ('a","b', "c"), ("a", None), ("a", ""), ("a", "null")]
-    assert frame("a string, b string", *parts).select(record_identity("a", "b")).distinct().count() == 6
+    assert frame("a string, b string", *parts).select(
+        record_identity("a", "b")
+    ).distinct().count() == 6
 
 
 def test_zoned_times_come_out_in_utc():
@@ -59,12 +63,21 @@ def test_zoned_times_come_out_in_utc():
 
 
 def test_dates_must_be_real_and_padded():
-    assert_maps(temporal.parse_date, {"2024-02-29": date(2024, 2, 29), "2025-02-29": None, "2025-3-9": None})
-    assert_maps(temporal.parse_day_first_date, {"02/01/2025": date(2025, 1, 2), "2/1/2025": None, "01/13/2025": None})
+    assert_maps(
+        temporal.parse_date, {"2024-02-29": date(2024, 2, 29), "2025-02-29": None, "2025-3-9": None}
+    )
+    assert_maps(
+        temporal.parse_day_first_date,
+        {"02/01/2025": date(2025, 1, 2), "2/1/2025": None, "01/13/2025": None},
+    )
 
 
 def test_time_slots_are_even_across_1970():
-    cases = {datetime(1969, 12, 31, 23, 59, 59, 999_999): -1, datetime(1970, 1, 1): 0, datetime(1970, 1, 1, 1): 1}
+    cases = {
+        datetime(1969, 12, 31, 23, 59, 59, 999_999): -1,
+        datetime(1970, 1, 1): 0,
+        datetime(1970, 1, 1, 1): 1,
+    }
     assert_maps(lambda time: temporal.time_slot(time, temporal.HOUR), cases, "timestamp_ntz")
 
 
@@ -75,7 +88,13 @@ def test_numbers_are_parsed_strictly():
 
 
 def test_only_real_numbers_are_finite():
-    assert evaluate(is_finite, [0.0, math.nan, math.inf, -math.inf, None], "double") == [True, False, False, False, None]
+    assert evaluate(is_finite, [0.0, math.nan, math.inf, -math.inf, None], "double") == [
+        True,
+        False,
+        False,
+        False,
+        None,
+    ]
 
 
 def parse_and_apply(accessor, texts) -> list:
@@ -89,14 +108,24 @@ def test_json_values_keep_their_type():
     def read(accessor):
         return parse_and_apply(accessor, texts)
 
-    assert read(json_values.json_type) == ["number", "number", "string", "boolean", "null", "array", "object"]
+    assert read(json_values.json_type) == [
+        "number",
+        "number",
+        "string",
+        "boolean",
+        "null",
+        "array",
+        "object",
+    ]
     assert read(json_values.as_integer) == [5, *[None] * 6]
     assert read(json_values.as_number) == [5.0, 5.0, *[None] * 5]
     assert read(json_values.as_string) == [None, None, "5", *[None] * 4]
     assert read(json_values.as_number_or_numeric_text) == [5.0, 5.0, 5.0, *[None] * 4]
 
 
-JSON_PIECES = st.sampled_from(['{"a":1}', '{"a":', '"a"', "[", "]", "}", ",", " ", "1", "0", ".", "x", "'"])
+JSON_PIECES = st.sampled_from(
+    ['{"a":1}', '{"a":', '"a"', "[", "]", "}", ",", " ", "1", "0", ".", "x", "'"]
+)
 
 
 @settings(max_examples=10)
@@ -113,14 +142,27 @@ def test_json_is_valid_exactly_when_python_finds_it_so(spark, texts):
 
 
 def test_standard_names_ignore_case_accents_and_spacing_but_not_punctuation():
-    assert_maps(standard_name, {" SÃO\t\n Tomé ": "sao tome", "İzmir": "izmir", "Val d'Or,": "val d'or,", "\t": "", None: None})
+    assert_maps(
+        standard_name,
+        {
+            " SÃO\t\n Tomé ": "sao tome",
+            "İzmir": "izmir",
+            "Val d'Or,": "val d'or,",
+            "\t": "",
+            None: None,
+        },
+    )
 
 
 def test_conform_matches_columns_by_name():
     instant = datetime(2025, 3, 9, 5, 45, tzinfo=timezone.utc)
-    rows = conform(frame("extra int, Metric_Value string, loaded_at timestamp", (1, "2.5", instant)))
+    rows = conform(
+        frame("extra int, Metric_Value string, loaded_at timestamp", (1, "2.5", instant))
+    )
     assert rows.dtypes == list(RAW_TYPES.items())
-    assert rows_of(rows.select("metric_value", "loaded_at", "source")) == [(2.5, instant.replace(tzinfo=None), None)]
+    assert rows_of(rows.select("metric_value", "loaded_at", "source")) == [
+        (2.5, instant.replace(tzinfo=None), None)
+    ]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

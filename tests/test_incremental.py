@@ -18,7 +18,10 @@ from tests.records import DAY, NOON, event, failing, raw
 def on_day(days: int, record_hash: str, **changes) -> tuple:
     """A record that is observed, loaded and landed some days after the default."""
     time = NOON + timedelta(days)
-    return event(record_hash, **{"ingestion_date": time.date(), "loaded_at": time, "observed_at": time, **changes})
+    return event(
+        record_hash,
+        **{"ingestion_date": time.date(), "loaded_at": time, "observed_at": time, **changes},
+    )
 
 
 def untouched_partitions(table) -> set[str]:
@@ -31,8 +34,12 @@ def test_a_correction_rewrites_only_the_days_it_enters_and_leaves(lake):
     refresh_mart(lake)
     merge_batch(lake, raw(on_day(2, "moved"), on_day(-5, "steady")), 2)
     refresh_mart(lake)
-    assert_same_rows(SOURCE_EVENTS.read(lake), [(*on_day(2, "moved"), 1), (*on_day(1, "steady"), 1)])
-    assert_same_rows(ENVIRONMENT.read(lake).select("metric_date"), [(DAY + timedelta(days),) for days in (1, 2)])
+    assert_same_rows(
+        SOURCE_EVENTS.read(lake), [(*on_day(2, "moved"), 1), (*on_day(1, "steady"), 1)]
+    )
+    assert_same_rows(
+        ENVIRONMENT.read(lake).select("metric_date"), [(DAY + timedelta(days),) for days in (1, 2)]
+    )
     for model in (SOURCE_EVENTS, ENVIRONMENT):
         assert untouched_partitions(model.table(lake)) == {"2025-03-10"}
 

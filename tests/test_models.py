@@ -57,7 +57,9 @@ DELIVERIES = st.builds(
 @given(st.lists(DELIVERIES, min_size=12, max_size=30))
 def test_current_records_depend_on_neither_order_nor_repetition(spark, deliveries):
     current = current_records(raw(*deliveries))
-    assert_same_rows(current_records(raw(*reversed(deliveries), *rows_of(current)).repartition(3)), current)
+    assert_same_rows(
+        current_records(raw(*reversed(deliveries), *rows_of(current)).repartition(3)), current
+    )
     assert_same_rows(current_measurements(raw(*deliveries)), current.drop("raw_payload"))
 
 
@@ -68,23 +70,36 @@ def test_an_incomplete_correction_withdraws_the_observation_but_counts_as_a_reco
 
 
 def test_null_and_empty_locations_are_two_rows_with_one_id():
-    mart = gold.environment_city_daily(observations_of(raw(event("a", location_name=None), event("b", location_name=""))))
+    mart = gold.environment_city_daily(
+        observations_of(raw(event("a", location_name=None), event("b", location_name="")))
+    )
     shared = md5("station||weather_sample||||2025-03-09")
-    assert_same_rows(mart.select("location_name", "environment_city_daily_id"), [(None, shared), ("", shared)])
+    assert_same_rows(
+        mart.select("location_name", "environment_city_daily_id"), [(None, shared), ("", shared)]
+    )
 
 
 def test_a_reading_falls_on_its_observed_day_and_nan_spoils_the_mean():
     last_instant = datetime(2025, 3, 9, 23, 59, 59, 999_999)
-    rows = raw(event("a"), event("b", location_name="a", observed_at=last_instant, metric_value=math.nan))
+    rows = raw(
+        event("a"), event("b", location_name="a", observed_at=last_instant, metric_value=math.nan)
+    )
     daily = gold.environment_city_daily.aggregate(observations_of(rows))
-    assert_same_rows(daily, [("station", "weather_sample", "a", DAY, 2, math.nan, 20.0, math.nan, NOON)])
+    assert_same_rows(
+        daily, [("station", "weather_sample", "a", DAY, 2, math.nan, 20.0, math.nan, NOON)]
+    )
 
 
 def test_health_sees_only_surviving_rows():
     later = date(2025, 3, 10)
-    rows = raw(event("h"), *(event(h, ingestion_date=later, loaded_at=LATE) for h in ("h", None, None)))
+    rows = raw(
+        event("h"), *(event(h, ingestion_date=later, loaded_at=LATE) for h in ("h", None, None))
+    )
     health = gold.feed_health_daily(dataset_freshness(current_records(rows)))
-    assert_same_rows(health.select("first_ingestion_date", "records_count", "duplicate_records_count"), [(later, 2, 1)])
+    assert_same_rows(
+        health.select("first_ingestion_date", "records_count", "duplicate_records_count"),
+        [(later, 2, 1)],
+    )
 
 
 def test_the_probe_passes_through_every_layer_and_check(lake):
@@ -97,13 +112,25 @@ def test_the_probe_passes_through_every_layer_and_check(lake):
     at = datetime(2025, 5, 2, 6)
     assert_same_rows(
         gold.MACRO.read(lake).drop("source", "dataset"),
-        [("Probeton", at.date(), "probe_index", 1, 101.5, at, md5("smoke_probe||macro_indicator_sample||probe_index||2025-05-02"))],
+        [
+            (
+                "Probeton",
+                at.date(),
+                "probe_index",
+                1,
+                101.5,
+                at,
+                md5("smoke_probe||macro_indicator_sample||probe_index||2025-05-02"),
+            )
+        ],
     )
 
 
 def test_a_uniqueness_failure_is_a_value_and_a_null_failure_is_a_row(lake):
     twins = [event(name, location_name="same") for name in ("a", "b", None)]
-    rebuild_silver(lake, stage(raw(*twins, event("c", raw_payload=None), event("d", raw_payload=None))))
+    rebuild_silver(
+        lake, stage(raw(*twins, event("c", raw_payload=None), event("d", raw_payload=None)))
+    )
     assert_same_rows(
         (result[1:] for result in check_layers(lake, "silver").failed),
         [
@@ -124,7 +151,15 @@ def test_the_catalog_lists_tables_as_they_are_and_no_views(spark, lake):
         table = model.read(lake)
         rows = rows_of(table)
         expected += [
-            (model.layer, model.name, place + 1, name, kind, len(rows), sum(row[place] is None for row in rows))
+            (
+                model.layer,
+                model.name,
+                place + 1,
+                name,
+                kind,
+                len(rows),
+                sum(row[place] is None for row in rows),
+            )
             for place, (name, kind) in enumerate(table.dtypes)
         ]
     listing = describe_catalog(lake)

@@ -40,8 +40,17 @@ def flood_fill(edges) -> set[frozenset]:
 
 
 def test_latest_by_key_ranks_null_lowest_and_nan_highest():
-    rows = frame("k string, at int, v double", (None, 1, 5.0), (None, 1, math.nan), (None, None, 9.0), ("a", None, None))
-    assert_same_rows(latest_by_key(rows, ["k"], ["at"], n=F.count("*")), [(None, 1, math.nan, 3), ("a", None, None, 1)])
+    rows = frame(
+        "k string, at int, v double",
+        (None, 1, 5.0),
+        (None, 1, math.nan),
+        (None, None, 9.0),
+        ("a", None, None),
+    )
+    assert_same_rows(
+        latest_by_key(rows, ["k"], ["at"], n=F.count("*")),
+        [(None, 1, math.nan, 3), ("a", None, None, 1)],
+    )
 
 
 class TestTimelines:
@@ -49,7 +58,12 @@ class TestTimelines:
     @classmethod
     def timelines(cls) -> dict[str, list[tuple]]:
         rng = random.Random(1)
-        values = {"busy": [None, 1, 1, 1, 2], "constant": [3], "restless": range(99), "single": [None]}
+        values = {
+            "busy": [None, 1, 1, 1, 2],
+            "constant": [3],
+            "restless": range(99),
+            "single": [None],
+        }
         return {
             key: sorted(
                 (key, NOON + timedelta(seconds=rng.randrange(600)), n, rng.choice(choices))
@@ -60,7 +74,9 @@ class TestTimelines:
 
     @pytest.fixture
     def rows(self, timelines):
-        return frame("k string, at timestamp_ntz, n int, v int", *itertools.chain(*timelines.values())).repartition(3)
+        return frame(
+            "k string, at timestamp_ntz, n int, v int", *itertools.chain(*timelines.values())
+        ).repartition(3)
 
     @pytest.fixture(params=["false", "true", "k < 'd'"], ids=["whole", "split", "mixed"])
     def ordered(self, request) -> Timelines:
@@ -73,7 +89,11 @@ class TestTimelines:
         assert 1000 <= rows.where(crowded_keys(rows, "k", limit=500)).count() < 1010
 
     def test_recency_rank(self, rows, timelines, ordered):
-        expected = [(*row, len(line) - place) for line in timelines.values() for place, row in enumerate(line)]
+        expected = [
+            (*row, len(line) - place)
+            for line in timelines.values()
+            for place, row in enumerate(line)
+        ]
         assert_same_rows(ordered.with_recency_rank(rows, "rank"), expected)
 
     def test_earlier_max(self, rows, timelines, ordered):
@@ -89,27 +109,41 @@ class TestTimelines:
         for line in timelines.values():
             runs = [list(run) for _, run in itertools.groupby(line, key=lambda row: row[-1])]
             next_starts = [run[0][1] for run in runs[1:]] + [None]
-            expected += [(*run[0], no, len(run), next_starts[no - 1]) for no, run in enumerate(runs, start=1)]
+            expected += [
+                (*run[0], no, len(run), next_starts[no - 1]) for no, run in enumerate(runs, start=1)
+            ]
         assert_same_rows(ordered.collapse_runs(rows, ["v"]), expected)
 
 
 @pytest.mark.parametrize("bucket_bits", [0, 4, 23])
 def test_percentiles_are_exact_at_any_bucket_width(bucket_bits):
     rng = random.Random(2)
-    groups = {"spread": [rng.randrange(-500, 500) for _ in range(300)], "tied": [7] * 99 + [8], None: [-1]}
-    rows = [(key, value) for key, values in groups.items() for value in values] + [("tied", None), ("void", None)]
+    groups = {
+        "spread": [rng.randrange(-500, 500) for _ in range(300)],
+        "tied": [7] * 99 + [8],
+        None: [-1],
+    }
+    rows = [(key, value) for key, values in groups.items() for value in values] + [
+        ("tied", None),
+        ("void", None),
+    ]
     percents = {"p0": 0, "p7": 7, "p50": 50, "p99": 99, "p100": 100}
     expected = [
         (key, *(sorted(values)[max(0, -(-len(values) * p // 100) - 1)] for p in percents.values()))
         for key, values in groups.items()
     ]
-    assert_same_rows(exact_percentiles(frame("k string, v bigint", *rows), ["k"], "v", percents, bucket_bits), expected)
+    assert_same_rows(
+        exact_percentiles(frame("k string, v bigint", *rows), ["k"], "v", percents, bucket_bits),
+        expected,
+    )
 
 
 def tangled_parents() -> dict:
     """A long chain, a long ring with a tail, and a random tangle."""
     rng = random.Random(3)
-    parents = {n: n + 1 for n in range(300)} | {n: rng.choice([None, *range(400, 460)]) for n in range(400, 450)}
+    parents = {n: n + 1 for n in range(300)} | {
+        n: rng.choice([None, *range(400, 460)]) for n in range(400, 450)
+    }
     return parents | {n: n + 1 for n in range(500, 560)} | {560: 510, 600: 600}
 
 
@@ -123,8 +157,14 @@ def path_up(parents: dict, start: int) -> list[int]:
 def test_walks_follow_long_chains_and_end_in_rings():
     parents = tangled_parents()
     starts = [0, 237, 299, 300, 500, 600, *range(400, 450)]
-    expected = [(start, node, steps) for start in starts for steps, node in enumerate(path_up(parents, start))]
-    walks = walk_up(frame("start bigint", *zip(starts)), frame("node bigint, parent bigint", *parents.items()))
+    expected = [
+        (start, node, steps)
+        for start in starts
+        for steps, node in enumerate(path_up(parents, start))
+    ]
+    walks = walk_up(
+        frame("start bigint", *zip(starts)), frame("node bigint, parent bigint", *parents.items())
+    )
     assert_same_rows(walks, expected)
 
 
@@ -163,10 +203,15 @@ def swarms(rng: random.Random, count: int, size: int, extent: float, width: floa
 def test_chain_clusters_equal_those_of_all_pairs(sparse_size):
     rng = random.Random(5)
     spots = swarms(rng, count=30, size=12, extent=1.6, width=0.04)
-    points = [(n, 100 * (n // 12 % 4) + rng.randrange(-8, 8), *spot) for n, spot in enumerate(spots)]
+    points = [
+        (n, 100 * (n // 12 % 4) + rng.randrange(-8, 8), *spot) for n, spot in enumerate(spots)
+    ]
     points += [(1000 + n, *points[0][1:]) for n in range(20)]
     neighbours = [
-        (a[0], b[0]) for a in points for b in points if abs(a[1] - b[1]) <= 90 and math.dist(a[2:], b[2:]) <= 1
+        (a[0], b[0])
+        for a in points
+        for b in points
+        if abs(a[1] - b[1]) <= 90 and math.dist(a[2:], b[2:]) <= 1
     ]
     rows = frame("id int, t bigint, x double, y double, z double", *points)
     clustered = with_chain_cluster(rows, Neighbourhood(radius=1.0, duration=90), sparse_size)
@@ -178,10 +223,14 @@ def test_nearby_summaries_equal_those_of_all_pairs(sparse_size):
     rng = random.Random(6)
     spots = swarms(rng, count=6, size=60, extent=1.5, width=0.15)
     points = [(*spot, rng.random()) for spot in spots + [spots[0]] * 30]
-    sites = [(n, *spot) for n, spot in enumerate([spots[0], *swarms(rng, 30, 1, extent=2.5, width=0)])]
+    sites = [
+        (n, *spot) for n, spot in enumerate([spots[0], *swarms(rng, 30, 1, extent=2.5, width=0)])
+    ]
     expected = []
     for key, *site in sites:
-        if near := [(away, value) for *spot, value in points if (away := math.dist(site, spot)) <= 1]:
+        if near := [
+            (away, value) for *spot, value in points if (away := math.dist(site, spot)) <= 1
+        ]:
             expected.append((key, len(near), min(near)[0], max(value for _, value in near)))
     summaries = summarize_nearby(
         frame("id int, x double, y double, z double", *sites),
@@ -197,7 +246,9 @@ def test_nearby_summaries_equal_those_of_all_pairs(sparse_size):
 
 def test_a_late_event_unites_two_sessions():
     def spans(*micros: int):
-        events = frame("k int, at timestamp_ntz", *((1, NOON + timedelta(microseconds=m)) for m in micros))
+        events = frame(
+            "k int, at timestamp_ntz", *((1, NOON + timedelta(microseconds=m)) for m in micros)
+        )
         return event_spans(events, ["k"], "at", gap=10)
 
     apart = merge_spans(spans(0, 10, 10, 21), ["k"], "at", gap=10)
@@ -222,5 +273,8 @@ class TestKMeans:
         assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) + 1 == labels).all()
 
     def test_numbers_fewer_clusters_without_gaps(self):
-        assert self.clusters([(9.0, 1.0), *[(2.0, 1.0)] * 5]) == {0: 2, **dict.fromkeys(range(1, 6), 1)}
+        assert self.clusters([(9.0, 1.0), *[(2.0, 1.0)] * 5]) == {
+            0: 2,
+            **dict.fromkeys(range(1, 6), 1),
+        }
         assert self.clusters([]) == {}

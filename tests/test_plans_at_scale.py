@@ -39,7 +39,8 @@ def test_observations_never_read_payloads(spark, sample_dir):
 
 def test_a_mart_pushes_its_route_into_the_silver_scan(spark, sample_dir):
     plan = plan_of(environment_city_daily(silver_metric_observations(spark, sample_dir)))
-    assert "EqualTo(dataset,weather_sample)" in plan and "EqualTo(metric_name,temperature_celsius)" in plan
+    assert "EqualTo(dataset,weather_sample)" in plan
+    assert "EqualTo(metric_name,temperature_celsius)" in plan
     assert plan.count("Exchange") == 1 and "record_hash" not in plan
 
 
@@ -55,14 +56,20 @@ def test_reports_have_no_cross_join_python_or_global_window(spark, sample_dir, n
 
 
 def test_a_hot_group_is_split_when_joined_to_its_own_totals(spark, many_small_tasks):
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 > 0, null, id)"))
-    joined = join_null_safe(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum(F.col("id") * F.col("count")))
+    rows = spark.range(60_000, numPartitions=8).withColumn(
+        "key", F.expr("if(id % 3 > 0, null, id)")
+    )
+    joined = join_null_safe(rows, rows.groupBy("key").count(), ["key"]).agg(
+        F.sum(F.col("id") * F.col("count"))
+    )
     joined.collect()
     assert "skew=true" in plan_of(joined)
 
 
 def test_a_hot_raw_folder_is_written_by_several_tasks(spark, lake, many_small_tasks):
     template = raw(event("a")).first().asDict()
-    rows = spark.range(20_000, numPartitions=8).withColumns({name: F.lit(value) for name, value in template.items()})
+    rows = spark.range(20_000, numPartitions=8).withColumns(
+        {name: F.lit(value) for name, value in template.items()}
+    )
     lake.raw.append(rows.withColumn("record_hash", F.md5(F.col("id").cast("string"))))
     assert len(lake.raw.list().files) >= 4

@@ -35,7 +35,9 @@ def drop_file(lake, name: str, **columns) -> Path:
 
 class TestPublishing:
     def test_rows_come_back_unchanged_and_folder_columns_only_from_paths(self, lake):
-        rows = [event("a", source=name) for name in ("0042", "0042", "", "a/b %2F[*]", "2025-01-01")]
+        rows = [
+            event("a", source=name) for name in ("0042", "0042", "", "a/b %2F[*]", "2025-01-01")
+        ]
         assert lake.raw.publish(raw(*rows), "batch") == 5
         assert_same_rows(lake.raw.read(), rows)
         assert (root_of(lake) / f"source=0042/dataset=weather_sample/ingestion_date={DAY}").is_dir()
@@ -99,10 +101,35 @@ class TestReading:
 
     def test_files_of_one_folder_may_store_a_column_in_any_fitting_type(self, lake):
         lake.raw.append(raw(event("own")))
-        drop_file(lake, "text", metric_value=["20"], loaded_at=["2025-03-09T12:00:00Z"], record_hash=["text"])
-        drop_file(lake, "whole", extra=[[1]], Metric_Value=[20], loaded_at=[NOON.replace(tzinfo=timezone.utc)], record_hash=[7])
-        drop_file(lake, "exact", metric_value=[Decimal("20.00")], loaded_at=pa.array([NOON], pa.timestamp("ms")), record_hash=pa.nulls(1))
-        drop_file(lake, "nanos", metric_value=pa.array([20], pa.uint8()), loaded_at=pa.array([NOON], pa.timestamp("ns")), record_hash=pa.array(["nanos"]).dictionary_encode())
+        drop_file(
+            lake,
+            "text",
+            metric_value=["20"],
+            loaded_at=["2025-03-09T12:00:00Z"],
+            record_hash=["text"],
+        )
+        drop_file(
+            lake,
+            "whole",
+            extra=[[1]],
+            Metric_Value=[20],
+            loaded_at=[NOON.replace(tzinfo=timezone.utc)],
+            record_hash=[7],
+        )
+        drop_file(
+            lake,
+            "exact",
+            metric_value=[Decimal("20.00")],
+            loaded_at=pa.array([NOON], pa.timestamp("ms")),
+            record_hash=pa.nulls(1),
+        )
+        drop_file(
+            lake,
+            "nanos",
+            metric_value=pa.array([20], pa.uint8()),
+            loaded_at=pa.array([NOON], pa.timestamp("ns")),
+            record_hash=pa.array(["nanos"]).dictionary_encode(),
+        )
         assert_same_rows(
             lake.raw.read().select("record_hash", "metric_value", "loaded_at", "source"),
             [(name, 20.0, NOON, "station") for name in ("own", "text", "7", None, "nanos")],
@@ -123,7 +150,12 @@ class TestCompaction:
     @pytest.fixture
     def rows(self, lake):
         batches = {
-            "first": [event("a"), event("a"), event("alone", ingestion_date=LATER), event("b", source="a b+%")],
+            "first": [
+                event("a"),
+                event("a"),
+                event("alone", ingestion_date=LATER),
+                event("b", source="a b+%"),
+            ],
             "second": [event(None, metric_value=None), event("c", source="a b+%")],
         }
         for name, events in batches.items():

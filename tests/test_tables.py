@@ -60,7 +60,9 @@ def test_a_catalog_that_lost_its_tables_finds_them_in_storage(spark, lake, table
 
 def test_only_the_named_partitions_are_replaced(table):
     odd = "a/b='${c}' %20\\*"
-    first = table.replace_partitions(things(("", 1), ("0042", 2), (odd, 3), ("gone", 4)), "part", None, base=None)
+    first = table.replace_partitions(
+        things(("", 1), ("0042", 2), (odd, 3), ("gone", 4)), "part", None, base=None
+    )
     second = table.replace_partitions(things((odd, 5)), "part", [odd, "gone"], base=first)
     assert_same_rows(table.read(), [("", 1), ("0042", 2), (odd, 5)])
     assert_same_rows(table.read_version(second, ["", odd]), [("", 1), (odd, 5)])
@@ -105,7 +107,9 @@ def test_a_lakehouse_needs_a_configured_catalog(spark, tmp_path, catalog):
 
 
 def test_nothing_assumes_a_local_disk(spark, tmp_path):
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./lake", tmp_path.as_uri())
+    spark._jsc.hadoopConfiguration().set(
+        "fs.viewfs.mounttable.remote.link./lake", tmp_path.as_uri()
+    )
     lake = Lakehouse(spark, "viewfs://remote/lake", prefix="remote_")
     lake.raw.publish(raw(event("a")), "batch")
     lake.raw.publish(raw(event("b")), "batch")
@@ -115,7 +119,9 @@ def test_nothing_assumes_a_local_disk(spark, tmp_path):
     journal.append({"by": "first"}, after=0)
     with pytest.raises(ConcurrentWriteError):
         journal.append({"by": "second"}, after=0)
-    assert [json.loads(path.read_text())["by"] for path in (tmp_path / "notes").glob("[!.]*")] == ["first"]
+    assert [
+        json.loads(path.read_text())["by"] for path in (tmp_path / "notes").glob("[!.]*")
+    ] == ["first"]
 
 
 def test_work_files_lie_in_the_shared_folder_until_their_scope_ends(spark):
