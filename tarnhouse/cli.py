@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -22,15 +23,17 @@ from tarnhouse.plans.rebuild import rebuild_layer
 from tarnhouse.plans.reprocess import reprocess_day
 from tarnhouse.quality.checks import LAYERS, check_layers
 from tarnhouse.quality.suites import store_results
-from tarnhouse.run_lock import RunLock
+from tarnhouse.run_lock import RunLock, RunLockedError
 from tarnhouse.session import build_session
 from tarnhouse.sources.compaction import TARGET_FILE_BYTES, compact_raw
 from tarnhouse.sources.csv_uploads import ingest_csv, load_seed
 from tarnhouse.sources.json_uploads import ingest_json
 from tarnhouse.sources.landing import publish_probe
 from tarnhouse.sources.text_files import read_lines
-from tarnhouse.storage.raw_zone import WHOLE_ZONE
+from tarnhouse.storage.journal import ConcurrentWriteError
+from tarnhouse.storage.raw_zone import WHOLE_ZONE, NoRawFilesError
 from tarnhouse.storage.shared import work_scope
+from tarnhouse.storage.tables import TableNotPublishedError
 
 # Does a command's work. Returning False makes the process fail.
 Handler = Callable[[Lakehouse, argparse.Namespace], bool | None]
@@ -79,7 +82,8 @@ def daily(lake: Lakehouse, args: argparse.Namespace) -> bool:
         take_over=args.take_over,
     )
     _show(report.to_frame(lake.spark), args)
-    print(*report.problems, sep="\n")
+    for problem in report.problems:
+        print(problem)
     return report.succeeded
 
 
@@ -245,8 +249,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         table_format=args.table_format,
         prefix=args.prefix,
     )
-    with work_scope(lake.spark):
-        return 1 if args.handler(lake, args) is False else 0
+    try:
+        with work_scope(lake.spark):
+            return 1 if args.handler(lake, args) is False else 0
+    except (RunLockedError, ConcurrentWriteError, NoRawFilesError, TableNotPublishedError) as error:
+        print(f"tarnhouse {args.command}: {error}", file=sys.stderr)
+        return 1
 
 
 def _parser() -> argparse.ArgumentParser:

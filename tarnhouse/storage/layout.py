@@ -48,5 +48,10 @@ def scan_partitioned(
     reader = spark.read.format(file_format).schema(schema).option("basePath", root)
     # Left alone, Spark starts a task for each folder that it lists.
     tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with scoped_setting(spark, tasks, max(8, spark.sparkContext.defaultParallelism)):
+    # It would also look inside a pattern for the log of a stream, and warn that it is no folder.
+    no_stream_log = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
+    with (
+        scoped_setting(spark, tasks, max(8, spark.sparkContext.defaultParallelism)),
+        scoped_setting(spark, no_stream_log, "true"),
+    ):
         return reader.option("pathGlobFilter", f"*.{file_format}").load(list(patterns))

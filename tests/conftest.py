@@ -21,7 +21,8 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
-        "local[*]",
+        # A failed task is tried once more, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

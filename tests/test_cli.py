@@ -16,6 +16,7 @@ def cli(lake, capsys):
 
 
 def test_exit_codes_tell_the_scheduler_whether_the_gate_held(cli, tmp_path):
+    assert cli("rebuild", "silver")[0] == cli("rebuild", "marts")[0] == 1
     assert cli("probe")[0] == 0
     assert cli("daily", "--run-id", "monday")[0] == 0
 

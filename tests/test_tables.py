@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from tarnhouse import Lakehouse
 from tarnhouse.storage.files import Folder
@@ -51,6 +52,24 @@ def test_a_failed_publish_leaves_table_and_history_as_they_were(table):
     assert len(table.versions()) == 1
 
 
+def test_tasks_that_die_halfway_and_are_retried_double_nothing(spark, lake, table):
+    def die_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+            yield batch
+
+    numbers = spark.range(100_000, numPartitions=2).mapInArrow(die_on_first_attempt, "id bigint")
+    assert table.replace(numbers).row_count == table.read().distinct().count() == 100_000
+    records = numbers.selectExpr(
+        "'s' as source",
+        "'d' as dataset",
+        "date '2025-03-09' as ingestion_date",
+        "id as record_hash",
+    )
+    assert lake.raw.append(records) == lake.raw.read().count() == table.read().count() == 100_000
+
+
 def test_a_catalog_that_lost_its_tables_finds_them_in_storage(spark, lake, table):
     table.replace(things(("a", 1)))
     spark.sql(f"DROP NAMESPACE {lake.namespace('silver')} CASCADE")
