@@ -16,6 +16,7 @@ from tarnhouse.lakehouse import MARTS, SESSION_CATALOG, SILVER, TABLE_LAYERS, La
 from tarnhouse.models.gold import DAILY_MARTS
 from tarnhouse.models.staging import VIEWS, stage
 from tarnhouse.monitoring.catalog import describe_catalog, publish_history
+from tarnhouse.monitoring.runs import own_attempts, runs
 from tarnhouse.plans.daily_run import run_daily
 from tarnhouse.plans.incremental import merge_batch, refresh_mart
 from tarnhouse.plans.per_source import run_per_source
@@ -212,6 +213,12 @@ def history(lake: Lakehouse, args: argparse.Namespace) -> None:
     _show(publish_history(lake.spark, tables), args)
 
 
+@command()
+def past_runs(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Show the daily runs with their outcome, retries and duration, newest first."""
+    _show(runs(own_attempts(lake)).drop("source").orderBy(F.desc("started_at")), args)
+
+
 @command(option("statement", "Spark SQL, such as: select * from marts.gold_feed_health_daily"))
 def sql(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Query the published tables."""

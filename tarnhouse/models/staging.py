@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,14 +49,17 @@ _RECORD_CHECKS = {"not_null": REQUIRED_COLUMNS, "unique": ("record_hash",)}
 RAW_CONTRACT = Model(RAW_SOURCES, "generic_raw_contract", None, current_records, **_RECORD_CHECKS)
 STAGED_EVENTS = Model(STAGING, "stg_raw_source_events", RAW_CONTRACT, conform, **_RECORD_CHECKS)
 VIEWS = (RAW_CONTRACT, STAGED_EVENTS)
+# Threads share a session's view names, and each must read back the view that it registered.
+_view_names = threading.Lock()
 
 
 def stage(raw: DataFrame) -> DataFrame:
     """Register both views over Raw rows, and return the staging view."""
     rows = conform(raw)
     for view in VIEWS:
-        view.transform(rows).createOrReplaceTempView(view.name)
-        rows = raw.sparkSession.table(view.name)
+        with _view_names:
+            view.transform(rows).createOrReplaceTempView(view.name)
+            rows = raw.sparkSession.table(view.name)
     return rows
 
 

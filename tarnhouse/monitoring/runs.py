@@ -1,7 +1,10 @@
-"""Reports on the scheduler's log of task attempts."""
+"""Reports on a log of task attempts: a scheduler's, or that of a lakehouse's own daily runs."""
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from tarnhouse.jobs import job
 from tarnhouse.lakehouse import METADATA, SILVER, Lakehouse, publish
 from tarnhouse.operators.latest import latest_by_key
 from tarnhouse.operators.quantiles import exact_percentiles
+from tarnhouse.plans.daily_run import RunLog
+from tarnhouse.session import small_frame
 from tarnhouse.sources.inputs import load
 
 RUN = ("workflow_id", "run_date")
@@ -19,6 +24,25 @@ RUN = ("workflow_id", "run_date")
 _TRY_ORDER = ("try_number", "attempt_id")
 
 
+def own_attempts(lake: Lakehouse) -> DataFrame:
+    """The lakehouse's daily runs as an attempt log, with one workflow for each run id."""
+
+    def time_of(note: dict | None) -> datetime | None:
+        return note and datetime.fromisoformat(note["written_at"])
+
+    rows = []
+    for run_id in RunLog.run_ids(lake):
+        attempts, tries = RunLog(lake, run_id).attempts(), Counter()
+        for start, end in attempts:
+            tries[step := start["step"]] += 1
+            run = (run_id, lake.root.path, time_of(attempts[0][0]).date())
+            state = (end or start)["status"]
+            rows.append((*run, step, tries[step], state, time_of(start), time_of(end)))
+    schema = """workflow_id string, source string, run_date date, task_name string,
+                try_number bigint, state string, started_at timestamp_ntz, ended_at timestamp_ntz"""
+    return small_frame(lake.spark, rows, schema)
+
+
 def runs(attempts: DataFrame) -> DataFrame:
     """One row per run. Only each task's final attempt decides whether the run failed."""
     overall = {

@@ -1,8 +1,8 @@
 """Summarizing the points within a radius of each site, without pairing sites with crowds.
 
-Sites meet grid cells, not points. A sparse cell is opened and its few points are measured. A
-crowded cell wholly within the radius contributes its totals. A crowded cell is split, for another
-pass, only where the radius cuts through it or where it may hold the site's nearest point.
+Sites meet grid cells, not points, and a cell wholly within the radius contributes its totals. A
+cell is looked into only where the radius cuts through it or where it may hold the site's nearest
+point: a sparse one by measuring its few points, a crowded one by splitting it for another pass.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from tarnhouse.operators.boxes import (
     with_cells_in_reach,
 )
 from tarnhouse.operators.joins import join_null_safe, union_all
+from tarnhouse.operators.spreading import spread
 from tarnhouse.storage.shared import materialize, materialize_measured
 
 _SPLIT = 4
@@ -100,37 +101,31 @@ def _meet(
     site, box, closest, furthest = map(F.col, ("site", "box", "closest", "furthest"))
     is_sparse, is_inside = box["size"] <= sparse_size, furthest <= radius
     may_hold_nearest = closest <= F.min(furthest).over(Window.partitionBy(key))
-    return (
-        join_null_safe(visits, cells, ["reached"])
-        .withColumns(
-            {"closest": least_distance(site, box), "furthest": greatest_distance(site, box)}
-        )
-        .where(closest <= radius)
-        .withColumns(
-            {
-                "is_sparse": is_sparse,
-                "is_inside": is_inside,
-                "needs_split": ~is_sparse
-                & (~is_inside | may_hold_nearest & (furthest - closest > tolerance)),
-            }
-        )
-    )
+    is_unsettled = ~is_inside | (may_hold_nearest & (furthest - closest > tolerance))
+    bounds = {"closest": least_distance(site, box), "furthest": greatest_distance(site, box)}
+    decisions = {
+        "is_inside": is_inside,
+        "needs_measuring": is_unsettled & is_sparse,
+        "needs_split": is_unsettled & ~is_sparse,
+    }
+    meetings = join_null_safe(visits, cells, ["reached"]).withColumns(bounds)
+    return meetings.where(closest <= radius).withColumns(decisions)
 
 
 def _measured(
     meetings: DataFrame, key: str, points: DataFrame, radius: float, maxima: Sequence[str]
 ) -> DataFrame:
     return (
-        meetings.where("is_sparse")
-        .join(points, "cell")
+        spread(meetings.where("needs_measuring"))
+        .join(spread(points), "cell")
         .withColumn("distance", distance(F.col("site.lo"), F.struct(*AXES)))
         .where(F.col("distance") <= radius)
-        .select(key, (~F.col("counted")).cast("long").alias("points"), "distance", *maxima)
+        .select(key, (~F.col("is_inside")).cast("long").alias("points"), "distance", *maxima)
     )
 
 
 def _wholesale(meetings: DataFrame, key: str, maxima: Sequence[str]) -> DataFrame:
-    return meetings.where("is_inside and not is_sparse").select(
+    return meetings.where("is_inside").select(
         key,
         F.when(F.col("counted"), 0).otherwise(F.col("box.size")).alias("points"),
         F.col("furthest").alias("distance"),

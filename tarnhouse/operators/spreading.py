@@ -1,0 +1,17 @@
+"""Keeping all cores busy when few bytes mean much work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+_SMALL_SPLIT_BYTES = 8 * 1024 * 1024
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to all cores before a costly step. A large one is left as it is.
+
+    Spark sizes tasks by stored bytes, and minutes of parsing can fit in one well-compressed split.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, *keys) if stored_bytes < cores * _SMALL_SPLIT_BYTES else rows

@@ -10,6 +10,8 @@ import logging
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import zip_longest
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,6 +105,11 @@ class RunLog:
     def __init__(self, lake: Lakehouse, run_id: str):
         self._journal = Journal(lake.folder(METADATA) / f"_runs/{partition_folder('run', run_id)}")
 
+    @staticmethod
+    def run_ids(lake: Lakehouse) -> list[str]:
+        folders = lake.folder(METADATA).names("_runs/run=*")
+        return [unquote(folder.removeprefix("run=")) for folder in folders]
+
     def start_over(self) -> None:
         self._add({"step": None})
 
@@ -122,6 +129,15 @@ class RunLog:
             step.failed_checks = len(step.failures) if "failures" in note else None
         return RunReport(list(steps.values()))
 
+    def attempts(self) -> list[tuple[dict, dict | None]]:
+        """Each start of a step with the note that ended it, or None if it was stopped."""
+        notes = self._journal.entries()
+        return [
+            (start, end if end and end.get("status") in (SUCCESS, FAILED) else None)
+            for start, end in zip_longest(notes, notes[1:])
+            if start.get("status") == RUNNING
+        ]
+
     def _add(self, note: dict) -> None:
         self._journal.append(note, after=self._journal.length())
 

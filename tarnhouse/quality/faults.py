@@ -30,6 +30,8 @@ MIN_READINGS = 20
 # A tail is the usual distance from the median to the 5th or 95th percentile.
 OUTLIER_TAILS = 4.0
 NORMAL_TAILS = 1.5
+# What instruments commonly send when they have no reading.
+MISSING_VALUE_CODES = (-9999.0, -999.9, -999.0, 999.0, 999.9, 9999.0)
 # Drift compares the level of the week around a day with that of the series' first days.
 DRIFT_DAYS, BASELINE_DAYS = 7, 14
 # A drift exceeds the peers' shift of the same day by this many of their interquartile ranges, and
@@ -121,8 +123,9 @@ def drifting_days(profiled: DataFrame) -> DataFrame:
 def faulty_readings(observations: DataFrame) -> DataFrame:
     """The suspect observations, each with its `fault` and, if one is known, a `corrected_value`.
 
-    A fault is `not_finite`; `unit_error`, an outlier that another unit or a slipped decimal point
-    explains; `spike`, any other outlier; or `drift`. `tails` is the distance from `usual_value`.
+    A fault is `missing_value`, for NaN, infinity or an outlier that is a code for no reading;
+    `unit_error`, an outlier that another unit or a slipped decimal point explains; `spike`, any
+    other outlier; or `drift`. `tails` is the distance from `usual_value`.
     """
     value = F.col("metric_value")
     readings = materialize(observations.select("record_hash", *SERIES, "observed_at", value))
@@ -130,13 +133,11 @@ def faulty_readings(observations: DataFrame) -> DataFrame:
     profiled = join_null_safe(readings, profiles, SERIES, "left").withColumns(
         {"day": day_of("observed_at"), "tails": _tails(value)}
     )
-    is_outlier, conversion = F.col("tails") > OUTLIER_TAILS, _best_conversion(value)
+    is_outlier, converted = F.col("tails") > OUTLIER_TAILS, _in_another_unit(value)
+    is_missing = ~is_finite(value) | (is_outlier & value.isin(*MISSING_VALUE_CODES))
     finding = (
-        F.when(~is_finite(value), _finding("not_finite"))
-        .when(
-            is_outlier & (conversion["tails"] <= NORMAL_TAILS),
-            _finding("unit_error", conversion["value"]),
-        )
+        F.when(is_missing, _finding("missing_value"))
+        .when(is_outlier & converted.isNotNull(), _finding("unit_error", converted))
         .when(is_outlier, _finding("spike"))
         .when(F.col("drift").isNotNull(), _finding("drift", value - F.col("drift")))
     )
@@ -148,17 +149,13 @@ def faulty_readings(observations: DataFrame) -> DataFrame:
     )
 
 
-def _best_conversion(value: Column) -> Column:
-    """Of the value's readings in other units, the one nearest to normal."""
-    candidates = [value * 10.0**power for power in (-3, -2, -1, 1, 2, 3)]
-    from_fahrenheit, from_kelvin = (value - 32) * 5 / 9, value - 273.15
-    is_temperature = F.col("metric_name") == TEMPERATURE
-    options = [record(tails=_tails(candidate), value=candidate) for candidate in candidates]
-    options += [
-        F.when(is_temperature, record(tails=_tails(celsius), value=celsius))
-        for celsius in (from_fahrenheit, from_kelvin)
-    ]
-    return F.least(*options)
+def _in_another_unit(value: Column) -> Column:
+    """The value after the mildest conversion that makes it normal, or null if none does."""
+    degrees = F.when(F.col("metric_name") == TEMPERATURE, value)
+    from_fahrenheit, from_kelvin = (degrees - 32) * 5 / 9, degrees - 273.15
+    shifted = [value / 10.0**places for places in (1, -1, 2, -2, 3, -3)]
+    options = (from_fahrenheit, from_kelvin, *shifted)
+    return F.coalesce(*(F.when(_tails(option) <= NORMAL_TAILS, option) for option in options))
 
 
 def _tails(value: Column) -> Column:

@@ -18,7 +18,8 @@ from tarnhouse.functions.temporal import parse_zoned_time
 from tarnhouse.jobs import job
 from tarnhouse.models.staging import current_records
 from tarnhouse.operators.joins import join_null_safe
-from tarnhouse.sources.inputs import load_raw, spread
+from tarnhouse.operators.spreading import spread
+from tarnhouse.sources.inputs import load_raw
 from tarnhouse.storage.shared import materialize
 
 

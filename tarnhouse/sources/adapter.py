@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tarnhouse.contract import RAW_COLUMNS
 from tarnhouse.functions.temporal import day_of
 from tarnhouse.lakehouse import METADATA, QUARANTINE, Lakehouse
+from tarnhouse.operators.spreading import spread
 from tarnhouse.session import in_parallel, small_frame
-from tarnhouse.sources.inputs import spread
 
 # The batch under which a ready-made job ingests a whole input table.
 WHOLE_INPUT = "all"

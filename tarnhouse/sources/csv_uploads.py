@@ -15,8 +15,9 @@ from tarnhouse.functions.numeric import parse_number
 from tarnhouse.functions.temporal import parse_date, parse_utc_time
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import QUARANTINE, RAW_SOURCES, Lakehouse
+from tarnhouse.operators.spreading import spread
 from tarnhouse.sources.adapter import WHOLE_INPUT, deliver
-from tarnhouse.sources.inputs import load, spread
+from tarnhouse.sources.inputs import load
 from tarnhouse.storage.shared import materialize, work_scope
 
 ADAPTER = "csv_uploads"

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.contract import RAW_SCHEMA
 
-_SMALL_SPLIT_BYTES = 8 * 1024 * 1024
-
 INPUT_SCHEMAS = {
     "raw_source_events": RAW_SCHEMA,
     "csv_lines": "file_id bigint, line_no bigint, line_text string",
@@ -47,13 +45,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "raw_source_events")
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores before costly parsing. A large one is left as it is.
-
-    Text compresses so well that minutes of parsing fit in a single file split.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, *keys) if stored_bytes < cores * _SMALL_SPLIT_BYTES else rows

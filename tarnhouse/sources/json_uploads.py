@@ -18,8 +18,9 @@ from tarnhouse.functions.numeric import is_finite
 from tarnhouse.functions.temporal import from_epoch_millis, parse_zoned_time
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import Lakehouse
+from tarnhouse.operators.spreading import spread
 from tarnhouse.sources.adapter import WHOLE_INPUT, deliver, landed_records, raw_records
-from tarnhouse.sources.inputs import load, spread
+from tarnhouse.sources.inputs import load
 from tarnhouse.storage.shared import materialize, work_scope
 
 ADAPTER = "json_uploads"

@@ -58,7 +58,7 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 

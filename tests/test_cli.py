@@ -1,7 +1,7 @@
 import pytest
 
 from tarnhouse.cli import main
-from tests.records import event, raw
+from tests.records import DAY, event, raw
 
 
 @pytest.fixture
@@ -26,6 +26,20 @@ def test_exit_codes_tell_the_scheduler_whether_the_gate_held(cli, tmp_path):
     assert cli("check", "--layer", "marts") == (0, "0 of 24 checks failed\n")
     code, output = cli("check")
     assert code == 1 and output.startswith("3 of 68 checks failed")
+    assert "test_silver" in cli("past-runs")[1]
+    code, output = cli("daily-per-source", "--run-id", "wednesday")
+    assert code == 1 and "silver_failed" in output and "success" in output
+
+
+def test_maintenance_commands(cli, lake, tmp_path):
+    row = event("a", raw_payload='{"temperature_celsius": 3}')
+    raw(row).write.parquet(str(tmp_path / "batch"))
+    for batch in "12":
+        assert cli("land", tmp_path / "batch", "--batch", batch) == (0, "1 rows landed\n")
+    assert cli("compact")[0] == 0 and len(lake.raw.list().files) == 1
+    assert cli("reprocess", DAY)[0] == 0 and lake.raw.read().first().metric_value == 3
+    assert cli("merge", tmp_path / "batch", "--batch-no", 1)[0] == 0
+    assert "avg_temperature_celsius" in cli("catalog")[1]
 
 
 def test_uploaded_files_reach_silver_and_can_be_queried(cli, lake, tmp_path):
@@ -46,6 +60,7 @@ def test_uploaded_files_reach_silver_and_can_be_queried(cli, lake, tmp_path):
     cli("land-csv", tmp_path / "upload.csv", "--batch", "1")
     assert cli("expirable")[1].count("/raw/source=s/") == 1
     assert "silver_dataset_freshness" in cli("history")[1]
+    assert '{"a":1}' in cli("seed", tmp_path / "upload.csv")[1]
 
 
 def test_a_ready_made_job_publishes_into_the_given_lakehouse(cli, lake, odd_dir):

@@ -2,6 +2,7 @@ import pytest
 
 from tarnhouse.models.gold import ENVIRONMENT
 from tarnhouse.models.silver import METRIC_OBSERVATIONS, SOURCE_EVENTS
+from tarnhouse.monitoring.runs import own_attempts, runs
 from tarnhouse.plans.daily_run import RunFailedError, RunStopped, run_daily
 from tarnhouse.plans.per_source import run_per_source
 from tarnhouse.run_lock import RunLock, RunLockedError
@@ -59,6 +60,8 @@ def test_a_resumed_run_redoes_only_the_unfinished_step(lake):
     ]
     assert_same_rows(gold_places(lake), [("a",)])
     assert run_daily(lake, "monday", resume=True) == report
+    history = runs(own_attempts(lake)).select("workflow_id", "status", "retries_count")
+    assert_same_rows(history, [("monday", "success", 1)])
 
 
 def test_only_one_run_is_active_unless_taken_over(lake):

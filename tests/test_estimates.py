@@ -219,5 +219,5 @@ class TestFaultyReadings:
         self, spark, sample_dir
     ):
         found = faulty_reading_detection(spark, sample_dir).collect()
-        assert any(row.metric_value == -999 for row in found)
+        assert {row.fault for row in found if row.metric_value == -999} == {"missing_value"}
         assert not any(row.source == "wx_synoptic" for row in found)
