@@ -219,10 +219,12 @@ def past_runs(lake: Lakehouse, args: argparse.Namespace) -> None:
     _show(runs(own_attempts(lake)).drop("source").orderBy(F.desc("started_at")), args)
 
 
-@command(option("statement", "Spark SQL, such as: select * from marts.gold_feed_health_daily"))
+@command(option("statement", "a Spark SQL query"), PATTERN)
 def sql(lake: Lakehouse, args: argparse.Namespace) -> None:
-    """Query the published tables."""
+    """Query the published tables and the staging views."""
     lake.attach()
+    if any(view.name in args.statement.lower() for view in VIEWS):
+        stage(lake.raw.read(args.pattern))
     _show(lake.spark.sql(args.statement), args)
 
 

@@ -66,16 +66,14 @@ def with_chain_cluster(points: DataFrame, near: Neighbourhood, sparse_size: int
     points = materialize(points.withColumn("node", near.cell(0)))
     components = connected_components(_linked_cells(points, near, sparse_size))
     clustered = join_null_safe(points, components, ["node"], "left")
-    return clustered.withColumn("cluster", F.coalesce("component", "node")).drop(
-        "node", "component"
-    )
+    cluster = F.coalesce("component", "node")
+    return clustered.withColumn("cluster", cluster).drop("node", "component")
 
 
 def _linked_cells(points: DataFrame, near: Neighbourhood, sparse_size: int) -> DataFrame:
     edge = ["node_a", "node_b"]
     a, b = F.col("a"), F.col("b")
-    # Cell a is never in a later time slot than b, so its last point and b's first are a likely
-    # pair.
+    # Cell a is never in a later slot than b, so its last point and b's first are a likely pair.
     status = (
         F.when(near.holds(a["last"], b["first"]), "linked")
         .when(F.greatest(a["size"], b["size"]) <= sparse_size, "sparse")

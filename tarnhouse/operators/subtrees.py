@@ -12,7 +12,7 @@ from tarnhouse.operators.components import connected_components
 from tarnhouse.operators.joins import join_null_safe
 from tarnhouse.operators.rollup import Measure
 from tarnhouse.session import in_parallel
-from tarnhouse.storage.shared import materialize
+from tarnhouse.storage.shared import materialize, materialize_measured
 
 
 def subtree_totals(
@@ -31,20 +31,23 @@ def subtree_totals(
             *(merge(name).alias(name) for name, merge in merges.items())
         )
 
-    spark = figures.sparkSession
     links = strides = links.where(F.col("parent").isNotNull()).select("node", "parent")
     own = totals = materialize(merged(figures))
-    # Ever fewer nodes lie a whole stride above another. When that stops, the rest lie on rings.
-    earlier_targets, targets = None, _count_targets(strides)
-    while targets not in (0, earlier_targets):
+    # Strides die out as they outgrow the hierarchy, except those that lead into a ring. These end
+    # at ever fewer nodes, until only the rings' own are left.
+    remaining = targets = None
+    while True:
         doubled = merged(totals.unionByName(_moved(totals, "node", strides)))
-        totals, strides = in_parallel(
-            spark,
-            [partial(materialize, rows) for rows in (doubled, _moved(strides, "parent", strides))],
-        )
-        earlier_targets, targets = targets, _count_targets(strides)
-    if not targets:
-        return totals
+        longer = _moved(strides, "parent", strides)
+        writes = [partial(materialize, doubled), partial(materialize_measured, longer)]
+        totals, (strides, count) = in_parallel(figures.sparkSession, writes)
+        if count == 0:
+            return totals
+        if count == remaining:
+            earlier_targets, targets = targets, strides.select("parent").distinct().count()
+            if targets == earlier_targets:
+                break
+        remaining = count
 
     # Figures that circled a ring were added many times. Each of its nodes is above all that enter
     # it.
@@ -60,7 +63,3 @@ def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace a column's nodes by where a two-column table takes them; drop those it doesn't."""
     matched = join_null_safe(rows, moves.toDF(column, "_target"), [column])
     return matched.withColumn(column, F.col("_target")).drop("_target")
-
-
-def _count_targets(strides: DataFrame) -> int:
-    return strides.select("parent").distinct().count()

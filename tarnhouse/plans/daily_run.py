@@ -59,6 +59,8 @@ class Step:
     starts_count: int = 0
     failures: list[CheckResult] = field(default_factory=list)
     error: str | None = None
+    # The publishes of the Silver tables that a gate looked at.
+    tested_versions: list[int] | None = None
 
 
 @dataclass(frozen=True)
@@ -125,6 +127,7 @@ class RunLog:
             step.status, step.attempt = note["status"], note["attempt"]
             step.starts_count += note["status"] == RUNNING
             step.rows_written, step.error = note.get("rows_written"), note.get("error")
+            step.tested_versions = note.get("tested_versions")
             step.failures = [CheckResult(*failure) for failure in note.get("failures", ())]
             step.failed_checks = len(step.failures) if "failures" in note else None
         return RunReport(list(steps.values()))
@@ -168,10 +171,14 @@ def run_daily(
         kept = set_aside_failures(lake, staged) if quarantine else staged
         return {"rows_written": sum(rebuild_silver(lake, kept, on_publish).values())}
 
+    def test_silver() -> dict:
+        versions = _silver_versions(lake)
+        return {"tested_versions": versions, "failures": check_layers(lake, SILVER).failed}
+
     actions = {
         "land_raw": land_raw,
         "build_silver": build_silver,
-        "test_silver": lambda: {"failures": check_layers(lake, SILVER).failed},
+        "test_silver": test_silver,
         "build_gold": lambda: {"rows_written": sum(rebuild_gold(lake, on_publish).values())},
         "test_gold": lambda: {"failures": check_layers(lake, MARTS).failed},
     }
@@ -182,7 +189,7 @@ def run_daily(
         steps = log.report().steps
         attempt = max(step.attempt or 0 for step in steps) + 1
         blocked = False
-        for name in (step.step_name for step in steps if step.status != SUCCESS):
+        for name in _steps_to_run(lake, steps):
             lock.confirm()
             if blocked:
                 log.note(name, attempt, UPSTREAM_FAILED)
@@ -191,6 +198,19 @@ def run_daily(
         return log.report()
 
 
+def _steps_to_run(lake: Lakehouse, steps: list[Step]) -> tuple[str, ...]:
+    """From the first unfinished step on, or from the gate if Silver has changed since it passed."""
+    first = next((place for place, step in enumerate(steps) if step.status != SUCCESS), len(steps))
+    gate = STEPS.index("test_silver")
+    if first == gate + 1 and steps[gate].tested_versions != _silver_versions(lake):
+        first = gate
+    return STEPS[first:]
+
+
+def _silver_versions(lake: Lakehouse) -> list[int]:
+    return [model.table(lake).current().sequence_no for model in SILVER_MODELS]
+
+
 def _run_step(log: RunLog, name: str, attempt: int, action: Callable[[], dict]) -> bool:
     log.note(name, attempt, RUNNING)
     try:

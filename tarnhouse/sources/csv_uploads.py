@@ -105,6 +105,5 @@ def csv_adapter_ingest(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Land uploaded CSV records in Raw, quarantine the bad ones and count both per file."""
-    return ingest_csv(
-        lake or Lakehouse.scratch(spark), load(spark, data_dir, "csv_lines"), WHOLE_INPUT
-    )
+    lines = load(spark, data_dir, "csv_lines")
+    return ingest_csv(lake or Lakehouse.scratch(spark), lines, WHOLE_INPUT)

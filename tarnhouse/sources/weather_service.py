@@ -39,11 +39,10 @@ _BODY_SCHEMA = """struct<
 
 def read_bodies(responses: DataFrame) -> DataFrame:
     """Each response once, with its parsed `document` and the `reason` it is unusable, if any."""
+    offset = as_integer(F.col("document.utc_offset_seconds")).try_cast("int")
     return (
         with_json(distinct_responses(responses), "document", "body", _BODY_SCHEMA)
-        .withColumn(
-            "utc_offset_seconds", as_integer(F.col("document.utc_offset_seconds")).try_cast("int")
-        )
+        .withColumn("utc_offset_seconds", offset)
         .withColumn("reason", response_problem(F.col("utc_offset_seconds").isNotNull()))
     )
 

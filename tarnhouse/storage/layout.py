@@ -13,6 +13,11 @@ from tarnhouse.session import scoped_setting
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Besides control characters, these are percent-encoded in the name of a partition folder.
 _ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
+# On a mounted disk Hadoop would put a hidden .crc file beside each of the many data files.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def partition_folder(column: str, value: object) -> str:
@@ -31,6 +36,8 @@ def write_partitioned(
     rows: DataFrame, path: str, columns: Sequence[str], file_format: str = "parquet", **options: str
 ) -> None:
     """Add files below `path`. Whatever is there already stays."""
+    if path.startswith("file:"):
+        options = _NO_CHECKSUM_FILES | options
     # A task pays for each file it opens, however small, so few bytes still deserve many tasks.
     floor = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     with scoped_setting(rows.sparkSession, floor, "1k"):

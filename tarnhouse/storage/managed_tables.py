@@ -21,24 +21,18 @@ class ManagedTable(Table):
         else:
             as_of = f"{version.written_at}Z"
             rows = self.spark.read.option("timestampAsOf", as_of).table(self.name.qualified)
-        return (
-            rows if partitions is None else rows.where(_holds(version.partition_column, partitions))
-        )
+        if partitions is None:
+            return rows
+        return rows.where(_holds(version.partition_column, partitions))
 
-    def replace(
-        self,
-        rows: DataFrame,
-        *,
-        expected_rows: int | None = None,
-        properties: Mapping | None = None,
-    ) -> Version:
+    def replace(self, rows: DataFrame, *, expected_rows: int | None = None) -> Version:
         base = self.current()
         if expected_rows is not None:
             rows, row_count = materialize_measured(rows)
             self._verify(row_count, expected_rows)
         create_namespace(self.spark, self.name)
         rows.writeTo(self.name.qualified).using(self.table_format).createOrReplace()
-        return self._commit(base, rows, self._count(), properties)
+        return self._commit(base, rows, self._count(), None)
 
     def replace_partitions(
         self,

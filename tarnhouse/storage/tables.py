@@ -93,13 +93,7 @@ class Table:
             raise TableNotPublishedError(f"{self.name.qualified} was not yet published at {time}")
         return self.read_version(earlier[-1])
 
-    def replace(
-        self,
-        rows: DataFrame,
-        *,
-        expected_rows: int | None = None,
-        properties: Mapping | None = None,
-    ) -> Version:
+    def replace(self, rows: DataFrame, *, expected_rows: int | None = None) -> Version:
         """Full refresh: afterwards the table has these rows and columns, and no others."""
         base = self.current()
         folder = _new_folder()
@@ -108,7 +102,7 @@ class Table:
         counted.write.save(f"{self._data_path}/{folder}", self.table_format)
         row_count = written.get["rows"]
         self._verify(row_count, expected_rows)
-        return self._commit(base, rows, row_count, properties, folders={folder: row_count})
+        return self._commit(base, rows, row_count, None, folders={folder: row_count})
 
     def replace_partitions(
         self,

@@ -15,6 +15,7 @@ from tarnhouse.jobs import job
 from tarnhouse.lakehouse import MARTS, METADATA, Lakehouse
 from tarnhouse.models.typed import REVISION_ORDER
 from tarnhouse.operators.sessions import event_spans, merge_spans
+from tarnhouse.session import scoped_setting
 from tarnhouse.sources.inputs import load, load_raw
 from tarnhouse.sources.quake_bulletins import is_deleted
 from tarnhouse.streaming.runner import partition_sink, replay, start_stream, upsert_by
@@ -28,6 +29,10 @@ SESSION_GAP = 24 * HOUR
 ALERT_MAGNITUDE = 5
 # Sessions and alerts are stored in this many partitions by key. A table keeps its number for life.
 _BUCKETS = 16
+_STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 
 
 def watch_feeds(lake: Lakehouse, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -82,7 +87,8 @@ def raise_quake_alerts(
 ) -> StreamingQuery:
     """Keep one alert per event that was ever reported strong, in the state of its latest revision.
 
-    Weak events have state too: their strong first report may be the last to arrive.
+    Weak events have state too: their strong first report may be the last to arrive. As state grows
+    with the events, it is kept on disk rather than on the heap.
     """
     strong, latest = _is_strong(F.col("magnitude"), F.col("status")), F.col("latest")
     state = (
@@ -109,7 +115,8 @@ def raise_quake_alerts(
         )
     )
     sink = partition_sink(lake.table(*ALERTS), "bucket", upsert_by(["event_code"]))
-    return start_stream(lake, "quake_alerts", alerts, sink, every, "update")
+    with scoped_setting(reports.sparkSession, *_STATE_ON_DISK):
+        return start_stream(lake, "quake_alerts", alerts, sink, every, "update")
 
 
 def _is_strong(magnitude: Column, status: Column) -> Column:

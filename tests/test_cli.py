@@ -51,6 +51,7 @@ def test_uploaded_files_reach_silver_and_can_be_queried(cli, lake, tmp_path):
     )
     cli("land-csv", tmp_path / "upload.csv", "--batch", "1")
     cli("land-json", tmp_path / "upload.jsonl", "--batch", "1", "--source", "s", "--dataset", "d")
+    assert "Belo" in cli("sql", "select * from stg_raw_source_events")[1]
     assert "silver_source_events: 2 rows" in cli("rebuild", "silver")[1]
     output = cli(
         "sql", f"select location_name from {lake.namespace('silver')}.silver_source_events"

@@ -64,6 +64,18 @@ def test_a_resumed_run_redoes_only_the_unfinished_step(lake):
     assert_same_rows(history, [("monday", "success", 1)])
 
 
+def test_a_resumed_run_tests_silver_again_if_another_run_replaced_it(lake, monkeypatch):
+    def stop(*args):
+        raise RunStopped
+
+    with monkeypatch.context() as patch, pytest.raises(RunStopped):
+        patch.setattr("tarnhouse.plans.daily_run.rebuild_gold", stop)
+        run_daily(lake, "monday", raw(event("a")))
+    run_daily(lake, "tuesday", raw(event("b", raw_payload=None)))
+    assert statuses(run_daily(lake, "monday", resume=True))[2:4] == ["failed", "upstream_failed"]
+    assert ENVIRONMENT.table(lake).current() is None
+
+
 def test_only_one_run_is_active_unless_taken_over(lake):
     with RunLock(lake, "first") as first:
         with pytest.raises(RunLockedError, match="first"):
