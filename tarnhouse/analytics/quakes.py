@@ -82,12 +82,9 @@ def identity_groups(reports: DataFrame) -> DataFrame:
     most recently revised, then the least code.
     """
     events = materialize(live_events(reports, "linked_codes"))
-    links = events.select(
-        "event_code", F.explode("linked_codes").alias("linked")
-    ).where("linked != event_code")
-    members = events.join(
-        connected_components(links).toDF("event_code", "component"), "event_code", "left"
-    )
+    links = events.select("event_code", F.explode("linked_codes").alias("linked"))
+    components = connected_components(links.where("linked != event_code"))
+    members = events.join(components.toDF("event_code", "component"), "event_code", "left")
     members = members.withColumn("component", F.coalesce("component", "event_code"))
     preference = record(
         unreviewed=~F.equal_null("status", F.lit("reviewed")),

@@ -93,8 +93,7 @@ def storage_growth(snapshots: DataFrame) -> DataFrame:
     """Each namespace's tables, files and bytes at the end of every day since its first commit.
 
     A table keeps its last reported size on days without one. Rather than repeating every table on
-    every day, each contributes its changes of size, and a namespace's totals are their running
-    sums.
+    every day, each contributes its changes of size, whose running sums are the namespace's totals.
     """
     sizes = ("total_files", "total_bytes")
     day = day_of("committed_at")
@@ -145,12 +144,8 @@ def table_storage_metrics(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Store each table's snapshot count, size and churn, to see which need compaction."""
-    return publish(
-        storage_metrics(load(spark, data_dir, "table_snapshots")),
-        METADATA,
-        "table_storage_metrics",
-        lake,
-    )
+    metrics = storage_metrics(load(spark, data_dir, "table_snapshots"))
+    return publish(metrics, METADATA, "table_storage_metrics", lake)
 
 
 @job

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarnhouse.contract import FOLDER
 from tarnhouse.lakehouse import Lakehouse
 from tarnhouse.run_lock import RunLock
-from tarnhouse.storage.raw_zone import WHOLE_ZONE, Listing, RawZone
+from tarnhouse.storage.raw_zone import WHOLE_ZONE, Listing, RawZone, path_below_root
 from tarnhouse.storage.shared import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -32,10 +32,10 @@ def compact_raw(
     zone = lake.raw
     with RunLock(lake, "compaction", take_over):
         listing = zone.list(pattern)
-        before = files = _inventory(zone, listing)
-        while _merge(zone, listing, merge_groups(files, target_bytes)):
+        before = files = materialize(zone.file_sizes(listing))
+        while _merge(zone, listing, files, target_bytes):
             listing = zone.list(pattern)
-            files = _inventory(zone, listing)
+            files = materialize(zone.file_sizes(listing))
     counts = [
         rows.groupBy(*FOLDER).agg(F.count("*").alias(name))
         for name, rows in {"files_before": before, "files_after": files}.items()
@@ -45,31 +45,29 @@ def compact_raw(
 
 def merge_groups(files: DataFrame, target_bytes: int) -> DataFrame:
     """The small files that have others to be merged with, each with its folder's `group_no`."""
-    bytes_so_far = F.sum("file_bytes").over(Window.partitionBy(*FOLDER).orderBy("file_path"))
+    bytes_so_far = F.sum("file_bytes").over(Window.partitionBy(*FOLDER).orderBy("file_uri"))
     return (
         files.where(F.col("file_bytes") < _LARGE_ENOUGH * target_bytes)
         .withColumn("group_no", F.floor((bytes_so_far - F.col("file_bytes")) / target_bytes))
         .withColumn("group_files", F.count("*").over(Window.partitionBy(*FOLDER, "group_no")))
         .where(F.col("group_files") > 1)
-        .select("file_path", "group_no")
+        .select("file_uri", "file_bytes", "group_no")
     )
 
 
-def _inventory(zone: RawZone, listing: Listing) -> DataFrame:
-    """One row per file. Only footers are read, as no stored column is asked for."""
-    return materialize(zone.scan(listing).select(*FOLDER, "file_path", "file_bytes").distinct())
-
-
-def _merge(zone: RawZone, listing: Listing, groups: DataFrame) -> bool:
+def _merge(zone: RawZone, listing: Listing, files: DataFrame, target_bytes: int) -> bool:
+    groups = merge_groups(files, target_bytes)
     members = groups.collect()
     if not members:
         return False
-    old = listing.only(path for path, _ in members)
-    new_files = len({(path.rpartition("/")[0], group_no) for path, group_no in members})
-    cores = zone.spark.sparkContext.defaultParallelism
+    old = listing.only(path_below_root(file.file_uri) for file in members)
     # A folder's groups go to consecutive tasks, so no two of them end up in one file.
-    most_groups = max(group_no for _, group_no in members) + 1
-    tasks = max(most_groups, min(new_files, cores))
+    tasks = max(
+        max(file.group_no for file in members) + 1,
+        sum(file.file_bytes for file in members) // target_bytes,
+        zone.spark.sparkContext.defaultParallelism,
+    )
     task = F.pmod(F.hash(*FOLDER) + F.col("group_no"), F.lit(tasks)).cast("int")
-    zone.rewrite(old, zone.scan(old).join(groups, "file_path").repartitionById(tasks, task))
+    rows = zone.scan(old).join(groups, "file_uri").drop("file_uri", "file_bytes")
+    zone.rewrite(old, rows.repartitionById(tasks, task))
     return True

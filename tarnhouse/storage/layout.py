@@ -50,6 +50,7 @@ def scan_partitioned(
     patterns: Sequence[str],
     schema: StructType | str,
     file_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
     """Read some of the folders below `root`. The schema keeps a folder value such as 0042 text."""
     reader = spark.read.format(file_format).schema(schema).option("basePath", root)
@@ -61,4 +62,4 @@ def scan_partitioned(
         scoped_setting(spark, tasks, max(8, spark.sparkContext.defaultParallelism)),
         scoped_setting(spark, no_stream_log, "true"),
     ):
-        return reader.option("pathGlobFilter", f"*.{file_format}").load(list(patterns))
+        return reader.load(list(patterns), **options)

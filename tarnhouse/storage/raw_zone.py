@@ -18,7 +18,7 @@ from datetime import date
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.contract import FEED, FOLDER, RAW_COLUMNS, RAW_SCHEMA, RAW_TYPES, conform
@@ -170,9 +170,9 @@ class RawZone:
         return Listing(len(notes), files, batches, scan if len(files) == len(found) else None)
 
     def scan(self, listing: Listing) -> DataFrame:
-        """The listed files' records, with their batch, `file_path` and `file_bytes`."""
+        """The listed files' records, with their batch and their `file_uri`."""
         if not listing.files:
-            extras = f"{BATCH_COLUMN} string, file_path string, file_bytes bigint"
+            extras = f"{BATCH_COLUMN} string, file_uri string"
             return small_frame(self.spark, [], f"{RAW_SCHEMA}, {extras}")
         foreign = [uri for path, uri in listing.files.items() if not _write_of(path)]
         groups = group_by_drift(self.spark, foreign, _STORED_TYPES)
@@ -181,19 +181,22 @@ class RawZone:
             scans = [listing.scan]
         else:
             scans = [
-                self._read_as(drift, (glob_literal(_below_root(uri)) for uri in uris))
+                self._read_as(drift, (glob_literal(path_below_root(uri)) for uri in uris))
                 for drift, uris in groups.items()
                 if uris
             ]
-        encoded_path = F.substring_index("_metadata.file_path", "/", -len(FOLDER) - 1)
-        extras = (
-            BATCH_COLUMN,
-            F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-            F.col("_metadata.file_size").alias("file_bytes"),
-        )
-        return _with_empty_names(
-            reduce(DataFrame.union, (conform(scan, *extras) for scan in scans))
-        )
+        records = (conform(scan, BATCH_COLUMN, _file_uri()) for scan in scans)
+        return _with_empty_names(reduce(DataFrame.union, records))
+
+    def file_sizes(self, listing: Listing) -> DataFrame:
+        """Each listed file's folder, `file_uri` and `file_bytes`. No file is opened."""
+        folder = ", ".join(f"{name} {RAW_TYPES[name]}" for name in FOLDER)
+        if not listing.files:
+            return small_frame(self.spark, [], f"{folder}, file_uri string, file_bytes bigint")
+        schema = f"path string, modificationTime timestamp, length bigint, content binary, {folder}"
+        files = self._scan(map(glob_literal, listing.files), schema, "binaryFile")
+        size = F.col("length").alias("file_bytes")
+        return _with_empty_names(files.select(*FOLDER, _file_uri(), size))
 
     def retired_files(self) -> list[str]:
         """Files that were replaced or whose write never finished. Ask while nothing is writing."""
@@ -204,7 +207,7 @@ class RawZone:
         if not self._root.has_match(pattern):
             return None, {}
         scan = self._read_as((), [pattern])
-        return scan, {_below_root(uri): uri for uri in scan.inputFiles()}
+        return scan, {path_below_root(uri): uri for uri in scan.inputFiles()}
 
     def _read_as(self, drift: Drift, patterns: Iterable[str]) -> DataFrame:
         in_nanos = [name for name, kind in drift if kind == NANOSECONDS]
@@ -212,11 +215,16 @@ class RawZone:
             RAW_TYPES | {BATCH_COLUMN: "string"} | dict(drift) | dict.fromkeys(in_nanos, "bigint")
         )
         schema = ", ".join(f"{name} {kind}" for name, kind in types.items() if kind != "void")
-        paths = [f"{glob_literal(self.path)}/{pattern}" for pattern in patterns]
-        return scan_partitioned(self.spark, self.path, paths, schema).withColumns(
+        return self._scan(patterns, schema, "parquet").withColumns(
             {name: from_epoch_micros(whole_quotient(F.col(name), F.lit(1000))) for name in in_nanos}
         )
 
+    def _scan(self, patterns: Iterable[str], schema: str, reader: str) -> DataFrame:
+        paths = [f"{glob_literal(self.path)}/{pattern}" for pattern in patterns]
+        return scan_partitioned(
+            self.spark, self.path, paths, schema, reader, pathGlobFilter="*.parquet"
+        )
+
     def _write(self, rows: DataFrame) -> str:
         write = f"tarn{unique_name()}"
         self._own_writes.add(write)
@@ -236,10 +244,14 @@ class RawZone:
                 self._root.discard_own(path)
 
 
-def _below_root(uri: str) -> str:
+def path_below_root(uri: str) -> str:
     return unquote("/".join(uri.split("/")[-len(FOLDER) - 1 :]))
 
 
+def _file_uri() -> Column:
+    return F.col("_metadata.file_path").alias("file_uri")
+
+
 def _write_of(path: str) -> str | None:
     match = _WRITE_ID.search(path)
     return match[1] if match else None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +31,13 @@ def event(record_hash: str | None, **changes) -> tuple:
     return tuple(values[name] for name in RAW_COLUMNS)
 
 
+def on_day(days: int, record_hash: str, **changes) -> tuple:
+    """A record that is observed, loaded and landed some days after the default."""
+    time = NOON + timedelta(days)
+    times = {"ingestion_date": time.date(), "loaded_at": time, "observed_at": time}
+    return event(record_hash, **times, **changes)
+
+
 def raw(*events: tuple) -> DataFrame:
     return frame(RAW_SCHEMA, *events)
 

@@ -46,6 +46,12 @@ def test_full_sketches_are_bounded_and_ignore_repeats(spark, lake):
     assert len(lake.table("metadata", sketches.SKETCH_TABLE).read().first().records) < 132_000
 
 
+def test_a_feed_without_hashes_or_locations_has_estimates_of_zero(lake):
+    sketches.store_daily_sketches(lake, raw(event(None)))
+    estimates = sketches.distinct_estimates(lake).select("approx_records", "approx_locations")
+    assert_same_rows(estimates, [(0, 0)] * 3)
+
+
 def test_a_days_sketch_can_be_added_without_rereading_the_others(lake):
     later = DAY + timedelta(1)
     sketches.store_daily_sketches(lake, raw(event("a"), event("b")))

@@ -12,16 +12,7 @@ from tarnhouse.plans.table_changes import change_schema, changed_records, promot
 from tarnhouse.sources.inputs import load_raw
 from tarnhouse.storage.tables import RowCountError
 from tests.compare import assert_same_rows
-from tests.records import DAY, NOON, event, failing, raw
-
-
-def on_day(days: int, record_hash: str, **changes) -> tuple:
-    """A record that is observed, loaded and landed some days after the default."""
-    time = NOON + timedelta(days)
-    return event(
-        record_hash,
-        **{"ingestion_date": time.date(), "loaded_at": time, "observed_at": time, **changes},
-    )
+from tests.records import DAY, event, failing, on_day, raw
 
 
 def untouched_partitions(table) -> set[str]:
