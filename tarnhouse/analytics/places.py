@@ -36,9 +36,8 @@ def location_mapping(raw: DataFrame, places: DataFrame) -> DataFrame:
             F.min_by("place_name", "place_id").alias("place_name"),
         )
     )
-    return join_null_safe(spellings, matches, ["standard_name"], "left").fillna(
-        {"matches_count": 0}
-    )
+    mapping = join_null_safe(spellings, matches, ["standard_name"], "left")
+    return mapping.fillna({"matches_count": 0})
 
 
 def temperatures_by_place(readings: DataFrame, places: DataFrame) -> DataFrame:
@@ -52,10 +51,9 @@ def temperatures_by_place(readings: DataFrame, places: DataFrame) -> DataFrame:
         .groupBy(F.col("place_name").alias("location_name"))
         .agg(F.min("place_id").alias("node"))
     )
+    month = F.trunc(day_of("observed_at"), "month").alias("month_start")
     city_months = (
-        readings.groupBy(
-            "location_name", F.trunc(day_of("observed_at"), "month").alias("month_start")
-        )
+        readings.groupBy("location_name", month)
         .agg(
             F.lit(1).alias("cities_count"),
             F.count("*").alias("observations_count"),

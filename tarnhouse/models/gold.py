@@ -46,11 +46,9 @@ class DailyMart:
     def takes(self) -> Column:
         """Whether an observation belongs in this mart."""
         in_dataset = F.col("dataset") == self.dataset
-        return (
-            in_dataset
-            if self.metric is None
-            else in_dataset & (F.col("metric_name") == self.metric)
-        )
+        if self.metric is None:
+            return in_dataset
+        return in_dataset & (F.col("metric_name") == self.metric)
 
     def row_id(self, day: Column) -> Column:
         return surrogate_key(*FEED, or_empty(self.id_subject), day)

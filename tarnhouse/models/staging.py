@@ -6,6 +6,7 @@ import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse.contract import REQUIRED_COLUMNS, WEATHER, conform
 from tarnhouse.jobs import job
@@ -45,6 +46,12 @@ def current_measurements(raw: DataFrame, **totals: Column) -> DataFrame:
     return current_records(raw.drop("raw_payload"), **totals)
 
 
+def current_outlines(raw: DataFrame) -> DataFrame:
+    """`current_records` with every payload emptied, for asking only which columns are null."""
+    outline = F.when(F.col("raw_payload").isNotNull(), "")
+    return current_records(raw.withColumn("raw_payload", outline))
+
+
 _RECORD_CHECKS = {"not_null": REQUIRED_COLUMNS, "unique": ("record_hash",)}
 RAW_CONTRACT = Model(RAW_SOURCES, "generic_raw_contract", None, current_records, **_RECORD_CHECKS)
 STAGED_EVENTS = Model(STAGING, "stg_raw_source_events", RAW_CONTRACT, conform, **_RECORD_CHECKS)

@@ -62,19 +62,17 @@ def earthquake_events(reports: DataFrame) -> DataFrame:
 
 def macro_indicators(responses: DataFrame) -> DataFrame:
     """Each series and date with its first and latest value, and how often it was revised."""
-    points = published_points(judge_elements(responses).drop("original")).withColumn(
-        "sighting", F.struct(*RESPONSE_ORDER, "metric_value")
-    )
+    points = published_points(judge_elements(responses).drop("original"))
+    sightings = points.withColumn("sighting", F.struct(*RESPONSE_ORDER, "metric_value"))
+    is_revision = F.col("sighting.metric_value") != F.col("previous.metric_value")
     return (
         point_timelines(responses)
-        .with_earlier_max(points, "sighting", "previous")
+        .with_earlier_max(sightings, "sighting", "previous")
         .groupBy(*POINT)
         .agg(
             F.max("sighting")["metric_value"].alias("metric_value"),
             F.min("sighting")["metric_value"].alias("first_metric_value"),
-            F.count_if(F.col("sighting.metric_value") != F.col("previous.metric_value")).alias(
-                "revisions_count"
-            ),
+            F.count_if(is_revision).alias("revisions_count"),
             F.min("fetched_at").alias("first_fetched_at"),
             F.max("fetched_at").alias("latest_fetched_at"),
         )
@@ -126,6 +124,5 @@ def silver_macro_indicators(
     """Publish each point of each economic series with its first and its latest value."""
     responses = load(spark, data_dir, "indicator_responses")
     points, elements = macro_indicators(responses), judge_elements(responses)
-    return _publish_with_losses(
-        lake or Lakehouse.scratch(spark), "silver_macro_indicators", points, elements
-    )
+    lake = lake or Lakehouse.scratch(spark)
+    return _publish_with_losses(lake, "silver_macro_indicators", points, elements)

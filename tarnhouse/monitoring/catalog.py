@@ -37,11 +37,8 @@ def describe_catalog(lake: Lakehouse, layers: Sequence[str] = (SILVER, MARTS)) -
         for layer in layers
         for name in list_tables(lake.spark, lake.catalog, lake.namespace(layer))
     ]
-    return lake.publish(
-        METADATA,
-        "data_catalog",
-        union_all([small_frame(lake.spark, [], _LISTING_SCHEMA), *listings]),
-    )
+    no_tables = small_frame(lake.spark, [], _LISTING_SCHEMA)
+    return lake.publish(METADATA, "data_catalog", union_all([no_tables, *listings]))
 
 
 def _describe_table(spark: SparkSession, layer: str, name: TableName) -> DataFrame:
@@ -71,16 +68,8 @@ def publish_history(spark: SparkSession, tables: Iterable[Table]) -> DataFrame:
         versions, replaced_rows = table.versions(), 0
         for version in versions:
             published_at = datetime.fromisoformat(version.written_at)
-            counts = (version.row_count, replaced_rows)
-            rows.append(
-                (
-                    table.name.table,
-                    version.sequence_no,
-                    published_at,
-                    *counts,
-                    version is versions[-1],
-                )
-            )
+            publish = (table.name.table, version.sequence_no, published_at)
+            rows.append((*publish, version.row_count, replaced_rows, version is versions[-1]))
             replaced_rows = version.row_count
     return small_frame(spark, rows, _HISTORY_SCHEMA)
 
@@ -105,6 +94,5 @@ def table_publish_history(
     for raw in growing_history(load_raw(spark, data_dir), days):
         rebuild_silver(lake, stage(raw))
     stored = lake.reopened()
-    return publish_history(
-        spark, [model.table(stored) for model in SILVER_MODELS]
-    ).drop("published_at")
+    tables = [model.table(stored) for model in SILVER_MODELS]
+    return publish_history(spark, tables).drop("published_at")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.contract import FEED, FOLDER
+from tarnhouse.functions.columns import named
 from tarnhouse.functions.temporal import DAY, HOUR, SECOND, micros_between, timestamp
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import MARTS, METADATA, Lakehouse, publish
@@ -81,9 +82,7 @@ def volume_alerts(raw: DataFrame) -> DataFrame:
     landed = raw.groupBy(*FOLDER).count()
     last_day = landed.agg(F.max("ingestion_date")).scalar()
     timeline = Window.partitionBy(*FEED).orderBy("ingestion_date")
-    calendar = fill_calendar(landed, FEED, "ingestion_date", last_day).withColumn(
-        "rows_count", on_own_day("count")
-    )
+    calendar = fill_calendar(landed, FEED, "ingestion_date", last_day)
     rows, week, baseline = F.col("rows_count"), F.col("week"), F.col("baseline_rows")
     status = (
         F.when(rows == 0, "missing")
@@ -92,14 +91,11 @@ def volume_alerts(raw: DataFrame) -> DataFrame:
         .when(rows > 2 * baseline, "high")
         .otherwise("normal")
     )
+    median = F.when(F.size(week) == _BASELINE_DAYS, F.sort_array(week)[_BASELINE_DAYS // 2])
     return (
-        calendar.withColumn(
-            "week", F.collect_list(rows).over(timeline.rowsBetween(-_BASELINE_DAYS, -1))
-        )
-        .withColumn(
-            "baseline_rows",
-            F.when(F.size(week) == _BASELINE_DAYS, F.sort_array(week)[_BASELINE_DAYS // 2]),
-        )
+        calendar.withColumn("rows_count", on_own_day("count"))
+        .withColumn("week", F.collect_list(rows).over(timeline.rowsBetween(-_BASELINE_DAYS, -1)))
+        .withColumn("baseline_rows", median)
         .select(*FOLDER, rows, baseline, status.alias("status"))
     )
 
@@ -109,15 +105,13 @@ def lag_profile(raw: DataFrame) -> DataFrame:
     lag = F.col("lag")
     lags = raw.select(*FEED, micros_between(F.col("observed_at"), F.col("loaded_at")).alias("lag"))
     bands = {
-        "unknown_count": lag.isNull(),
-        "negative_count": lag < 0,
-        "within_day_count": lag.between(0, DAY),
-        "within_week_count": lag.between(DAY + 1, 7 * DAY),
-        "later_count": lag > 7 * DAY,
+        "unknown_count": F.count_if(lag.isNull()),
+        "negative_count": F.count_if(lag < 0),
+        "within_day_count": F.count_if(lag.between(0, DAY)),
+        "within_week_count": F.count_if(lag.between(DAY + 1, 7 * DAY)),
+        "later_count": F.count_if(lag > 7 * DAY),
     }
-    counts = lags.groupBy(*FEED).agg(
-        *(F.count_if(band).alias(name) for name, band in bands.items()), F.max(lag).alias("max")
-    )
+    counts = lags.groupBy(*FEED).agg(*named(bands), F.max(lag).alias("max"))
     percentiles = exact_percentiles(lags, FEED, "lag", {"p50": 50, "p99": 99})
     return counts.join(percentiles, list(FEED), "left").select(
         *FEED,

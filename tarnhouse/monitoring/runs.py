@@ -197,12 +197,8 @@ def source_ingest_metrics(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Store each source's daily landing status with its ingested and rejected rows."""
-    return publish(
-        landing_metrics(load(spark, data_dir, "task_attempts")),
-        METADATA,
-        "source_ingest_metrics",
-        lake,
-    )
+    metrics = landing_metrics(load(spark, data_dir, "task_attempts"))
+    return publish(metrics, METADATA, "source_ingest_metrics", lake)
 
 
 @job

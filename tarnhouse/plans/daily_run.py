@@ -167,8 +167,8 @@ def run_daily(
         return {"rows_written": 0 if deliveries is None else lake.raw.publish(deliveries, run_id)}
 
     def build_silver() -> dict:
-        staged = stage(lake.raw.read(raw_pattern))
-        kept = set_aside_failures(lake, staged) if quarantine else staged
+        raw = lake.raw.read(raw_pattern)
+        kept = set_aside_failures(lake, raw) if quarantine else stage(raw)
         return {"rows_written": sum(rebuild_silver(lake, kept, on_publish).values())}
 
     def test_silver() -> dict:

@@ -50,9 +50,8 @@ class CheckReport:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         schema = """layer string, model string, column_name string, check_name string,
                     failures bigint, passed boolean"""
-        return small_frame(
-            spark, [(*result, not result.failures) for result in self.results], schema
-        )
+        rows = [(*result, not result.failures) for result in self.results]
+        return small_frame(spark, rows, schema)
 
 
 def null_cells(rows: DataFrame, required: Sequence[str]) -> DataFrame:

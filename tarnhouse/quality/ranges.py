@@ -50,6 +50,5 @@ def metric_range_validation(
 ) -> DataFrame:
     """Set aside observations outside their metric's plausible range, and count them."""
     observations = observations_of(load_raw(spark, data_dir))
-    return validate_ranges(
-        lake or Lakehouse.scratch(spark), observations, load(spark, data_dir, "metric_rules")
-    )
+    rules = load(spark, data_dir, "metric_rules")
+    return validate_ranges(lake or Lakehouse.scratch(spark), observations, rules)

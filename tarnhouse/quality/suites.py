@@ -13,7 +13,7 @@ from tarnhouse.jobs import job
 from tarnhouse.lakehouse import MARTS, METADATA, SILVER, Lakehouse
 from tarnhouse.models.gold import GOLD_MODELS
 from tarnhouse.models.silver import DATASET_FRESHNESS, METRIC_OBSERVATIONS, SOURCE_EVENTS
-from tarnhouse.models.staging import current_measurements, current_records, stage
+from tarnhouse.models.staging import current_measurements, current_outlines, stage
 from tarnhouse.operators.joins import union_all
 from tarnhouse.plans.backfill import BACKFILL_DAYS, growing_history
 from tarnhouse.plans.rebuild import gold_lakehouse, rebuild_silver, silver_lakehouse
@@ -43,9 +43,7 @@ def results_trend(lake: Lakehouse) -> DataFrame:
 
 def missing_values(raw: DataFrame) -> DataFrame:
     """Each current record once for every required column that it lacks."""
-    # Only whether there is a payload matters here, so its text stays out of the shuffle.
-    slim = raw.withColumn("raw_payload", F.when(F.col("raw_payload").isNotNull(), True))
-    cells = null_cells(current_records(slim), SOURCE_EVENTS.not_null)
+    cells = null_cells(current_outlines(raw), SOURCE_EVENTS.not_null)
     return cells.select("record_hash", "column_name", *FOLDER)
 
 
@@ -68,9 +66,8 @@ def silver_check_suite(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish Silver and run the checks that decide whether Gold may be rebuilt."""
-    return (
-        check_layers(silver_lakehouse(spark, data_dir, lake), SILVER).to_frame(spark).drop("layer")
-    )
+    report = check_layers(silver_lakehouse(spark, data_dir, lake), SILVER)
+    return report.to_frame(spark).drop("layer")
 
 
 @job
@@ -78,7 +75,8 @@ def gold_check_suite(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish Silver and Gold without a gate, and run the checks of the marts."""
-    return check_layers(gold_lakehouse(spark, data_dir, lake), MARTS).to_frame(spark).drop("layer")
+    report = check_layers(gold_lakehouse(spark, data_dir, lake), MARTS)
+    return report.to_frame(spark).drop("layer")
 
 
 @job
