@@ -108,7 +108,7 @@ def _meet(
         "needs_measuring": is_unsettled & is_sparse,
         "needs_split": is_unsettled & ~is_sparse,
     }
-    meetings = join_null_safe(visits, cells, ["reached"]).withColumns(bounds)
+    meetings = join_null_safe(spread(visits), spread(cells), ["reached"]).withColumns(bounds)
     return meetings.where(closest <= radius).withColumns(decisions)
 
 

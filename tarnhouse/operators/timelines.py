@@ -21,7 +21,7 @@ from tarnhouse.functions.temporal import MINUTE, time_slot
 _BUCKETS = 65_536
 
 
-def crowded_keys(rows: DataFrame, *keys: str, limit: int = 100_000) -> Column | None:
+def crowded_keys(rows: DataFrame, *keys: str, limit: int = 10_000) -> Column | None:
     """A condition that holds for keys with very many rows, or None if there are none.
 
     Rows are counted per hash bucket, not per key, so the counts are few whatever the input. A
