@@ -60,6 +60,17 @@ def scoped_setting(spark: SparkSession, key: str, value: object) -> Iterator[Non
                     spark.conf.unset(key)
 
 
+@contextmanager
+def overridden_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Use a value inside the block, whatever the session has chosen."""
+    chosen = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, chosen)
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that each fills the others' idle cores."""
     if len(actions) < 2:

@@ -18,7 +18,13 @@ from tarnhouse.operators.sessions import event_spans, merge_spans
 from tarnhouse.session import scoped_setting
 from tarnhouse.sources.inputs import load, load_raw
 from tarnhouse.sources.quake_bulletins import is_deleted
-from tarnhouse.streaming.runner import partition_sink, replay, start_stream, upsert_by
+from tarnhouse.streaming.runner import (
+    partition_sink,
+    replay,
+    start_aggregation,
+    start_stream,
+    upsert_by,
+)
 
 FEED_HOURS = (METADATA, "feed_hourly_metrics")
 SESSIONS = (METADATA, "reporting_sessions")
@@ -29,6 +35,8 @@ SESSION_GAP = 24 * HOUR
 ALERT_MAGNITUDE = 5
 # Sessions and alerts are stored in this many partitions by key. A table keeps its number for life.
 _BUCKETS = 16
+# Rows are combined per feed and hour before they reach the state, which therefore stays small.
+_FEED_HOUR_STORES = 8
 _STATE_ON_DISK = (
     "spark.sql.streaming.stateStore.providerClass",
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -52,7 +60,7 @@ def watch_feeds(lake: Lakehouse, arriving: DataFrame, every: str | None = None)
         .withColumn("load_month", F.trunc(day_of("load_hour"), "month"))
     )
     sink = partition_sink(lake.table(*FEED_HOURS), "load_month", upsert_by([*FEED, "load_hour"]))
-    return start_stream(lake, "feed_hours", hours, sink, every, "update")
+    return start_aggregation(lake, "feed_hours", hours, sink, every, _FEED_HOUR_STORES)
 
 
 def track_sessions(
@@ -115,8 +123,9 @@ def raise_quake_alerts(
         )
     )
     sink = partition_sink(lake.table(*ALERTS), "bucket", upsert_by(["event_code"]))
+    cores = lake.spark.sparkContext.defaultParallelism
     with scoped_setting(reports.sparkSession, *_STATE_ON_DISK):
-        return start_stream(lake, "quake_alerts", alerts, sink, every, "update")
+        return start_aggregation(lake, "quake_alerts", alerts, sink, every, stores=cores)
 
 
 def _is_strong(magnitude: Column, status: Column) -> Column:
