@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,3 +112,26 @@ def shingle_hashes(
     inside[(ends[:, None] - np.arange(1, width)).ravel()] = False
     hashes = window_hashes(values, width)
     return hashes[inside[: len(hashes)]], offsets_of(np.maximum(lengths - width + 1, 0))
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by a numeric key, cut anew so that no batch ends inside a group."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_start = int(np.searchsorted(keys, keys[-1]))
+        if last_start or held and held[-1][key][0].as_py() != keys[-1]:
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[run_heads(values)]
+
+
+def runs_of(values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    return [values[start:stop] for start, stop in pairwise(offsets.tolist())]
