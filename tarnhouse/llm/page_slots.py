@@ -16,9 +16,10 @@ _FLOW = frozenset(
 _PAGES_FOR_SHARED_ROLE = 8
 # A slot with a smaller share of distinct text rotates a few texts, as adverts do.
 _ROTATING_NOVELTY = 0.25
-# How much more text counts inside the first article element, and beside or below the headline.
-_ARTICLE_BONUS = 20
-_HEADLINE_BONUS = 8
+# How much text counts in the first article element, by the headline, and in a repeated record.
+_ARTICLE_WEIGHT = 20
+_HEADLINE_WEIGHT = 8
+_RECORD_WEIGHT = 0.25
 
 
 class Template:
@@ -71,6 +72,7 @@ def article_text(elements: list[Element], blocks: list[TextBlock], template: Tem
     articles = [e for e in elements if e.tag == "article" and e not in furniture]
     in_article = _with_descendants(elements, set(articles[:1]))
     by_headline = _with_descendants(elements, {slot_of[headline.element]} if headline else set())
+    in_record = _with_descendants(elements, {e for e in elements if e.role in template.records})
 
     # What an element usually holds on this host speaks for a short article too.
     usual_chars = {b.element: template.usual_chars.get(b.element.role, 0) for b in free}
@@ -79,13 +81,16 @@ def article_text(elements: list[Element], blocks: list[TextBlock], template: Tem
     for block in free:
         slot = slot_of[block.element]
         chars = len(block.text) - block.link_chars + usual_chars.pop(block.element, 0)
-        chars *= _ARTICLE_BONUS if slot in in_article else 1
-        chars *= _HEADLINE_BONUS if slot in by_headline and block is not headline else 1
+        chars *= _RECORD_WEIGHT if slot in in_record else 1
+        chars *= _ARTICLE_WEIGHT if slot in in_article else 1
+        chars *= _HEADLINE_WEIGHT if slot in by_headline and block is not headline else 1
         weights[slot] += chars
         link_excess[slot] += 2 * block.link_chars - len(block.text)
     main = max(weights, key=weights.get)
     path = list(_ancestry(main))
-    region = next((element for element in path if element.tag == "article"), main)
+    # If the fullest slot is a record after all, the records are the article's sections.
+    region = main.parent if main.role in template.records else main
+    region = next((element for element in path if element.tag == "article"), region)
     own_roles = {element.role for element in path}
 
     def is_foreign(element: Element) -> bool:
