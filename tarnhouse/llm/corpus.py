@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import record
-from tarnhouse.storage.files import unique_name
+from tarnhouse.llm.steps import lookup, store
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -66,13 +66,14 @@ def quality_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def one_row_each(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row for each key in `chosen.document`; of several, the one with the least hash."""
-    key, row = f"key_{unique_name()}", f"row_{unique_name()}"
-    return (
-        documents.select(document_key().alias(key), F.struct("*").alias(row))
-        .groupBy(key)
-        .agg(F.min_by(row, F.xxhash64(F.to_json(F.col(row).dropFields("text")))).alias(row))
-        .join(chosen.select(F.col("document").alias(key)), key, "left_semi")
-        .select(f"{row}.*")
-    )
+def one_row_each(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One whole row for each `document` key that is `kept` in the verdicts on all rows.
+
+    Only rows that share their key are compared, and the one with the least hash stays.
+    """
+    keys = verdicts.groupBy("document").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
+    rows = rows.join(lookup(store(keys.where("kept"))), "document")
+    least = F.min_by("row", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
+    chosen = rows.where("rows > 1").groupBy("document").agg(least.alias("row"))
+    return rows.where("rows = 1").select("row.*").union(chosen.select("row.*"))

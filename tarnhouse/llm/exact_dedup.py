@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import record
 from tarnhouse.llm.corpus import keyed_texts, load, one_row_each
-from tarnhouse.llm.steps import store
+from tarnhouse.llm.steps import lookup, store
 
 # The runs of white space that aren't a single space already.
 _LOOSE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -54,7 +54,7 @@ def exact_duplicates(documents: DataFrame, fan_in: int = 16, run_length: int = 1
         stride *= fan_in
         runs = _merge_round(runs, stride)
     groups = runs.select(F.inline("run"))
-    return digests.join(groups, "digest").select(
+    return digests.join(lookup(groups), "digest").select(
         F.col("document.doc_id").alias("doc_id"),
         F.col("keeper.doc_id").alias("keep_id"),
         F.col("copies").alias("group_size"),
@@ -66,7 +66,7 @@ def exact_duplicates(documents: DataFrame, fan_in: int = 16, run_length: int = 1
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns."""
-    return one_row_each(documents, store(exact_duplicates(documents).where("kept")))
+    return one_row_each(documents, exact_duplicates(documents))
 
 
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

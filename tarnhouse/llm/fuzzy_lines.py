@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tarnhouse.llm import arrays, minhash
 from tarnhouse.llm.corpus import WORD, keyed_texts, load
 from tarnhouse.llm.linking import Block, Matcher, link_components
-from tarnhouse.llm.steps import store, store_outcome
+from tarnhouse.llm.steps import lookup, store, store_outcome
 from tarnhouse.operators.joins import join_null_safe
 
 _BLOCK_CHARS = 1_000_000
@@ -54,7 +54,7 @@ def dedup_lines(
         lines = texts.select("document", F.posexplode(_lines()).alias("number", "text"))
         lines = lines.where(F.col("text").rlike(WORD))
         occurrences = store(lines.select("document", "number", _digest().alias("item")))
-        tagged = lines.select(F.xxhash64("text").alias("tag"), "text")
+        tagged = lines.select(_tag().alias("tag"), "text")
         shards = occurrences.count() * bands // _SHARD_KEYS + 1
         candidates = store(_shared_keys(_band_postings(tagged, width, bands, band_rows, shards)))
         items = store(_candidate_lines(tagged, candidates, block_lines))
@@ -63,7 +63,7 @@ def dedup_lines(
     removed = F.coalesce("numbers", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
     return (
-        texts.join(store_outcome(documents.sparkSession, steps), "document", "left")
+        texts.join(lookup(store_outcome(documents.sparkSession, steps)), "document", "left")
         .withColumn("lines", _lines())
         .select(
             F.col("document.doc_id").alias("doc_id"),
@@ -85,10 +85,14 @@ def _lines() -> Column:
 
 
 def _digest() -> Column:
-    """A line's identity. Its shorter `tag` only routes it, so a clash of tags does no harm."""
     return F.unhex(F.md5("text"))
 
 
+def _tag() -> Column:
+    """A line's short name. Unlike its digest it only routes the line, so a clash does no harm."""
+    return F.xxhash64("text")
+
+
 def _band_postings(
     tagged: DataFrame, width: int, bands: int, band_rows: int, shards: int
 ) -> DataFrame:
@@ -153,9 +157,11 @@ def _candidate_lines(tagged: DataFrame, candidates: DataFrame, block_lines: int)
     """Items for `link_components`: each distinct line that shares a band with another."""
     load_share = F.greatest(F.length("text") / _BLOCK_CHARS, F.lit(1 / block_lines))
     return (
-        tagged.join(candidates, "tag", "left_semi")
+        tagged.join(lookup(candidates), "tag", "left_semi")
+        .select("text")
         .distinct()
-        .join(candidates, "tag")
+        .withColumn("tag", _tag())
+        .join(lookup(candidates), "tag")
         .select(
             _digest().alias("item"),
             F.col("text").alias("payload"),
@@ -195,7 +201,7 @@ def _jaccard_matcher(threshold: Fraction, width: int) -> Matcher:
 
 def _later_occurrences(occurrences: DataFrame, components: DataFrame) -> DataFrame:
     """For each `document`, the `numbers` of its lines that aren't the first of their component."""
-    places = occurrences.join(components, "item", "left").select(
+    places = occurrences.join(lookup(components), "item", "left").select(
         F.coalesce("component", "item").alias("component"),
         F.struct("document", "number").alias("place"),
     )
@@ -205,7 +211,7 @@ def _later_occurrences(occurrences: DataFrame, components: DataFrame) -> DataFra
         .where("occurrences > 1")
     )
     return (
-        join_null_safe(places, firsts, ["component"])
+        join_null_safe(places, lookup(firsts), ["component"])
         .where("place != first")
         .groupBy("place.document")
         .agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))

@@ -93,7 +93,7 @@ def jaccard_components(
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each of the `jaccard_components`, with all its columns."""
-    return one_row_each(documents, jaccard_components(documents, width, threshold).where("kept"))
+    return one_row_each(documents, jaccard_components(documents, width, threshold))
 
 
 def document_jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:

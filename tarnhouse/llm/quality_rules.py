@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import any_of, record
 from tarnhouse.llm.corpus import WORD, document_key, load, quality_labels, whole_text
-from tarnhouse.llm.steps import store
+from tarnhouse.llm.steps import lookup, store
 from tarnhouse.operators.joins import join_null_safe
 
 MIN_WORDS = 50
@@ -109,7 +109,7 @@ def drop_low_quality(
         record(document=document_key(), stratum=F.col(stratum).cast("string")).alias("key"),
     )
     keys = rejected.select(F.struct("document", "stratum").alias("key"))
-    return rows.join(keys, "key", "left_anti").select("row.*")
+    return rows.join(lookup(keys), "key", "left_anti").select("row.*")
 
 
 def document_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from tarnhouse.llm.sparse_suffixes import (
     find_anchors,
     word_matrix,
 )
-from tarnhouse.llm.steps import store, store_outcome
+from tarnhouse.llm.steps import lookup, store, store_outcome
 from tarnhouse.operators.joins import join_null_safe
 
 
@@ -53,10 +53,10 @@ def dedup_passages(
     def steps() -> DataFrame:
         anchors = store(_anchors(texts, min_words, anchor_words))
         wanted = store(_shared_anchors(anchors, part_size))
-        suffixes = _suffixes(texts.join(wanted, "document"), min_words, anchor_words)
+        suffixes = _suffixes(texts.join(lookup(wanted), "document"), min_words, anchor_words)
         return _matches_by_document(store(_matches(suffixes, min_words, anchor_words)))
 
-    matched = texts.join(store_outcome(documents.sparkSession, steps), "document", "left")
+    matched = texts.join(lookup(store_outcome(documents.sparkSession, steps)), "document", "left")
     schema = """doc_id bigint, n_words bigint, n_repeated_words bigint, n_removed_words bigint,
                 removed_spans array<struct<start: bigint, end: bigint>>, text string"""
     return matched.mapInArrow(lambda batches: map(_cut, arrays.text_chunks(batches)), schema)
@@ -88,7 +88,7 @@ def _shared_anchors(anchors: DataFrame, part_size: int) -> DataFrame:
     holders = postings.groupBy("key").count().where("count > 1")
     shared = holders.select("key", F.ceil(F.col("count") / part_size).alias("parts"))
     return (
-        join_null_safe(postings, shared, ["key"])
+        postings.join(lookup(store(shared)), "key")
         .groupBy("document")
         .agg(F.collect_set(F.struct("key", "parts")).alias("anchors"))
     )
@@ -201,7 +201,7 @@ def _matches_by_document(matches: DataFrame) -> DataFrame:
     holders = unsettled.groupBy("window").agg(
         F.min("document").alias("first"), F.max("document").alias("last")
     )
-    settled = join_null_safe(unsettled, holders.where("first != last"), ["window"])
+    settled = join_null_safe(unsettled, lookup(holders.where("first != last")), ["window"])
     settled = settled.withColumn("is_later", F.col("document") != F.col("first"))
     return (
         matches.where("window is null")

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextvars import copy_context
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.session import scoped_setting
 from tarnhouse.storage.shared import materialize, work_scope
@@ -27,6 +26,9 @@ def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFr
         return outside.run(store, steps())
 
 
-def total(rows: DataFrame, aggregate: Column) -> Any:
-    """One aggregate over all rows; 0 where there are none."""
-    return rows.agg(aggregate).first()[0] or 0
+def lookup(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join, with one row per key, as growing with the corpus.
+
+    It is never broadcast. Each task hashes its part of it, so the wide side needs no sorting.
+    """
+    return rows.hint("shuffle_hash")
