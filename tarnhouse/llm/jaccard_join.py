@@ -25,7 +25,7 @@ from tarnhouse.llm import arrays
 from tarnhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, load, one_row_each
 from tarnhouse.llm.linking import Block, Matcher, link_components
 from tarnhouse.llm.prefix_tree import Node, OrderedSet, similar_members
-from tarnhouse.llm.steps import store, store_outcome
+from tarnhouse.llm.steps import lookup, store, store_outcome
 from tarnhouse.operators.joins import join_null_safe
 
 _HASH_BITS = 56
@@ -83,7 +83,7 @@ def jaccard_components(
     def steps() -> DataFrame:
         texts = keyed_texts(documents)
         profiles = store(_profiles(texts, width, share))
-        hopeful = store(_with_possible_partners(profiles, share))
+        hopeful = lookup(store(_with_possible_partners(profiles, share)))
         sets = store(_whole_sets(texts.join(hopeful, "document").dropDuplicates(["item"]), width))
         items = store(_ordered_sets(sets, share, block_sets))
         return _by_document(profiles, link_components(items, _trie_matcher(share)))
@@ -149,7 +149,7 @@ def _with_possible_partners(profiles: DataFrame, share: Fraction) -> DataFrame:
     both heads hold the first slack + 1 of them, counted for the smaller set.
     """
     first = profiles.where("size > 0").groupBy("digest").agg(F.min("item").alias("item"))
-    distinct = profiles.join(first, "item", "left_semi")
+    distinct = profiles.join(lookup(first), "item", "left_semi")
     unshared = (
         distinct.select("item", F.explode("head").alias("token"))
         .groupBy("token")
@@ -163,7 +163,7 @@ def _with_possible_partners(profiles: DataFrame, share: Fraction) -> DataFrame:
     needed = F.least(smallest_partner, _slack(share, smallest_partner) + 1)
     head_size = F.least(size, 2 * _slack(share, size) + 1)
     return (
-        distinct.join(unshared, "item", "left")
+        distinct.join(lookup(unshared), "item", "left")
         .where(head_size - F.coalesce("unshared", F.lit(0)) >= needed)
         .select("item", "document")
     )
@@ -201,7 +201,7 @@ def _ordered_sets(sets: DataFrame, share: Fraction, block_sets: int) -> DataFram
         return (shared - _at_least(overlap, size) + 1).cast("int")
 
     return (
-        postings.join(rarity, "token")
+        postings.join(lookup(rarity), "token")
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(ranked)).alias("tokens"))
         .join(sets.select("item", "size"), "item")
@@ -243,7 +243,7 @@ def _by_document(profiles: DataFrame, components: DataFrame) -> DataFrame:
     # A set that took no part in the join is a group with its copies, unless it is empty.
     alone = F.when(F.col("size") == 0, F.col("item"))
     group = F.struct(F.coalesce("component", alone), F.when(F.isnull("component"), F.col("digest")))
-    rows = profiles.join(by_digest, "digest", "left").select(
+    rows = profiles.join(lookup(by_digest), "digest", "left").select(
         "document", "size", "item", group.alias("group")
     )
     groups = rows.groupBy("group").agg(
