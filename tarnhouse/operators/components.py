@@ -7,6 +7,7 @@ component by a constant factor per pass, chains included.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,17 +19,24 @@ from tarnhouse.operators.joins import join_null_safe
 from tarnhouse.storage.shared import materialize, materialize_measured
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
+def connected_components(
+    edges: DataFrame, chunk_edges: int = 1_000_000, edge_count: float = math.inf
+) -> DataFrame:
     """Each `node` of a two-column edge list with its `component`, named by one of its nodes.
 
     Edges work both ways and their ends are not null. A task holds about `chunk_edges` edges at
-    a time, so neither a hub nor a giant component has to fit in memory.
+    a time, so neither a hub nor a giant component has to fit in memory. Contraction ends once
+    the edges are known to fit one chunk; a caller who has counted them passes `edge_count`.
     """
     edges = edges.toDF("a", "b")
     merges = []
-    remaining = True
-    while remaining:
-        sightings = materialize(_label_chunks(edges, len(merges), chunk_edges))
+    remaining = edge_count
+    while remaining or not merges:
+        if remaining < chunk_edges:
+            merges.append(materialize(_label_chunks(edges.coalesce(1), len(merges), chunk_edges)))
+            break
+        both_ways = edges.selectExpr("stack(2, a, b, b, a) as (a, b)").hint("rebalance", "a")
+        sightings = materialize(_label_chunks(both_ways, len(merges), chunk_edges))
         merged = sightings.groupBy("node").agg(F.min("label").alias("component"))
         merges.append(merged)
         # A node that got two labels in different chunks proves that those labels are connected.
@@ -82,9 +90,5 @@ def _label_chunks(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
             yield label(chunk)
 
     kind = edges.schema["a"].dataType.simpleString()
-    return (
-        edges.selectExpr("stack(2, a, b, b, a) as (a, b)")
-        .hint("rebalance", "a")
-        .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-        .mapInArrow(label_partition, f"node {kind}, label {kind}")
-    )
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    return edges.withColumns(ranks).mapInArrow(label_partition, f"node {kind}, label {kind}")
