@@ -12,6 +12,8 @@ import xxhash
 
 # An odd constant with well-mixed bits: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# What a row is charged besides its text, so that a slice of short texts has few rows too.
+_ROW_BYTES = 32
 
 
 def text_chunks(
@@ -19,7 +21,7 @@ def text_chunks(
 ) -> Iterator[pa.RecordBatch]:
     """Whole rows in slices of at most `max_bytes` of text, or of one longer row."""
     for batch in batches:
-        offsets = offsets_of(pc.binary_length(batch[column]).to_numpy())
+        offsets = offsets_of(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)
         start = 0
         while start < batch.num_rows:
             fitting = np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1
@@ -86,12 +88,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every run of `width` consecutive values."""
+    """A hash of every run of `width` consecutive unsigned values, in their own type."""
     count = max(len(values) - width + 1, 0)
-    hashes = np.zeros(count, np.uint64)
+    hashes, multiplier = np.zeros(count, values.dtype), MULTIPLIER.astype(values.dtype)
     for shift in range(width):
         hashes += values[shift : shift + count]
-        hashes *= MULTIPLIER
+        hashes *= multiplier
     return hashes
 
 

@@ -2,8 +2,8 @@
 
 1. Every line gets a MinHash signature of its character shingles, cut into bands.
 2. Band keys travel to shards in packed arrays, and each shard reports those that two lines share.
-3. Only lines with such a key are fetched. `linking` checks their exact Jaccard similarity in
-   bounded blocks, and unites them into components.
+3. Only lines with such a key are fetched, and those that keys connect share a home. `linking`
+   checks their exact Jaccard similarity in bounded blocks, and unites them into components.
 4. Each component keeps its first occurrence, and the texts are put together again.
 """
 
@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from tarnhouse.llm import arrays, minhash
 from tarnhouse.llm.corpus import WORD, keyed_texts, load
-from tarnhouse.llm.linking import Block, Matcher, link_components
+from tarnhouse.llm.linking import Block, Matcher, link_components, roots_of
 from tarnhouse.llm.steps import lookup, store, store_outcome
 from tarnhouse.operators.joins import join_null_safe
 
 _BLOCK_CHARS = 1_000_000
 _SHARD_KEYS = 500_000
+_BITMAP_BITS = 12
 
 
 def dedup_lines(
@@ -33,7 +34,7 @@ def dedup_lines(
     width: int = 5,
     bands: int = 24,
     band_rows: int = 8,
-    block_lines: int = 256,
+    block_lines: int = 1024,
 ) -> DataFrame:
     """Each row's `doc_id`, `n_lines`, `n_removed_lines`, their numbers from 0, and the new `text`.
 
@@ -52,13 +53,12 @@ def dedup_lines(
 
     def steps() -> DataFrame:
         lines = texts.select("document", F.posexplode(_lines()).alias("number", "text"))
-        lines = lines.where(F.col("text").rlike(WORD))
-        occurrences = store(lines.select("document", "number", _digest().alias("item")))
-        tagged = lines.select(_tag().alias("tag"), "text")
+        worded = lines.where(F.col("text").rlike(WORD))
+        occurrences = store(worded.select("document", "number", _digest().alias("item")))
         shards = occurrences.count() * bands // _SHARD_KEYS + 1
-        candidates = store(_shared_keys(_band_postings(tagged, width, bands, band_rows, shards)))
-        items = store(_candidate_lines(tagged, candidates, block_lines))
-        return _later_occurrences(occurrences, link_components(items, matcher))
+        candidates = store(_shared_keys(_band_postings(worded, width, bands, band_rows, shards)))
+        items = store(_candidate_lines(lines, candidates, block_lines))
+        return _later_occurrences(occurrences, link_components(items, matcher, keys_stay_home=True))
 
     removed = F.coalesce("numbers", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
@@ -94,12 +94,12 @@ def _tag() -> Column:
 
 
 def _band_postings(
-    tagged: DataFrame, width: int, bands: int, band_rows: int, shards: int
+    lines: DataFrame, width: int, bands: int, band_rows: int, shards: int
 ) -> DataFrame:
     """For each `shard`, packed pairs of a band key and a line's tag."""
 
-    def keys_of(lines: pa.RecordBatch) -> np.ndarray:
-        shingles = minhash.character_shingles(lines["text"], width)
+    def keys_of(some: pa.RecordBatch) -> np.ndarray:
+        shingles = minhash.character_shingles(some["text"], width)
         return minhash.band_keys(minhash.signatures(*shingles, bands * band_rows), bands).T
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,9 +107,10 @@ def _band_postings(
             tags, first = np.unique(batch["tag"].to_numpy(), return_index=True)
             # Slices of this size keep the signature arithmetic in the processor's cache.
             slices = arrays.text_chunks([batch.take(first)], 1 << 16)
-            keys = np.concatenate([keys_of(lines) for lines in slices]).ravel()
+            keys = np.concatenate(list(map(keys_of, slices))).ravel()
             yield _deal_to_shards(keys, np.repeat(tags, bands), shards)
 
+    tagged = lines.select(_tag().alias("tag"), "text")
     return tagged.mapInArrow(post, "shard bigint, postings binary")
 
 
@@ -132,7 +133,7 @@ def _deal_to_shards(keys: np.ndarray, tags: np.ndarray, shards: int) -> pa.Recor
 
 
 def _shared_keys(postings: DataFrame) -> DataFrame:
-    """Each `tag` that shares `keys` with others, and as its `home` the least tag among them."""
+    """Each `tag` that shares `keys` with others, and the `leaders`: each key's least tag."""
 
     def find(shard: pa.Table) -> pa.Table:
         pairs = arrays.from_binary(shard["postings"].combine_chunks(), np.int64)[0].reshape(-1, 2)
@@ -142,25 +143,25 @@ def _shared_keys(postings: DataFrame) -> DataFrame:
         least = np.minimum.reduceat(tags, starts)
         is_shared = least < np.maximum.reduceat(tags, starts)
         found = arrays.ranges(starts[is_shared], sizes[is_shared])
-        homes = np.repeat(least[is_shared], sizes[is_shared])
-        return pa.table({"tag": tags[found], "key": keys[found], "home": homes})
+        leaders = np.repeat(least[is_shared], sizes[is_shared])
+        return pa.table({"tag": tags[found], "key": keys[found], "leader": leaders})
 
     return (
         postings.groupBy("shard")
-        .applyInArrow(find, "tag bigint, key bigint, home bigint")
+        .applyInArrow(find, "tag bigint, key bigint, leader bigint")
         .groupBy("tag")
-        .agg(F.collect_set("key").alias("keys"), F.min("home").alias("home"))
+        .agg(F.collect_set("key").alias("keys"), F.collect_set("leader").alias("leaders"))
     )
 
 
-def _candidate_lines(tagged: DataFrame, candidates: DataFrame, block_lines: int) -> DataFrame:
+def _candidate_lines(lines: DataFrame, candidates: DataFrame, block_lines: int) -> DataFrame:
     """Items for `link_components`: each distinct line that shares a band with another."""
+    homes = roots_of(candidates.select("tag", F.explode("leaders"))).toDF("tag", "home")
     load_share = F.greatest(F.length("text") / _BLOCK_CHARS, F.lit(1 / block_lines))
     return (
-        tagged.join(lookup(candidates), "tag", "left_semi")
-        .select("text")
+        lines.select(_tag().alias("tag"), "text")
+        .join(lookup(homes), "tag")
         .distinct()
-        .withColumn("tag", _tag())
         .join(lookup(candidates), "tag")
         .select(
             _digest().alias("item"),
@@ -174,42 +175,56 @@ def _candidate_lines(tagged: DataFrame, candidates: DataFrame, block_lines: int)
 
 
 def _jaccard_matcher(threshold: Fraction, width: int) -> Matcher:
+    """Intersects sets of 64-bit shingles, but only where their bitmaps leave a link possible.
+
+    Each bit in which two bitmaps differ proves a shingle that only one of the lines has.
+    """
     share, whole = threshold.numerator, threshold.numerator + threshold.denominator
 
-    def unpack(lines: pa.Array) -> list[np.ndarray]:
-        slices = arrays.text_chunks([pa.record_batch([lines], ["text"])], 1 << 16)
-        shingled = (minhash.character_shingles(some["text"], width) for some in slices)
-        return [arrays.sorted_set(run) for shingles in shingled for run in arrays.runs_of(*shingles)]
+    def unpack(lines: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        unpacked = []
+        for some in arrays.text_chunks([pa.record_batch([lines], ["text"])], 1 << 16):
+            shingles, offsets = minhash.character_shingles(some["text"], width, np.uint64)
+            bits = np.zeros((len(some), 1 << _BITMAP_BITS), bool)
+            bits[arrays.owners(offsets), shingles >> 64 - _BITMAP_BITS] = True
+            sets = map(arrays.sorted_set, arrays.runs_of(shingles, offsets))
+            unpacked += zip(sets, np.packbits(bits, 1).view(np.uint64))
+        return unpacked
+
+    def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
+        common = np.count_nonzero(a[a.searchsorted(b, "right") - 1] == b)
+        return whole * common >= share * (len(a) + len(b))
 
     def link(block: Block) -> None:
-        sets, labels = block.payloads, block.labels
-        sizes = np.array([len(shingles) for shingles in sets])
-        targets = block.targets
+        sets, bitmaps = zip(*block.payloads)
+        sizes, bitmaps = np.array(list(map(len, sets))), np.array(bitmaps)
+        labels, targets = block.labels, block.targets
         for probe in block.probes.tolist():
             targets = targets[targets != probe]
             others = targets[labels[targets] != labels[probe]]
             if not len(others):
                 continue
-            own, theirs = sets[probe], np.concatenate([sets[other] for other in others])
-            is_common = own[own.searchsorted(theirs, "right") - 1] == theirs
-            common = np.add.reduceat(is_common, sizes[others].cumsum() - sizes[others])
-            for other in others[whole * common >= share * (sizes[others] + len(own))]:
-                block.unite(probe, other)
+            both = sizes[others] + sizes[probe]
+            differing = np.bitwise_count(bitmaps[others] ^ bitmaps[probe]).sum(1, np.int64)
+            for other in others[whole * (both - differing) >= 2 * share * both].tolist():
+                if labels[other] != labels[probe] and are_similar(sets[probe], sets[other]):
+                    block.unite(probe, other)
 
     return Matcher(unpack, link)
 
 
 def _later_occurrences(occurrences: DataFrame, components: DataFrame) -> DataFrame:
     """For each `document`, the `numbers` of its lines that aren't the first of their component."""
-    places = occurrences.join(lookup(components), "item", "left").select(
-        F.coalesce("component", "item").alias("component"),
-        F.struct("document", "number").alias("place"),
+    repeated = occurrences.groupBy("item").count().where("count > 1")
+    involved = repeated.join(components, "item", "full").select(
+        "item", F.coalesce("component", "item").alias("component")
     )
-    firsts = (
-        places.groupBy("component")
-        .agg(F.min("place").alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
+    places = store(
+        occurrences.join(lookup(involved), "item").select(
+            "component", F.struct("document", "number").alias("place")
+        )
     )
+    firsts = places.groupBy("component").agg(F.min("place").alias("first"))
     return (
         join_null_safe(places, lookup(firsts), ["component"])
         .where("place != first")

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.arrays import run_heads, whole_groups
-from tarnhouse.llm.steps import store
+from tarnhouse.llm.steps import lookup, store
 from tarnhouse.operators.components import connected_components
 from tarnhouse.operators.joins import join_null_safe
 
-_FIRST_VISITS = 8
+_CELLS_PER_TOUR = 8
 
 
 class Block(NamedTuple):
@@ -45,51 +45,58 @@ class Matcher(NamedTuple):
     link: Callable[[Block], None]
 
 
-def link_components(items: DataFrame, matcher: Matcher) -> DataFrame:
+def link_components(items: DataFrame, matcher: Matcher, keys_stay_home: bool = False) -> DataFrame:
     """Each `item` with its `component`, which is named by one of its items.
 
     `items` is read several times, so it should be stored. Its columns are `item`, a unique id;
     `payload`; `load`, the share of a block that the item fills; `home`, a number that similar
     items are likely to share; `keys`, an array; and `n_indexed`. A pair is a candidate if it
-    shares a key that is among the first `n_indexed` of at least one of the two.
+    shares a key that is among the first `n_indexed` of at least one of the two. With
+    `keys_stay_home`, no key occurs in two homes, so a home of one cell needs no second look.
     """
-    homed = _with_parts(items.select("item", "home", "load"), "home")
-    cell = F.xxhash64("home", _part(0))
-    # A home of several cells is dealt a second way too, so that its cells overlap and connect.
-    blocks = F.array_compact(F.array(cell, F.when(F.col("parts") > 1, F.xxhash64("home", -1 - _part(1)))))
-    placed = store(homed.select("item", "load", "members", cell.alias("cell"), blocks.alias("blocks")))
-    labelled = placed.select("item", "load", "cell", F.col("item").alias("component"))
-    at_home = placed.where("members > 1").selectExpr(
-        "item", "item as component", "explode(blocks) as block", "true as target", "true as probe"
+    homed = _with_parts(items.select("item", "home", "load", "payload"), "home").withColumns(
+        {"component": F.col("item"), "target": F.lit(True), "probe": F.lit(True)}
     )
-    labelled = _relabel(labelled, _compare(at_home, items, matcher))
-
-    postings = items.select("item", "n_indexed", F.posexplode("keys").alias("at", "key"))
-    postings = postings.selectExpr("item", "key", "at < n_indexed as indexed")
-    for max_visits in (_FIRST_VISITS, None):
-        unsettled = store(_unsettled(postings.join(labelled, "item")))
+    labelled = store(
+        _compare(homed.withColumn("block", F.xxhash64("home", _part("home"))), matcher).selectExpr(
+            "item", "load", "parts > 1 as is_split", "block as cell", "united as component"
+        )
+    )
+    scattered = labelled.where("is_split") if keys_stay_home else labelled
+    postings = items.join(lookup(scattered.drop("load")), "item").select(
+        *labelled.columns, "n_indexed", F.posexplode("keys").alias("at", "key")
+    )
+    postings = postings.selectExpr(*labelled.columns, "key", "at < n_indexed as indexed")
+    for is_last in (False, True):
+        unsettled = store(_unsettled(postings))
         if unsettled.isEmpty():
             break
-        cells = store(_cells(unsettled))
-        chosen = cells.where(F.col("rank") <= max_visits) if max_visits else cells
-        labelled = _relabel(labelled, _compare(_visits(unsettled, chosen), items, matcher))
-        crowded = cells.where(F.col("rank") == _FIRST_VISITS + 1)
+        tours = store(_tours(unsettled))
+        visits = _visits(unsettled, tours if is_last else tours.where("tour = 0"))
+        compared = _compare(visits.join(items.select("item", "payload"), "item"), matcher)
+        labelled = _relabel(labelled, compared.select("component", "united"))
+        crowded = tours.where("tour = 1").select("key")
         if crowded.isEmpty():
             break
-        postings = unsettled.join(crowded, "key", "left_semi").select("item", "key", "indexed")
+        postings = unsettled.join(crowded, "key").select("item", "key", "indexed")
+        postings = postings.join(labelled, "item")
     return labelled.select("item", "component")
 
 
+def roots_of(edges: DataFrame) -> DataFrame:
+    """Each `node` that a two-column edge list links to another, with its `component`."""
+    edges = store(edges.toDF("a", "b").where("a != b").distinct())
+    return connected_components(edges, edge_count=edges.count())
+
+
 def _with_parts(rows: DataFrame, group: str) -> DataFrame:
-    """Add the number of `members` of each row's group, and of the `parts` that its load needs."""
-    sizes = rows.groupBy(group).agg(
-        F.count("*").alias("members"), F.ceil(F.sum(F.col("load").cast("decimal(18,9)"))).alias("parts")
-    )
-    return join_null_safe(rows, sizes.withColumn("parts", F.col("parts").cast("long")), [group])
+    """Add the number of `parts` that the load of each row's group needs."""
+    parts = F.ceil(F.sum(F.col("load").cast("decimal(8,7)"))).cast("long")
+    return join_null_safe(rows, lookup(rows.groupBy(group).agg(parts.alias("parts"))), [group])
 
 
-def _part(seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), "item"), F.col("parts"))
+def _part(group: str) -> Column:
+    return F.pmod(F.xxhash64(group, "item"), F.col("parts"))
 
 
 def _unsettled(postings: DataFrame) -> DataFrame:
@@ -108,8 +115,8 @@ def _unsettled(postings: DataFrame) -> DataFrame:
     return joined.selectExpr(*postings.columns, "component != largest as strays")
 
 
-def _cells(unsettled: DataFrame) -> DataFrame:
-    """What each cell holds of each key. Those with the key's largest component rank first."""
+def _tours(unsettled: DataFrame) -> DataFrame:
+    """The `cells` of each key, a few to a `tour`. Those with its largest component come first."""
     order = Window.partitionBy("key").orderBy("only_strays", F.desc("any_indexed"), "host")
     return (
         unsettled.groupBy("key", F.col("cell").alias("host"))
@@ -118,65 +125,68 @@ def _cells(unsettled: DataFrame) -> DataFrame:
             F.max("indexed").alias("any_indexed"),
             F.min("strays").alias("only_strays"),
         )
-        .withColumn("rank", F.row_number().over(order))
+        .withColumn("tour", F.floor((F.row_number().over(order) - 1) / _CELLS_PER_TOUR))
+        .groupBy("key", "tour")
+        .agg(F.collect_list(F.struct("host", "sole", "any_indexed", "only_strays")).alias("cells"))
     )
 
 
-def _visits(unsettled: DataFrame, cells: DataFrame) -> DataFrame:
+def _visits(unsettled: DataFrame, tours: DataFrame) -> DataFrame:
     """Blocks of strays and the cell that they visit. A cell with many visitors is replicated."""
+
+    def is_worth_a_visit(cell: Column) -> Column:
+        # Two strays would visit each other; once is enough.
+        is_due = F.when(cell["only_strays"], cell["host"] < F.col("cell"))
+        return (
+            is_due.otherwise(cell["host"] != F.col("cell"))
+            & ~cell["sole"].eqNullSafe(F.col("component"))
+            & (F.col("indexed") | cell["any_indexed"])
+        )
+
+    hosts = F.collect_set(F.filter("cells", is_worth_a_visit)["host"])
     visitors = (
         unsettled.where("strays")
-        .join(cells, "key")
-        .where("host != cell and not (sole <=> component) and (indexed or any_indexed)")
-        # Two strays would visit each other; once is enough.
-        .where("host < cell or not only_strays")
-        .select("item", "component", "load", "host")
+        .join(tours, "key")
+        .groupBy("item", "component", "load", "tour")
+        .agg(F.array_distinct(F.flatten(hosts)).alias("hosts"))
+        .select("item", "component", "load", F.explode("hosts").alias("host"))
         .distinct()
     )
     visitors = store(_with_parts(visitors, "host"))
-    hosts = (
+    residents = (
         unsettled.selectExpr("item", "component", "cell as host")
         .distinct()
         .join(visitors.select("host", "parts").distinct(), "host")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
     columns = ["item", "component", "xxhash64(host, part) as block"]
-    return hosts.selectExpr(*columns, "true as target", "false as probe").union(
-        visitors.withColumn("part", _part(2)).selectExpr(*columns, "false", "true")
+    return residents.selectExpr(*columns, "true as target", "false as probe").union(
+        visitors.withColumn("part", _part("host")).selectExpr(*columns, "false", "true")
     )
 
 
-def _compare(members: DataFrame, items: DataFrame, matcher: Matcher) -> DataFrame:
-    """Run the matcher on every block. The edges that come back form a forest for each block."""
+def _compare(members: DataFrame, matcher: Matcher) -> DataFrame:
+    """Run the matcher on every block. A member's payload gives way to its `united` component."""
 
     def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "block"):
             payloads = matcher.unpack(batch["payload"])
             components = batch["component"].dictionary_encode()
-            before = components.indices.to_numpy()
-            labels = before.copy()
+            labels = components.indices.to_numpy().copy()
             roles = [batch[role].to_numpy(zero_copy_only=False) for role in ("target", "probe")]
             starts = np.flatnonzero(run_heads(batch["block"].to_numpy())).tolist()
             for start, stop in pairwise([*starts, len(batch)]):
-                targets, probes = (role[start:stop].nonzero()[0] for role in roles)
-                matcher.link(Block(payloads[start:stop], labels[start:stop], targets, probes))
-            ends = [components.dictionary.take(end[labels != before]) for end in (before, labels)]
-            yield pa.record_batch(ends, ["a", "b"])
+                if stop - start > 1:
+                    targets, probes = (role[start:stop].nonzero()[0] for role in roles)
+                    matcher.link(Block(payloads[start:stop], labels[start:stop], targets, probes))
+            united = components.dictionary.take(labels)
+            yield batch.drop_columns("payload").append_column("united", united)
 
-    kind = items.schema["item"].dataType.simpleString()
-    return (
-        members.join(items.select("item", "payload"), "item")
-        .drop("item")
-        .repartition("block")
-        .sortWithinPartitions("block")
-        .mapInArrow(link_blocks, f"a {kind}, b {kind}")
-    )
+    outcome = members.drop("payload").withColumn("united", F.col("component"))
+    in_blocks = members.repartition("block").sortWithinPartitions("block")
+    return in_blocks.mapInArrow(link_blocks, outcome.schema.toNullable())
 
 
 def _relabel(labelled: DataFrame, edges: DataFrame) -> DataFrame:
-    edges = store(edges)
-    if edges.isEmpty():
-        return labelled
-    merged = connected_components(edges).toDF("component", "merged")
-    renamed = join_null_safe(labelled, merged, ["component"], "left")
-    return store(renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+    renamed = labelled.join(lookup(roots_of(edges).toDF("component", "root")), "component", "left")
+    return store(renamed.withColumn("component", F.coalesce("root", "component")).drop("root"))

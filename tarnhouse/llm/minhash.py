@@ -17,18 +17,19 @@ _VALUE_BITS = 22
 _EMPTY = np.iinfo(np.uint32).max
 
 
-def character_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each run of `width` code points of each text, and the texts' offsets."""
-    code_points = str(from_binary(texts)[0].data, "utf-8").encode("utf-32-le")
+def character_shingles(
+    texts: pa.Array, width: int, dtype: np.dtype = np.uint32
+) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each run of `width` code points of each text, and the texts' offsets."""
+    code_points = np.frombuffer(str(from_binary(texts)[0].data, "utf-8").encode("utf-32-le"), "<u4")
     offsets = offsets_of(pc.utf8_length(texts).to_numpy())
-    return shingle_hashes(np.frombuffer(code_points, "<u4") + np.uint64(1), offsets, width)
+    return shingle_hashes(np.add(code_points, 1, dtype=dtype), offsets, width)
 
 
 def signatures(shingles: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarray:
-    """A matrix with one row per bin and one column per text."""
+    """From 32-bit shingles, a matrix with one row per bin and one column per text."""
     count = len(offsets) - 1
-    mixed = (shingles >> 32).astype(np.uint32)
-    mixed ^= mixed >> 15
+    mixed = shingles ^ shingles >> 15
     mixed *= np.uint32(MULTIPLIER >> 32)
     cells = np.repeat(np.arange(count) * bins, np.diff(offsets))
     cells += (mixed >> 16) * np.uint32(bins) >> 16

@@ -169,7 +169,7 @@ def _document_ranks(documents: pa.StructArray) -> np.ndarray:
 def _window_hashes(onward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     """A hash of the window that starts j words before each anchor."""
     words = np.hstack([onward[:, ::-1], backward])
-    hashes = arrays.window_hashes(np.append(words, onward[:1]), onward.shape[1])
+    hashes = arrays.window_hashes(np.append(words, onward[:1]).astype(np.uint64), onward.shape[1])
     return hashes[: words.size].reshape(words.shape)[:, : backward.shape[1]].view(np.int64)
 
 
