@@ -34,6 +34,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def has_word(text: Column) -> Column:
+    """Unlike a pattern, this doesn't decode the text."""
+    return F.ltrim(text, F.lit(" \t\n\x0b\x0c\r")) != ""
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("long")
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.llm.corpus import WORD, doc_id, load, whole_text
+from tarnhouse.llm.corpus import WORD, doc_id, has_word, load, whole_text
 from tarnhouse.llm.steps import store
 from tarnhouse.operators.joins import join_null_safe
 
@@ -108,7 +108,7 @@ def mix(
         F.struct("*").alias("row"),
         F.col("source").cast("string").alias("source"),
         _draw().alias("draw"),
-        whole_text().rlike(WORD).alias("has_words"),
+        has_word(whole_text()).alias("has_words"),
     )
     repeats = F.array_repeat(F.lit(True), _copies(F.col("has_words")).cast("int"))
     repeated = join_null_safe(rows, thresholds, ["source"]).select("row", F.explode(repeats))

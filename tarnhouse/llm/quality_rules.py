@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import any_of, record
-from tarnhouse.llm.corpus import WORD, document_key, load, quality_labels, whole_text
+from tarnhouse.llm.corpus import WORD, document_key, has_word, load, quality_labels, whole_text
 from tarnhouse.llm.steps import lookup, store
 from tarnhouse.operators.joins import join_null_safe
 
@@ -128,7 +128,7 @@ def measure_texts(documents: DataFrame, stratum: str) -> DataFrame:
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.filter(F.split(text, "\n"), has_word).alias("lines"),
     )
     counts = {
         "n_words": F.size(words),
