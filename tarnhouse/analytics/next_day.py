@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.analytics.weather import daily_means, load_temperatures, preceding_days
+from tarnhouse.functions.numeric import total
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import METADATA, Lakehouse
 from tarnhouse.session import small_frame
@@ -24,7 +24,7 @@ MODEL_TABLE = "next_day_temperature_model"
 SCORES_TABLE = "next_day_temperature_scores"
 # Each feature is the mean of this many preceding days, minus yesterday's mean.
 FEATURES = {f"pull_{days}": days for days in (2, 7, 28, 90)}
-_MIN_EXAMPLES = 10 * len(FEATURES)
+_RIDGE = 10.0
 
 
 def examples(readings: DataFrame) -> DataFrame:
@@ -43,16 +43,13 @@ def examples(readings: DataFrame) -> DataFrame:
 
 
 def train(lake: Lakehouse, training: DataFrame) -> None:
-    """Fit and store the weights. With too few examples they are 0: tomorrow will be like today."""
-    weights = [0.0] * len(FEATURES)
-    if training.count() >= _MIN_EXAMPLES:
-        labelled = training.withColumn("label", F.col("actual_celsius") - F.col("previous_celsius"))
-        vectors = VectorAssembler(
-            inputCols=list(FEATURES), outputCol="features"
-        ).transform(labelled)
-        model = LinearRegression(solver="normal", regParam=0.01, fitIntercept=False).fit(vectors)
-        # Few decimals, so that the order in which floats were added cannot change a prediction.
-        weights = [round(float(weight), 6) for weight in model.coefficients]
+    """Fit and store ridge weights. Few examples keep them near 0: tomorrow is like today."""
+    change = F.col("actual_celsius") - F.col("previous_celsius")
+    products = (total(F.col(a) * b) for a in FEATURES for b in (*map(F.col, FEATURES), change))
+    sums = np.reshape(training.agg(*products).first(), (len(FEATURES), -1))
+    solved = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(FEATURES)), sums[:, -1])
+    # Few decimals, so that the order in which floats were added cannot change a prediction.
+    weights = solved.round(6).tolist()
     stored = small_frame(lake.spark, zip(FEATURES, weights), "feature string, weight double")
     lake.table(METADATA, MODEL_TABLE).replace(stored.coalesce(1))
 

@@ -6,28 +6,35 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.temporal import utc_now
 from tarnhouse.jobs import all_jobs
-from tarnhouse.lakehouse import MARTS, SESSION_CATALOG, SILVER, TABLE_LAYERS, Lakehouse
-from tarnhouse.models.gold import DAILY_MARTS
+from tarnhouse.lakehouse import SESSION_CATALOG, TABLE_LAYERS, Lakehouse
+from tarnhouse.models.selection import UnknownModelError
 from tarnhouse.models.staging import VIEWS, stage
 from tarnhouse.monitoring.catalog import describe_catalog, publish_history
+from tarnhouse.monitoring.published import report_feeds
 from tarnhouse.monitoring.runs import own_attempts, runs
 from tarnhouse.plans.daily_run import run_daily
-from tarnhouse.plans.incremental import merge_batch, refresh_mart
+from tarnhouse.plans.incremental import run_merge
 from tarnhouse.plans.per_source import run_per_source
-from tarnhouse.plans.rebuild import rebuild_layer
+from tarnhouse.plans.rebuild import rebuild_selected
 from tarnhouse.plans.reprocess import reprocess_day
+from tarnhouse.plans.run_log import RunLog, RunReport
+from tarnhouse.plans.run_metadata import run_metrics
 from tarnhouse.quality.checks import LAYERS, check_layers
+from tarnhouse.quality.diagnosis import diagnose_latest_run
 from tarnhouse.quality.suites import store_results
 from tarnhouse.run_lock import RunLock, RunLockedError
 from tarnhouse.session import build_session
 from tarnhouse.sources.compaction import TARGET_FILE_BYTES, compact_raw
 from tarnhouse.sources.csv_uploads import ingest_csv, load_seed
+from tarnhouse.sources.inputs import LakeInputs, MissingInputError, load
 from tarnhouse.sources.json_uploads import ingest_json
 from tarnhouse.sources.landing import publish_probe
 from tarnhouse.sources.text_files import read_lines
@@ -40,6 +47,14 @@ from tarnhouse.storage.tables import TableNotPublishedError
 Handler = Callable[[Lakehouse, argparse.Namespace], bool | None]
 Option = tuple[str, dict]
 
+_EXPECTED_ERRORS = (
+    ConcurrentWriteError,
+    MissingInputError,
+    NoRawFilesError,
+    RunLockedError,
+    TableNotPublishedError,
+    UnknownModelError,
+)
 _commands: list[tuple[Handler, Sequence[Option]]] = []
 
 
@@ -61,19 +76,24 @@ PATTERN = option("--pattern", "Raw folders or files to use, below the Raw root",
 RUN_ID = option("--run-id", "name of the run and of the batch that it lands", required=True)
 INPUT = option("--input", "Parquet records to land first")
 TAKE_OVER = option("--take-over", "take the lock of a run that was killed", action="store_true")
+QUARANTINE = option("--quarantine", "set aside what would fail the gate", action="store_true")
+CHECKED_AT = option("--checked-at", "UTC time of the feeds' ages", type=datetime.fromisoformat)
+JOB_NAME = option("name", "job to run; `jobs` lists them", choices=all_jobs(), metavar="name")
+OUTPUT = option("--output", "new folder for the whole result, as Parquet")
 
 
 @command(
     RUN_ID,
     INPUT,
     PATTERN,
-    option("--quarantine", "set aside records that would fail the gate", action="store_true"),
+    QUARANTINE,
+    CHECKED_AT,
     option("--resume", "skip the steps that this run has finished", action="store_true"),
     TAKE_OVER,
 )
 def daily(lake: Lakehouse, args: argparse.Namespace) -> bool:
     """Land Raw, rebuild and test Silver, rebuild and test Gold; stop at the first failure."""
-    report = run_daily(
+    run = run_daily(
         lake,
         args.run_id,
         lake.spark.read.parquet(args.input) if args.input else None,
@@ -81,11 +101,9 @@ def daily(lake: Lakehouse, args: argparse.Namespace) -> bool:
         quarantine=args.quarantine,
         resume=args.resume,
         take_over=args.take_over,
+        checked_at=args.checked_at,
     )
-    _show(report.to_frame(lake.spark), args)
-    for problem in report.problems:
-        print(problem)
-    return report.succeeded
+    return _show_run(lake, run, args)
 
 
 @command(RUN_ID, INPUT, TAKE_OVER)
@@ -97,17 +115,43 @@ def daily_per_source(lake: Lakehouse, args: argparse.Namespace) -> bool:
     return outcomes.where(F.col("outcome") != "success").isEmpty()
 
 
-@command(option("layer", "layer to replace", choices=(SILVER, MARTS)), PATTERN, TAKE_OVER)
+@command(
+    option("selectors", "model or layer; +name adds its upstream, name+ its downstream", nargs="+"),
+    PATTERN,
+    TAKE_OVER,
+)
 def rebuild(lake: Lakehouse, args: argparse.Namespace) -> None:
-    """Replace a layer's tables from the layer above it."""
-    with RunLock(lake, f"rebuild {args.layer}", args.take_over):
-        for table, row_count in rebuild_layer(lake, args.layer, args.pattern).items():
-            print(f"{table}: {row_count} rows")
+    """Replace the selected tables, each from the published one above it."""
+    with RunLock(lake, f"rebuild {' '.join(args.selectors)}", args.take_over):
+        counts = rebuild_selected(lake, *args.selectors, raw_pattern=args.pattern)
+    for table, row_count in counts.items():
+        print(f"{table}: {row_count} rows")
+
+
+@command()
+def diagnose(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Tell what stopped the latest run, and store the rows behind its failed checks."""
+    for problem in RunLog.latest_report(lake).problems:
+        print(problem)
+    _show(diagnose_latest_run(lake), args)
+
+
+@command()
+def metrics(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Show the check failures, table sizes and feed freshness that the daily runs have stored."""
+    _show(run_metrics(lake).orderBy(F.desc("run_id"), "metric_name", "subject", "detail"), args)
+
+
+@command(option("--data-dir", "folder of feed_registry and metric_rules", required=True), CHECKED_AT)
+def feed_report(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Audit every feed in the published tables: quarantine, validity and freshness."""
+    registry, rules = (load(lake.spark, args.data_dir, n) for n in ("feed_registry", "metric_rules"))
+    _show(report_feeds(lake, registry, rules, args.checked_at or utc_now()), args)
 
 
 @command(
     option("--layer", "layer to test; may be repeated", choices=LAYERS, action="append"),
-    option("--store-as", "run number under which to keep the results", type=int),
+    option("--store-as", "run id under which to keep the results"),
     PATTERN,
 )
 def check(lake: Lakehouse, args: argparse.Namespace) -> bool:
@@ -115,11 +159,11 @@ def check(lake: Lakehouse, args: argparse.Namespace) -> bool:
     layers = args.layer or LAYERS
     if any(view.layer in layers for view in VIEWS):
         stage(lake.raw.read(args.pattern))
-    report = check_layers(lake, *layers)
+    checks = check_layers(lake, *layers)
     if args.store_as is not None:
-        store_results(lake, args.store_as, report)
-    print(f"{len(report.failed)} of {len(report.results)} checks failed", *report.failed, sep="\n")
-    return report.passed
+        store_results(lake, args.store_as, checks)
+    print(f"{len(checks.failed)} of {len(checks.results)} checks failed", *checks.failed, sep="\n")
+    return checks.passed
 
 
 @command(FILES, BATCH, TAKE_OVER)
@@ -155,7 +199,7 @@ def land_json(lake: Lakehouse, args: argparse.Namespace) -> None:
 def probe(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Land three probe records, one for each mart."""
     with RunLock(lake, "probe", args.take_over):
-        publish_probe(lake.raw, datetime.now(timezone.utc).replace(tzinfo=None))
+        publish_probe(lake.raw, utc_now())
 
 
 @command(FILES)
@@ -164,12 +208,17 @@ def seed(lake: Lakehouse, args: argparse.Namespace) -> None:
     _show(load_seed(lake, read_lines(lake.spark, args.files)), args)
 
 
-@command(FILES, option("--batch-no", "number of the batch, from 1", type=int, required=True))
-def merge(lake: Lakehouse, args: argparse.Namespace) -> None:
-    """Merge Parquet records into the source events and refresh the daily marts' touched days."""
-    merge_batch(lake, lake.spark.read.parquet(args.files), args.batch_no)
-    for model in DAILY_MARTS:
-        refresh_mart(lake, model)
+@command(
+    FILES,
+    option("--batch", "new name for these rows; repeat it to finish a stopped merge", required=True),
+    QUARANTINE,
+    TAKE_OVER,
+)
+def merge(lake: Lakehouse, args: argparse.Namespace) -> bool:
+    """Land Parquet records and carry only their changes through Silver, its checks and Gold."""
+    rows = lake.spark.read.parquet(args.files)
+    options = {"quarantine": args.quarantine, "take_over": args.take_over}
+    return _show_run(lake, run_merge(lake, rows, args.batch, **options), args)
 
 
 @command(option("day", "landing day, as YYYY-MM-DD", type=date.fromisoformat), TAKE_OVER)
@@ -192,12 +241,10 @@ def compact(lake: Lakehouse, args: argparse.Namespace) -> None:
 def expirable(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Print the retired Raw files and old table folders that may be deleted. Deletes nothing."""
     with RunLock(lake, "expirable"):
-        paths = lake.raw.retired_files()
-    for layer in TABLE_LAYERS:
-        for table in lake.tables(layer):
-            paths += table.expirable_folders(args.keep_versions)
-    for path in paths:
-        print(path)
+        tables = (table for layer in TABLE_LAYERS for table in lake.tables(layer))
+        folders = (table.expirable_folders(args.keep_versions) for table in tables)
+        for path in chain(lake.raw.retired_files(), *folders):
+            print(path)
 
 
 @command()
@@ -228,20 +275,21 @@ def sql(lake: Lakehouse, args: argparse.Namespace) -> None:
     _show(lake.spark.sql(args.statement), args)
 
 
-@command(
-    option("name", "job to run; `tarnhouse jobs` lists them", choices=all_jobs(), metavar="name"),
-    option("--data-dir", "folder of the input tables", required=True),
-    option("--output", "new folder for the whole result, as Parquet"),
-)
-def job(lake: Lakehouse, args: argparse.Namespace) -> None:
+@command(JOB_NAME, option("--data-dir", "folder of the input tables", required=True), OUTPUT)
+def job(lake: Lakehouse, args: argparse.Namespace) -> bool:
     """Run a ready-made job on a folder of input tables."""
     function = all_jobs()[args.name]
     target = {"lake": lake} if "lake" in inspect.signature(function).parameters else {}
-    result = function(lake.spark, args.data_dir, **target)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result, args)
+    earlier_run = RunLog.latest_report(lake)
+    passed = _deliver(function(lake.spark, args.data_dir, **target), args)
+    latest_run = RunLog.latest_report(lake)
+    return passed and (latest_run == earlier_run or latest_run.succeeded)
+
+
+@command(JOB_NAME, option("--data-dir", "folder of any further input tables"), OUTPUT)
+def report(lake: Lakehouse, args: argparse.Namespace) -> bool:
+    """Run a ready-made job on the lakehouse's own Raw zone. It changes nothing in the lakehouse."""
+    return _deliver(all_jobs()[args.name](lake.spark, LakeInputs(lake.raw, args.data_dir)), args)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -261,7 +309,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with work_scope(lake.spark):
             return 1 if args.handler(lake, args) is False else 0
-    except (RunLockedError, ConcurrentWriteError, NoRawFilesError, TableNotPublishedError) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"tarnhouse {args.command}: {error}", file=sys.stderr)
         return 1
 
@@ -288,5 +336,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> bool:
+    """Write or show a job's result, and tell whether it is free of failures."""
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result, args)
+    return result.where(getattr(all_jobs()[args.name], "failure", "false")).isEmpty()
+
+
+def _show_run(lake: Lakehouse, run: RunReport, args: argparse.Namespace) -> bool:
+    _show(run.to_frame(lake.spark), args)
+    for problem in run.problems:
+        print(problem)
+    return run.succeeded
+
+
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.show, truncate=False)

@@ -36,6 +36,14 @@ MACRO_INDICATORS = "macro_indicator_sample"
 TEMPERATURE = "temperature_celsius"
 MAGNITUDE = "magnitude"
 
+# The shapes that text must have to be read as each type. Spark's casts alone forgive much more.
+_TIME_SHAPE = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?"
+_TEXT_SHAPES = {
+    "date": _TIME_SHAPE,
+    "timestamp_ntz": _TIME_SHAPE,
+    "double": r"(?i:nan|[+-]?(?:inf|infinity|(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?))",
+}
+
 
 def conform(rows: DataFrame, *extra: Column | str) -> DataFrame:
     """The contract's columns in its order and types, followed by any `extra` ones.
@@ -60,4 +68,7 @@ def _cast(name: str, found: str | None, wanted: str) -> Column:
     complaint = F.concat(
         F.lit(f"Raw contract: {name} must be {wanted}, got "), value.cast("string")
     )
-    return F.when(value.isNotNull(), F.coalesce(value.try_cast(wanted), F.raise_error(complaint)))
+    typed = value.try_cast(wanted)
+    if found == "string":
+        typed = F.when(value.rlike(rf"\A\s*{_TEXT_SHAPES[wanted]}\s*\z"), typed)
+    return F.when(value.isNotNull(), F.coalesce(typed, F.raise_error(complaint)))

@@ -6,7 +6,7 @@ zone, where daylight saving bends the result. Nothing here depends on that zone.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,10 @@ _ZONED = rf"\A({_TO_SECOND})(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))\z"
 _EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def timestamp(value: date | datetime | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 

@@ -24,6 +24,16 @@ def job(function: Job) -> Job:
     return function
 
 
+def fails_where(condition: str) -> Callable[[Job], Job]:
+    """Let the command line fail if a row of the job's result meets an SQL condition."""
+
+    def mark(function: Job) -> Job:
+        function.failure = condition
+        return function
+
+    return mark
+
+
 def all_jobs() -> dict[str, Job]:
     for name in _JOB_PACKAGES:
         package = importlib.import_module(f"{__package__}.{name}")

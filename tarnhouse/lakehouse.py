@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.functions.temporal import timestamp
 from tarnhouse.storage.catalog import TableName
 from tarnhouse.storage.files import Folder, unique_name
 from tarnhouse.storage.managed_tables import ManagedTable
@@ -102,6 +105,11 @@ class Lakehouse:
         table.replace(rows)
         return table.read()
 
+    def keep_for_run(self, run_id: str, checked_at: datetime, name: str, rows: DataFrame) -> None:
+        """Add a run's rows to a lasting metadata table. Repeating a run replaces only its own."""
+        dated = rows.withColumn("checked_at", timestamp(checked_at))
+        self.table(METADATA, name).put(dated, "run_id", run_id)
+
 
 def publish(rows: DataFrame, layer: str, name: str, lake: Lakehouse | None) -> DataFrame:
     """Publish a job's result in its lakehouse, or in a scratch one if it was given none."""

@@ -53,7 +53,8 @@ def exact_duplicates(documents: DataFrame, fan_in: int = 16, run_length: int = 1
     while stride <= (last_holder or 0):
         stride *= fan_in
         runs = _merge_round(runs, stride)
-    groups = runs.select(F.inline("run"))
+    # For a plain `inline`, Spark would evaluate each merge again only to see that it isn't empty.
+    groups = runs.select(F.inline_outer("run"))
     return digests.join(lookup(groups), "digest").select(
         F.col("document.doc_id").alias("doc_id"),
         F.col("keeper.doc_id").alias("keep_id"),

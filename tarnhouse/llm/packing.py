@@ -26,6 +26,8 @@ from tarnhouse.llm.steps import store
 from tarnhouse.session import small_frame
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+# The options by which an added token depends on the text around it.
+_CONTEXT_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 
 def pack(
@@ -95,7 +97,7 @@ def _pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, memory = shared.value
         tokenizer = None
-        for chunk in text_chunks(batches, 1 << 22):
+        for chunk in text_chunks(batches, 1 << 23):
             tokenizer = tokenizer or _load_tokenizer(text)
             if by_segment:
                 ids, offsets = _ids_by_segment(tokenizer, chunk["text"], memory)
@@ -117,7 +119,10 @@ def _splits_before_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in t["content"] or t["rstrip"] for t in definition["added_tokens"])
+        and not any(
+            set(token["content"]) & set(" \n.,") or any(map(token.get, _CONTEXT_OPTIONS))
+            for token in definition["added_tokens"]
+        )
     )
 
 
@@ -145,7 +150,7 @@ def _ids_by_segment(
             parts.append(as_lists(np.array(encoding.ids, np.int32), offsets_of(lengths)))
         return pa.concat_arrays(parts)
 
-    distinct, numbers, offsets = split_segments(texts)
+    distinct, numbers, offsets = split_segments(texts, at_punctuation=True)
     ids = recall(memory, distinct, encode).take(numbers)
     return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets]
 

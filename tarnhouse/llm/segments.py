@@ -15,9 +15,12 @@ _TWO_BYTE_SPACE_LEAD = 0xC2
 _THREE_BYTE_SPACE_LEADS = (0xE1, 0xE2, 0xE3)
 
 
-def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def split_segments(
+    texts: pa.Array, at_punctuation: bool = False
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut before each space that follows a character known not to be white space.
 
+    `at_punctuation` also cuts where the byte-level pattern is sure to, at stops and line feeds.
     Returns the distinct segments, the number of each segment of each text among these, and each
     text's offsets into those numbers. An empty text has no segment.
     """
@@ -28,12 +31,25 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     after_wide = spaces[data[spaces - 1] >= 0x80]
     starts[after_wide[data[after_wide - 2] == _TWO_BYTE_SPACE_LEAD]] = False
     starts[after_wide[np.isin(data[after_wide - 3], _THREE_BYTE_SPACE_LEADS)]] = False
+    if at_punctuation:
+        starts[_punctuation_cuts(data)] = True
     starts[offsets] = True
     cuts = np.flatnonzero(starts)
     encoded = as_binary(data, cuts).view(pa.string()).dictionary_encode()
     return encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
 
+def _punctuation_cuts(data: np.ndarray) -> np.ndarray:
+    """Between an ASCII letter and a stop or comma, and around a line feed amid printable ASCII."""
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    lower = data[stops - 1] | 0x20
+    feeds = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    signed = data.view(np.int8)
+    feeds = feeds[signed[feeds - 1] > 0x20]
+    after_letters = stops[(lower >= ord("a")) & (lower <= ord("z"))]
+    return np.concatenate([after_letters, feeds, feeds[signed[feeds + 1] > 0x20] + 1])
+
+
 def recall(
     memory: dict[str, pa.Array],
     segments: pa.Array,
@@ -52,7 +68,7 @@ def recall(
     unknown = np.flatnonzero(places < 0)
     places[unknown] = len(found) + np.arange(len(unknown))
     new = segments.take(unknown)
-    values = pa.concat_arrays([memory["values"], compute(new.to_pylist())])
+    values = pa.concat_arrays([memory["values"], compute(new.to_numpy(False).tolist())])
     if memory["segments"].nbytes + new.nbytes + values.nbytes <= max_bytes:
         memory.update(segments=pa.concat_arrays([memory["segments"], new]), values=values)
     return values.take(places)

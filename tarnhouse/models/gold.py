@@ -16,10 +16,9 @@ from tarnhouse.models.model import Model
 from tarnhouse.models.silver import (
     DATASET_FRESHNESS,
     METRIC_OBSERVATIONS,
-    dataset_freshness,
     observations_of,
+    publish_model,
 )
-from tarnhouse.models.staging import current_measurements
 from tarnhouse.operators.rollup import Measure, daily_rollup
 from tarnhouse.sources.inputs import load_raw
 
@@ -43,6 +42,10 @@ class DailyMart:
     def count_column(self) -> str:
         return next(iter(self.measures))
 
+    @property
+    def mean_column(self) -> str:
+        return next(name for name, measure in self.measures.items() if measure is F.avg)
+
     def takes(self) -> Column:
         """Whether an observation belongs in this mart."""
         in_dataset = F.col("dataset") == self.dataset
@@ -118,9 +121,8 @@ def feed_health_daily(freshness: DataFrame) -> DataFrame:
 
 def _daily_model(name: str, mart: DailyMart, also_required: str) -> Model:
     required = (mart.id_column, *FEED, mart.day, also_required)
-    return Model(
-        MARTS, name, METRIC_OBSERVATIONS, mart, not_null=required, unique=(mart.id_column,)
-    )
+    checks = {"not_null": required, "unique": (mart.id_column,)}
+    return Model(MARTS, name, METRIC_OBSERVATIONS, mart, **checks, key=mart.grain, day=mart.day)
 
 
 ENVIRONMENT = _daily_model(
@@ -137,6 +139,8 @@ FEED_HEALTH = Model(
     feed_health_daily,
     not_null=("feed_health_daily_id", *FEED, "health_date", "records_count"),
     unique=("feed_health_daily_id",),
+    key=FEED,
+    day="health_date",
 )
 DAILY_MARTS: dict[Model, DailyMart] = {
     ENVIRONMENT: environment_city_daily,
@@ -167,7 +171,7 @@ def gold_environment_city_daily(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish each day's temperature count, mean and extremes per source and city."""
-    return ENVIRONMENT.publish_from(observations_of(load_raw(spark, data_dir)), lake)
+    return publish_model(ENVIRONMENT, spark, data_dir, lake)
 
 
 @job
@@ -175,7 +179,7 @@ def gold_earthquake_summary_daily(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish each day's number of earthquakes and their magnitudes per source and place."""
-    return EARTHQUAKE_SUMMARY.publish_from(observations_of(load_raw(spark, data_dir)), lake)
+    return publish_model(EARTHQUAKE_SUMMARY, spark, data_dir, lake)
 
 
 @job
@@ -183,7 +187,7 @@ def gold_macro_indicators_daily(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish every economic indicator's daily mean per source and economy."""
-    return MACRO.publish_from(observations_of(load_raw(spark, data_dir)), lake)
+    return publish_model(MACRO, spark, data_dir, lake)
 
 
 @job
@@ -191,8 +195,7 @@ def gold_feed_health_daily(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish each feed's latest landing day, freshness and record counts."""
-    freshness = dataset_freshness(current_measurements(load_raw(spark, data_dir)))
-    return FEED_HEALTH.publish_from(freshness, lake)
+    return publish_model(FEED_HEALTH, spark, data_dir, lake)
 
 
 @job

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tarnhouse.lakehouse import RAW_SOURCES, STAGING, Lakehouse, publish
+from tarnhouse.functions.columns import any_of
+from tarnhouse.functions.temporal import day_of, timestamp
+from tarnhouse.lakehouse import RAW_SOURCES, STAGING, Lakehouse
+from tarnhouse.operators.joins import join_null_safe
 from tarnhouse.storage.tables import Table, Version
 
+_MAX_DAY_RANGES = 32
+
 
 @dataclass(frozen=True)
 class Model:
@@ -22,6 +30,13 @@ class Model:
     unique: tuple[str, ...] = ()
     # Each file is sorted by these columns, so that filters on them skip most of it.
     sorted_by: tuple[str, ...] = ()
+    # The columns that identify a row, and the date column by which its rows are told apart in time.
+    key: tuple[str, ...] = ("record_hash",)
+    day: str = "ingestion_date"
+
+    @property
+    def ancestors(self) -> tuple[Model, ...]:
+        return (self.upstream, *self.upstream.ancestors) if self.upstream else ()
 
     @property
     def is_view(self) -> bool:
@@ -33,14 +48,48 @@ class Model:
     def read(self, lake: Lakehouse) -> DataFrame:
         return lake.spark.table(self.name) if self.is_view else self.table(lake).read()
 
-    def rebuild(self, lake: Lakehouse, upstream_rows: DataFrame | None = None) -> Version:
+    def is_published(self, lake: Lakehouse) -> bool:
+        return self.table(lake).current() is not None
+
+    def rebuild(self, lake: Lakehouse, upstream_rows: DataFrame | None = None, **notes) -> Version:
         """Replace the table in full, from the published upstream model unless given its rows."""
-        rows = self.transform(self.upstream.read(lake) if upstream_rows is None else upstream_rows)
-        return self.table(lake).replace(self.arranged(rows))
+        if upstream_rows is None:
+            if version := not self.upstream.is_view and self.upstream.table(lake).current():
+                notes["reflects"] = version.sequence_no
+            upstream_rows = self.upstream.read(lake)
+        rows = self.transform(upstream_rows)
+        rows = rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows
+        return self.table(lake).replace(rows, properties=notes)
+
+    def catch_up(self, lake: Lakehouse) -> None:
+        """Bring the table up to its upstream table, recomputing only the keys that changed there.
+
+        A key is recomputed whole, since a minimum or maximum cannot be taken back, and disappears
+        with its last row. If the changes aren't known, the table is rebuilt.
+        """
+        table, above = self.table(lake), self.upstream.table(lake)
+        reflected = (base := table.current()) and base.properties.get("reflects")
+        missed = above.versions(after=reflected) if reflected else []
+        if not reflected or not above.has_changes_of(missed):
+            self.rebuild(lake)
+        elif missed:
+            touched = self.transform(above.read_changes(missed))
+            rows = above.read_version(missed[-1])
+            if self.day in self.key:
+                days = [day for (day,) in touched.select(self.day).distinct().collect()]
+                rows = rows.where(_observed_around(days)).withColumn(self.day, day_of("observed_at"))
+            rows = join_null_safe(rows, touched.select(*self.key), self.key, "semi")
+            table.upsert(self.transform(rows), self.key, touched, {"reflects": missed[-1].sequence_no})
 
-    def publish_from(self, upstream_rows: DataFrame, lake: Lakehouse | None) -> DataFrame:
-        """Publish this model alone and return its published rows."""
-        return publish(self.arranged(self.transform(upstream_rows)), self.layer, self.name, lake)
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows
+def _observed_around(days: list[date]) -> Column:
+    """A few ranges of `observed_at` that cover the days, for Parquet to skip the other row groups."""
+    if not days:
+        return F.lit(False)
+    days = sorted(days)
+    gaps = sorted(sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_DAY_RANGES - 1])
+    firsts, lasts = [days[0], *(end for _, end in gaps)], [*(start for start, _ in gaps), days[-1]]
+    return any_of(
+        F.col("observed_at").between(timestamp(first), timestamp(f"{last} 23:59:59.999999"))
+        for first, last in zip(firsts, lasts)
+    )

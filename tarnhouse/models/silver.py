@@ -14,6 +14,9 @@ from tarnhouse.models.model import Model
 from tarnhouse.models.staging import STAGED_EVENTS, current_measurements, stage
 from tarnhouse.sources.inputs import load_raw
 
+# What a publish of the source events holds: every current record, or all but the quarantined.
+ALL_RECORDS, SOUND_RECORDS = "all", "sound"
+
 
 def is_observation() -> Column:
     """Whether a record says what was measured, how much and when. NaN is a value."""
@@ -75,7 +78,7 @@ METRIC_OBSERVATIONS = Model(
     metric_observations,
     not_null=("observation_id", *FEED, "observed_at", "metric_name", "metric_value", "record_hash"),
     unique=("observation_id",),
-    sorted_by=("dataset", "metric_name"),
+    sorted_by=("dataset", "metric_name", "observed_at"),
 )
 DATASET_FRESHNESS = Model(
     SILVER,
@@ -89,16 +92,38 @@ DATASET_FRESHNESS = Model(
         "records_count",
         "unique_records_count",
     ),
+    key=FEED,
+    day="latest_ingestion_date",
 )
 SILVER_MODELS = (SOURCE_EVENTS, METRIC_OBSERVATIONS, DATASET_FRESHNESS)
 
 
+def held_records(lake: Lakehouse) -> str | None:
+    """Which records the published source events hold, if that is known."""
+    version = SOURCE_EVENTS.table(lake).current()
+    return version and version.properties.get("records")
+
+
+def publish_model(
+    model: Model, spark: SparkSession, data_dir: str, lake: Lakehouse | None
+) -> DataFrame:
+    """Replace one table from the published one above it, which is built only if it is absent."""
+    lake = lake or Lakehouse.scratch(spark)
+    if model is SOURCE_EVENTS:
+        model.rebuild(lake, stage(load_raw(spark, data_dir)), records=ALL_RECORDS)
+    else:
+        if not model.upstream.is_published(lake):
+            publish_model(model.upstream, spark, data_dir, lake)
+        model.rebuild(lake)
+    return model.read(lake)
+
+
 @job
 def silver_source_events(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish the current version of every record, with its payload for audit and replay."""
-    return SOURCE_EVENTS.publish_from(stage(load_raw(spark, data_dir)), lake)
+    return publish_model(SOURCE_EVENTS, spark, data_dir, lake)
 
 
 @job
@@ -106,7 +131,7 @@ def silver_metric_observations(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish the complete measurements among the current records, each with a stable id."""
-    return METRIC_OBSERVATIONS.publish_from(current_measurements(load_raw(spark, data_dir)), lake)
+    return publish_model(METRIC_OBSERVATIONS, spark, data_dir, lake)
 
 
 @job
@@ -114,4 +139,4 @@ def silver_dataset_freshness(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish each feed's latest times, landing days and record counts."""
-    return DATASET_FRESHNESS.publish_from(current_measurements(load_raw(spark, data_dir)), lake)
+    return publish_model(DATASET_FRESHNESS, spark, data_dir, lake)

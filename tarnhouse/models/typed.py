@@ -9,7 +9,9 @@ from tarnhouse.functions.geo import is_located
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import METADATA, SILVER, Lakehouse, publish
 from tarnhouse.operators.latest import latest_by_key
+from tarnhouse.operators.timelines import Timelines
 from tarnhouse.session import in_parallel
+from tarnhouse.sources.adapter import parsed_once
 from tarnhouse.sources.indicator_service import (
     POINT,
     RESPONSE_ORDER,
@@ -19,7 +21,8 @@ from tarnhouse.sources.indicator_service import (
 )
 from tarnhouse.sources.inputs import load
 from tarnhouse.sources.quake_bulletins import is_deleted
-from tarnhouse.sources.weather_service import METRICS, hourly_entries, read_bodies
+from tarnhouse.sources.weather_service import METRICS, hourly_entries, stored_bodies
+from tarnhouse.storage.shared import work_scope
 
 # Of the entries for one city and hour, the greatest in this order is the newest.
 ENTRY_ORDER = ("fetched_at", "response_id", "position")
@@ -60,14 +63,13 @@ def earthquake_events(reports: DataFrame) -> DataFrame:
     return events.where(~is_deleted()).withColumns(coordinates).drop("loaded_at")
 
 
-def macro_indicators(responses: DataFrame) -> DataFrame:
+def macro_indicators(elements: DataFrame, timelines: Timelines) -> DataFrame:
     """Each series and date with its first and latest value, and how often it was revised."""
-    points = published_points(judge_elements(responses).drop("original"))
+    points = published_points(elements)
     sightings = points.withColumn("sighting", F.struct(*RESPONSE_ORDER, "metric_value"))
     is_revision = F.col("sighting.metric_value") != F.col("previous.metric_value")
     return (
-        point_timelines(responses)
-        .with_earlier_max(sightings, "sighting", "previous")
+        timelines.with_earlier_max(sightings, "sighting", "previous")
         .groupBy(*POINT)
         .agg(
             F.max("sighting")["metric_value"].alias("metric_value"),
@@ -103,9 +105,10 @@ def silver_weather_hourly(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish one typed row per city and UTC hour, in which the newest answer wins."""
-    bodies = read_bodies(load(spark, data_dir, "weather_responses"))
     lake = lake or Lakehouse.scratch(spark)
-    return _publish_with_losses(lake, "silver_weather_hourly", weather_hourly(bodies), bodies)
+    with work_scope(spark):
+        bodies = stored_bodies(load(spark, data_dir, "weather_responses"))
+        return _publish_with_losses(lake, "silver_weather_hourly", weather_hourly(bodies), bodies)
 
 
 @job
@@ -123,6 +126,8 @@ def silver_macro_indicators(
 ) -> DataFrame:
     """Publish each point of each economic series with its first and its latest value."""
     responses = load(spark, data_dir, "indicator_responses")
-    points, elements = macro_indicators(responses), judge_elements(responses)
     lake = lake or Lakehouse.scratch(spark)
-    return _publish_with_losses(lake, "silver_macro_indicators", points, elements)
+    with work_scope(spark):
+        elements = parsed_once(judge_elements(responses).drop("original"))
+        points = macro_indicators(elements, point_timelines(responses))
+        return _publish_with_losses(lake, "silver_macro_indicators", points, elements)

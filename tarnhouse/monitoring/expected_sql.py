@@ -1,8 +1,14 @@
 """What the monitoring reports say, stated in DuckDB SQL over the input tables."""
 
-from tarnhouse.models.expected_sql import DATASET_FRESHNESS, with_models
-from tarnhouse.plans.expected_sql import row_counts
-from tarnhouse.quality.expected_sql import BACKFILL_EVENTS, SILVER_CHECKS, union_all
+from tarnhouse.models.expected_sql import CURRENT_RECORDS, DATASET_FRESHNESS, with_models
+from tarnhouse.plans.expected_sql import row_counts, sound_records
+from tarnhouse.quality.expected_sql import (
+    BACKFILL_EVENTS,
+    RANGE_VERDICT_COUNTS,
+    REPLAY_AUDIT,
+    SILVER_CHECKS,
+    union_all,
+)
 
 FRESHNESS_ALERTS = f"""
 select source, dataset, latest_loaded_at,
@@ -227,3 +233,29 @@ select table_name, sequence_no, row_count,
        sequence_no = 3 as is_current
 from ({_PUBLISHES})
 """
+
+
+def _on_silver(statement: str) -> str:
+    return statement.replace("raw_source_events", "published")
+
+
+PUBLISHED_FEEDS = f"""
+with published as ({sound_records()}),
+figures as (
+    select source, dataset, 1 as current_rows from ({CURRENT_RECORDS})
+    union all by name select source, dataset, 1 as kept from published
+    union all by name
+    select source, dataset, observations_count - valid_count as implausible
+    from ({_on_silver(RANGE_VERDICT_COUNTS)})
+    union all by name
+    select source, dataset, 1 as inconsistent
+    from ({_on_silver(REPLAY_AUDIT)}) where verdict <> 'consistent'
+    union all by name
+    select source, dataset, latest_loaded_at, status from ({_on_silver(FRESHNESS_ALERTS)}))
+select source, dataset, count(kept) as silver_rows,
+       count(current_rows) - count(kept) as quarantined_rows,
+       coalesce(sum(implausible), 0)::bigint as implausible_rows,
+       count(inconsistent) as inconsistent_rows, max(latest_loaded_at) as latest_loaded_at,
+       coalesce(max(status), 'unregistered') as freshness_status
+from figures group by source, dataset
+"""

@@ -15,7 +15,7 @@ from tarnhouse.jobs import job
 from tarnhouse.lakehouse import METADATA, SILVER, Lakehouse, publish
 from tarnhouse.operators.latest import latest_by_key
 from tarnhouse.operators.quantiles import exact_percentiles
-from tarnhouse.plans.daily_run import RunLog
+from tarnhouse.plans.run_log import RunLog
 from tarnhouse.session import small_frame
 from tarnhouse.sources.inputs import load
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.operators.joins import union_all
 from tarnhouse.storage.shared import materialize, materialize_measured
 
 # Each pass takes this many strides, and so multiplies the depth covered by one more than this.
@@ -38,14 +39,18 @@ def walk_up(starts: DataFrame, links: DataFrame) -> DataFrame:
 
 def _advance(state: DataFrame, stride: int) -> DataFrame:
     strides = state.where(F.col("steps").isNull()).select("start", "node")
-    stops = [f"stop_{hop}" for hop in range(_HOPS + 1)]
-    paths = state.withColumnRenamed("node", stops[0])
-    for here, there in zip(stops, stops[1:]):
-        paths = paths.join(strides.toDF(here, there), here, "left")
+    # Only what can go on takes part in the next hop, so finished walks pile up on no key.
+    hops = [state]
+    for _ in range(_HOPS):
+        hops.append(
+            hops[-1]
+            .join(strides.toDF("node", "reached"), "node")
+            .selectExpr("start", "reached as node", f"steps + {stride} as steps")
+        )
+    shorter_walks = (rows.where(F.col("steps").isNotNull()) for rows in hops[:-1])
     return (
-        paths.select("start", "steps", F.posexplode(F.array(*stops)).alias("hop", "node"))
-        .where(F.col("node").isNotNull() & (F.col("steps").isNotNull() | (F.col("hop") == _HOPS)))
+        union_all([*shorter_walks, hops[-1]])
         .groupBy("start", "node", F.col("steps").isNull())
-        .agg(F.min(F.col("steps") + F.col("hop").cast("long") * stride).alias("steps"))
+        .agg(F.min("steps").alias("steps"))
         .select("start", "node", "steps")
     )

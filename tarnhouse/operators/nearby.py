@@ -24,7 +24,6 @@ from tarnhouse.operators.boxes import (
     with_cells_in_reach,
 )
 from tarnhouse.operators.joins import join_null_safe, union_all
-from tarnhouse.operators.spreading import spread
 from tarnhouse.storage.shared import materialize, materialize_measured
 
 _SPLIT = 4
@@ -108,7 +107,7 @@ def _meet(
         "needs_measuring": is_unsettled & is_sparse,
         "needs_split": is_unsettled & ~is_sparse,
     }
-    meetings = join_null_safe(spread(visits), spread(cells), ["reached"]).withColumns(bounds)
+    meetings = join_null_safe(visits, cells, ["reached"]).withColumns(bounds)
     return meetings.where(closest <= radius).withColumns(decisions)
 
 
@@ -116,8 +115,8 @@ def _measured(
     meetings: DataFrame, key: str, points: DataFrame, radius: float, maxima: Sequence[str]
 ) -> DataFrame:
     return (
-        spread(meetings.where("needs_measuring"))
-        .join(spread(points), "cell")
+        meetings.where("needs_measuring")
+        .join(points, "cell")
         .withColumn("distance", distance(F.col("site.lo"), F.struct(*AXES)))
         .where(F.col("distance") <= radius)
         .select(key, (~F.col("is_inside")).cast("long").alias("points"), "distance", *maxima)

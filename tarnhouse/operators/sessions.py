@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.columns import all_of
 from tarnhouse.functions.temporal import micros_between, time_slot
 
 
@@ -27,6 +28,20 @@ def event_spans(events: DataFrame, keys: Sequence[str], time: str, gap: int) ->
     )
 
 
+def spans_in_reach(
+    spans: DataFrame, new: DataFrame, keys: Sequence[str], time: str, gap: int
+) -> DataFrame:
+    """The spans that `merge_spans` would unite with any of the `new` ones."""
+    first, last = f"first_{time}", f"last_{time}"
+    renamed = new.select(*(F.col(name).alias(f"new_{name}") for name in [*keys, first, last]))
+    conditions = [
+        *(F.col(key).eqNullSafe(F.col(f"new_{key}")) for key in keys),
+        micros_between(F.col(last), F.col(f"new_{first}")) <= gap,
+        micros_between(F.col(f"new_{last}"), F.col(first)) <= gap,
+    ]
+    return spans.join(renamed, all_of(conditions), "semi")
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], time: str, gap: int) -> DataFrame:
     """Unite a key's spans that overlap or lie at most `gap` microseconds apart."""
     first, last = f"first_{time}", f"last_{time}"

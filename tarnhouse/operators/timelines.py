@@ -1,9 +1,10 @@
 """Ordered computations over each key's timeline that never sort a crowded key in one task.
 
 A window partitioned by the key alone would send a hot key's entire history to one task. Here a
-crowded key is cut into segments of a minute, each worked on separately and reduced to one summary
-row. Only the summaries, at most one per minute of the calendar, meet to tell each segment what
-lies before and after it. Any other key is a single segment and costs no more than a plain window.
+crowded key is cut into ranges of its whole order, tie-breakers included, at bounds drawn from its
+rows. Each such segment is worked on separately and reduced to one summary row. Only the summaries
+meet, to tell each segment what lies before and after it. Any other key is a single segment and
+costs no more than a plain window.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import record
 from tarnhouse.functions.keys import bucket_of
-from tarnhouse.functions.temporal import MINUTE, time_slot
+from tarnhouse.functions.temporal import epoch_micros
 
 _BUCKETS = 65_536
+_RANGES_PER_TASK = 8
+_MAX_RANGES = 8192
 
 
 def crowded_keys(rows: DataFrame, *keys: str, limit: int = 10_000) -> Column | None:
@@ -40,7 +43,7 @@ def crowded_keys(rows: DataFrame, *keys: str, limit: int = 10_000) -> Column | N
 
 @dataclass(frozen=True, eq=False)
 class Timelines:
-    """`order` starts with a timestamp and is unique within a key. Neither holds nulls.
+    """`order` is a timestamp and any whole numbers, unique within a key. Neither holds nulls.
 
     `is_crowded` depends on the keys alone. It decides how the work is split, never its result.
     """
@@ -59,7 +62,7 @@ class Timelines:
             rows.withColumn(name, F.row_number().over(newest_first))
             .join(offsets, self._segment, "left")
             .withColumn(name, F.col(name) + F.zeroifnull("_offset"))
-            .drop("_minute", "_offset")
+            .drop("_range", "_offset")
         )
 
     def with_earlier_max(self, rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -71,7 +74,7 @@ class Timelines:
             rows.withColumn(name, F.max(value).over(_preceding(self._within)))
             .join(carried, self._segment, "left")
             .withColumn(name, F.greatest(name, "_carried"))
-            .drop("_minute", "_carried")
+            .drop("_range", "_carried")
         )
 
     def collapse_runs(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -115,7 +118,7 @@ class Timelines:
 
     def _surroundings(self, pieces: DataFrame) -> DataFrame:
         """For each segment of a crowded key: what came before it, and which run follows it."""
-        timeline = Window.partitionBy(*self.keys).orderBy("_minute")
+        timeline = Window.partitionBy(*self.keys).orderBy("_range")
         continues = F.col("first._value").eqNullSafe(F.lag("last_value").over(timeline))
         segments = self._summaries(
             pieces,
@@ -141,8 +144,22 @@ class Timelines:
         )
 
     def _segmented(self, rows: DataFrame) -> DataFrame:
-        minute = time_slot(F.col(self.order[0]), MINUTE)
-        return rows.withColumn("_minute", F.when(self._crowded, minute).otherwise(0))
+        """Add `_range`: for a crowded key, how many of the drawn bounds the row has reached."""
+        if self.is_crowded is None:
+            return rows.withColumn("_range", F.lit(0))
+        place = F.array(epoch_micros(F.col(self.order[0])), *self.order[1:])
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        drawn = rows.where(self.is_crowded).orderBy(F.xxhash64(*self.keys, *self.order))
+        drawn = drawn.limit(min(_RANGES_PER_TASK * tasks, _MAX_RANGES)).select(place).collect()
+        literals = (f"array({', '.join(f'{part}L' for part in bound)})" for (bound,) in sorted(drawn))
+        bounds = F.expr(f"cast(array({', '.join(literals)}) as array<array<bigint>>)")
+
+        def advance(reached: Column, step: Column) -> Column:
+            return reached + F.when(F.get(bounds, reached + step - 1) <= place, step).otherwise(0)
+
+        halvings = F.lit([_MAX_RANGES >> shift for shift in range(_MAX_RANGES.bit_length())])
+        number = F.reduce(halvings, F.lit(0), advance)
+        return rows.withColumn("_range", F.when(self.is_crowded, number).otherwise(0))
 
     def _summaries(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """With no crowded key these are plainly empty, and the optimizer drops their join."""
@@ -154,7 +171,7 @@ class Timelines:
 
     @property
     def _segment(self) -> list[str]:
-        return [*self.keys, "_minute"]
+        return [*self.keys, "_range"]
 
     @property
     def _within(self) -> WindowSpec:
@@ -162,11 +179,11 @@ class Timelines:
 
     @property
     def _earlier(self) -> WindowSpec:
-        return _preceding(Window.partitionBy(*self.keys).orderBy("_minute"))
+        return _preceding(Window.partitionBy(*self.keys).orderBy("_range"))
 
     @property
     def _later(self) -> WindowSpec:
-        return _preceding(Window.partitionBy(*self.keys).orderBy(F.desc("_minute")))
+        return _preceding(Window.partitionBy(*self.keys).orderBy(F.desc("_range")))
 
 
 def _preceding(window: WindowSpec) -> WindowSpec:

@@ -26,3 +26,9 @@ def landing_batches(raw: DataFrame, ends: Sequence[date]) -> list[DataFrame]:
         batches.append(raw.where(F.col("ingestion_date") <= day))
         raw = raw.where(F.col("ingestion_date") > day)
     return [*batches, raw]
+
+
+def numbered_runs(rows: DataFrame) -> DataFrame:
+    """The rows of the runs whose `run_id` is a number, with that number as their `run_no`."""
+    numbered = rows.select(F.col("run_id").try_cast("int").alias("run_no"), "*").drop("run_id")
+    return numbered.where(F.col("run_no").isNotNull())

@@ -8,143 +8,30 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass, field
-from itertools import zip_longest
-from urllib.parse import unquote
+from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.functions.temporal import utc_now
 from tarnhouse.jobs import job
-from tarnhouse.lakehouse import MARTS, METADATA, QUARANTINE, SILVER, Lakehouse
-from tarnhouse.models.gold import GOLD_MODELS
-from tarnhouse.models.silver import SILVER_MODELS, SOURCE_EVENTS
+from tarnhouse.lakehouse import QUARANTINE, Lakehouse
+from tarnhouse.models.selection import TABLE_MODELS
+from tarnhouse.models.silver import ALL_RECORDS, SOUND_RECORDS, SOURCE_EVENTS
 from tarnhouse.models.staging import stage
+from tarnhouse.plans.backfill import BACKFILL_DAYS, landing_batches, numbered_runs
 from tarnhouse.plans.rebuild import PublishListener, rebuild_gold, rebuild_silver
-from tarnhouse.run_lock import RunLock
-from tarnhouse.quality.checks import CheckResult, check_layers
-from tarnhouse.quality.quarantine import QUARANTINE_TABLE, set_aside_failures
+from tarnhouse.plans.run_log import RunReport, RunStopped, run_steps
+from tarnhouse.plans.run_metadata import run_metrics, store_run_metadata
+from tarnhouse.quality.quarantine import quarantine_table, set_aside_failures
 from tarnhouse.session import small_frame
 from tarnhouse.sources.inputs import load_raw
 from tarnhouse.sources.landing import INPUT_BATCH
-from tarnhouse.storage.journal import Journal
-from tarnhouse.storage.layout import partition_folder
 from tarnhouse.storage.raw_zone import WHOLE_ZONE
-from tarnhouse.storage.shared import work_scope
-
-STEPS = ("land_raw", "build_silver", "test_silver", "build_gold", "test_gold")
-SUCCESS, FAILED, UPSTREAM_FAILED = "success", "failed", "upstream_failed"
-PENDING, RUNNING = "pending", "running"
 
 _log = logging.getLogger(__name__)
 
 
-class RunStopped(BaseException):
-    """Ends a run on the spot, as a shutdown would: its step stays unfinished rather than failed."""
-
-
-class RunFailedError(RuntimeError):
-    pass
-
-
-@dataclass
-class Step:
-    step_no: int
-    step_name: str
-    status: str = PENDING
-    rows_written: int | None = None
-    failed_checks: int | None = None
-    # The attempt that gave the step its status, and how often the step has begun.
-    attempt: int | None = None
-    starts_count: int = 0
-    failures: list[CheckResult] = field(default_factory=list)
-    error: str | None = None
-    # The publishes of the Silver tables that a gate looked at.
-    tested_versions: list[int] | None = None
-
-
-@dataclass(frozen=True)
-class RunReport:
-    steps: list[Step]
-
-    @property
-    def succeeded(self) -> bool:
-        return all(step.status == SUCCESS for step in self.steps)
-
-    @property
-    def tested_gold(self) -> bool:
-        """Whether the run got as far as the results of the Gold checks, good or bad."""
-        return self.steps[-1].failed_checks is not None
-
-    @property
-    def problems(self) -> list[str]:
-        """One line for each error and each failed check."""
-        causes = ((step, cause) for step in self.steps for cause in (step.error, *step.failures))
-        return [f"{step.step_name}: {cause}" for step, cause in causes if cause]
-
-    def raise_for_failure(self) -> None:
-        """For schedulers that learn of a failure through an exception."""
-        if self.problems:
-            raise RunFailedError("; ".join(self.problems))
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        types = {
-            "step_no": "int",
-            "step_name": "string",
-            "status": "string",
-            "rows_written": "bigint",
-            "failed_checks": "bigint",
-            "attempt": "int",
-            "starts_count": "int",
-        }
-        rows = [[getattr(step, name) for name in types] for step in self.steps]
-        return small_frame(spark, rows, ", ".join(f"{name} {kind}" for name, kind in types.items()))
-
-
-class RunLog:
-    """The stored progress of one run: a note whenever a step changes its status."""
-
-    def __init__(self, lake: Lakehouse, run_id: str):
-        self._journal = Journal(lake.folder(METADATA) / f"_runs/{partition_folder('run', run_id)}")
-
-    @staticmethod
-    def run_ids(lake: Lakehouse) -> list[str]:
-        folders = lake.folder(METADATA).names("_runs/run=*")
-        return [unquote(folder.removeprefix("run=")) for folder in folders]
-
-    def start_over(self) -> None:
-        self._add({"step": None})
-
-    def note(self, step: str, attempt: int, status: str, **outcome) -> None:
-        self._add({"step": step, "attempt": attempt, "status": status, **outcome})
-
-    def report(self) -> RunReport:
-        notes = self._journal.entries()
-        restart = max((note["sequence_no"] for note in notes if note["step"] is None), default=0)
-        steps = {name: Step(number, name) for number, name in enumerate(STEPS, start=1)}
-        for note in notes[restart:]:
-            step = steps[note["step"]]
-            step.status, step.attempt = note["status"], note["attempt"]
-            step.starts_count += note["status"] == RUNNING
-            step.rows_written, step.error = note.get("rows_written"), note.get("error")
-            step.tested_versions = note.get("tested_versions")
-            step.failures = [CheckResult(*failure) for failure in note.get("failures", ())]
-            step.failed_checks = len(step.failures) if "failures" in note else None
-        return RunReport(list(steps.values()))
-
-    def attempts(self) -> list[tuple[dict, dict | None]]:
-        """Each start of a step with the note that ended it, or None if it was stopped."""
-        notes = self._journal.entries()
-        return [
-            (start, end if end and end.get("status") in (SUCCESS, FAILED) else None)
-            for start, end in zip_longest(notes, notes[1:])
-            if start.get("status") == RUNNING
-        ]
-
-    def _add(self, note: dict) -> None:
-        self._journal.append(note, after=self._journal.length())
-
-
 def run_daily(
     lake: Lakehouse,
     run_id: str,
@@ -154,73 +41,33 @@ def run_daily(
     quarantine: bool = False,
     resume: bool = False,
     take_over: bool = False,
+    checked_at: datetime | None = None,
     on_publish: PublishListener | None = None,
 ) -> RunReport:
-    """Run the five steps over all history, up to the first that fails.
+    """Run the five steps over all history, up to the first that fails, and store the metadata.
 
     `deliveries` land as the batch named `run_id`, so running an id again doubles nothing; leave
     them out where producers fill the Raw zone themselves. `quarantine` sets aside the records that
     would fail the Silver checks. `resume` skips the steps that this id has already finished.
+    The feeds' ages are taken at `checked_at`, by default the end of the run.
     """
 
-    def land_raw() -> dict:
-        return {"rows_written": 0 if deliveries is None else lake.raw.publish(deliveries, run_id)}
-
-    def build_silver() -> dict:
+    def build_silver() -> int:
         raw = lake.raw.read(raw_pattern)
         kept = set_aside_failures(lake, raw) if quarantine else stage(raw)
-        return {"rows_written": sum(rebuild_silver(lake, kept, on_publish).values())}
-
-    def test_silver() -> dict:
-        versions = _silver_versions(lake)
-        return {"tested_versions": versions, "failures": check_layers(lake, SILVER).failed}
-
-    actions = {
-        "land_raw": land_raw,
-        "build_silver": build_silver,
-        "test_silver": test_silver,
-        "build_gold": lambda: {"rows_written": sum(rebuild_gold(lake, on_publish).values())},
-        "test_gold": lambda: {"failures": check_layers(lake, MARTS).failed},
-    }
-    with RunLock(lake, run_id, take_over) as lock, work_scope(lake.spark):
-        log = RunLog(lake, run_id)
-        if not resume:
-            log.start_over()
-        steps = log.report().steps
-        attempt = max(step.attempt or 0 for step in steps) + 1
-        blocked = False
-        for name in _steps_to_run(lake, steps):
-            lock.confirm()
-            if blocked:
-                log.note(name, attempt, UPSTREAM_FAILED)
-            else:
-                blocked = not _run_step(log, name, attempt, actions[name])
-        return log.report()
-
-
-def _steps_to_run(lake: Lakehouse, steps: list[Step]) -> tuple[str, ...]:
-    """From the first unfinished step on, or from the gate if Silver has changed since it passed."""
-    first = next((place for place, step in enumerate(steps) if step.status != SUCCESS), len(steps))
-    gate = STEPS.index("test_silver")
-    if first == gate + 1 and steps[gate].tested_versions != _silver_versions(lake):
-        first = gate
-    return STEPS[first:]
+        records = SOUND_RECORDS if quarantine else ALL_RECORDS
+        return sum(rebuild_silver(lake, kept, on_publish, records).values())
 
-
-def _silver_versions(lake: Lakehouse) -> list[int]:
-    return [model.table(lake).current().sequence_no for model in SILVER_MODELS]
-
-
-def _run_step(log: RunLog, name: str, attempt: int, action: Callable[[], dict]) -> bool:
-    log.note(name, attempt, RUNNING)
-    try:
-        outcome = action()
-    except Exception as error:
-        _log.exception("Step %s failed", name)
-        outcome = {"error": f"{type(error).__name__}: {error}"}
-    succeeded = not outcome.get("error") and not outcome.get("failures")
-    log.note(name, attempt, SUCCESS if succeeded else FAILED, **outcome)
-    return succeeded
+    return run_steps(
+        lake,
+        run_id,
+        land_raw=lambda: 0 if deliveries is None else lake.raw.publish(deliveries, run_id),
+        build_silver=build_silver,
+        build_gold=lambda: sum(rebuild_gold(lake, on_publish).values()),
+        resume=resume,
+        take_over=take_over,
+        on_finish=lambda report: store_run_metadata(lake, run_id, checked_at or utc_now(), report),
+    )
 
 
 @job
@@ -261,7 +108,26 @@ def daily_run_with_quarantine(
     failed = Counter(failure.model for step in report.steps for failure in step.failures)
     rows = [
         (model.name, model.table(lake).current().row_count, failed[model.name])
-        for model in (*SILVER_MODELS, *GOLD_MODELS)
+        for model in TABLE_MODELS
     ]
-    rows.append((QUARANTINE, lake.table(QUARANTINE, QUARANTINE_TABLE).current().row_count, None))
+    rows.append((QUARANTINE, quarantine_table(lake).current().row_count, None))
     return small_frame(spark, rows, "table_name string, row_count bigint, failed_checks bigint")
+
+
+@job
+def scheduled_run_metadata(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    days: Sequence[date] = (*BACKFILL_DAYS, date(2025, 5, 1)),
+    quarantines: Sequence[bool] = (True, False, True),
+) -> DataFrame:
+    """Do the daily runs of some days, the last one twice, and list the metrics that they stored."""
+    lake = lake or Lakehouse.scratch(spark)
+    batches = landing_batches(load_raw(spark, data_dir), days[:-1])
+    runs = list(enumerate(zip(days, batches, quarantines, strict=True), start=1))
+    for run_no, (day, rows, quarantine) in [*runs, runs[-1]]:
+        midnight = datetime.combine(day + timedelta(1), time())
+        report = run_daily(lake, str(run_no), rows, quarantine=quarantine, checked_at=midnight)
+        report.raise_for_error()
+    return numbered_runs(run_metrics(lake.reopened()))

@@ -102,13 +102,17 @@ SOURCE_OUTCOMES = with_models(
     newest(per="source, record_hash"),
 )
 
-_SOUND_RECORDS = f"""
-from ({CURRENT_RECORDS}) where columns(* exclude (location_name)) is not null
-qualify 1 = row_number() over (
-    partition by concat_ws('||', source, dataset, metric_name, observed_at,
-                           ifnull(location_name, ''))
-    order by loaded_at desc, record_hash desc)
-"""
+
+def sound_records(records: str = CURRENT_RECORDS) -> str:
+    return f"""
+    from ({records}) where columns(* exclude (location_name)) is not null
+    qualify 1 = row_number() over (
+        partition by concat_ws('||', source, dataset, metric_name, observed_at,
+                               ifnull(location_name, ''))
+        order by loaded_at desc, record_hash desc)
+    """
+
+
 QUARANTINED_RUN_TABLES = with_models(
     f"""
     select table_name, row_count, count(*) filter (not passed) as failed_checks
@@ -119,7 +123,7 @@ QUARANTINED_RUN_TABLES = with_models(
     select 'quarantine', count(*) - (select count(*) from silver_source_events), null
     from ({CURRENT_RECORDS})
     """,
-    _SOUND_RECORDS,
+    sound_records(),
 )
 
 MERGED_EVENTS = f"""
@@ -168,3 +172,90 @@ select n.record_hash,
 from (({CURRENT_RECORDS}) except ({BACKFILL_EVENTS[1]})) n
 left join ({BACKFILL_EVENTS[1]}) o on o.record_hash is not distinct from n.record_hash
 """
+
+# The column whose finite values are summed in each table.
+_SUMMED = {
+    "silver_source_events": "metric_value",
+    "silver_metric_observations": "metric_value",
+    "silver_dataset_freshness": "records_count",
+    "gold_environment_city_daily": "avg_temperature_celsius",
+    "gold_earthquake_summary_daily": "avg_magnitude",
+    "gold_macro_indicators_daily": "avg_metric_value",
+    "gold_feed_health_daily": "records_count",
+    "quarantine": "metric_value",
+}
+
+
+def _totals_until(batch_no: int, day: str) -> str:
+    records = newest(f"raw_source_events where ingestion_date <= date '{day}'")
+    totals = union_all(
+        f"""select {batch_no} as batch_no, '{table}' as table_name, source, dataset,
+                   count(*) as row_count, max(columns('loaded_at')) as latest_loaded_at,
+                   sum(if(isfinite({value}::double), {value}::double, 0)) as value_total
+            from {table} group by source, dataset"""
+        for table, value in _SUMMED.items()
+    )
+    quarantine = f"with quarantine as (({records}) except all (from silver_source_events))"
+    return with_models(quarantine + totals, sound_records(records))
+
+
+MERGED_TABLE_TOTALS = union_all(
+    _totals_until(*batch) for batch in enumerate(("2025-04-16", "2025-04-23", "infinity"), start=1)
+)
+
+# The runs that select each table, and the run from which it holds all events.
+_SELECTED_IN = {
+    "silver_source_events": ((2, 4), 2),
+    "silver_metric_observations": ((3,), 3),
+    "silver_dataset_freshness": ((4,), 4),
+    "gold_environment_city_daily": ((1, 3), 3),
+    "gold_earthquake_summary_daily": ((3,), 3),
+    "gold_macro_indicators_daily": ((3,), 3),
+    "gold_feed_health_daily": ((4,), 4),
+}
+TABLES_AFTER_SELECTED_REBUILDS = union_all(
+    with_models(
+        union_all(
+            f"""select run_no, '{table}' as table_name, run_no in {list(runs)} as rebuilt, sizes.*
+                from range(1, 5) runs(run_no), (
+                    select count(*) as row_count, max(columns('loaded_at')) as latest_loaded_at
+                    from {table}) sizes
+                where run_no {comparison} {current_from}"""
+            for table, (runs, current_from) in _SELECTED_IN.items()
+        ),
+        events,
+    )
+    for comparison, events in {"<": BACKFILL_EVENTS[1], ">=": CURRENT_RECORDS}.items()
+)
+
+
+def _run_metrics(run_no: int, checked_on: str, events: str, earlier_events: str) -> str:
+    """A run's metrics. If its Silver fails, Gold is that of the run before and isn't tested."""
+    passed = f"(select bool_and(passed) from ({check_results(SILVER_CHECKS)}))"
+    checks = "select 'check_failures', model, column_name || ':' || check_name, failures from"
+    sizes = "select 'table_rows', table_name, '', row_count from"
+    age = f"(epoch_us(timestamp '{checked_on}') - epoch_us(latest_loaded_at)) / 3.6e9"
+    metrics = [
+        f"{checks} ({check_results(SILVER_CHECKS)})",
+        f"{checks} ({check_results(GOLD_CHECKS)}) where {passed}",
+        f"{sizes} ({row_counts(SILVER_CHECKS)})",
+        f"{sizes} ({row_counts(GOLD_CHECKS)}) where {passed}",
+        f"{sizes} ({with_models(row_counts(GOLD_CHECKS), earlier_events)}) where not {passed}",
+        "select 'feed_records', source, dataset, records_count from silver_dataset_freshness",
+        f"select 'feed_age_hours', source, dataset, {age} from silver_dataset_freshness",
+    ]
+    return with_models(
+        f"""select {run_no} as run_no, *
+            from ({union_all(metrics)}) metrics(metric_name, subject, detail, metric_value)""",
+        events,
+    )
+
+
+_FIRST_RUN_EVENTS = sound_records(BACKFILL_EVENTS[0])
+RUN_METRICS = union_all(
+    [
+        _run_metrics(1, "2025-03-21", _FIRST_RUN_EVENTS, _FIRST_RUN_EVENTS),
+        _run_metrics(2, "2025-04-11", BACKFILL_EVENTS[1], _FIRST_RUN_EVENTS),
+        _run_metrics(3, "2025-05-02", sound_records(), _FIRST_RUN_EVENTS),
+    ]
+)

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.jobs import job
-from tarnhouse.lakehouse import QUARANTINE, Lakehouse
+from tarnhouse.lakehouse import Lakehouse
 from tarnhouse.plans.daily_run import run_daily
-from tarnhouse.quality.quarantine import QUARANTINE_TABLE
+from tarnhouse.quality.quarantine import quarantined_records
 from tarnhouse.quality.reconciliation import reconcile
 from tarnhouse.run_lock import RunLock
 from tarnhouse.sources.adapter import WHOLE_INPUT
@@ -43,7 +43,7 @@ def ingest_and_build(lake: Lakehouse, batch: str, inputs: Mapping[str, DataFrame
     report = run_daily(lake, batch, quarantine=True)
     if not report.tested_gold:
         report.raise_for_failure()
-    return reconcile(lake, lake.raw.read(), lake.table(QUARANTINE, QUARANTINE_TABLE).read())
+    return reconcile(lake, lake.raw.read(), quarantined_records(lake))
 
 
 @job

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.numeric import total
-from tarnhouse.jobs import job
+from tarnhouse.jobs import fails_where, job
 from tarnhouse.lakehouse import METADATA, Lakehouse
 from tarnhouse.models.gold import GOLD_MODELS
 from tarnhouse.models.model import Model
@@ -41,7 +41,7 @@ def run_per_source(
         if deliveries is not None:
             lake.raw.publish(deliveries, run_id)
         raw = lake.raw.read()
-        rebuild_silver(lake, current_records(raw, within=["source"]))
+        rebuild_silver(lake, current_records(raw, within=["source"]), records="per source")
         silver = materialize(_audit(lake, SILVER_MODELS, "silver"))
         passing = silver.where(F.col("silver_failed_checks") == 0).select("source")
         failing = silver.where(F.col("silver_failed_checks") > 0).select("source")
@@ -91,6 +91,7 @@ def _audit(lake: Lakehouse, models: Sequence[Model], label: str) -> DataFrame:
 
 
 @job
+@fails_where("outcome != 'success'")
 def daily_run_per_source(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:

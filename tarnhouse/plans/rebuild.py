@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,9 @@ from tarnhouse.jobs import job
 from tarnhouse.lakehouse import MARTS, SILVER, Lakehouse
 from tarnhouse.models.gold import DAILY_MARTS, GOLD_MODELS
 from tarnhouse.models.model import Model
+from tarnhouse.models.selection import TABLE_MODELS, select_models
 from tarnhouse.models.silver import (
+    ALL_RECORDS,
     DATASET_FRESHNESS,
     METRIC_OBSERVATIONS,
     SILVER_MODELS,
@@ -22,29 +26,49 @@ from tarnhouse.models.silver import (
 )
 from tarnhouse.models.staging import stage
 from tarnhouse.operators.joins import union_all
+from tarnhouse.plans.backfill import BACKFILL_DAYS, landing_batches
+from tarnhouse.run_lock import RunLock
 from tarnhouse.session import in_parallel
 from tarnhouse.sources.inputs import load_raw
 from tarnhouse.sources.landing import landed_lakehouse
 from tarnhouse.storage.raw_zone import WHOLE_ZONE
+from tarnhouse.storage.shared import materialize
+from tarnhouse.storage.tables import TableNotPublishedError
 
 # Told the name of each table as soon as it is published.
 PublishListener = Callable[[str], None]
 
 
-def rebuild_layer(lake: Lakehouse, layer: str, raw_pattern: str = WHOLE_ZONE) -> dict[str, int]:
-    """Replace every table of `silver` or `marts`, and return their row counts."""
-    if layer == SILVER:
-        return rebuild_silver(lake, stage(lake.raw.read(raw_pattern)))
-    if layer == MARTS:
-        return rebuild_gold(lake)
-    raise ValueError(f"Only {SILVER} and {MARTS} can be rebuilt, not {layer!r}")
+def rebuild_selected(
+    lake: Lakehouse, *selectors: str, raw_pattern: str = WHOLE_ZONE
+) -> dict[str, int]:
+    """Replace the tables that `select_models` chooses, and return their row counts.
+
+    Each reads its upstream table as that then stands; the source events read the Raw zone. Nothing
+    is written if one lacks an upstream table that is published or selected.
+    """
+    models = select_models(*selectors)
+    for above in (model.upstream for model in models):
+        if not (above.is_view or above in models or above.is_published(lake)):
+            raise TableNotPublishedError(f"{above.name} is neither published nor selected")
+    counts = {}
+    for _, (*level,) in groupby(models, lambda model: len(model.ancestors)):
+        if level == [SOURCE_EVENTS]:
+            staged = stage(lake.raw.read(raw_pattern))
+            counts[SOURCE_EVENTS.name] = _rebuild(lake, SOURCE_EVENTS, None, staged, records=ALL_RECORDS)
+        else:
+            counts |= rebuild_models(lake, level)
+    return counts
 
 
 def rebuild_silver(
-    lake: Lakehouse, staged: DataFrame, on_publish: PublishListener | None = None
+    lake: Lakehouse,
+    staged: DataFrame,
+    on_publish: PublishListener | None = None,
+    records: str = ALL_RECORDS,
 ) -> dict[str, int]:
     """Store the staged records once; the other two tables read them back without payloads."""
-    counts = {SOURCE_EVENTS.name: _rebuild(lake, SOURCE_EVENTS, on_publish, staged)}
+    counts = {SOURCE_EVENTS.name: _rebuild(lake, SOURCE_EVENTS, on_publish, staged, records=records)}
     return counts | rebuild_models(lake, [METRIC_OBSERVATIONS, DATASET_FRESHNESS], on_publish)
 
 
@@ -67,8 +91,9 @@ def _rebuild(
     model: Model,
     on_publish: PublishListener | None,
     upstream_rows: DataFrame | None = None,
+    **notes: str,
 ) -> int:
-    version = model.rebuild(lake, upstream_rows)
+    version = model.rebuild(lake, upstream_rows, **notes)
     if on_publish:
         on_publish(model.name)
     return version.row_count
@@ -84,7 +109,7 @@ def silver_lakehouse(spark: SparkSession, data_dir: str, lake: Lakehouse | None)
 def gold_lakehouse(spark: SparkSession, data_dir: str, lake: Lakehouse | None) -> Lakehouse:
     """`silver_lakehouse` with Gold on top, whatever the checks would say."""
     lake = silver_lakehouse(spark, data_dir, lake)
-    rebuild_layer(lake, MARTS)
+    rebuild_selected(lake, MARTS)
     return lake
 
 
@@ -121,7 +146,7 @@ def silver_layer_rebuild(
 ) -> DataFrame:
     """Land the events, replace all of Silver from the Raw zone, and measure its tables."""
     lake = landed_lakehouse(spark, data_dir, lake)
-    rebuild_layer(lake, SILVER)
+    rebuild_selected(lake, SILVER)
     return silver_summary(lake)
 
 
@@ -131,3 +156,43 @@ def gold_layer_rebuild(
 ) -> DataFrame:
     """Replace the four Gold marts from the published Silver tables, and measure them."""
     return gold_summary(gold_lakehouse(spark, data_dir, lake))
+
+
+@job
+def selected_model_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    built_on: date = BACKFILL_DAYS[-1],
+    selectors: Sequence[str] = (
+        "gold_environment_city_daily",
+        "silver_source_events",
+        "silver_metric_observations+",
+        "+gold_feed_health_daily",
+    ),
+) -> DataFrame:
+    """Let all tables go stale, rebuild one selection after another, and measure them each time."""
+    lake = lake or Lakehouse.scratch(spark)
+
+    def measure(run_no: int, model: Model, is_rebuilt: bool) -> DataFrame:
+        rows = model.read(lake)
+        load_time = "loaded_at" if "loaded_at" in rows.columns else "latest_loaded_at"
+        return rows.agg(
+            F.lit(run_no).alias("run_no"),
+            F.lit(model.name).alias("table_name"),
+            F.lit(is_rebuilt).alias("rebuilt"),
+            F.count("*").alias("row_count"),
+            F.max(load_time).alias("latest_loaded_at"),
+        )
+
+    earlier, later = landing_batches(load_raw(spark, data_dir), [built_on])
+    runs = []
+    with RunLock(lake, "selected rebuilds"):
+        lake.raw.publish(earlier, f"until-{built_on}")
+        rebuild_selected(lake, SILVER, MARTS)
+        lake.raw.publish(later, f"after-{built_on}")
+        for run_no, selector in enumerate(selectors, start=1):
+            rebuilt = rebuild_selected(lake, selector)
+            figures = (measure(run_no, model, model.name in rebuilt) for model in TABLE_MODELS)
+            runs.append(materialize(union_all(figures)))
+    return union_all(runs)

@@ -13,7 +13,7 @@ from tarnhouse.jobs import job
 from tarnhouse.lakehouse import SILVER, Lakehouse
 from tarnhouse.models.silver import METRIC_OBSERVATIONS, observations_of
 from tarnhouse.operators.joins import union_all
-from tarnhouse.plans.rebuild import rebuild_layer
+from tarnhouse.plans.rebuild import rebuild_selected
 from tarnhouse.run_lock import RunLock
 from tarnhouse.quality.payloads import payload_value, with_payload_entries
 from tarnhouse.sources.landing import landed_lakehouse
@@ -57,7 +57,7 @@ def reprocess_day(lake: Lakehouse, day: date, *, take_over: bool = False) -> Dat
         )
         if changed_rows:
             lake.raw.rewrite(files, balanced(repaired, FOLDER))
-        rebuild_layer(lake, SILVER)
+        rebuild_selected(lake, SILVER)
         after = _count_per_feed(METRIC_OBSERVATIONS.read(lake), "observations_after")
     return (
         union_all([before, after])

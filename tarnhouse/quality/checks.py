@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import any_null
 from tarnhouse.lakehouse import Lakehouse
-from tarnhouse.models.gold import GOLD_MODELS
 from tarnhouse.models.model import Model
-from tarnhouse.models.silver import SILVER_MODELS
-from tarnhouse.models.staging import VIEWS
+from tarnhouse.models.selection import ALL_MODELS
 from tarnhouse.operators.joins import union_all
 from tarnhouse.session import small_frame
 
-ALL_MODELS = (*VIEWS, *SILVER_MODELS, *GOLD_MODELS)
+# The metadata table that keeps the results of every run.
+RESULTS_TABLE = "quality_results"
 LAYERS = tuple(dict.fromkeys(model.layer for model in ALL_MODELS))
 
 

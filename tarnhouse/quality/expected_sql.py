@@ -222,3 +222,36 @@ left join (
     from ({CURRENT_RECORDS})) using (source, dataset)
 group by source, dataset, raw_rows
 """
+
+_DAYS = {
+    "silver_dataset_freshness": "latest_ingestion_date",
+    "gold_environment_city_daily": "metric_date",
+    "gold_earthquake_summary_daily": "event_date",
+    "gold_macro_indicators_daily": "metric_date",
+    "gold_feed_health_daily": "health_date",
+}
+
+
+def _offending_feeds(step: str, checks: dict[str, tuple[str | None, str]]) -> str:
+    offences = []
+    for table, (unique, required) in checks.items():
+        offences += [(table, name, "not_null", f"{name} is null") for name in required.split()]
+        if unique:
+            offences += [(table, unique, "unique", f"count({unique}) over (partition by {unique}) > 1")]
+    return union_all(
+        f"""select '{step}' as step_name, '{table}' as model, '{column}' as column_name,
+                   '{check}' as check_name, source, dataset, count(day) as offending_rows,
+                   count(*) as feed_rows, min(day) as first_day, max(day) as last_day
+            from (select *, if({offends}, {_DAYS.get(table, "ingestion_date")}, null) as day
+                  from {table})
+            group by source, dataset having count(day) > 0"""
+        for table, column, check, offends in offences
+    )
+
+
+OFFENDING_FEEDS = with_models(f"""
+with in_silver as ({_offending_feeds("test_silver", SILVER_CHECKS)})
+from in_silver
+union all
+from ({_offending_feeds("test_gold", GOLD_CHECKS)}) where not exists (from in_silver)
+""")

@@ -3,11 +3,14 @@
 A series is one source's metric at one place, and its peers are the other series of that metric.
 Each series has its own median and spread. How far the tails normally reach is learned from the
 peers together, so that rain may be lopsided, and a sensor that is often wrong doesn't pass its
-own errors off as normal. Every statistic is a mergeable sketch; no series is gathered whole.
+own errors off as normal. Every series is judged: the shorter it is, the more it leans on its peers
+and the wider its normal. Every statistic is a mergeable sketch; no series is gathered whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,54 +23,64 @@ from tarnhouse.lakehouse import QUARANTINE, Lakehouse, publish
 from tarnhouse.models.silver import observations_of
 from tarnhouse.operators.joins import join_null_safe
 from tarnhouse.sources.inputs import load_raw
-from tarnhouse.storage.shared import materialize
+from tarnhouse.storage.shared import materialize, work_scope
 
 PEERS = ("dataset", "metric_name")
 SERIES = ("source", *PEERS, "location_name")
 
-# Shorter series are not judged, except that NaN and infinity are always faults.
-MIN_READINGS = 20
 # A tail is the usual distance from the median to the 5th or 95th percentile.
 OUTLIER_TAILS = 4.0
 NORMAL_TAILS = 1.5
+# The tail of a metric whose series are flat: this share of the level, or at least this much.
+FLAT_TAIL_SHARE, FLAT_TAIL = 0.05, 0.25
 # What instruments commonly send when they have no reading.
 MISSING_VALUE_CODES = (-9999.0, -999.9, -999.0, 999.0, 999.9, 9999.0)
 # Drift compares the level of the week around a day with that of the series' first days.
 DRIFT_DAYS, BASELINE_DAYS = 7, 14
 # A drift exceeds the peers' shift of the same day by this many of their interquartile ranges, and
-# by this many of the series' usual daily steps. Without peers it cannot be told from a season.
-DRIFT_RANGES, DRIFT_STEPS, MIN_PEERS = 4.0, 6.0, 8
+# by this many of the series' usual daily steps. A series alone is held to twice as many steps.
+DRIFT_RANGES, DRIFT_STEPS = 4.0, 6.0
+
+# Distributions are summarised at every twentieth of their values.
+_STEPS = 20
+# In the peers' tails a series weighs as many as its readings, up to this.
+_FULL_WEIGHT = 20
 
 
 def series_profiles(readings: DataFrame) -> DataFrame:
     """Each series' `median`, `lower_tail` and `upper_tail`."""
-    own = materialize(
-        readings.where(is_finite(F.col("metric_value")))
-        .groupBy(*SERIES)
+    count, middle = F.col("count"), _quantile(0.5)
+    # Without their extremes, few readings understate a tail by about this factor.
+    widening = 1 + 10 / count
+    shape = {
+        "spread": _quantile(0.75) - _quantile(0.25),
+        "lower": (middle - _quantile(0.05)) * widening,
+        "upper": (_quantile(0.95) - middle) * widening,
+    }
+    finite = readings.where(is_finite(F.col("metric_value")))
+    own = materialize(_summarised(finite, SERIES, "metric_value").withColumns(shape))
+    votes = F.array_repeat(F.lit(1), F.least(count, F.lit(_FULL_WEIGHT)).cast("int"))
+    peers = (
+        own.withColumn("vote", F.explode(votes))
+        .groupBy(*PEERS)
         .agg(
-            F.count("*").alias("readings"),
-            F.percentile_approx("metric_value", [0.05, 0.25, 0.5, 0.75, 0.95]).alias("q"),
+            *(_median(name).alias(f"peer_{name}") for name in shape),
+            F.percentile_approx(middle, [0.05, 0.5, 0.95]).alias("levels"),
         )
-        .where(F.col("readings") >= MIN_READINGS)
-        .selectExpr(
-            *SERIES,
-            "q[2] as median",
-            "q[3] - q[1] as spread",
-            "q[2] - q[0] as lower",
-            "q[4] - q[2] as upper",
-        )
-    )
-    peers = own.groupBy(*PEERS).agg(
-        *(_median(name).alias(f"peer_{name}") for name in ("spread", "lower", "upper"))
     )
+    levels = F.col("levels")
+    median = _centre(levels[1])
     scale = F.greatest(ratio(F.col("spread"), F.col("peer_spread")), F.lit(1.0))
+    flat = F.greatest(FLAT_TAIL_SHARE * F.abs(median), F.lit(FLAT_TAIL)) * widening
+    # How far the level of so short a series may lie from its estimate.
+    doubt = (levels[2] - levels[0]) / 2 / count**2
     # A series that rests on a bound, as rain does on 0, has no tail there and borrows the other.
-    lower, upper = (F.nullifzero(name) for name in ("peer_lower", "peer_upper"))
+    lower, upper = (scale * F.nullifzero(name) for name in ("peer_lower", "peer_upper"))
     return join_null_safe(own, peers, PEERS).select(
         *SERIES,
-        "median",
-        (scale * F.coalesce(lower, upper)).alias("lower_tail"),
-        (scale * F.coalesce(upper, lower)).alias("upper_tail"),
+        median.alias("median"),
+        (F.coalesce(lower, upper, F.greatest("lower", flat)) + doubt).alias("lower_tail"),
+        (F.coalesce(upper, lower, F.greatest("upper", flat)) + doubt).alias("upper_tail"),
     )
 
 
@@ -98,23 +111,17 @@ def drifting_days(profiled: DataFrame) -> DataFrame:
                 "usual_step": F.avg("step").over(series),
             }
         )
-        .where(~is_early & (F.col("recent_days") > DRIFT_DAYS // 2))
-        .select(*SERIES, "day", "shift", "usual_step")
-    )
-    seasons = (
-        shifts.groupBy(*PEERS, "day")
-        .agg(
-            F.count("*").alias("peers"), F.percentile_approx("shift", [0.25, 0.5, 0.75]).alias("q")
-        )
-        .where(F.col("peers") >= MIN_PEERS)
+        .select(*SERIES, "day", "shift", "usual_step", "recent_days")
     )
-    quartiles = F.col("q")
-    drift = F.col("shift") - quartiles[1]
-    limit = F.greatest(
-        DRIFT_RANGES * (quartiles[2] - quartiles[0]), DRIFT_STEPS * F.col("usual_step")
+    drift = F.col("shift") - _centre(F.lit(0.0))
+    # Few peers say little about the season, and few days little about the week.
+    doubt = (1 + 1 / F.col("count") ** 2) * F.sqrt(F.greatest(4 / F.col("recent_days"), F.lit(1)))
+    limit = doubt * F.greatest(
+        DRIFT_RANGES * (_quantile(0.75) - _quantile(0.25)), DRIFT_STEPS * F.col("usual_step")
     )
     return (
-        join_null_safe(shifts, seasons, [*PEERS, "day"])
+        join_null_safe(shifts, _summarised(shifts, [*PEERS, "day"], "shift"), [*PEERS, "day"])
+        .where(F.col("shift") != 0)
         .where(F.abs(drift) > limit)
         .select(*SERIES, "day", drift.alias("drift"))
     )
@@ -149,6 +156,28 @@ def faulty_readings(observations: DataFrame) -> DataFrame:
     )
 
 
+def _summarised(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's `count`, and in `q` its least value, its greatest and the steps between."""
+    steps = [step / _STEPS for step in range(_STEPS + 1)]
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("count"), F.percentile_approx(value, steps).alias("q")
+    )
+
+
+def _quantile(share: float) -> Column:
+    """A summary's quantile, moved inward until it isn't the least or the greatest value."""
+    inner = F.least(F.floor(_STEPS / F.col("count")) + 1, F.lit(_STEPS // 2))
+    step = F.least(F.greatest(F.lit(round(share * _STEPS)), inner), _STEPS - inner)
+    return F.col("q")[step.cast("int")]
+
+
+def _centre(prior: Column) -> Column:
+    """A summary's median. Between two values the prior decides, and one alone proves nothing."""
+    q, middle = F.col("q"), _STEPS // 2
+    low, high = q[middle], q[F.when(F.col("count") == 2, _STEPS).otherwise(middle)]
+    return F.when(F.col("count") > 1, F.least(F.greatest(prior, low), high)).otherwise(prior)
+
+
 def _in_another_unit(value: Column) -> Column:
     """The value after the mildest conversion that makes it normal, or null if none does."""
     degrees = F.when(F.col("metric_name") == TEMPERATURE, value)
@@ -176,5 +205,6 @@ def faulty_reading_detection(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish the spikes, unit errors and drifting sensors that fixed ranges miss."""
-    faults = faulty_readings(observations_of(load_raw(spark, data_dir)))
-    return publish(faults, QUARANTINE, "faulty_readings", lake)
+    with work_scope(spark):
+        faults = faulty_readings(observations_of(load_raw(spark, data_dir)))
+        return publish(faults, QUARANTINE, "faulty_readings", lake)

@@ -9,35 +9,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.contract import FOLDER
-from tarnhouse.jobs import job
+from tarnhouse.functions.temporal import utc_now
+from tarnhouse.jobs import fails_where, job
 from tarnhouse.lakehouse import MARTS, METADATA, SILVER, Lakehouse
 from tarnhouse.models.gold import GOLD_MODELS
 from tarnhouse.models.silver import DATASET_FRESHNESS, METRIC_OBSERVATIONS, SOURCE_EVENTS
 from tarnhouse.models.staging import current_measurements, current_outlines, stage
 from tarnhouse.operators.joins import union_all
-from tarnhouse.plans.backfill import BACKFILL_DAYS, growing_history
+from tarnhouse.plans.backfill import BACKFILL_DAYS, growing_history, numbered_runs
 from tarnhouse.plans.rebuild import gold_lakehouse, rebuild_silver, silver_lakehouse
-from tarnhouse.quality.checks import CheckReport, check_layers, null_cells, repeated_values
+from tarnhouse.quality.checks import (
+    RESULTS_TABLE,
+    CheckReport,
+    check_layers,
+    null_cells,
+    repeated_values,
+)
 from tarnhouse.sources.inputs import load_raw
 from tarnhouse.storage.shared import materialize
 
-RESULTS_TABLE = "data_quality_results"
 
-
-def store_results(lake: Lakehouse, run_no: int, report: CheckReport) -> None:
+def store_results(lake: Lakehouse, run_id: str, report: CheckReport) -> None:
     """Keep a run's results, passed or failed. Repeating a run replaces only its own."""
-    lake.table(METADATA, RESULTS_TABLE).put(report.to_frame(lake.spark), "run_no", run_no)
+    lake.keep_for_run(run_id, utc_now(), RESULTS_TABLE, report.to_frame(lake.spark))
 
 
 def results_trend(lake: Lakehouse) -> DataFrame:
     """The stored results, each with its change in failures since the check's previous run."""
     check = ["model", "column_name", "check_name"]
-    previous = F.lag("failures").over(Window.partitionBy(*check).orderBy("run_no"))
+    previous = F.lag("failures").over(Window.partitionBy(*check).orderBy("checked_at", "run_id"))
     change = (F.col("failures") - previous).alias("failures_change")
     return (
         lake.table(METADATA, RESULTS_TABLE)
         .read()
-        .select("run_no", *check, "failures", "passed", change)
+        .select("run_id", *check, "failures", "passed", change)
     )
 
 
@@ -62,6 +67,7 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
 
 
 @job
+@fails_where("not passed")
 def silver_check_suite(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
@@ -71,6 +77,7 @@ def silver_check_suite(
 
 
 @job
+@fails_where("not passed")
 def gold_check_suite(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
@@ -80,6 +87,7 @@ def gold_check_suite(
 
 
 @job
+@fails_where("not passed")
 def full_check_suite(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
@@ -113,6 +121,6 @@ def quality_results_history(
     lake = lake or Lakehouse.scratch(spark)
     for run_no, raw in enumerate(growing_history(load_raw(spark, data_dir), days), start=1):
         rebuild_silver(lake, stage(raw))
-        store_results(lake, run_no, check_layers(lake, SILVER))
-    store_results(lake, run_no, check_layers(lake, SILVER))
-    return results_trend(lake)
+        store_results(lake, str(run_no), check_layers(lake, SILVER))
+    store_results(lake, str(run_no), check_layers(lake, SILVER))
+    return numbered_runs(results_trend(lake))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tarnhouse.contract import RAW_COLUMNS
 from tarnhouse.functions.temporal import day_of
 from tarnhouse.lakehouse import METADATA, QUARANTINE, Lakehouse
-from tarnhouse.operators.spreading import spread
-from tarnhouse.session import in_parallel, small_frame
+from tarnhouse.session import in_parallel, scoped_setting, small_frame
+from tarnhouse.storage.shared import materialize
 
 # The batch under which a ready-made job ingests a whole input table.
 WHOLE_INPUT = "all"
@@ -30,12 +30,13 @@ def deliver(
     records: DataFrame,
     rejected: DataFrame | None = None,
     counts: DataFrame | None = None,
+    remembered: DataFrame | None = None,
 ) -> DataFrame:
     """Store a batch in Raw, `quarantine.<adapter>` and `metadata.<adapter>_counts`.
 
     Each replaces only what the same batch stored before, so a failed delivery is simply repeated.
     Returns the stored counts. Unless given, they tell how many records were `ingested` and how
-    many inputs were rejected for each `reason`.
+    many inputs were rejected for each `reason`. `remembered` is kept for `landed_before`.
     """
 
     def store(layer: str, name: str, rows: DataFrame | None) -> DataFrame | None:
@@ -45,12 +46,13 @@ def deliver(
         return table.read_version(table.put(rows, "batch", batch), [batch]).drop("batch")
 
     store_counts = partial(store, METADATA, f"{adapter}_counts")
-    landed, quarantined, stored_counts = in_parallel(
+    landed, quarantined, stored_counts, _ = in_parallel(
         lake.spark,
         [
             partial(lake.raw.publish, records, f"{adapter}/{batch}"),
             partial(store, QUARANTINE, adapter, rejected),
             partial(store_counts, counts),
+            partial(store, METADATA, f"{adapter}_landed", remembered),
         ],
     )
     if counts is not None:
@@ -62,8 +64,24 @@ def deliver(
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each stored answer of a web service once."""
-    return spread(responses, "response_id").distinct()
+    """Each stored answer of a web service once. Rows with one id are copies."""
+    return responses.dropDuplicates(["response_id"])
+
+
+def parsed_once(rows: DataFrame) -> DataFrame:
+    """Store what bodies were parsed into, so that records and rejects come from the same pass."""
+    # Bodies compress so well that even few bytes deserve many tasks.
+    floor = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    with scoped_setting(rows.sparkSession, floor, "1k"):
+        return materialize(rows)
+
+
+def landed_before(lake: Lakehouse, adapter: str, batch: str, like: DataFrame) -> DataFrame:
+    """What the adapter's other batches gave `deliver` to remember; at first no rows, like these."""
+    table = lake.table(METADATA, f"{adapter}_landed")
+    if not table.current():
+        return like.limit(0)
+    return table.read().where(F.col("batch") != batch).drop("batch")
 
 
 def response_problem(is_readable: Column) -> Column:

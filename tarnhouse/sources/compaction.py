@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tarnhouse.contract import FOLDER
 from tarnhouse.lakehouse import Lakehouse
 from tarnhouse.run_lock import RunLock
-from tarnhouse.storage.raw_zone import WHOLE_ZONE, Listing, RawZone, path_below_root
-from tarnhouse.storage.shared import materialize
+from tarnhouse.storage.raw_zone import WHOLE_ZONE, Listing, RawZone
+from tarnhouse.storage.shared import materialize_measured
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # A file of at least this share of the target isn't worth rewriting.
@@ -31,43 +31,39 @@ def compact_raw(
     """
     zone = lake.raw
     with RunLock(lake, "compaction", take_over):
-        listing = zone.list(pattern)
-        before = files = materialize(zone.file_sizes(listing))
-        while _merge(zone, listing, files, target_bytes):
+        before = listing = zone.list(pattern)
+        while _merge(zone, listing, target_bytes):
             listing = zone.list(pattern)
-            files = materialize(zone.file_sizes(listing))
     counts = [
-        rows.groupBy(*FOLDER).agg(F.count("*").alias(name))
-        for name, rows in {"files_before": before, "files_after": files}.items()
+        found.files.groupBy(*FOLDER).agg(F.count("*").alias(name))
+        for name, found in {"files_before": before, "files_after": listing}.items()
     ]
     return counts[0].join(counts[1], list(FOLDER))
 
 
 def merge_groups(files: DataFrame, target_bytes: int) -> DataFrame:
     """The small files that have others to be merged with, each with its folder's `group_no`."""
-    bytes_so_far = F.sum("file_bytes").over(Window.partitionBy(*FOLDER).orderBy("file_uri"))
+    bytes_so_far = F.sum("file_bytes").over(Window.partitionBy(*FOLDER).orderBy("file"))
     return (
         files.where(F.col("file_bytes") < _LARGE_ENOUGH * target_bytes)
         .withColumn("group_no", F.floor((bytes_so_far - F.col("file_bytes")) / target_bytes))
         .withColumn("group_files", F.count("*").over(Window.partitionBy(*FOLDER, "group_no")))
         .where(F.col("group_files") > 1)
-        .select("file_uri", "file_bytes", "group_no")
+        .select("file", "file_bytes", "group_no")
     )
 
 
-def _merge(zone: RawZone, listing: Listing, files: DataFrame, target_bytes: int) -> bool:
-    groups = merge_groups(files, target_bytes)
-    members = groups.collect()
-    if not members:
+def _merge(zone: RawZone, listing: Listing, target_bytes: int) -> bool:
+    groups, (last_group, small_bytes) = materialize_measured(
+        merge_groups(listing.files, target_bytes), F.struct(F.max("group_no"), F.sum("file_bytes"))
+    )
+    if last_group is None:
         return False
-    old = listing.only(path_below_root(file.file_uri) for file in members)
+    old = Listing(listing.journal_length, groups)
     # A folder's groups go to consecutive tasks, so no two of them end up in one file.
-    tasks = max(
-        max(file.group_no for file in members) + 1,
-        sum(file.file_bytes for file in members) // target_bytes,
-        zone.spark.sparkContext.defaultParallelism,
-    )
+    cores = zone.spark.sparkContext.defaultParallelism
+    tasks = max(last_group + 1, small_bytes // target_bytes, cores)
     task = F.pmod(F.hash(*FOLDER) + F.col("group_no"), F.lit(tasks)).cast("int")
-    rows = zone.scan(old).join(groups, "file_uri").drop("file_uri", "file_bytes")
+    rows = zone.scan(old).join(groups, "file").drop("file", "file_bytes")
     zone.rewrite(old, rows.repartitionById(tasks, task))
     return True

@@ -15,7 +15,6 @@ from tarnhouse.functions.numeric import parse_number
 from tarnhouse.functions.temporal import parse_date, parse_utc_time
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import QUARANTINE, RAW_SOURCES, Lakehouse
-from tarnhouse.operators.spreading import spread
 from tarnhouse.sources.adapter import WHOLE_INPUT, deliver
 from tarnhouse.sources.inputs import load
 from tarnhouse.storage.shared import materialize, work_scope
@@ -28,7 +27,7 @@ TECHNICAL_COLUMNS = (*FOLDER, "loaded_at", "record_hash", "raw_payload")
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _PARSERS = {"date": parse_date, "timestamp_ntz": parse_utc_time, "double": parse_number}
 # Spark's CSV parser forgives unclosed quotes, so the shape of a line is checked separately.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RAW_COLUMNS) - 1}}}\z"
 
 
@@ -61,7 +60,7 @@ def load_seed(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     """
     verdict = F.col("verdict")
     with work_scope(lake.spark):
-        judged = materialize(judge_lines(spread(lines)))
+        judged = materialize(judge_lines(lines))
         offences = (
             judged.where(verdict.isin("malformed", "bad_type"))
             .groupBy("file_id")
@@ -80,7 +79,7 @@ def ingest_csv(lake: Lakehouse, lines: DataFrame, batch: str) -> DataFrame:
     """Land the accepted records, quarantine the others, and return the stored counts per file."""
     verdict = F.col("verdict")
     with work_scope(lake.spark):
-        judged = materialize(judge_lines(spread(lines)))
+        judged = materialize(judge_lines(lines))
         return deliver(
             lake,
             ADAPTER,

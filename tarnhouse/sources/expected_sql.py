@@ -33,7 +33,7 @@ group by all
 
 _JUDGED_CSV = f"""
 with pieces as (
-    select *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) as pieces
+    select *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) as pieces
     from csv_lines where line_no <> 1 and line_text <> ''
 ), fields as (
     select *, [nullif(if(p[1] = '"', replace(p[2:-2], '""', '"'), p), '') for p in pieces] as f

@@ -13,13 +13,16 @@ from tarnhouse.functions.numeric import parse_plain_decimal
 from tarnhouse.functions.temporal import iso_text, parse_day_first_date
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import Lakehouse
+from tarnhouse.operators.joins import union_all
 from tarnhouse.operators.latest import latest_by_key
 from tarnhouse.operators.timelines import Timelines, crowded_keys
 from tarnhouse.sources.adapter import (
     WHOLE_INPUT,
     deliver,
     distinct_responses,
+    landed_before,
     landed_records,
+    parsed_once,
     raw_records,
     response_problem,
 )
@@ -80,9 +83,15 @@ def point_timelines(responses: DataFrame) -> Timelines:
     return Timelines(POINT, RESPONSE_ORDER, crowded_keys(responses, "series_id"))
 
 
-def revision_records(points: DataFrame, timelines: Timelines) -> DataFrame:
-    """A Raw record for each date's first value and for every later change of it."""
-    revisions = timelines.collapse_runs(points, ["metric_value"])
+def new_revisions(points: DataFrame, landed: DataFrame, timelines: Timelines) -> DataFrame:
+    """The points that give a date's first value or change it, going on from the `landed` ones."""
+    unknown = points.join(landed, [*POINT, *RESPONSE_ORDER], "anti")
+    earlier = landed.join(points.select(*POINT), list(POINT), "semi")
+    sightings = union_all([unknown.withColumn("is_new", F.lit(True)), earlier])
+    return timelines.collapse_runs(sightings, ["metric_value"]).where("is_new").select(points.columns)
+
+
+def revision_records(revisions: DataFrame) -> DataFrame:
     indicator = F.concat(F.lit("series_"), F.col("series_id").cast("string"))
     midnight = F.col("metric_date").cast("timestamp_ntz")
     payload = record(
@@ -106,12 +115,18 @@ def revision_records(points: DataFrame, timelines: Timelines) -> DataFrame:
 
 
 def ingest_indicators(lake: Lakehouse, responses: DataFrame, batch: str) -> DataFrame:
-    """Land new and revised points, quarantine unreadable responses and elements, and count both."""
+    """Land new and revised points, quarantine unreadable responses and elements, and count both.
+
+    The adapter remembers what it landed, so responses may come in batches of any length.
+    """
     with work_scope(lake.spark):
-        elements = materialize(judge_elements(responses))
-        records = revision_records(published_points(elements), point_timelines(responses))
+        elements = parsed_once(judge_elements(responses))
+        points = published_points(elements)
+        earlier = landed_before(lake, ADAPTER, batch, like=points.drop("original"))
+        revisions = materialize(new_revisions(points, earlier, point_timelines(responses)))
+        records, remembered = revision_records(revisions), revisions.drop("original")
         rejected = elements.where(F.col("reason").isNotNull()).drop("metric_date", "metric_value")
-        return deliver(lake, ADAPTER, batch, records, rejected)
+        return deliver(lake, ADAPTER, batch, records, rejected, remembered=remembered)
 
 
 @job

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.contract import RAW_SCHEMA
+from tarnhouse.storage.raw_zone import RawZone
 
 INPUT_SCHEMAS = {
     "raw_source_events": RAW_SCHEMA,
@@ -39,9 +42,26 @@ INPUT_SCHEMAS = {
 }
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+class MissingInputError(LookupError):
+    pass
+
+
+class LakeInputs(NamedTuple):
+    """Stands in for a data folder, with the Raw zone of a lakehouse as the Raw events."""
+
+    zone: RawZone
+    data_dir: str | None = None
+
+
+def load(spark: SparkSession, data_dir: str | LakeInputs, name: str) -> DataFrame:
+    if isinstance(data_dir, LakeInputs):
+        zone, data_dir = data_dir
+        if name == "raw_source_events":
+            return zone.read()
+        if data_dir is None:
+            raise MissingInputError(f"A data folder with the table {name} is needed")
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw(spark: SparkSession, data_dir: str | LakeInputs) -> DataFrame:
     return load(spark, data_dir, "raw_source_events")

@@ -18,7 +18,6 @@ from tarnhouse.functions.numeric import is_finite
 from tarnhouse.functions.temporal import from_epoch_millis, parse_zoned_time
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import Lakehouse
-from tarnhouse.operators.spreading import spread
 from tarnhouse.sources.adapter import WHOLE_INPUT, deliver, landed_records, raw_records
 from tarnhouse.sources.inputs import load
 from tarnhouse.storage.shared import materialize, work_scope
@@ -64,7 +63,7 @@ def ingest_json(lake: Lakehouse, lines: DataFrame, batch: str) -> DataFrame:
     """
     accepted = F.col("reason").isNull()
     with work_scope(lake.spark):
-        judged = materialize(judge_lines(spread(lines)))
+        judged = materialize(judge_lines(lines))
         return deliver(
             lake,
             ADAPTER,

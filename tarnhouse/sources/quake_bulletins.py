@@ -11,14 +11,22 @@ from tarnhouse.functions.keys import record_identity
 from tarnhouse.functions.temporal import iso_text
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import Lakehouse
+from tarnhouse.operators.joins import union_all
 from tarnhouse.operators.latest import latest_by_key
 from tarnhouse.operators.timelines import Timelines, crowded_keys
-from tarnhouse.sources.adapter import WHOLE_INPUT, deliver, landed_records, raw_records
+from tarnhouse.sources.adapter import (
+    WHOLE_INPUT,
+    deliver,
+    landed_before,
+    landed_records,
+    raw_records,
+)
 from tarnhouse.sources.inputs import load
 from tarnhouse.storage.shared import materialize, work_scope
 
 ADAPTER = "quake_bulletins"
 MEASURES = (MAGNITUDE, "depth_km")
+_SIGHTING = ("event_code", "updated_at", "loaded_at")
 
 
 def is_deleted(status: Column | str = "status") -> Column:
@@ -26,14 +34,15 @@ def is_deleted(status: Column | str = "status") -> Column:
     return F.equal_null(status, F.lit("deleted"))
 
 
-def advancing_reports(reports: DataFrame) -> DataFrame:
-    """The reports whose revision is newer than any seen for their event up to the same poll."""
-    newest_per_poll = latest_by_key(reports, ["event_code", "loaded_at"], ["updated_at"])
-    polls = Timelines(["event_code"], ["loaded_at"], crowded_keys(reports, "event_code"))
+def advancing_reports(reports: DataFrame, landed: DataFrame) -> DataFrame:
+    """The reports whose revision is newer than any seen, or `landed`, up to the same poll."""
+    unknown = reports.join(landed, ["event_code", "updated_at"], "anti").select(reports.columns)
+    earlier = landed.join(reports.select("event_code"), "event_code", "semi")
+    sightings = union_all([unknown.withColumn("is_new", F.lit(True)), earlier])
+    newest_per_poll = latest_by_key(sightings, ["event_code", "loaded_at"], ["updated_at"])
+    polls = Timelines(["event_code"], ["loaded_at"], crowded_keys(sightings, "event_code"))
     compared = polls.with_earlier_max(newest_per_poll, "updated_at", "seen")
-    return compared.where(
-        F.col("seen").isNull() | (F.col("updated_at") > F.col("seen"))
-    ).drop("seen")
+    return compared.where("is_new and (seen is null or updated_at > seen)").select(reports.columns)
 
 
 def measure_records(reports: DataFrame) -> DataFrame:
@@ -59,13 +68,13 @@ def measure_records(reports: DataFrame) -> DataFrame:
 def ingest_bulletins(lake: Lakehouse, reports: DataFrame, batch: str) -> DataFrame:
     """Land each revision once and never an outdated one; count what was landed and skipped.
 
-    `reports` should hold all polls of the events in it, since only they show what is outdated.
+    The adapter remembers what it landed, so polls may come in batches of any length.
     """
     with work_scope(lake.spark):
-        landed = materialize(advancing_reports(reports))
-        return deliver(
-            lake, ADAPTER, batch, measure_records(landed), counts=_counts(reports, landed)
-        )
+        earlier = landed_before(lake, ADAPTER, batch, like=reports.select(*_SIGHTING))
+        landed = materialize(advancing_reports(reports, earlier))
+        kept = {"counts": _counts(reports, landed), "remembered": landed.select(*_SIGHTING)}
+        return deliver(lake, ADAPTER, batch, measure_records(landed), **kept)
 
 
 def _counts(reports: DataFrame, landed: DataFrame) -> DataFrame:

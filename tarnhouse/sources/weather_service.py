@@ -17,10 +17,12 @@ from tarnhouse.sources.adapter import (
     deliver,
     distinct_responses,
     landed_records,
+    parsed_once,
     raw_records,
     response_problem,
 )
 from tarnhouse.sources.inputs import load
+from tarnhouse.storage.shared import work_scope
 
 ADAPTER = "weather_service"
 RESPONSE_COLUMNS = ("response_id", "location_name", "fetched_at")
@@ -40,13 +42,24 @@ _BODY_SCHEMA = """struct<
 def read_bodies(responses: DataFrame) -> DataFrame:
     """Each response once, with its parsed `document` and the `reason` it is unusable, if any."""
     offset = as_integer(F.col("document.utc_offset_seconds")).try_cast("int")
+    numbers = {name: F.transform(f"document.hourly.{name}", as_number) for name in METRICS}
+    typed = record(
+        temperature_unit=F.col("document.temperature_unit"),
+        hourly=record(time=F.col("document.hourly.time"), **numbers),
+    )
     return (
         with_json(distinct_responses(responses), "document", "body", _BODY_SCHEMA)
-        .withColumn("utc_offset_seconds", offset)
+        .withColumns({"utc_offset_seconds": offset, "document": typed})
         .withColumn("reason", response_problem(F.col("utc_offset_seconds").isNotNull()))
     )
 
 
+def stored_bodies(responses: DataFrame) -> DataFrame:
+    """`read_bodies`, done once for several readers. Only unusable responses keep their `body`."""
+    unusable_body = F.when(F.col("reason").isNotNull(), F.col("body"))
+    return parsed_once(read_bodies(responses).withColumn("body", unusable_body))
+
+
 def hourly_entries(bodies: DataFrame, arrays: tuple[str, ...] = tuple(METRICS)) -> DataFrame:
     """One row per usable response and real hour, in UTC and Celsius, with its array `position`.
 
@@ -63,8 +76,7 @@ def hourly_entries(bodies: DataFrame, arrays: tuple[str, ...] = tuple(METRICS))
             *RESPONSE_COLUMNS, "utc_offset_seconds", unit, F.arrays_zip(*hourly).alias("entries")
         )
         .select("*", F.posexplode_outer("entries").alias("position", "entry"))
-        .withColumns({name: as_number(F.col("entry")[name]) for name in arrays})
-        .withColumn("time", F.col("entry.time"))
+        .withColumns({name: F.col("entry")[name] for name in ("time", *arrays)})
         .drop("entries", "entry")
     )
     measures = {METRICS[name]: F.col(name) for name in arrays}
@@ -114,9 +126,10 @@ def measured_records(entries: DataFrame) -> DataFrame:
 
 def ingest_weather(lake: Lakehouse, responses: DataFrame, batch: str) -> DataFrame:
     """Land the measured hours, quarantine unusable responses, and count both."""
-    bodies = read_bodies(responses)
-    rejected = bodies.where(F.col("reason").isNotNull()).select(*responses.columns, "reason")
-    return deliver(lake, ADAPTER, batch, measured_records(hourly_entries(bodies)), rejected)
+    with work_scope(lake.spark):
+        bodies = stored_bodies(responses)
+        rejected = bodies.where(F.col("reason").isNotNull()).select(*responses.columns, "reason")
+        return deliver(lake, ADAPTER, batch, measured_records(hourly_entries(bodies)), rejected)
 
 
 @job

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from tarnhouse.storage.layout import DEFAULT_PARTITION
 
+# The property that tells for which publish a table or view was registered.
+_STAMP = "tarnhouse.publish"
+
 
 @dataclass(frozen=True)
 class TableName:
@@ -23,6 +27,23 @@ class TableName:
         return identifier(self.catalog, self.namespace, self.table)
 
 
+class Entry(NamedTuple):
+    """What the catalog knows of one publish of a table."""
+
+    schema: StructType
+    file_format: str
+    partition_column: str | None
+    location: str
+    partition_paths: Sequence[str]
+    stamp: str
+
+    @property
+    def definition(self) -> str:
+        column = self.partition_column
+        partitioning = f" PARTITIONED BY ({identifier(column)})" if column else ""
+        return f"({self.schema.toDDL()}) USING {self.file_format}{partitioning}"
+
+
 def identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
@@ -33,54 +54,75 @@ def create_namespace(spark: SparkSession, name: TableName, location: str | None
 
 
 def list_tables(spark: SparkSession, catalog: str, namespace: str) -> list[TableName]:
-    """The tables of a namespace, without its views."""
+    """The tables of a namespace, also those that are views over pending changes."""
     if not spark.catalog.databaseExists(identifier(catalog, namespace)):
         return []
     return [
         TableName(catalog, namespace, table.name)
         for table in spark.catalog.listTables(identifier(catalog, namespace))
-        if table.tableType not in ("VIEW", "TEMPORARY")
+        if not table.isTemporary
     ]
 
 
 def table_location(spark: SparkSession, name: TableName) -> str:
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {name.qualified}").collect()
-    return {row.col_name: row.data_type for row in details}["Location"]
-
-
-def register_external(
-    spark: SparkSession,
-    name: TableName,
-    schema: StructType,
-    file_format: str,
-    location: str,
-    partition_column: str | None,
-    partition_paths: Sequence[str],
-) -> None:
-    """Point a name at files. The table is external, so the catalog never removes any of them."""
+    location = {row.col_name: row.data_type for row in details}.get("Location")
+    return location or stamp_of(spark, name).split(" ", 2)[-1]
+
+
+def stamp_of(spark: SparkSession, name: TableName) -> str | None:
+    """The stamp with which a name was registered: empty if it has none, None if it is free."""
+    if not spark.catalog.tableExists(name.qualified):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name.qualified}").collect()).get(_STAMP, "")
+
+
+def register_external(spark: SparkSession, name: TableName, new: Entry, old: Entry | None) -> None:
+    """Point a name at files. The table is external, so the catalog never removes any of them.
+
+    Where the `old` entry has the same columns, it is altered, and readers never miss the table.
+    """
+    table, stamp = name.qualified, f"TBLPROPERTIES ('{_STAMP}' = {_text(new.stamp)})"
+    if old is None or old.definition != new.definition:
+        _drop_own(spark, name)
+        spark.sql(f"CREATE TABLE {table} {new.definition} LOCATION {_text(new.location)}")
+        old = new._replace(partition_paths=())
+    elif old.location != new.location:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(new.location)}")
+    before, after = (dict(map(_partition, entry.partition_paths)) for entry in (old, new))
+    if added := [f"{spec} {after[spec]}" for spec in after.keys() - before.keys()]:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+    for spec in before:
+        if spec not in after:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+        elif before[spec] != after[spec]:
+            spark.sql(f"ALTER TABLE {table} {spec} SET {after[spec]}")
+    spark.sql(f"ALTER TABLE {table} SET {stamp}")
+
+
+def register_view(spark: SparkSession, name: TableName, query: str, stamp: str) -> None:
+    _drop_own(spark, name, keep_view=True)
+    properties = f"TBLPROPERTIES ('{_STAMP}' = {_text(stamp)})"
+    spark.sql(f"CREATE OR REPLACE VIEW {name.qualified} {properties} AS {query}")
+
+
+def _drop_own(spark: SparkSession, name: TableName, keep_view: bool = False) -> None:
     table = name.qualified
-    definition = f"({schema.toDDL()}) USING {file_format}"
-    if partition_column:
-        definition += f" PARTITIONED BY ({identifier(partition_column)})"
-    if spark.catalog.tableExists(table):
-        existing = spark.catalog.getTable(table)
-        if existing.tableType != "EXTERNAL":
-            raise ValueError(f"{table} is taken by a table or view that this lakehouse didn't make")
-        if existing.description == definition and not partition_column:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
-            return
+    if not spark.catalog.tableExists(table):
+        return
+    kind = spark.catalog.getTable(table).tableType
+    if kind == "EXTERNAL":
         spark.sql(f"DROP TABLE {table}")
-    spark.sql(
-        f"CREATE TABLE {table} {definition} COMMENT {_text(definition)} LOCATION {_text(location)}"
-    )
-    if partition_paths:
-        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(map(_partition_clause, partition_paths)))
+    elif kind != "VIEW" or not stamp_of(spark, name):
+        raise ValueError(f"{table} is taken by a table or view that this lakehouse didn't make")
+    elif not keep_view:
+        spark.sql(f"DROP VIEW {table}")
 
 
-def _partition_clause(path: str) -> str:
+def _partition(path: str) -> tuple[str, str]:
     column, _, value = path.rpartition("/")[2].partition("=")
     literal = "NULL" if value == DEFAULT_PARTITION else _text(unquote(value))
-    return f"PARTITION ({identifier(column)} = {literal}) LOCATION {_text(path)}"
+    return f"PARTITION ({identifier(column)} = {literal})", f"LOCATION {_text(path)}"
 
 
 def _text(value: str) -> str:

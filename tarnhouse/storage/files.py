@@ -67,6 +67,11 @@ class Folder:
         """Remove a file or folder that the caller itself made here, in this run."""
         self._fs.delete(self._child(name), True)
 
+    def discard_own_matches(self, pattern: str) -> None:
+        """Remove the files that the caller itself made, in this run, under a unique pattern."""
+        for status in self._matches(pattern):
+            self._fs.delete(status.getPath(), False)
+
     def _create_by_link(self, draft: str, name: str, text: str) -> bool:
         # On a mounted disk a rename replaces its target, whereas a link refuses to.
         os.makedirs(self._mounted_path, exist_ok=True)

@@ -1,38 +1,42 @@
 """Finding out how other producers' Parquet files store the contract's columns.
 
 One Spark scan has one type per column, and schema merging fails where files disagree. Grouping
-the files by their stored types lets each group be read as it is and cast afterwards.
+the files by their stored types lets each group be read as it is and cast afterwards. Tasks read
+each footer once; what they find is kept in the shared folder for later reads.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+import json
+from collections.abc import Iterator, Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tarnhouse.session import small_frame
+from tarnhouse.storage.files import Folder, glob_literal, unique_name
+from tarnhouse.storage.layout import scan_partitioned
 
 # Stands for timestamps in nanoseconds, as pandas writes them. Spark reads those only as integers.
 NANOSECONDS = "nanoseconds"
-_FILES_PER_TASK = 64
+NO_DRIFT = "{}"
+_FILE = ["uri", "file_bytes", "modified_at"]
+_SCHEMA = "uri string, file_bytes bigint, modified_at bigint, drift string"
 
-Drift = tuple[tuple[str, str], ...]
 
+def with_known_drift(files: DataFrame, memory: Folder) -> DataFrame:
+    """Add `drift`: as JSON, the columns stored in an unexpected type. Null if not yet known."""
+    if not memory.has_match("*"):
+        return files.selectExpr("*", "string(null) as drift")
+    known = scan_partitioned(files.sparkSession, memory.path, [glob_literal(memory.path)], _SCHEMA)
+    return files.join(known, _FILE, "left")
 
-def group_by_drift(
-    spark: SparkSession, uris: Sequence[str], expected: Mapping[str, str]
-) -> dict[Drift, list[str]]:
-    """Group files by the columns they store in an unexpected type, as pairs of name and type.
 
-    Tasks read the footers, and nothing else. Order, absent and extra columns are no drift, since
-    a scan matches columns by name.
-    """
+def learn_drift(files: DataFrame, expected: Mapping[str, str], memory: Folder) -> None:
+    """Read the files' footers. Order, absent and extra columns are no drift: scans match names."""
     expected = dict(expected)
 
     def spark_type(stored: pa.DataType) -> str:
@@ -42,24 +46,17 @@ def group_by_drift(
             return "decimal(20,0)" if stored.bit_width == 64 else "bigint"
         return from_arrow_type(stored, prefer_timestamp_ntz=True).simpleString()
 
-    def drift_of(uri: str) -> list[list[str]]:
+    def drift_of(uri: str) -> str:
         file_system, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@"))
         with pq.ParquetFile(path, filesystem=file_system, coerce_int96_timestamp_unit="us") as file:
             stored = {field.name.lower(): field.type for field in file.schema_arrow}
         found = {name: spark_type(stored[name]) for name in expected if name in stored}
-        return [[name, kind] for name, kind in found.items() if kind != expected[name]]
+        return json.dumps({name: kind for name, kind in found.items() if kind != expected[name]})
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            drift = [drift_of(uri) for uri in batch["uri"].to_pylist()]
-            yield batch.append_column("drift", pa.array(drift, pa.list_(pa.list_(pa.string()))))
+            drift = pa.array(map(drift_of, batch["uri"].to_pylist()), pa.string())
+            yield batch.append_column("drift", drift)
 
-    groups: dict[Drift, list[str]] = defaultdict(list)
-    if uris:
-        tasks = min(-(-len(uris) // _FILES_PER_TASK), 4 * spark.sparkContext.defaultParallelism)
-        files = small_frame(spark, [(uri,) for uri in uris], "uri string").repartition(tasks)
-        for uri, drift in files.mapInArrow(
-            describe, "uri string, drift array<array<string>>"
-        ).collect():
-            groups[tuple(map(tuple, drift))].append(uri)
-    return groups
+    spread = files.select(*_FILE).repartition(files.sparkSession.sparkContext.defaultParallelism)
+    spread.mapInArrow(describe, _SCHEMA).write.parquet(f"{memory.path}/survey=s{unique_name()}")

@@ -39,8 +39,8 @@ class Journal:
             self._known[number] = json.loads(self._folder.read_text(_file_name(number)))
         return self._known[number]
 
-    def entries(self) -> list[dict]:
-        return [self.entry(number + 1) for number in range(self.length())]
+    def entries(self, after: int = 0) -> list[dict]:
+        return [self.entry(number + 1) for number in range(after, self.length())]
 
     def latest(self) -> dict | None:
         length = self.length()

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.storage.catalog import create_namespace
+from tarnhouse.functions.columns import all_of
+from tarnhouse.operators.joins import join_null_safe
+from tarnhouse.storage.catalog import create_namespace, identifier, table_location
+from tarnhouse.storage.changes import CHANGE_COLUMNS
 from tarnhouse.storage.shared import materialize_measured
 from tarnhouse.storage.tables import Table, Version
 
@@ -25,14 +28,43 @@ class ManagedTable(Table):
             return rows
         return rows.where(_holds(version.partition_column, partitions))
 
-    def replace(self, rows: DataFrame, *, expected_rows: int | None = None) -> Version:
+    def replace(
+        self, rows: DataFrame, *, expected_rows: int | None = None, properties: Mapping | None = None
+    ) -> Version:
         base = self.current()
         if expected_rows is not None:
             rows, row_count = materialize_measured(rows)
             self._verify(row_count, expected_rows)
         create_namespace(self.spark, self.name)
         rows.writeTo(self.name.qualified).using(self.table_format).createOrReplace()
-        return self._commit(base, rows, self._count(), None)
+        return self._commit(base, rows, self._count(), properties)
+
+    def upsert(
+        self,
+        entering: DataFrame,
+        key: Sequence[str],
+        leaving: DataFrame | None = None,
+        properties: Mapping | None = None,
+    ) -> Version:
+        """One `MERGE INTO`. The changes are stored too, for the tables downstream."""
+        base = self.current()
+        if base is None:
+            return self.replace(entering, properties=properties)
+        if changes := self._write_changes(entering, leaving, base):
+            rows = self._scan(changes, f"{base.struct.toDDL()}, {CHANGE_COLUMNS}")
+            leaves = F.col("_leaves")
+            gone = join_null_safe(rows.where(leaves), rows.where(~leaves).select(*key), key, "anti")
+            source = rows.where(~leaves).union(gone.dropDuplicates(list(key))).alias("change")
+            values = {name: F.col(identifier("change", name)) for name in entering.columns}
+            matches = (F.col(identifier(self.name.table, k)).eqNullSafe(values[k]) for k in key)
+            merge = source.mergeInto(self.name.qualified, all_of(matches))
+            merge = merge.whenMatched(leaves).delete().whenMatched().update(values)
+            merge.whenNotMatched(~leaves).insert(values).merge()
+        layout = {"key": list(key), "changes": changes}
+        return self._commit(base, entering, self._count(), properties, **layout)
+
+    def location(self, version: Version) -> str:
+        return table_location(self.spark, self.name)
 
     def replace_partitions(
         self,

@@ -3,6 +3,7 @@
 Any producer may drop files into it. Those written here carry the id of their write in their name
 and count only once the zone's journal notes that write. The same note retires the files that the
 write replaces, so a reader sees the old rows or the new ones, never both and never neither.
+Which files count is decided inside each plan, by their names.
 
 A retired file is removed at once only if this very `RawZone` object wrote it. Files of earlier
 runs and of other producers are never deleted; `retired_files` lists them for the store's own
@@ -11,32 +12,34 @@ retention rules.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Iterable
+import json
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from hashlib import sha256
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.contract import FEED, FOLDER, RAW_COLUMNS, RAW_SCHEMA, RAW_TYPES, conform
+from tarnhouse.functions.columns import all_of
 from tarnhouse.functions.keys import or_empty
 from tarnhouse.functions.numeric import whole_quotient
 from tarnhouse.functions.temporal import from_epoch_micros
 from tarnhouse.session import small_frame
 from tarnhouse.storage.files import Folder, glob_literal, unique_name
-from tarnhouse.storage.footers import NANOSECONDS, Drift, group_by_drift
+from tarnhouse.storage.footers import NANOSECONDS, NO_DRIFT, learn_drift, with_known_drift
 from tarnhouse.storage.journal import Journal
 from tarnhouse.storage.layout import balanced, partition_folder, scan_partitioned, write_partitioned
+from tarnhouse.storage.shared import materialize, shared_folder
 from tarnhouse.storage.tables import RowCountError
 
 # Stored beside the contract's columns, so that a batch can be replaced even after compaction.
 BATCH_COLUMN = "landing_batch"
 
 _STORED_TYPES = {name: kind for name, kind in RAW_TYPES.items() if name not in FOLDER}
-_WRITE_ID = re.compile(r"/(tarn[0-9a-f]{16})-[^/]*$")
 
 
 class NoRawFilesError(FileNotFoundError):
@@ -45,28 +48,10 @@ class NoRawFilesError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Listing:
-    """The files that counted in some part of the zone at one moment."""
+    """Some files that counted at one moment: their folder columns, `file` and `file_bytes`."""
 
     journal_length: int
-    # The URI of each file, by its path below the root.
-    files: dict[str, str]
-    # The batches that each write holds rows of.
-    batches: dict[str, list[str]]
-    # A scan of exactly these files, where listing them has already produced one.
-    scan: DataFrame | None = None
-
-    def only(self, paths: Iterable[str]) -> Listing:
-        files = {path: self.files[path] for path in paths}
-        return self if files == self.files else Listing(self.journal_length, files, self.batches)
-
-    def holding(self, batch: str) -> Listing:
-        return self.only(
-            path for path in self.files if batch in self.batches.get(_write_of(path), ())
-        )
-
-    def batch_names(self) -> set[str]:
-        writes = set(map(_write_of, self.files))
-        return {name for write in writes for name in self.batches.get(write, ())}
+    files: DataFrame
 
 
 def scope(
@@ -91,6 +76,13 @@ class RawZone:
         self._root = Folder(spark, root)
         self._journal = Journal(self._root / "_journal")
         self._own_writes: set[str] = set()
+        # What the notes read so far say: the batches in each write that counts, all batch names,
+        # and the writes that came with a list of retired files.
+        self._notes_read = 0
+        self._writes: dict[str, list[str]] = {}
+        self._batches: set[str] = set()
+        self._rewrites: set[str] = set()
+        self._retiring: list[str] = []
 
     @property
     def path(self) -> str:
@@ -98,14 +90,18 @@ class RawZone:
 
     def read(self, pattern: str = WHOLE_ZONE, *, allow_empty: bool = False) -> DataFrame:
         """The records in the folders or files that match a pattern below the root."""
-        listing = self.list(pattern)
-        if not listing.files and not allow_empty:
+        notes = self._follow_journal()
+        records = self._records([pattern]) if self._root.has_match(pattern) else None
+        if any(note["retired"] or note.get("replaces") for note in self._journal.entries(notes)):
+            # Files were replaced meanwhile, and the old ones may be gone already.
+            return self.read(pattern, allow_empty=allow_empty)
+        if records is None and not allow_empty:
             raise NoRawFilesError(f"No Raw file matches {self.path}/{pattern}")
-        return self.scan(listing).select(*RAW_COLUMNS)
+        return (self._no_records() if records is None else records).select(*RAW_COLUMNS)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were published under a name."""
-        rows = self.scan(self.list().holding(batch))
+        rows = self._records_of(self._writes_with(batch))
         return rows.where(F.col(BATCH_COLUMN) == batch).select(*RAW_COLUMNS)
 
     def publish(self, rows: DataFrame, batch: str) -> int:
@@ -113,21 +109,20 @@ class RawZone:
 
         Publishing a name again replaces that batch's rows, wherever they lie, and no others.
         """
-        notes = self._journal.entries()
-        is_new = not any(batch in note["batches"] for note in notes)
-        replaced = Listing(len(notes), {}, {}) if is_new else self.list().holding(batch)
-        mixed = {note["write"] for note in notes if note["is_rewrite"]}
-        shared = replaced.only(path for path in replaced.files if _write_of(path) in mixed)
-
+        replaced = self._writes_with(batch)
+        notes, mixed = self._notes_read, self._rewrites.intersection(replaced)
         rows = _with_folders(conform(rows, F.lit(batch).alias(BATCH_COLUMN)))
         in_batch = F.col(BATCH_COLUMN).eqNullSafe(batch)
-        if shared.files:
-            rows = rows.unionByName(self.scan(shared).where(~in_batch).select(rows.columns))
+        if mixed:
+            rows = rows.unionByName(self._records_of(mixed).where(~in_batch).select(rows.columns))
         landed = Observation()
         write = self._write(
             balanced(rows, FOLDER).observe(landed, F.count_if(in_batch).alias("rows"))
         )
-        self._commit(write, replaced, {batch} | shared.batch_names(), is_rewrite=bool(shared.files))
+        batches = {batch}.union(*(self._writes[old] for old in mixed))
+        self._commit(write, batches, notes, is_rewrite=bool(mixed), replaces=replaced)
+        for old in self._own_writes.intersection(replaced):
+            self._root.discard_own_matches(f"{WHOLE_ZONE}/{old}-*")
         return landed.get["rows"]
 
     def append(self, rows: DataFrame) -> int:
@@ -135,7 +130,22 @@ class RawZone:
         return self.publish(rows, f"append-{unique_name()}")
 
     def has_batch(self, batch: str) -> bool:
-        return any(batch in note["batches"] for note in self._journal.entries())
+        self._follow_journal()
+        return batch in self._batches
+
+    def list(self, pattern: str = WHOLE_ZONE) -> Listing:
+        notes = self._follow_journal()
+        files = self._files([pattern] if self._root.has_match(pattern) else [])
+        return Listing(notes, materialize(self._counting(files)))
+
+    def scan(self, listing: Listing) -> DataFrame:
+        """The listed files' records, with their batch and `file`. No larger file is opened."""
+        largest = dict(listing.files.groupBy(_folder()).max("file_bytes").collect())
+        if not largest:
+            return self._no_records()
+        is_small = F.col("_metadata.file_size") <= max(largest.values())
+        records = self._records(_patterns(largest), is_small)
+        return records.join(listing.files.select("file"), "file", "semi")
 
     def rewrite(self, old: Listing, rows: DataFrame) -> None:
         """Replace files by rows derived from their `scan`, written in the tasks that hold them.
@@ -143,87 +153,142 @@ class RawZone:
         The new files take over only if each folder has as many rows in them as in the old ones.
         """
         write = self._write(rows.select(*RAW_COLUMNS, BATCH_COLUMN))
-        folders = {path.rpartition("/")[0] for path in old.files}
-        both = self._read_as((), map(glob_literal, folders))
-        is_new = F.col("_metadata.file_name").startswith(write)
+        folders, writes = old.files.agg(F.collect_set(_folder()), F.collect_set(_write_id())).first()
+        new = self._read_as({}, _patterns(folders), _write_id() == write)
         before = self.scan(old).select(*FOLDER, F.lit(-1).alias("rows"))
-        after = _with_empty_names(both.where(is_new)).select(*FOLDER, F.lit(1).alias("rows"))
+        after = new.select(*FOLDER, F.lit(1).alias("rows"))
         balance = before.union(after).groupBy(*FOLDER).agg(F.sum("rows").alias("surplus"))
         wrong = balance.where(F.col("surplus") != 0).first()
         if wrong:
             raise RowCountError(f"The rewrite would change a folder's row count: {wrong.asDict()}")
-        self._commit(write, old, old.batch_names(), is_rewrite=True)
-
-    def list(self, pattern: str = WHOLE_ZONE) -> Listing:
-        notes = self._journal.entries()
-        batches = {note["write"]: note["batches"] for note in notes}
-        retired = {path for note in notes for path in note["retired"]}
-        scan, found = self._find(pattern)
-        if any(note["retired"] for note in self._journal.entries()[len(notes) :]):
-            # Files were replaced meanwhile, and the old ones may be gone already.
-            return self.list(pattern)
-        files = {
-            path: uri
-            for path, uri in found.items()
-            if path not in retired and (_write_of(path) is None or _write_of(path) in batches)
+        old.files.select("file").write.parquet(f"{self.path}/_journal/retired-{write}")
+        batches = {name for other in writes for name in self._writes.get(other, ())}
+        self._commit(write, batches, old.journal_length, is_rewrite=True, retired=True)
+        own_files = old.files.where(_write_id().isin(self._own_writes)).select("file")
+        for (file,) in own_files.toLocalIterator():
+            self._root.discard_own(unquote(file))
+
+    def retired_files(self) -> Iterator[str]:
+        """Files that were replaced or whose write never finished. Ask while nothing is writing."""
+        self._follow_journal()
+        files = self._files([WHOLE_ZONE] if self._root.has_match(WHOLE_ZONE) else []).select("file")
+        for (file,) in files.subtract(self._counting(files)).toLocalIterator():
+            yield f"{self.path}/{unquote(file)}"
+
+    def _follow_journal(self) -> int:
+        """Take in the notes that are new since the last call, and return the number of all."""
+        for note in self._journal.entries(self._notes_read):
+            write, self._notes_read = note["write"], note["sequence_no"]
+            for old in note.get("replaces", ()):
+                self._writes.pop(old, None)
+            self._writes[write] = note["batches"]
+            self._batches.update(note["batches"])
+            if note["is_rewrite"]:
+                self._rewrites.add(write)
+            if note["retired"]:
+                self._retiring.append(write)
+        return self._notes_read
+
+    def _writes_with(self, batch: str) -> Sequence[str]:
+        known = self._writes if self.has_batch(batch) else {}
+        return [write for write, batches in known.items() if batch in batches]
+
+    def _counting(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `file` is another producer's or of a noted write, and isn't retired."""
+        rows = rows.where(_write_id().isin("", *self._writes))
+        lists = [glob_literal(f"{self.path}/_journal/retired-{write}") for write in self._retiring]
+        if not lists:
+            return rows
+        return rows.join(self.spark.read.schema("file string").parquet(*lists), "file", "anti")
+
+    def _records(self, patterns: Sequence[str], *conditions: Column) -> DataFrame | None:
+        """The counting records, read in one scan for each set of stored types. None if no file is."""
+        layouts = self._layouts(patterns)
+        if not layouts:
+            return None
+        drifted = {
+            layout.drift: F.col("file").isin(layout.files)
+            | (_write_id() == "") & _folder().isin(layout.folders)
+            for layout in layouts
+            if layout.drift != NO_DRIFT
         }
-        return Listing(len(notes), files, batches, scan if len(files) == len(found) else None)
+        chosen = drifted | {NO_DRIFT: all_of([F.lit(True), *(~is_it for is_it in drifted.values())])}
+        scans = (
+            self._read_as(json.loads(drift), patterns, all_of([is_it, *conditions]))
+            for drift, is_it in chosen.items()
+        )
+        return self._counting(reduce(DataFrame.union, scans))
+
+    def _layouts(self, patterns: Sequence[str]) -> Sequence[Row]:
+        """Each `drift` with the `folders` whose foreign files all have it, and its other `files`."""
+        files = self._counting(self._files(patterns))
+        foreign_files, all_files = files.agg(F.count_if(_write_id() == ""), F.count("*")).first()
+        if not foreign_files:
+            return [Row(drift=NO_DRIFT)] if all_files else []
+        zone = sha256(self.path.encode()).hexdigest()[:16]
+        memory = Folder(self.spark, f"{shared_folder(self.spark)}/footers-{zone}")
+        while True:
+            foreign = with_known_drift(files.where(_write_id() == ""), memory)
+            drifts = [drift for (drift,) in foreign.select("drift").distinct().collect()]
+            if None not in drifts:
+                break
+            learn_drift(foreign.where("drift is null"), _STORED_TYPES, memory)
+        if drifts == [NO_DRIFT]:
+            return [Row(drift=NO_DRIFT)]
+        foreign = foreign.select("file", "drift", _folder().alias("folder"))
+        uniform = foreign.groupBy("folder").agg((F.min("drift") == F.max("drift")).alias("whole"))
+        return (
+            foreign.where(F.col("drift") != NO_DRIFT)
+            .join(uniform, "folder")
+            .groupBy("drift")
+            .agg(
+                F.collect_set(F.when(F.col("whole"), F.col("folder"))).alias("folders"),
+                F.collect_set(F.when(~F.col("whole"), F.col("file"))).alias("files"),
+            )
+            .collect()
+        )
 
-    def scan(self, listing: Listing) -> DataFrame:
-        """The listed files' records, with their batch and their `file_uri`."""
-        if not listing.files:
-            extras = f"{BATCH_COLUMN} string, file_uri string"
-            return small_frame(self.spark, [], f"{RAW_SCHEMA}, {extras}")
-        foreign = [uri for path, uri in listing.files.items() if not _write_of(path)]
-        groups = group_by_drift(self.spark, foreign, _STORED_TYPES)
-        groups[()] += [uri for path, uri in listing.files.items() if _write_of(path)]
-        if listing.scan is not None and len(groups) == 1:
-            scans = [listing.scan]
-        else:
-            scans = [
-                self._read_as(drift, (glob_literal(path_below_root(uri)) for uri in uris))
-                for drift, uris in groups.items()
-                if uris
-            ]
-        records = (conform(scan, BATCH_COLUMN, _file_uri()) for scan in scans)
-        return _with_empty_names(reduce(DataFrame.union, records))
-
-    def file_sizes(self, listing: Listing) -> DataFrame:
-        """Each listed file's folder, `file_uri` and `file_bytes`. No file is opened."""
+    def _records_of(self, writes: Collection[str]) -> DataFrame:
+        if not writes or not self._root.has_match(WHOLE_ZONE):
+            return self._no_records()
+        return self._counting(self._read_as({}, [WHOLE_ZONE], _write_id().isin(*writes)))
+
+    def _no_records(self) -> DataFrame:
+        return small_frame(self.spark, [], f"{RAW_SCHEMA}, {BATCH_COLUMN} string, file string")
+
+    def _files(self, patterns: Sequence[str]) -> DataFrame:
+        """One row for each file, counting or not. None is opened."""
         folder = ", ".join(f"{name} {RAW_TYPES[name]}" for name in FOLDER)
-        if not listing.files:
-            return small_frame(self.spark, [], f"{folder}, file_uri string, file_bytes bigint")
+        if not patterns:
+            return small_frame(self.spark, [], f"{folder}, file string, file_bytes bigint")
         schema = f"path string, modificationTime timestamp, length bigint, content binary, {folder}"
-        files = self._scan(map(glob_literal, listing.files), schema, "binaryFile")
-        size = F.col("length").alias("file_bytes")
-        return _with_empty_names(files.select(*FOLDER, _file_uri(), size))
-
-    def retired_files(self) -> list[str]:
-        """Files that were replaced or whose write never finished. Ask while nothing is writing."""
-        found = self._find(WHOLE_ZONE)[1]
-        return [f"{self.path}/{path}" for path in sorted(found.keys() - self.list().files.keys())]
-
-    def _find(self, pattern: str) -> tuple[DataFrame | None, dict[str, str]]:
-        if not self._root.has_match(pattern):
-            return None, {}
-        scan = self._read_as((), [pattern])
-        return scan, {path_below_root(uri): uri for uri in scan.inputFiles()}
-
-    def _read_as(self, drift: Drift, patterns: Iterable[str]) -> DataFrame:
-        in_nanos = [name for name, kind in drift if kind == NANOSECONDS]
-        types = (
-            RAW_TYPES | {BATCH_COLUMN: "string"} | dict(drift) | dict.fromkeys(in_nanos, "bigint")
+        files = self._scan(patterns, schema, "binaryFile").selectExpr(
+            *FOLDER,
+            "file",
+            "length as file_bytes",
+            "_metadata.file_path as uri",
+            "unix_millis(modificationTime) as modified_at",
         )
+        # Spark would size the tasks by the files' bytes.
+        return _with_empty_names(files).coalesce(self.spark.sparkContext.defaultParallelism)
+
+    def _read_as(self, drift: Mapping[str, str], patterns: Sequence[str], chosen: Column) -> DataFrame:
+        """The records of the `chosen` files. Spark applies such a condition before opening any."""
+        in_nanos = [name for name, kind in drift.items() if kind == NANOSECONDS]
+        types = RAW_TYPES | {BATCH_COLUMN: "string", **drift} | dict.fromkeys(in_nanos, "bigint")
         schema = ", ".join(f"{name} {kind}" for name, kind in types.items() if kind != "void")
-        return self._scan(patterns, schema, "parquet").withColumns(
-            {name: from_epoch_micros(whole_quotient(F.col(name), F.lit(1000))) for name in in_nanos}
-        )
+        times = {n: from_epoch_micros(whole_quotient(F.col(n), F.lit(1000))) for n in in_nanos}
+        rows = self._scan(patterns, schema, "parquet").where(chosen).withColumns(times)
+        return _with_empty_names(conform(rows, BATCH_COLUMN, "file"))
 
     def _scan(self, patterns: Iterable[str], schema: str, reader: str) -> DataFrame:
+        """Adds `file`: the path below the root, percent-encoded as in a URI."""
         paths = [f"{glob_literal(self.path)}/{pattern}" for pattern in patterns]
-        return scan_partitioned(
+        rows = scan_partitioned(
             self.spark, self.path, paths, schema, reader, pathGlobFilter="*.parquet"
         )
+        file = F.substring_index("_metadata.file_path", "/", -len(FOLDER) - 1)
+        return rows.select("*", "_metadata", file.alias("file"))
 
     def _write(self, rows: DataFrame) -> str:
         write = f"tarn{unique_name()}"
@@ -231,30 +296,22 @@ class RawZone:
         write_partitioned(rows, self.path, FOLDER, **{"mapreduce.output.basename": write})
         return write
 
-    def _commit(self, write: str, old: Listing, batches: Collection[str], is_rewrite: bool) -> None:
-        note = {
-            "write": write,
-            "batches": sorted(batches),
-            "is_rewrite": is_rewrite,
-            "retired": sorted(old.files),
-        }
-        self._journal.append(note, after=old.journal_length)
-        for path in old.files:
-            if _write_of(path) in self._own_writes:
-                self._root.discard_own(path)
+    def _commit(self, write: str, batches: Collection[str], after: int, **effects) -> None:
+        note = {"write": write, "batches": sorted(batches), "retired": False, **effects}
+        self._journal.append(note, after)
 
 
-def path_below_root(uri: str) -> str:
-    return unquote("/".join(uri.split("/")[-len(FOLDER) - 1 :]))
+def _write_id() -> Column:
+    """The write that made a `file`; empty for another producer's."""
+    return F.regexp_extract("file", r"/(tarn[0-9a-f]{16})-[^/]*$", 1)
 
 
-def _file_uri() -> Column:
-    return F.col("_metadata.file_path").alias("file_uri")
+def _folder() -> Column:
+    return F.substring_index("file", "/", len(FOLDER))
 
 
-def _write_of(path: str) -> str | None:
-    match = _WRITE_ID.search(path)
-    return match[1] if match else None
+def _patterns(folders: Iterable[str]) -> list[str]:
+    return [glob_literal(unquote(folder)) for folder in folders]
 
 
 def _with_folders(rows: DataFrame) -> DataFrame:

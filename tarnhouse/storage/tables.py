@@ -7,8 +7,9 @@ the table's name in the catalog. Earlier publishes stay readable until their fil
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+import threading
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -17,11 +18,18 @@ from pyspark.sql.types import StringType, StructType
 
 from tarnhouse.functions.keys import or_empty
 from tarnhouse.session import small_frame
-from tarnhouse.storage.catalog import TableName, create_namespace, register_external
+from tarnhouse.storage import catalog
+from tarnhouse.storage.catalog import TableName
+from tarnhouse.storage.changes import CHANGE_COLUMNS, change_rows, with_changes_sql
 from tarnhouse.storage.files import Folder, glob_literal, unique_name
 from tarnhouse.storage.journal import Journal
 from tarnhouse.storage.layout import balanced, partition_folder, scan_partitioned, write_partitioned
 
+# Pending changes are folded into new files once they are this share of the stored rows, which
+# keeps the rows written in all within a small multiple of the rows changed.
+_FOLD_SHARE = 0.5
+_MAX_PENDING_FOLDERS = 16
+
 
 class TableNotPublishedError(LookupError):
     pass
@@ -44,6 +52,14 @@ class Version:
     partition_column: str | None = None
     # The rows in each folder of this version, by path below the table's data folder.
     folders: dict[str, int] = field(default_factory=dict)
+    # For an upsert: its key, the folder of its own changes, and those of all not yet folded in.
+    key: list[str] | None = None
+    changes: dict[str, int] = field(default_factory=dict)
+    pending: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
 
 class Table:
@@ -58,33 +74,44 @@ class Table:
         self._data_path = f"{layer_folder.path}/{name.table}/data"
         self._journal = Journal(layer_folder / f"{name.table}/journal")
         self._attached_no = 0
+        self._attaching = threading.Lock()
 
     def current(self) -> Version | None:
         entry = self._journal.latest()
         return Version(**entry) if entry else None
 
-    def versions(self) -> list[Version]:
-        return [Version(**entry) for entry in self._journal.entries()]
+    def versions(self, after: int = 0) -> list[Version]:
+        return [Version(**entry) for entry in self._journal.entries(after)]
 
     def has_applied(self, batch: str) -> bool:
-        """Whether a publish was made with this `batch` property."""
-        return any(version.properties.get("batch") == batch for version in self.versions())
+        """Whether the latest publish has this `batch` property. Only the last batch is replayed."""
+        version = self.current()
+        return version is not None and version.properties.get("batch") == batch
 
     def read(self) -> DataFrame:
         """The current rows, by qualified name. A catalog that lost the name learns it again."""
         version = self._published()
         self._attach(version)
+        if version.pending:
+            # The same rows as the catalog's view, without inferring the schema of its files.
+            return self.read_version(version)
         return _as_published(self.spark.table(self.name.qualified), version)
 
     def read_version(self, version: Version, partitions: Collection | None = None) -> DataFrame:
         """The rows of any publish, optionally only those with the given partition values."""
-        schema = StructType.fromJson(version.schema)
         folders = version.folders if partitions is None else _folders_of(version, partitions)
-        paths = [glob_literal(f"{self._data_path}/{folder}") for folder in folders]
-        if not paths:
-            return small_frame(self.spark, [], schema.toDDL())
-        rows = scan_partitioned(self.spark, self._data_path, paths, schema, version.table_format)
-        return _as_published(rows, version)
+        rows = _as_published(self._scan(folders, version.struct, version.table_format), version)
+        if not version.pending:
+            return rows
+        statement = with_changes_sql("{stored}", "{changes}", rows.columns, version.key)
+        changes = self._scan(version.pending, f"{version.struct.toDDL()}, {CHANGE_COLUMNS}")
+        return self.spark.sql(statement, stored=rows, changes=changes)
+
+    def read_changes(self, upserts: Sequence[Version]) -> DataFrame:
+        """The rows that entered or left the table in some upserts."""
+        schema = upserts[-1].struct
+        folders = [folder for version in upserts for folder in version.changes]
+        return self._scan(folders, schema).select(*schema.names)
 
     def read_as_of(self, time: datetime) -> DataFrame:
         """The rows that were current at a UTC time."""
@@ -93,16 +120,42 @@ class Table:
             raise TableNotPublishedError(f"{self.name.qualified} was not yet published at {time}")
         return self.read_version(earlier[-1])
 
-    def replace(self, rows: DataFrame, *, expected_rows: int | None = None) -> Version:
+    def replace(
+        self, rows: DataFrame, *, expected_rows: int | None = None, properties: Mapping | None = None
+    ) -> Version:
         """Full refresh: afterwards the table has these rows and columns, and no others."""
         base = self.current()
-        folder = _new_folder()
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.save(f"{self._data_path}/{folder}", self.table_format)
-        row_count = written.get["rows"]
-        self._verify(row_count, expected_rows)
-        return self._commit(base, rows, row_count, None, folders={folder: row_count})
+        folders = self._write(rows, self.table_format)
+        self._verify(row_count := sum(folders.values()), expected_rows)
+        return self._commit(base, rows, row_count, properties, folders=folders)
+
+    def upsert(
+        self,
+        entering: DataFrame,
+        key: Sequence[str],
+        leaving: DataFrame | None = None,
+        properties: Mapping | None = None,
+    ) -> Version:
+        """Let the `entering` rows replace all rows with their keys or with those of `leaving`.
+
+        Only the changes are written. Until they are folded in, the table's name is a view.
+        """
+        base = self.current()
+        if base is None:
+            return self.replace(entering, properties=properties)
+        changes = self._write_changes(entering, leaving, base)
+        layout = {"folders": base.folders, "pending": base.pending | changes, "key": list(key)}
+        if len(layout["pending"]) > _MAX_PENDING_FOLDERS:
+            together = self._scan(layout["pending"], f"{base.struct.toDDL()}, {CHANGE_COLUMNS}")
+            layout["pending"] = self._write(together.drop("publish").hint("rebalance"))
+        rows = self.read_version(replace(base, **layout)).select(entering.columns)
+        is_due = sum(layout["pending"].values()) > _FOLD_SHARE * sum(base.folders.values())
+        if is_due or base.partition_column:
+            layout |= {"folders": self._write(rows, self.table_format), "pending": {}}
+            row_count = sum(layout["folders"].values())
+        else:
+            row_count = rows.count() if changes else base.row_count
+        return self._commit(base, rows, row_count, properties, changes=changes, **layout)
 
     def replace_partitions(
         self,
@@ -149,10 +202,44 @@ class Table:
         if keep_versions < 1:
             raise ValueError("The current version cannot expire")
         versions = self.versions()
-        needed = {folder for version in versions[-keep_versions:] for folder in version.folders}
-        known = {folder for version in versions for folder in version.folders}
+        known, needed = (
+            {folder for v in some for folder in v.folders | v.changes | v.pending}
+            for some in (versions, versions[-keep_versions:])
+        )
         return [f"{self._data_path}/{folder}" for folder in sorted(known - needed)]
 
+    def has_changes_of(self, upserts: Sequence[Version]) -> bool:
+        """Whether all these publishes were upserts, and their changes have not expired."""
+        data = Folder(self.spark, self._data_path)
+        return all(version.key and all(map(data.has, version.changes)) for version in upserts)
+
+    def location(self, version: Version) -> str:
+        if version.partition_column or version.pending:
+            return self._data_path
+        return f"{self._data_path}/{next(iter(version.folders))}"
+
+    def _scan(
+        self, folders: Collection[str], schema: StructType | str, file_format: str = "parquet"
+    ) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], schema.toDDL())
+        paths = [glob_literal(f"{self._data_path}/{folder}") for folder in folders]
+        return scan_partitioned(self.spark, self._data_path, paths, schema, file_format)
+
+    def _write(self, rows: DataFrame, file_format: str = "parquet") -> dict[str, int]:
+        folder, written = _new_folder(), Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.save(f"{self._data_path}/{folder}", file_format)
+        return {folder: written.get["rows"]}
+
+    def _write_changes(
+        self, entering: DataFrame, leaving: DataFrame | None, base: Version
+    ) -> dict[str, int]:
+        written = self._write(change_rows(entering, leaving, base.sequence_no + 1).hint("rebalance"))
+        if not sum(written.values()):
+            Folder(self.spark, self._data_path).discard_own(written.popitem()[0])
+        return written
+
     def _write_partitions(self, rows: DataFrame, column: str) -> dict[str, int]:
         folder = _new_folder()
         path = f"{self._data_path}/{folder}"
@@ -187,25 +274,53 @@ class Table:
         return version
 
     def _attach(self, version: Version) -> None:
-        if self._attached_no == version.sequence_no:
+        with self._attaching:
+            if self._attached_no != version.sequence_no:
+                self._register(version)
+                self._attached_no = version.sequence_no
+
+    def _register(self, version: Version) -> None:
+        """Change only what differs from the publish that the catalog's entry was made for."""
+        stamp = catalog.stamp_of(self.spark, self.name)
+        if stamp == self._stamp(version):
+            # Another session may have made the entry, and this one may remember older files.
+            self.spark.catalog.refreshTable(self.name.qualified)
+            return
+        catalog.create_namespace(self.spark, self.name, self._namespace_path)
+        if version.pending:
+            catalog.register_view(self.spark, self.name, self._view(version), self._stamp(version))
             return
-        create_namespace(self.spark, self.name, self._namespace_path)
-        partitions = [f"{self._data_path}/{folder}" for folder in version.folders]
-        register_external(
+        number = int(stamp.partition(" ")[0]) if stamp else 0
+        known = Version(**self._journal.entry(number)) if 0 < number < version.sequence_no else None
+        catalog.register_external(
             self.spark,
             self.name,
-            StructType.fromJson(version.schema),
+            self._entry(version),
+            self._entry(known) if known and stamp == self._stamp(known) and not known.pending else None,
+        )
+
+    def _stamp(self, version: Version) -> str:
+        return f"{version.sequence_no} {version.written_at} {self._data_path}"
+
+    def _entry(self, version: Version) -> catalog.Entry:
+        partitions = version.folders if version.partition_column else ()
+        return catalog.Entry(
+            version.struct,
             version.table_format,
-            self._location(version),
             version.partition_column,
-            partitions if version.partition_column else [],
+            self.location(version),
+            [f"{self._data_path}/{folder}" for folder in partitions],
+            self._stamp(version),
         )
-        self._attached_no = version.sequence_no
 
-    def _location(self, version: Version) -> str:
-        if version.partition_column:
-            return self._data_path
-        return f"{self._data_path}/{next(iter(version.folders))}"
+    def _view(self, version: Version) -> str:
+        def files(folders: Collection[str], file_format: str) -> str:
+            paths = (glob_literal(f"{self._data_path}/{folder}") for folder in folders)
+            scans = (f"SELECT * FROM {catalog.identifier(file_format, path)}" for path in paths)
+            return f"({' UNION ALL '.join(scans)})"
+
+        stored, changes = files(version.folders, version.table_format), files(version.pending, "parquet")
+        return with_changes_sql(stored, changes, version.struct.names, version.key)
 
     def _published(self) -> Version:
         version = self.current()
@@ -238,8 +353,7 @@ def _stored_schema(rows: DataFrame) -> dict:
 
 def _as_published(rows: DataFrame, version: Version) -> DataFrame:
     """Undo what partitioning does: it moves the column last and reads empty text as null."""
-    schema = StructType.fromJson(version.schema)
-    column = version.partition_column
+    schema, column = version.struct, version.partition_column
     if column and schema[column].dataType == StringType():
         rows = rows.withColumn(column, or_empty(column))
     return rows if rows.columns == schema.names else rows.select(*schema.names)

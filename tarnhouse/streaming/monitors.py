@@ -8,23 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.contract import FEED, REQUIRED_COLUMNS, WEATHER
 from tarnhouse.functions.columns import any_null
-from tarnhouse.functions.keys import bucket_of
 from tarnhouse.functions.numeric import is_finite
-from tarnhouse.functions.temporal import HOUR, day_of, from_epoch_micros, micros_between, time_slot
+from tarnhouse.functions.temporal import HOUR, from_epoch_micros, micros_between, time_slot
 from tarnhouse.jobs import job
 from tarnhouse.lakehouse import MARTS, METADATA, Lakehouse
 from tarnhouse.models.typed import REVISION_ORDER
-from tarnhouse.operators.sessions import event_spans, merge_spans
+from tarnhouse.operators.sessions import event_spans, merge_spans, spans_in_reach
 from tarnhouse.session import scoped_setting
 from tarnhouse.sources.inputs import load, load_raw
 from tarnhouse.sources.quake_bulletins import is_deleted
-from tarnhouse.streaming.runner import (
-    partition_sink,
-    replay,
-    start_aggregation,
-    start_stream,
-    upsert_by,
-)
+from tarnhouse.storage.shared import materialize
+from tarnhouse.streaming.runner import replay, start_aggregation, start_stream, upsert_sink
 
 FEED_HOURS = (METADATA, "feed_hourly_metrics")
 SESSIONS = (METADATA, "reporting_sessions")
@@ -33,18 +27,19 @@ ALERTS = (MARTS, "quake_alerts")
 LATE_AFTER = 48 * HOUR
 SESSION_GAP = 24 * HOUR
 ALERT_MAGNITUDE = 5
-# Sessions and alerts are stored in this many partitions by key. A table keeps its number for life.
-_BUCKETS = 16
-# Rows are combined per feed and hour before they reach the state, which therefore stays small.
-_FEED_HOUR_STORES = 8
 _STATE_ON_DISK = (
     "spark.sql.streaming.stateStore.providerClass",
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 )
 
 
-def watch_feeds(lake: Lakehouse, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each feed's volume, bad and late rows per load hour, which is all the state."""
+def watch_feeds(
+    lake: Lakehouse, arriving: DataFrame, every: str | None = None, stores: int = 8
+) -> StreamingQuery:
+    """Keep each feed's volume, bad and late rows per load hour.
+
+    That is all the state, so few state `stores` do. A stream keeps their number for life.
+    """
     loaded_at = F.col("loaded_at")
     load_hour = from_epoch_micros(time_slot(loaded_at, HOUR) * HOUR).alias("load_hour")
     hours = (
@@ -57,10 +52,9 @@ def watch_feeds(lake: Lakehouse, arriving: DataFrame, every: str | None = None)
             ).alias("late_count"),
             F.max("observed_at").alias("latest_observed_at"),
         )
-        .withColumn("load_month", F.trunc(day_of("load_hour"), "month"))
     )
-    sink = partition_sink(lake.table(*FEED_HOURS), "load_month", upsert_by([*FEED, "load_hour"]))
-    return start_aggregation(lake, "feed_hours", hours, sink, every, _FEED_HOUR_STORES)
+    sink = upsert_sink(lake.table(*FEED_HOURS), [*FEED, "load_hour"])
+    return start_aggregation(lake, "feed_hours", hours, sink, every, stores)
 
 
 def track_sessions(
@@ -71,32 +65,30 @@ def track_sessions(
     `session_window` needs a watermark and cannot take a session back. The stored sessions are the
     state instead, so a late reading can still unite two of them.
     """
-    station = ["source", "location_name", "bucket"]
+    station = ["source", "location_name"]
 
-    def unite(stored: DataFrame, spans: DataFrame) -> DataFrame:
-        return merge_spans(stored.unionByName(spans), station, "observed_at", SESSION_GAP)
+    def unite(stored: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+        reached = materialize(spans_in_reach(stored, spans, station, "observed_at", SESSION_GAP))
+        return merge_spans(reached.unionByName(spans), station, "observed_at", SESSION_GAP), reached
 
-    store = partition_sink(lake.table(*SESSIONS), "bucket", unite)
+    store = upsert_sink(lake.table(*SESSIONS), [*station, "first_observed_at"], unite)
 
     def sink(rows: DataFrame, batch_no: int, stream_id: str) -> None:
         store(event_spans(rows, station, "observed_at", SESSION_GAP), batch_no, stream_id)
 
     readings = arriving.where(
         (F.col("dataset") == WEATHER) & ~any_null(["observed_at", "location_name"])
-    )
-    bucketed = readings.select("source", "location_name", "observed_at").withColumn(
-        "bucket", bucket_of(_BUCKETS, "source", "location_name")
-    )
-    return start_stream(lake, "reporting_sessions", bucketed, sink, every)
+    ).select(*station, "observed_at")
+    return start_stream(lake, "reporting_sessions", readings, sink, every)
 
 
 def raise_quake_alerts(
-    lake: Lakehouse, reports: DataFrame, every: str | None = None
+    lake: Lakehouse, reports: DataFrame, every: str | None = None, stores: int | None = None
 ) -> StreamingQuery:
     """Keep one alert per event that was ever reported strong, in the state of its latest revision.
 
     Weak events have state too: their strong first report may be the last to arrive. As state grows
-    with the events, it is kept on disk rather than on the heap.
+    with the events, it is kept on disk, in `stores` state stores: by default one for each core.
     """
     strong, latest = _is_strong(F.col("magnitude"), F.col("status")), F.col("latest")
     state = (
@@ -119,13 +111,12 @@ def raise_quake_alerts(
             "latest.updated_at",
             latest["magnitude"].alias("latest_magnitude"),
             state.alias("alert_state"),
-            bucket_of(_BUCKETS, "event_code").alias("bucket"),
         )
     )
-    sink = partition_sink(lake.table(*ALERTS), "bucket", upsert_by(["event_code"]))
-    cores = lake.spark.sparkContext.defaultParallelism
+    sink = upsert_sink(lake.table(*ALERTS), ["event_code"])
+    stores = stores or lake.spark.sparkContext.defaultParallelism
     with scoped_setting(reports.sparkSession, *_STATE_ON_DISK):
-        return start_aggregation(lake, "quake_alerts", alerts, sink, every, stores=cores)
+        return start_aggregation(lake, "quake_alerts", alerts, sink, every, stores)
 
 
 def _is_strong(magnitude: Column, status: Column) -> Column:
@@ -136,18 +127,18 @@ def _is_strong(magnitude: Column, status: Column) -> Column:
 def stream_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor each feed's hourly volume, bad records, lateness and freshness from the stream."""
     lake = replay(load_raw(spark, data_dir), "ingestion_date", watch_feeds)
-    return lake.table(*FEED_HOURS).read().drop("load_month")
+    return lake.table(*FEED_HOURS).read()
 
 
 @job
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each weather station's reporting periods from the stream, so outages show as gaps."""
     lake = replay(load_raw(spark, data_dir), "ingestion_date", track_sessions)
-    return lake.table(*SESSIONS).read().drop("bucket")
+    return lake.table(*SESSIONS).read()
 
 
 @job
 def stream_quake_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per strong earthquake, and downgrade or cancel it as revisions arrive."""
     lake = replay(load(spark, data_dir, "quake_reports"), "loaded_at", raise_quake_alerts)
-    return lake.table(*ALERTS).read().drop("bucket")
+    return lake.table(*ALERTS).read()

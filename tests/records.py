@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.contract import RAW_COLUMNS, RAW_SCHEMA
+from tarnhouse.lakehouse import Lakehouse
 from tarnhouse.session import small_frame
 
 DAY = date(2025, 3, 9)
@@ -49,3 +50,7 @@ def frame(schema: str, *rows: tuple) -> DataFrame:
 def failing(rows: DataFrame) -> DataFrame:
     """Rows whose computation fails inside a task, once a write is under way."""
     return rows.repartition(2).where("assert_true(spark_partition_id() < 0, 'disk full') is null")
+
+
+def raw_files(lake: Lakehouse) -> set[str]:
+    return {row.file for row in lake.raw.list().files.collect()}

@@ -5,6 +5,7 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tarnhouse.models.gold import GOLD_MODELS
 from tarnhouse.plans.expected_sql import QUARANTINED_RUN_TABLES
@@ -12,10 +13,10 @@ from tarnhouse.plans.full_day import adapters_to_gold_run
 from tarnhouse.quality.payloads import replay_audit
 from tarnhouse.session import scoped_setting
 from tarnhouse.sources import csv_uploads, expected_sql
-from tarnhouse.sources.indicator_service import indicator_adapter_ingest
-from tarnhouse.sources.inputs import INPUT_SCHEMAS
+from tarnhouse.sources.indicator_service import indicator_adapter_ingest, ingest_indicators
+from tarnhouse.sources.inputs import INPUT_SCHEMAS, load
 from tarnhouse.sources.json_uploads import json_adapter_ingest
-from tarnhouse.sources.quake_bulletins import quake_adapter_ingest
+from tarnhouse.sources.quake_bulletins import ingest_bulletins, quake_adapter_ingest
 from tarnhouse.sources.text_files import read_lines
 from tarnhouse.sources.weather_service import weather_adapter_ingest
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -88,6 +89,24 @@ def test_quake_bulletins(spark, data_dir, lake):
     assert landed + skipped == count("from quake_reports", data_dir)
 
 
+@pytest.mark.parametrize(
+    "ingest, table, time, sql",
+    [
+        (ingest_bulletins, "quake_reports", "loaded_at", expected_sql.QUAKE_RECORDS),
+        (ingest_indicators, "indicator_responses", "fetched_at", expected_sql.INDICATOR_RECORDS),
+    ],
+    ids=["bulletins", "indicators"],
+)
+def test_batches_land_the_same_as_one_even_if_replayed_or_resent(
+    spark, sample_dir, lake, ingest, table, time, sql
+):
+    rows = load(spark, sample_dir, table)
+    march, later = rows.where(F.month(time) <= 3), rows.where(F.month(time) > 3)
+    for name, batch in [("march", march), ("later", later), ("march", march), ("resent", rows)]:
+        ingest(lake.reopened(), batch, name)
+    assert_matches_sql(lake.raw.read(), sql, sample_dir, CHOSEN_BY_ADAPTER)
+
+
 def test_all_adapters_feed_one_lakehouse_through_to_gold(spark, odd_dir, lake, tmp_path):
     accounts = adapters_to_gold_run(spark, odd_dir, lake)
     raw_rows = dict(rows_of(accounts.groupBy("source").sum("raw_rows")))
@@ -133,6 +152,11 @@ def test_a_refused_seed_file_is_reported_with_its_first_offending_line(lake):
     )
 
 
+def test_a_quote_inside_an_unquoted_field_is_text():
+    judged = csv_uploads.judge_lines(lines_of(upload=[GOOD_LINE + 'The "Old" Town']))
+    assert_same_rows(judged.where("verdict = 'accepted'").select("location_name"), [('The "Old" Town',)])
+
+
 FIELDS = st.text(alphabet='",\\ \t#aé\0', max_size=5)
 
 

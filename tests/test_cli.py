@@ -1,7 +1,7 @@
 import pytest
 
 from tarnhouse.cli import main
-from tests.records import DAY, event, raw
+from tests.records import DAY, event, raw, raw_files
 
 
 @pytest.fixture
@@ -27,6 +27,9 @@ def test_exit_codes_tell_the_scheduler_whether_the_gate_held(cli, tmp_path):
     code, output = cli("check")
     assert code == 1 and output.startswith("3 of 68 checks failed")
     assert "test_silver" in cli("past-runs")[1]
+    assert "|station|weather_sample|1 " in cli("diagnose")[1]
+    assert "|a          |metric_name|" in cli("report", "not_null_failures")[1]
+    assert "metric_name:not_null" in cli("metrics")[1]
     code, output = cli("daily-per-source", "--run-id", "wednesday")
     assert code == 1 and "silver_failed" in output and "success" in output
 
@@ -36,9 +39,9 @@ def test_maintenance_commands(cli, lake, tmp_path):
     raw(row).write.parquet(str(tmp_path / "batch"))
     for batch in "12":
         assert cli("land", tmp_path / "batch", "--batch", batch) == (0, "1 rows landed\n")
-    assert cli("compact")[0] == 0 and len(lake.raw.list().files) == 1
+    assert cli("compact")[0] == 0 and len(raw_files(lake)) == 1
     assert cli("reprocess", DAY)[0] == 0 and lake.raw.read().first().metric_value == 3
-    assert cli("merge", tmp_path / "batch", "--batch-no", 1)[0] == 0
+    assert cli("merge", tmp_path / "batch", "--batch", 3)[0] == 0
     assert "avg_temperature_celsius" in cli("catalog")[1]
 
 
@@ -69,6 +72,11 @@ def test_a_ready_made_job_publishes_into_the_given_lakehouse(cli, lake, odd_dir)
     assert lake.table("silver", "run_history").current().row_count > 0
 
 
+@pytest.mark.parametrize("name", ["daily_gated_run", "silver_check_suite"])
+def test_a_job_whose_checks_fail_fails_the_command(cli, odd_dir, name):
+    assert cli("job", name, "--data-dir", odd_dir)[0] == 1
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert "gold_layer_rebuild: Replace the four Gold marts" in capsys.readouterr().out

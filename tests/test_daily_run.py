@@ -1,13 +1,20 @@
+from datetime import timedelta
+
 import pytest
 
-from tarnhouse.models.gold import ENVIRONMENT
+from tarnhouse.models.gold import ENVIRONMENT, gold_environment_city_daily
+from tarnhouse.models.selection import UnknownModelError
 from tarnhouse.models.silver import METRIC_OBSERVATIONS, SOURCE_EVENTS
 from tarnhouse.monitoring.runs import own_attempts, runs
-from tarnhouse.plans.daily_run import RunFailedError, RunStopped, run_daily
+from tarnhouse.plans.daily_run import run_daily
 from tarnhouse.plans.per_source import run_per_source
+from tarnhouse.plans.rebuild import rebuild_selected
+from tarnhouse.plans.run_log import RunFailedError, RunStopped
+from tarnhouse.quality.diagnosis import diagnose_latest_run
 from tarnhouse.run_lock import RunLock, RunLockedError
+from tarnhouse.storage.tables import TableNotPublishedError
 from tests.compare import assert_same_rows
-from tests.records import event, failing, raw
+from tests.records import DAY, NOON, event, failing, raw
 
 
 def statuses(report) -> list[str]:
@@ -101,6 +108,30 @@ def test_quarantine_holds_each_bad_record_once_with_its_reason(lake):
             (*event("c", loaded_at=None, raw_payload=None), "missing loaded_at, raw_payload"),
         ],
     )
+    mart = gold_environment_city_daily(lake.spark, "a folder that is never read", lake)
+    assert_same_rows(mart.select("observations_count"), [(1,)])
+
+
+def test_a_failed_gold_test_is_explained_and_timed(lake):
+    assert diagnose_latest_run(lake).isEmpty()
+    later = {"observed_at": NOON + timedelta(hours=1), "location_name": ""}
+    run_daily(lake, "monday", raw(event("a", location_name=None), event("b", **later), event("c")))
+    check = ("test_gold", ENVIRONMENT.name, "environment_city_daily_id", "unique")
+    assert_same_rows(
+        diagnose_latest_run(lake.reopened()), [(*check, "station", "weather_sample", 2, 3, DAY, DAY)]
+    )
+    assert lake.table("quarantine", "offending_rows").current().row_count == 2
+    steps = lake.table("metadata", "run_steps").read().where("seconds > 0")
+    assert_same_rows(steps.select("status"), [("success",)] * 4 + [("failed",)])
+
+
+def test_a_selection_that_cannot_be_built_writes_nothing(lake):
+    lake.raw.append(raw(event("a")))
+    with pytest.raises(UnknownModelError):
+        rebuild_selected(lake, "silver", "gold_nothing")
+    with pytest.raises(TableNotPublishedError):
+        rebuild_selected(lake, SOURCE_EVENTS.name, ENVIRONMENT.name)
+    assert not SOURCE_EVENTS.is_published(lake)
 
 
 def test_a_broken_source_keeps_its_old_gold_and_holds_back_no_other(lake):

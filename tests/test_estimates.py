@@ -16,7 +16,7 @@ from tarnhouse.models.silver import observations_of
 from tarnhouse.monitoring import sketches
 from tarnhouse.quality.faults import faulty_reading_detection, faulty_readings
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.records import DAY, NOON, event, frame, raw
+from tests.records import DAY, NOON, event, frame, on_day, raw
 
 
 def test_distinct_estimates_are_close_for_every_period(spark, data_dir):
@@ -130,6 +130,13 @@ class TestNextDayForecast:
         assert scores.days_count >= 1000
         assert scores.model_rmse <= 0.97 * scores.previous_day_rmse
 
+    def test_ten_examples_are_fitted_too(self, lake):
+        schema = ", ".join(f"{name} double" for name in next_day.FEATURES)
+        days = [(pull, 0.0, 0.0, 0.0, 20.0, 20 + pull / 2) for pull in np.linspace(-9, 9, 10)]
+        next_day.train(lake, frame(f"{schema}, previous_celsius double, actual_celsius double", *days))
+        weights = dict(rows_of(lake.table("metadata", next_day.MODEL_TABLE).read()))
+        assert weights["pull_2"] == pytest.approx(0.5, abs=0.03)
+
     def test_a_prediction_knows_nothing_of_its_own_or_later_days(self, spark, sample_dir, lake):
         readings, day = load_temperatures(spark, sample_dir), date(2025, 4, 20)
         heat_wave = readings.withColumn(
@@ -221,6 +228,36 @@ class TestFaultyReadings:
         planted, found = outcome
         assert len(found.keys() - planted.keys()) <= 0.001 * 40 * 240 * 2
 
+    def test_short_flat_and_lonely_series_are_judged_too(self):
+        rng = random.Random(3)
+
+        def sensor(drift_per_day):
+            return [20 + max(day - 20, 0) * drift_per_day + rng.gauss(0, 0.3) for day in range(60)]
+
+        series = {
+            ("short", "a"): [20.0, 21.0, -999.0, 19.0, 22.0],
+            ("short", "b"): [20.0, 21.0, 55.0, 19.0, 22.0],
+            ("short", "c"): [20.5, -999.0],
+            ("short", "d"): [21.5],
+            ("flat", "a"): [10.5] * 98 + [-999.0, 1e6],
+            ("trio", "a"): sensor(0),
+            ("trio", "b"): sensor(0),
+            ("trio", "c"): sensor(0.2),
+            ("alone", "a"): sensor(0.3),
+        }
+        rows = [
+            on_day(day, f"{metric} {place} {day}", metric_name=metric, location_name=place, metric_value=v)
+            for (metric, place), values in series.items()
+            for day, v in enumerate(values)
+        ]
+        found = dict(rows_of(faulty_readings(observations_of(raw(*rows))).select("record_hash", "fault")))
+        drifting = {name for name, fault in found.items() if fault == "drift"}
+        assert {name.rpartition(" ")[0] for name in drifting} == {"trio c", "alone a"}
+        assert {name: found[name] for name in found.keys() - drifting} == {
+            **dict.fromkeys(["short a 2", "short c 1", "flat a 98"], "missing_value"),
+            **dict.fromkeys(["short b 2", "flat a 99"], "spike"),
+        }
+
     def test_finds_the_sentinels_in_the_sample_and_spares_its_tidy_weather_feed(
         self, spark, sample_dir
     ):

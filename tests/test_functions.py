@@ -170,3 +170,12 @@ def test_conform_fails_on_a_value_of_the_wrong_type(spark, ansi):
     with scoped_setting(spark, "spark.sql.ansi.enabled", ansi):
         with pytest.raises(Exception, match="metric_value must be double, got n/a"):
             conform(frame("metric_value string", ("n/a",))).collect()
+
+
+@pytest.mark.parametrize(
+    "column, text",
+    [("ingestion_date", "2025-03-01 junk"), ("loaded_at", "2025"), ("metric_value", "1d")],
+)
+def test_conform_refuses_text_that_a_cast_would_forgive(column, text):
+    with pytest.raises(Exception, match=f"{column} must be"):
+        conform(frame(f"{column} string", (text,))).collect()

@@ -1,93 +1,121 @@
-from datetime import timedelta
-
 import pytest
 
-from tarnhouse.models.gold import DAILY_MARTS, ENVIRONMENT
-from tarnhouse.models.silver import SOURCE_EVENTS, observations_of
-from tarnhouse.models.staging import current_records, stage
+from tarnhouse.models.gold import ENVIRONMENT
+from tarnhouse.models.selection import TABLE_MODELS
+from tarnhouse.models.silver import METRIC_OBSERVATIONS, SOURCE_EVENTS
+from tarnhouse.monitoring.catalog import describe_catalog
 from tarnhouse.plans.backfill import BATCH_ENDS, landing_batches
-from tarnhouse.plans.incremental import merge_batch, refresh_mart
+from tarnhouse.plans.daily_run import run_daily
+from tarnhouse.plans.event_merge import merge_events
+from tarnhouse.plans.incremental import run_merge
+from tarnhouse.plans.rebuild import rebuild_selected
 from tarnhouse.plans.reprocess import reprocess_day
+from tarnhouse.plans.run_log import RunStopped
 from tarnhouse.plans.table_changes import change_schema, changed_records, promote_quality_fields
+from tarnhouse.quality.quarantine import quarantine_table
+from tarnhouse.run_lock import RunLock, RunLockedError
 from tarnhouse.sources.inputs import load_raw
 from tarnhouse.storage.tables import RowCountError
-from tests.compare import assert_same_rows
-from tests.records import DAY, event, failing, on_day, raw
-
-
-def untouched_partitions(table) -> set[str]:
-    *_, before, after = table.versions()
-    return {folder.rpartition("=")[2] for folder in before.folders.keys() & after.folders.keys()}
-
-
-def test_a_correction_rewrites_only_the_days_it_enters_and_leaves(lake):
-    merge_batch(lake, raw(on_day(0, "moved"), on_day(1, "steady")), 1)
-    refresh_mart(lake)
-    merge_batch(lake, raw(on_day(2, "moved"), on_day(-5, "steady")), 2)
-    refresh_mart(lake)
-    assert_same_rows(
-        SOURCE_EVENTS.read(lake), [(*on_day(2, "moved"), 1), (*on_day(1, "steady"), 1)]
-    )
-    assert_same_rows(
-        ENVIRONMENT.read(lake).select("metric_date"), [(DAY + timedelta(days),) for days in (1, 2)]
-    )
-    for model in (SOURCE_EVENTS, ENVIRONMENT):
-        assert untouched_partitions(model.table(lake)) == {"2025-03-10"}
+from tests.compare import assert_same_rows, rows_of
+from tests.records import DAY, event, failing, on_day, raw, raw_files
+
+
+def all_tables(lake) -> list:
+    return [*(model.table(lake) for model in TABLE_MODELS), quarantine_table(lake)]
+
+
+def rows_written(lake) -> int:
+    versions = [version for table in all_tables(lake) for version in table.versions()]
+    return sum(dict(item for v in versions for item in (v.folders | v.changes).items()).values())
+
+
+def test_merges_in_any_order_give_the_tables_of_the_daily_run(spark, lake, odd_dir):
+    batches = landing_batches(load_raw(spark, odd_dir), BATCH_ENDS)
+    for number in (2, 0, 1):
+        assert run_merge(lake.reopened(), batches[number], str(number), quarantine=True).tested_gold
+    merged = [rows_of(table.read()) for table in all_tables(lake)]
+    rebuild_selected(lake, "marts")
+    rebuilt = [rows_of(table.read()) for table in all_tables(lake)]
+    run_daily(lake, "afterwards", quarantine=True)
+    for table, *earlier in zip(all_tables(lake), merged, rebuilt):
+        for rows in earlier:
+            assert_same_rows(rows, table.read())
+
+
+def test_a_merge_writes_little_more_than_its_batch_and_a_repeat_nothing(spark, lake):
+    history = [on_day(n % 5, f"old {n}") for n in range(500)]
+    run_daily(lake, "first", raw(*history), quarantine=True)
+    before, batch = rows_written(lake), [on_day(9, "old 7"), on_day(9, "new"), history[0]]
+    assert run_merge(lake, raw(*batch), "second", quarantine=True).succeeded
+    after = rows_written(lake)
+    assert after - before <= 8 * len(batch)
+    assert run_merge(lake, raw(*batch), "sent again", quarantine=True).succeeded
+    assert rows_written(lake) == after
+    assert lake.raw.read().count() == 506
+    for table in all_tables(lake):
+        assert_same_rows(spark.table(table.name.qualified), table.read())
+    sizes = dict(rows_of(describe_catalog(lake).select("table_name", "row_count")))
+    assert sizes == {model.name: model.table(lake).current().row_count for model in TABLE_MODELS}
+
+
+def test_a_record_on_its_way_out_of_quarantine_survives_a_stop(lake, monkeypatch):
+    def stop(*args):
+        raise RunStopped
+
+    run_daily(lake, "first", raw(event("a"), event("b", location_name="a")), quarantine=True)
+    with monkeypatch.context() as patch, pytest.raises(RunStopped):
+        patch.setattr(SOURCE_EVENTS.table(lake), "upsert", stop)
+        run_merge(lake, raw(on_day(1, "b")), "moves", quarantine=True)
+    assert quarantine_table(lake).read().isEmpty()
+    assert run_merge(lake.reopened(), failing(raw(event("x"))), "moves", quarantine=True).succeeded
+    assert_same_rows(SOURCE_EVENTS.read(lake), [event("a"), on_day(1, "b")])
+    assert lake.raw.read().count() == 3 and ENVIRONMENT.read(lake).count() == 2
+
+
+def test_gold_waits_for_the_gate_and_then_catches_up(lake):
+    lake.raw.append(raw(event("a")))
+    with RunLock(lake, "another"), pytest.raises(RunLockedError):
+        run_merge(lake, raw(event("b")), "1")
+    assert run_merge(lake, raw(event("b")), "1").succeeded
+    assert not run_merge(lake, raw(event("c"), event("d", metric_value=None)), "2").succeeded
+    assert (SOURCE_EVENTS.read(lake).count(), ENVIRONMENT.read(lake).count()) == (4, 2)
+    assert run_merge(lake, raw(on_day(1, "d")), "3").succeeded
+    assert_same_rows(ENVIRONMENT.read(lake).select("location_name"), zip("abcd"))
 
 
 def test_a_withdrawal_can_empty_the_mart(lake):
-    for batch_no, row in enumerate([event("a"), on_day(1, "a", metric_value=None)], start=1):
-        merge_batch(lake, raw(row), batch_no)
-        refresh_mart(lake)
+    for batch, row in enumerate([event("a"), on_day(1, "a", metric_value=None)]):
+        merge_events(lake, raw(row), str(batch))
+        METRIC_OBSERVATIONS.catch_up(lake)
+        ENVIRONMENT.catch_up(lake)
     assert ENVIRONMENT.read(lake).isEmpty()
 
 
 def test_a_failed_merge_can_be_repeated_and_a_finished_one_is_skipped(lake):
-    merge_batch(lake, raw(event("a")), 1)
+    merge_events(lake, raw(event("a", raw_payload=None)), "1")
     with pytest.raises(Exception, match="disk full"):
-        merge_batch(lake, failing(raw(event("b"))), 2)
-    assert_same_rows(SOURCE_EVENTS.read(lake), [(*event("a"), 1)])
-    assert merge_batch(lake, raw(event("b")), 2)
-    assert not merge_batch(lake.reopened(), raw(event("b")), 2)
+        merge_events(lake, failing(raw(event("a"))), "2")
+    assert_same_rows(SOURCE_EVENTS.read(lake), [event("a", raw_payload=None)])
+    for _ in range(2):
+        merge_events(lake.reopened(), raw(event("a")), "2")
+    assert_same_rows(SOURCE_EVENTS.read(lake), [event("a")])
     assert len(SOURCE_EVENTS.table(lake).versions()) == 2
 
 
-def test_marts_catch_up_after_merges_in_any_order(spark, lake, odd_dir):
-    events = load_raw(spark, odd_dir)
-    batches = landing_batches(events, BATCH_ENDS)
-    for numbers in ([3], [1, 2]):
-        for number in numbers:
-            merge_batch(lake, batches[number - 1], number)
-        for model in DAILY_MARTS:
-            refresh_mart(lake.reopened(), model)
-    assert_same_rows(SOURCE_EVENTS.read(lake).drop("first_batch"), current_records(events))
-    for model, mart in DAILY_MARTS.items():
-        assert_same_rows(model.read(lake), mart(observations_of(events)))
-
-
-def test_merging_can_follow_a_full_rebuild(lake):
-    SOURCE_EVENTS.rebuild(lake, stage(raw(event("a"))))
-    refresh_mart(lake)
-    merge_batch(lake, raw(on_day(1, "a"), event("b")), 1)
-    refresh_mart(lake)
-    assert_same_rows(SOURCE_EVENTS.read(lake), [(*on_day(1, "a"), 0), (*event("b"), 1)])
-    assert ENVIRONMENT.read(lake).count() == 2
-
-
 def test_reprocessing_touches_one_day_survives_a_stop_and_is_repeatable(lake, stop_before_commit):
     broken = {"raw_payload": '{"temperature_celsius": "3.5"}', "metric_value": None}
     rows = [event("a", **broken), on_day(1, "b", **broken)]
     lake.raw.append(raw(*rows))
-    other_day = {path for path in lake.raw.list().files if str(DAY) not in path}
+    other_day = {path for path in raw_files(lake) if str(DAY) not in path}
     with stop_before_commit():
         reprocess_day(lake, DAY)
     assert_same_rows(lake.raw.read(), rows)
 
     assert_same_rows(reprocess_day(lake, DAY), [("station", "weather_sample", 1, 1, 0, 1)])
-    repaired = lake.raw.list().files.keys()
+    repaired = raw_files(lake)
     assert other_day < repaired
     assert_same_rows(reprocess_day(lake, DAY), [("station", "weather_sample", 1, 0, 1, 1)])
-    assert lake.raw.list().files.keys() == repaired
+    assert raw_files(lake) == repaired
 
 
 def test_a_schema_change_is_repeatable_and_must_keep_every_row(lake):

@@ -7,7 +7,7 @@ from tarnhouse import Lakehouse
 from tarnhouse.models.gold import ENVIRONMENT
 from tarnhouse.models.silver import SOURCE_EVENTS
 from tarnhouse.plans.daily_run import run_daily
-from tarnhouse.plans.incremental import merge_batch, refresh_mart
+from tarnhouse.plans.incremental import run_merge
 from tarnhouse.storage.shared import materialize
 from tarnhouse.storage.tables import RowCountError
 from tests.compare import assert_same_rows
@@ -36,9 +36,38 @@ class StandInWriter:
         self.createOrReplace()
 
 
+class StandInMerge:
+    """A `MERGE INTO` that deletes or updates every match, and inserts what it doesn't delete."""
+
+    def __init__(self, source, name, condition):
+        self.source, self.name, self.condition = source, name, condition
+
+    def whenMatched(self, condition=None):
+        return self
+
+    def delete(self):
+        return self
+
+    def update(self, values):
+        return self
+
+    def whenNotMatched(self, condition):
+        self.entering = self.source.where(condition)
+        return self
+
+    def insert(self, values):
+        self.entering = self.entering.select(*values.values())
+        return self
+
+    def merge(self):
+        kept = self.source.sparkSession.table(self.name).join(self.source, self.condition, "anti")
+        StandInWriter(kept.unionByName(self.entering), self.name).createOrReplace()
+
+
 @pytest.fixture
 def managed(spark, lake, monkeypatch) -> Lakehouse:
     monkeypatch.setattr(type(raw()), "writeTo", lambda rows, name: StandInWriter(rows, name))
+    monkeypatch.setattr(type(raw()), "mergeInto", lambda *arguments: StandInMerge(*arguments))
     return Lakehouse(spark, lake.root.path, table_format="iceberg", prefix=lake.prefix)
 
 
@@ -50,9 +79,8 @@ def test_the_daily_run_leaves_the_files_to_the_catalog(managed, tmp_path):
     assert not list(tmp_path.glob("lake/warehouse/**/*.parquet"))
 
 
-def test_merges_overwrite_only_their_partitions(managed):
+def test_merges_leave_their_changes_to_the_catalog(managed):
     for batch_no, rows in enumerate([raw(on_day(0, "a"), on_day(1, "b")), raw(on_day(2, "a"))], 1):
-        merge_batch(managed, rows, batch_no)
-        refresh_mart(managed)
+        run_merge(managed, rows, str(batch_no), gated=False).raise_for_failure()
     days = ENVIRONMENT.read(managed).select("location_name", F.dayofmonth("metric_date"))
     assert_same_rows(days, [("b", 10), ("a", 11)])

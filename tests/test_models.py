@@ -12,7 +12,7 @@ from tarnhouse.models import gold
 from tarnhouse.models.silver import SILVER_MODELS, dataset_freshness, observations_of
 from tarnhouse.models.staging import current_measurements, current_records, stage
 from tarnhouse.monitoring.catalog import describe_catalog
-from tarnhouse.plans.rebuild import rebuild_gold, rebuild_layer, rebuild_silver
+from tarnhouse.plans.rebuild import rebuild_gold, rebuild_selected, rebuild_silver
 from tarnhouse.quality.checks import check_layers
 from tarnhouse.quality.reconciliation import ReconciliationError, reconcile
 from tarnhouse.sources.landing import publish_probe
@@ -104,8 +104,8 @@ def test_health_sees_only_surviving_rows():
 
 def test_the_probe_passes_through_every_layer_and_check(lake):
     publish_probe(lake.raw)
-    assert set(rebuild_layer(lake, "silver").values()) == {3}
-    assert list(rebuild_layer(lake, "marts").values()) == [1, 1, 1, 3]
+    assert set(rebuild_selected(lake, "silver").values()) == {3}
+    assert list(rebuild_selected(lake, "marts").values()) == [1, 1, 1, 3]
     report = check_layers(lake)
     assert report.passed and len(report.results) == 68
 

@@ -88,6 +88,12 @@ class TestTimelines:
         assert crowded_keys(rows, "k") is None
         assert 1000 <= rows.where(crowded_keys(rows, "k", limit=500)).count() < 1010
 
+    def test_a_burst_at_one_instant_is_ranked_in_many_segments(self, spark):
+        rows = spark.range(100_000).selectExpr("'hot' as k", "timestamp_ntz '2025-03-09' at", "id n")
+        burst = Timelines(["k"], ["at", "n"], crowded_keys(rows, "k"))
+        assert burst.with_recency_rank(rows, "rank").where("rank + n = 100000").count() == 100_000
+        assert max(rows_of(burst._segmented(rows).groupBy("_range").count().select("count"))) < (15_000,)
+
     def test_recency_rank(self, rows, timelines, ordered):
         expected = [
             (*row, len(line) - place)
@@ -104,7 +110,7 @@ class TestTimelines:
         ]
         assert_same_rows(ordered.with_earlier_max(rows, "v", "before"), expected)
 
-    def test_runs_continue_across_minutes(self, rows, timelines, ordered):
+    def test_runs_continue_across_segments(self, rows, timelines, ordered):
         expected = []
         for line in timelines.values():
             runs = [list(run) for _, run in itertools.groupby(line, key=lambda row: row[-1])]

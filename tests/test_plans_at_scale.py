@@ -12,7 +12,7 @@ from tarnhouse.models.staging import stage
 from tarnhouse.operators.joins import join_null_safe
 from tarnhouse.session import scoped_setting
 from tarnhouse.sources.inputs import load_raw
-from tests.records import event, raw
+from tests.records import event, raw, raw_files
 
 REPORTS = """
     approx_heavy_keys approx_metric_quantiles feed_volume_alerts macro_monthly_change
@@ -72,4 +72,21 @@ def test_a_hot_raw_folder_is_written_by_several_tasks(spark, lake, many_small_ta
         {name: F.lit(value) for name, value in template.items()}
     )
     lake.raw.append(rows.withColumn("record_hash", F.md5(F.col("id").cast("string"))))
-    assert len(lake.raw.list().files) >= 4
+    assert len(raw_files(lake)) >= 4
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["silver_weather_hourly", "silver_macro_indicators", "weather_adapter_ingest"],
+)
+def test_a_body_is_parsed_once_across_all_writes_of_a_job(spark, odd_dir, monkeypatch, name):
+    frame_type, plans = type(spark.range(0)), []
+    writer = frame_type.write
+
+    def noted_writer(rows):
+        plans.append(plan_of(rows))
+        return writer.fget(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(noted_writer))
+    all_jobs()[name](spark, odd_dir)
+    assert len(plans) > 2 and "".join(plans).count("parseJson") == 1

@@ -61,7 +61,7 @@ class TestPublishing:
         zone = lake.reopened().raw
         zone.publish(raw(event("new")), "batch")
         assert_same_rows(zone.read(), [event("new")])
-        assert old_file.exists() and zone.retired_files() == [f"file:{old_file}"]
+        assert old_file.exists() and list(zone.retired_files()) == [f"file:{old_file}"]
 
     def test_a_failed_write_changes_nothing(self, lake):
         lake.raw.publish(raw(event("old")), "batch")
@@ -135,6 +135,15 @@ class TestReading:
             [(name, 20.0, NOON, "station") for name in ("own", "text", "7", None, "nanos")],
         )
 
+    def test_a_footer_is_read_once_unless_its_file_changes(self, lake, monkeypatch):
+        drop_file(lake, "load", metric_value=["20"])
+        lake.raw.read()
+        with monkeypatch.context() as patch:
+            patch.delattr("tarnhouse.storage.raw_zone.learn_drift")
+            assert_same_rows(lake.reopened().raw.read().select("metric_value"), [(20.0,)])
+        drop_file(lake, "load", metric_value=[21])
+        assert_same_rows(lake.raw.read().select("metric_value"), [(21.0,)])
+
     def test_legacy_timestamps_are_read_as_utc(self, lake):
         path = drop_file(lake, "legacy", loaded_at=[NOON])
         pq.write_table(pa.table({"loaded_at": [NOON]}), path, use_deprecated_int96_timestamps=True)

@@ -91,6 +91,19 @@ def test_only_the_named_partitions_are_replaced(table):
     assert table.expirable_folders(keep_versions=2) == []
 
 
+def test_upserts_stay_beside_the_files_until_they_are_folded_in(spark, table, monkeypatch):
+    monkeypatch.setattr("tarnhouse.storage.tables._MAX_PENDING_FOLDERS", 2)
+    expected = {str(n): n for n in range(17)} | {None: 0}
+    table.replace(things(*expected.items()))
+    for turn in range(5):
+        key = [None, "0"][turn % 2]
+        table.upsert(things((key, -turn)), ["part"], frame("part string", (str(turn),)))
+        expected = {k: n for k, n in expected.items() if k != str(turn)} | {key: -turn}
+        assert_same_rows(spark.table(table.name.qualified), expected.items())
+        assert table.current().row_count == len(expected)
+    assert [len(version.pending) for version in table.versions()] == [0, 1, 2, 1, 2, 0]
+
+
 def test_rows_outside_the_named_partitions_are_refused(table):
     base = table.put(frame("n int", (1,)), "part", "a")
     with pytest.raises(ValueError, match="outside"):
