@@ -54,14 +54,15 @@ def create_namespace(spark: SparkSession, name: TableName, location: str | None
 
 
 def list_tables(spark: SparkSession, catalog: str, namespace: str) -> list[TableName]:
-    """The tables of a namespace, also those that are views over pending changes."""
+    """The tables of a namespace. Of views, only those that show a table with pending changes."""
     if not spark.catalog.databaseExists(identifier(catalog, namespace)):
         return []
-    return [
-        TableName(catalog, namespace, table.name)
+    kinds = {
+        TableName(catalog, namespace, table.name): table.tableType
         for table in spark.catalog.listTables(identifier(catalog, namespace))
         if not table.isTemporary
-    ]
+    }
+    return [name for name, kind in kinds.items() if kind != "VIEW" or stamp_of(spark, name)]
 
 
 def table_location(spark: SparkSession, name: TableName) -> str:
