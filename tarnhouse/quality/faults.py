@@ -60,13 +60,13 @@ def series_profiles(readings: DataFrame) -> DataFrame:
     finite = readings.where(is_finite(F.col("metric_value")))
     own = materialize(_summarised(finite, SERIES, "metric_value").withColumns(shape))
     votes = F.array_repeat(F.lit(1), F.least(count, F.lit(_FULL_WEIGHT)).cast("int"))
+    # The median of one or two readings may be the fault itself, so longer series are asked first.
+    witnesses = F.when(count > 2, middle), middle
+    usual_levels = F.coalesce(*(F.percentile_approx(w, [0.05, 0.5, 0.95]) for w in witnesses))
     peers = (
         own.withColumn("vote", F.explode(votes))
         .groupBy(*PEERS)
-        .agg(
-            *(_median(name).alias(f"peer_{name}") for name in shape),
-            F.percentile_approx(middle, [0.05, 0.5, 0.95]).alias("levels"),
-        )
+        .agg(*(_median(name).alias(f"peer_{name}") for name in shape), usual_levels.alias("levels"))
     )
     levels = F.col("levels")
     median = _centre(levels[1])
