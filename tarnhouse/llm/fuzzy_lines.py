@@ -1,9 +1,10 @@
 """Removing lines that nearly repeat an earlier line anywhere in the corpus.
 
 1. Every line gets a MinHash signature of its character shingles, cut into bands.
-2. Band keys travel to shards in packed arrays, and each shard reports those that two lines share.
-3. Only lines with such a key are fetched, and those that keys connect share a home. `linking`
-   checks their exact Jaccard similarity in bounded blocks, and unites them into components.
+2. Band keys travel to shards in packed arrays. Each shard reports the keys that two lines share,
+   and the lines that occur twice.
+3. Only those lines are fetched, and the ones that keys connect share a home. `linking` checks
+   their exact Jaccard similarity in bounded blocks, and unites them into components.
 4. Each component keeps its first occurrence, and the texts are put together again.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.llm import arrays, minhash
-from tarnhouse.llm.corpus import WORD, keyed_texts, load
+from tarnhouse.llm.corpus import has_word, keyed_texts, load
 from tarnhouse.llm.linking import Block, Matcher, link_components, roots_of
 from tarnhouse.llm.steps import lookup, store, store_outcome
 from tarnhouse.operators.joins import join_null_safe
@@ -53,24 +54,25 @@ def dedup_lines(
 
     def steps() -> DataFrame:
         lines = texts.select("document", F.posexplode(_lines()).alias("number", "text"))
-        worded = lines.where(F.col("text").rlike(WORD))
-        occurrences = store(worded.select("document", "number", _digest().alias("item")))
-        shards = occurrences.count() * bands // _SHARD_KEYS + 1
-        candidates = store(_shared_keys(_band_postings(worded, width, bands, band_rows, shards)))
-        items = store(_candidate_lines(lines, candidates, block_lines))
+        lines = lines.where(has_word(F.col("text"))).withColumn("tag", _tag())
+        shards = _count_lines(texts) * bands // _SHARD_KEYS + 1
+        candidates = store(_shared_keys(_band_postings(lines, width, bands, band_rows, shards)))
+        occurrences = store(_candidate_occurrences(lines, candidates))
+        items = store(_lines_to_compare(occurrences, candidates, block_lines))
         return _later_occurrences(occurrences, link_components(items, matcher, keys_stay_home=True))
 
     removed = F.coalesce("numbers", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
+    shortened = F.array_join(F.transform(kept, lambda at: F.col("lines")[at]), "\n")
     return (
         texts.join(lookup(store_outcome(documents.sparkSession, steps)), "document", "left")
         .withColumn("lines", _lines())
         .select(
             F.col("document.doc_id").alias("doc_id"),
-            F.size(F.filter("lines", lambda line: line.rlike(WORD))).cast("long").alias("n_lines"),
+            F.size(F.filter("lines", has_word)).cast("long").alias("n_lines"),
             F.size(removed).cast("long").alias("n_removed_lines"),
             removed.alias("removed_lines"),
-            F.array_join(F.transform(kept, lambda at: F.col("lines")[at]), "\n").alias("text"),
+            F.when(F.isnull("numbers"), F.col("text")).otherwise(shortened).alias("text"),
         )
     )
 
@@ -84,8 +86,9 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _digest() -> Column:
-    return F.unhex(F.md5("text"))
+def _count_lines(texts: DataFrame) -> int:
+    feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    return texts.agg(F.sum(feeds + 1)).first()[0] or 0
 
 
 def _tag() -> Column:
@@ -96,7 +99,10 @@ def _tag() -> Column:
 def _band_postings(
     lines: DataFrame, width: int, bands: int, band_rows: int, shards: int
 ) -> DataFrame:
-    """For each `shard`, packed pairs of a band key and a line's tag."""
+    """For each `shard`, packed pairs of a key and a line's tag.
+
+    Besides its band keys, a line has its own tag as a key. Two such postings show that it repeats.
+    """
 
     def keys_of(some: pa.RecordBatch) -> np.ndarray:
         shingles = minhash.character_shingles(some["text"], width)
@@ -104,14 +110,14 @@ def _band_postings(
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            tags, first = np.unique(batch["tag"].to_numpy(), return_index=True)
+            tags, first, _, times = np.unique_all(batch["tag"].to_numpy())
+            own = np.repeat(tags, np.minimum(times, 2))
             # Slices of this size keep the signature arithmetic in the processor's cache.
             slices = arrays.text_chunks([batch.take(first)], 1 << 16)
             keys = np.concatenate(list(map(keys_of, slices))).ravel()
-            yield _deal_to_shards(keys, np.repeat(tags, bands), shards)
+            yield _deal_to_shards(np.append(keys, own), np.append(tags.repeat(bands), own), shards)
 
-    tagged = lines.select(_tag().alias("tag"), "text")
-    return tagged.mapInArrow(post, "shard bigint, postings binary")
+    return lines.select("tag", "text").mapInArrow(post, "shard bigint, postings binary")
 
 
 def _deal_to_shards(keys: np.ndarray, tags: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -120,28 +126,32 @@ def _deal_to_shards(keys: np.ndarray, tags: np.ndarray, shards: int) -> pa.Recor
     Lines that share a key within the batch already know that it is shared. They go together to
     a shard that varies from batch to batch.
     """
-    postings = np.stack([keys, tags], 1)[np.argsort(keys)]
-    heads = arrays.run_heads(postings[:, 0])
+    by_key = np.argsort(keys)
+    heads = arrays.run_heads(keys[by_key])
     is_shared = ~(heads & np.roll(heads, -1))
     salts = np.repeat([0, tags[0] % shards], [heads.sum(), is_shared.sum()])
-    postings = np.concatenate([postings[heads], postings[is_shared]])
-    shard = ((postings[:, 0] >> 16) + salts) % shards
+    sent = np.append(by_key[heads], by_key[is_shared])
+    shard = ((keys[sent] >> 16) + salts) % shards
     order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     starts = np.flatnonzero(arrays.run_heads(shard[order]))
-    packed = arrays.as_binary(postings[order].ravel(), 2 * np.append(starts, len(order)))
+    postings = np.stack([keys, tags], 1).take(sent[order], 0)
+    packed = arrays.as_binary(postings.ravel(), 2 * np.append(starts, len(order)))
     return pa.record_batch([shard[order[starts]], packed], ["shard", "postings"])
 
 
 def _shared_keys(postings: DataFrame) -> DataFrame:
-    """Each `tag` that shares `keys` with others, and the `leaders`: each key's least tag."""
+    """Each `tag` that repeats or shares band `keys`, and the `leaders`: each key's least tag."""
 
     def find(shard: pa.Table) -> pa.Table:
         pairs = arrays.from_binary(shard["postings"].combine_chunks(), np.int64)[0].reshape(-1, 2)
-        keys, tags = pairs[np.argsort(pairs[:, 0])].T
-        starts = np.flatnonzero(arrays.run_heads(keys))
+        keys, tags = pairs.take(np.argsort(pairs[:, 0]), 0).T
+        heads = arrays.run_heads(keys)
+        in_company = ~(heads & np.roll(heads, -1))
+        keys, tags = keys[in_company], tags[in_company]
+        starts = np.flatnonzero(heads[in_company])
         sizes = np.diff(starts, append=len(keys))
         least = np.minimum.reduceat(tags, starts)
-        is_shared = least < np.maximum.reduceat(tags, starts)
+        is_shared = (least < np.maximum.reduceat(tags, starts)) | (least == keys[starts])
         found = arrays.ranges(starts[is_shared], sizes[is_shared])
         leaders = np.repeat(least[is_shared], sizes[is_shared])
         return pa.table({"tag": tags[found], "key": keys[found], "leader": leaders})
@@ -151,20 +161,28 @@ def _shared_keys(postings: DataFrame) -> DataFrame:
         .applyInArrow(find, "tag bigint, key bigint, leader bigint")
         .groupBy("tag")
         .agg(F.collect_set("key").alias("keys"), F.collect_set("leader").alias("leaders"))
+        .withColumn("keys", F.array_remove("keys", F.col("tag")))
+    )
+
+
+def _candidate_occurrences(lines: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Where the candidates stand. `item` is a line's digest; only one with `keys` has its `text`."""
+    return lines.join(lookup(candidates.drop("leaders")), "tag").withColumns(
+        {"item": F.unhex(F.md5("text")), "text": F.when(F.size("keys") > 0, F.col("text"))}
     )
 
 
-def _candidate_lines(lines: DataFrame, candidates: DataFrame, block_lines: int) -> DataFrame:
+def _lines_to_compare(occurrences: DataFrame, candidates: DataFrame, block_lines: int) -> DataFrame:
     """Items for `link_components`: each distinct line that shares a band with another."""
     homes = roots_of(candidates.select("tag", F.explode("leaders"))).toDF("tag", "home")
     load_share = F.greatest(F.length("text") / _BLOCK_CHARS, F.lit(1 / block_lines))
     return (
-        lines.select(_tag().alias("tag"), "text")
-        .join(lookup(homes), "tag")
+        occurrences.where("text is not null")
+        .select("tag", "item", "text", "keys")
         .distinct()
-        .join(lookup(candidates), "tag")
+        .join(lookup(homes), "tag")
         .select(
-            _digest().alias("item"),
+            "item",
             F.col("text").alias("payload"),
             F.least(load_share, F.lit(1)).alias("load"),
             "home",
@@ -215,13 +233,10 @@ def _jaccard_matcher(threshold: Fraction, width: int) -> Matcher:
 
 def _later_occurrences(occurrences: DataFrame, components: DataFrame) -> DataFrame:
     """For each `document`, the `numbers` of its lines that aren't the first of their component."""
-    repeated = occurrences.groupBy("item").count().where("count > 1")
-    involved = repeated.join(components, "item", "full").select(
-        "item", F.coalesce("component", "item").alias("component")
-    )
     places = store(
-        occurrences.join(lookup(involved), "item").select(
-            "component", F.struct("document", "number").alias("place")
+        occurrences.join(lookup(components), "item", "left").select(
+            F.coalesce("component", "item").alias("component"),
+            F.struct("document", "number").alias("place"),
         )
     )
     firsts = places.groupBy("component").agg(F.min("place").alias("first"))
