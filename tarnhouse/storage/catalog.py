@@ -66,9 +66,9 @@ def list_tables(spark: SparkSession, catalog: str, namespace: str) -> list[Table
 
 
 def table_location(spark: SparkSession, name: TableName) -> str:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name.qualified}").collect()
-    location = {row.col_name: row.data_type for row in details}.get("Location")
-    return location or stamp_of(spark, name).split(" ", 2)[-1]
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name.qualified}").collect()
+    details = {row.col_name: row.data_type for row in rows}
+    return details.get("Location") or details.get("Comment", "")
 
 
 def stamp_of(spark: SparkSession, name: TableName) -> str | None:
@@ -101,10 +101,11 @@ def register_external(spark: SparkSession, name: TableName, new: Entry, old: Ent
     spark.sql(f"ALTER TABLE {table} SET {stamp}")
 
 
-def register_view(spark: SparkSession, name: TableName, query: str, stamp: str) -> None:
+def register_view(spark: SparkSession, name: TableName, query: str, entry: Entry) -> None:
+    """Point a name at a query. A view has no location, so its comment says where the files lie."""
     _drop_own(spark, name, keep_view=True)
-    properties = f"TBLPROPERTIES ('{_STAMP}' = {_text(stamp)})"
-    spark.sql(f"CREATE OR REPLACE VIEW {name.qualified} {properties} AS {query}")
+    details = f"COMMENT {_text(entry.location)} TBLPROPERTIES ('{_STAMP}' = {_text(entry.stamp)})"
+    spark.sql(f"CREATE OR REPLACE VIEW {name.qualified} {details} AS {query}")
 
 
 def _drop_own(spark: SparkSession, name: TableName, keep_view: bool = False) -> None:

@@ -8,6 +8,7 @@ the table's name in the catalog. Earlier publishes stay readable until their fil
 from __future__ import annotations
 
 import threading
+import zlib
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
@@ -288,7 +289,7 @@ class Table:
             return
         catalog.create_namespace(self.spark, self.name, self._namespace_path)
         if version.pending:
-            catalog.register_view(self.spark, self.name, self._view(version), self._stamp(version))
+            catalog.register_view(self.spark, self.name, self._view(version), self._entry(version))
             return
         number = int(stamp.partition(" ")[0]) if stamp else 0
         known = Version(**self._journal.entry(number)) if 0 < number < version.sequence_no else None
@@ -300,7 +301,8 @@ class Table:
         )
 
     def _stamp(self, version: Version) -> str:
-        return f"{version.sequence_no} {version.written_at} {self._data_path}"
+        """Holds no path, since Spark hides a property in which it reads "url" or "token"."""
+        return f"{version.sequence_no} {version.written_at} {zlib.crc32(self._data_path.encode())}"
 
     def _entry(self, version: Version) -> catalog.Entry:
         partitions = version.folders if version.partition_column else ()

@@ -171,3 +171,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_table_whose_name_looks_like_a_secret_can_be_published_again(spark, lake):
+    for count in (1, 2):
+        table = lake.reopened().table("metadata", "hourly_tokens")
+        table.replace(spark.range(count))
+    assert spark.table(table.name.qualified).count() == 2
