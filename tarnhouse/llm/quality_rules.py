@@ -210,11 +210,23 @@ def _share(rule: str) -> Column:
 
 
 def _with_repeat_words(split: DataFrame) -> DataFrame:
-    """Add `n_repeat_words`. Sorting a text's windows puts the equal ones side by side."""
-    words, windows, starts = F.col("words"), F.col("windows"), F.col("starts")
+    """Add `n_repeat_words`. Sorting a text's windows puts the equal ones side by side.
 
-    def window(word: Column, at: Column) -> Column:
-        return record(gram=F.concat_ws(" ", word, words[at + 1], words[at + 2]), start=at)
+    All windows are sorted as plain numbers, a hash above the start. Only the few that share their
+    hash are spelled out and sorted again, which makes the count exact.
+    """
+    words, hashed, windows, starts = map(F.col, ("words", "hashed", "windows", "starts"))
+
+    def hash_and_start(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[at + 1], words[at + 2]).cast("long"), 32) + at
+
+    def shares_hash(entry: Column, at: Column) -> Column:
+        neighbours = (F.get(hashed, at + side) for side in (-1, 1))
+        return F.shiftright(entry, 32).isin(*(F.shiftright(other, 32) for other in neighbours))
+
+    def spelled_out(entry: Column) -> Column:
+        at = entry.bitwiseAND(0xFFFFFFFF).cast("int")
+        return record(gram=F.concat_ws(" ", words[at], words[at + 1], words[at + 2]), start=at)
 
     def is_repeated(entry: Column, at: Column) -> Column:
         return any_of(entry["gram"] == F.get(windows, at + side)["gram"] for side in (-1, 1))
@@ -225,10 +237,11 @@ def _with_repeat_words(split: DataFrame) -> DataFrame:
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     covered = F.reduce(F.transform(starts, words_added), F.lit(0), lambda a, b: a + b)
     return (
-        split.withColumn("windows", F.sort_array(F.transform(first_words, window)))
+        split.withColumn("hashed", F.sort_array(F.transform(first_words, hash_and_start)))
+        .withColumn("windows", F.sort_array(F.transform(F.filter(hashed, shares_hash), spelled_out)))
         .withColumn("starts", F.sort_array(F.filter(windows, is_repeated)["start"]))
         .withColumn("n_repeat_words", covered.cast("long"))
-        .drop("windows", "starts")
+        .drop("hashed", "windows", "starts")
     )
 
 
