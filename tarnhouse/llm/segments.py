@@ -60,6 +60,8 @@ def recall(
 
     `memory` starts empty. Frequent segments come early, so once full it just takes no more.
     """
+    # What cutting the texts took is free again, but Arrow's pool would keep it.
+    pa.default_memory_pool().release_unused()
     if not memory:
         memory.update(segments=segments[:0], values=compute([]))
     found = pc.index_in(memory["segments"], value_set=segments)

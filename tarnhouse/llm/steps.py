@@ -11,11 +11,16 @@ from tarnhouse.session import scoped_setting
 from tarnhouse.storage.shared import materialize, work_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write rows where they outlive any executor. Their shuffle files are then of no more use."""
-    with scoped_setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+    """Write rows where they outlive any executor. Their shuffle files are then of no more use.
+
+    Texts reach Python in small batches, since each is held several times outside the heap.
+    """
+    spark = rows.sparkSession
+    with scoped_setting(spark, _FREE_SHUFFLES, "true"), scoped_setting(spark, _BATCH_BYTES, "7m"):
         return materialize(rows)
 
 
