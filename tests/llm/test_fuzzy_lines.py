@@ -56,6 +56,15 @@ def test_lines_are_removed_as_by_comparing_all_pairs(spark):
     assert_same_rows(result, expected_rows(rows))
 
 
+def test_copies_are_found_within_a_batch_and_across_tasks(spark, many_small_tasks):
+    def text(n):
+        return "\n".join(prose(seed, 20) for seed in (n, "everywhere", ("pair", n % 30), n, -n - 1))
+
+    rows = [(n, text(n)) for n in range(60)]
+    result = fuzzy_lines.dedup_lines(documents_of(spark, rows).repartition(5))
+    assert_same_rows(result, expected_rows(rows))
+
+
 def test_no_line_of_the_sample_is_left_twice(spark, sample_dir):
     result = fuzzy_lines.document_line_dedup(spark, sample_dir).toPandas()
     lines = [line for text in result.text for line in text.split("\n") if words_of(line)]

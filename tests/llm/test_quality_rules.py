@@ -85,3 +85,10 @@ def test_allowed_failures_follow_the_exact_binomial_tail(spark):
 def test_no_rows_give_no_rows(spark):
     verdicts = quality_rules.judge_quality(documents_of(spark, []), labels_of(spark, []))
     assert verdicts.collect() == []
+
+
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among this many different windows, about ten pairs have the same 32-bit hash.
+    text = " ".join(f"w{n}" for n in range(300_000))
+    measures = quality_rules.measure_texts(documents_of(spark, [(1, f"{text} w7 w8 w9")]), "lang")
+    assert measures.first().n_repeat_words == 6
