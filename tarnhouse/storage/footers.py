@@ -59,4 +59,4 @@ def learn_drift(files: DataFrame, expected: Mapping[str, str], memory: Folder) -
             yield batch.append_column("drift", drift)
 
     spread = files.select(*_FILE).repartition(files.sparkSession.sparkContext.defaultParallelism)
-    spread.mapInArrow(describe, _SCHEMA).write.parquet(f"{memory.path}/survey=s{unique_name()}")
+    spread.mapInArrow(describe, _SCHEMA).write.parquet(f"{memory.path}/visit=v{unique_name()}")
