@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import record
 from tarnhouse.llm.corpus import keyed_texts, load, one_row_each
-from tarnhouse.llm.steps import lookup, store
+from tarnhouse.llm.hot_keys import join_salted
+from tarnhouse.llm.steps import store
 
 # The runs of white space that aren't a single space already.
 _LOOSE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -55,7 +56,7 @@ def exact_duplicates(documents: DataFrame, fan_in: int = 16, run_length: int = 1
         runs = _merge_round(runs, stride)
     # For a plain `inline`, Spark would evaluate each merge again only to see that it isn't empty.
     groups = runs.select(F.inline_outer("run"))
-    return digests.join(lookup(groups), "digest").select(
+    return join_salted(digests, groups, "digest", salt="row").select(
         F.col("document.doc_id").alias("doc_id"),
         F.col("keeper.doc_id").alias("keep_id"),
         F.col("copies").alias("group_size"),

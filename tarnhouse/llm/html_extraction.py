@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tarnhouse.llm.arrays import text_chunks
 from tarnhouse.llm.corpus import load, whole_text
+from tarnhouse.llm.hot_keys import join_salted
 from tarnhouse.llm.html_outline import outline
 from tarnhouse.llm.page_slots import Template, article_text
 from tarnhouse.llm.steps import store, store_outcome
-from tarnhouse.operators.joins import join_null_safe
 
 _TOKEN = pa.struct(
     {"token": pa.int64(), "parent": pa.int64(), "chars": pa.int32(), "times": pa.int32()}
@@ -67,8 +67,9 @@ def extract_articles(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    schema = "page_id bigint, url string, text string, n_chars bigint"
-    return pages.join(templates, "host", "left").mapInArrow(extract, schema)
+    page = F.struct("page_id", "url")
+    templated = join_salted(pages, templates, "host", salt=page, how="left", may_broadcast=True)
+    return templated.mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint")
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +150,9 @@ def _outlines(pages: DataFrame) -> DataFrame:
 def _ordered_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """The classes whose tokens come in one order on all their pages."""
     order = F.xxhash64(F.sort_array(F.collect_list(F.struct("place", "token")))["token"])
+    places, classes = occurrences.select("page", "place", "token"), frequent.select("token", "class")
     return (
-        occurrences.select("page", "place", "token")
-        .join(frequent.select("token", "class"), "token")
+        join_salted(places, classes, "token", salt="page", may_broadcast=True)
         .groupBy("page", "class")
         .agg(order.alias("order"))
         .groupBy("class")

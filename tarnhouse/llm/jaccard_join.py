@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from tarnhouse.llm import arrays
 from tarnhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, load, one_row_each
+from tarnhouse.llm.hot_keys import join_salted
 from tarnhouse.llm.linking import Block, Matcher, link_components
 from tarnhouse.llm.prefix_tree import Node, OrderedSet, similar_members
 from tarnhouse.llm.steps import lookup, store, store_outcome
-from tarnhouse.operators.joins import join_null_safe
 
 _HASH_BITS = 56
 _BLOCK_TOKENS = 2_000_000
@@ -238,18 +238,17 @@ def _trie_matcher(share: Fraction) -> Matcher:
 
 
 def _by_document(profiles: DataFrame, components: DataFrame) -> DataFrame:
-    """Carry the components of the distinct sets over to all rows."""
+    """Carry the components of the distinct sets over to all rows, however many are in one."""
     by_digest = components.join(profiles, "item").select("digest", "component")
     # A set that took no part in the join is a group with its copies, unless it is empty.
     alone = F.when(F.col("size") == 0, F.col("item"))
     group = F.struct(F.coalesce("component", alone), F.when(F.isnull("component"), F.col("digest")))
-    rows = profiles.join(lookup(by_digest), "digest", "left").select(
-        "document", "size", "item", group.alias("group")
-    )
+    rows = join_salted(profiles.drop("head"), by_digest, "digest", salt="item", how="left")
+    rows = store(rows.select("document", "size", "item", group.alias("group")))
     groups = rows.groupBy("group").agg(
         F.min(F.struct("document", "item")).alias("first"), F.count("*").alias("component_size")
     )
-    return join_null_safe(rows, groups, ["group"]).select(
+    return join_salted(rows, groups, "group", salt="item").select(
         F.col("document.doc_id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.col("first.document.doc_id").alias("component_id"),
