@@ -201,7 +201,7 @@ def _ordered_sets(sets: DataFrame, share: Fraction, block_sets: int) -> DataFram
         return (shared - _at_least(overlap, size) + 1).cast("int")
 
     return (
-        postings.join(lookup(rarity), "token")
+        join_salted(postings, rarity, "token", salt="item")
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(ranked)).alias("tokens"))
         .join(sets.select("item", "size"), "item")

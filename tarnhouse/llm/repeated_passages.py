@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.llm import arrays
 from tarnhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, load
+from tarnhouse.llm.hot_keys import join_salted
 from tarnhouse.llm.sparse_suffixes import (
     FIRST,
     LATER,
@@ -29,7 +30,6 @@ from tarnhouse.llm.sparse_suffixes import (
     word_matrix,
 )
 from tarnhouse.llm.steps import lookup, store, store_outcome
-from tarnhouse.operators.joins import join_null_safe
 
 
 def dedup_passages(
@@ -88,7 +88,7 @@ def _shared_anchors(anchors: DataFrame, part_size: int) -> DataFrame:
     holders = postings.groupBy("key").count().where("count > 1")
     shared = holders.select("key", F.ceil(F.col("count") / part_size).alias("parts"))
     return (
-        postings.join(lookup(store(shared)), "key")
+        join_salted(postings, store(shared), "key", salt="document")
         .groupBy("document")
         .agg(F.collect_set(F.struct("key", "parts")).alias("anchors"))
     )
@@ -201,7 +201,7 @@ def _matches_by_document(matches: DataFrame) -> DataFrame:
     holders = unsettled.groupBy("window").agg(
         F.min("document").alias("first"), F.max("document").alias("last")
     )
-    settled = join_null_safe(unsettled, lookup(holders.where("first != last")), ["window"])
+    settled = join_salted(unsettled, holders.where("first != last"), "window", salt="document")
     settled = settled.withColumn("is_later", F.col("document") != F.col("first"))
     return (
         matches.where("window is null")
