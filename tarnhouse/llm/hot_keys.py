@@ -30,24 +30,23 @@ def join_salted(
     knows its size and spares `rows` the shuffle if it is small.
     """
     bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
-    hot = F.broadcast(_hot_buckets(rows.select(bucket.alias("_bucket"))))
-    lanes = F.coalesce("_lanes", F.lit(1))
-
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        marked = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
-        return marked.select(*side.columns, lane.alias("_lane"))
-
-    dealt = with_lane(rows, F.pmod(F.xxhash64(salt), lanes))
-    repeated = with_lane(table, F.explode_outer(F.sequence(F.lit(0), lanes - 1)))
+    lanes = _lanes(rows, bucket)
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(salt), lanes))
+    repeated = table.withColumn("_lane", F.explode_outer(F.sequence(F.lit(0), lanes - 1)))
     repeated = store(repeated) if may_broadcast else lookup(repeated)
     return dealt.join(repeated, [key, "_lane"], how).drop("_lane")
 
 
-def _hot_buckets(buckets: DataFrame) -> DataFrame:
-    """Each `_bucket` above a task's fair share, and its `_lanes`. There are fewer than tasks."""
-    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    histogram = store(buckets.groupBy("_bucket").count())
+def _lanes(rows: DataFrame, bucket: Column) -> Column:
+    """A bucket's number of lanes. Only those above a task's share are collected: fewer than tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    histogram = store(rows.groupBy(bucket.alias("bucket")).count())
     fair_share = (histogram.agg(F.sum("count")).first()[0] or 0) // tasks + 1
-    # A lane is half a share, since it lands on a task that has its own share already.
-    lanes = F.ceil(2 * F.col("count") / fair_share)
-    return histogram.where(F.col("count") > fair_share).select("_bucket", lanes.alias("_lanes"))
+    # A lane is at most half a share, since it lands on a task that has its own share already.
+    # Powers of two keep the lookup to a few set tests.
+    doublings = F.ceil(F.log2(2 * F.col("count") / fair_share))
+    hot = histogram.where(F.col("count") > fair_share).groupBy(doublings).agg(F.collect_set("bucket"))
+    lanes = F.lit(1).cast("long")
+    for power, buckets in hot.collect():
+        lanes = F.when(bucket.isin(buckets), 1 << power).otherwise(lanes)
+    return lanes
