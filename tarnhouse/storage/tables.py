@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tarnhouse.functions.keys import or_empty
+from tarnhouse.operators.screens import Screen, screen_conflicts
 from tarnhouse.session import small_frame
 from tarnhouse.storage import catalog
 from tarnhouse.storage.catalog import TableName
@@ -30,6 +31,8 @@ from tarnhouse.storage.layout import balanced, partition_folder, scan_partitione
 # keeps the rows written in all within a small multiple of the rows changed.
 _FOLD_SHARE = 0.5
 _MAX_PENDING_FOLDERS = 16
+# So few pending changes are sent to the stored rows whole, which then stay where they are.
+_FEW_CHANGES = 2000
 
 
 class TableNotPublishedError(LookupError):
@@ -76,6 +79,8 @@ class Table:
         self._journal = Journal(layer_folder / f"{name.table}/journal")
         self._attached_no = 0
         self._attaching = threading.Lock()
+        self._last_screen: tuple[tuple, Screen] | None = None
+        self._screening = threading.Lock()
 
     def current(self) -> Version | None:
         entry = self._journal.latest()
@@ -105,8 +110,12 @@ class Table:
         if not version.pending:
             return rows
         statement = with_changes_sql("{stored}", "{changes}", rows.columns, version.key)
-        changes = self._scan(version.pending, f"{version.struct.toDDL()}, {CHANGE_COLUMNS}")
-        return self.spark.sql(statement, stored=rows, changes=changes)
+        changes, conflicts = self._pending_rows(version), self._conflicts(version)
+        if conflicts is None:
+            return self.spark.sql(statement, stored=rows, changes=changes)
+        (stored, untouched), (changes, lone) = conflicts.split(rows), conflicts.split(changes)
+        added = lone.where("not _leaves").select(rows.columns)
+        return untouched.union(added).union(self.spark.sql(statement, stored=stored, changes=changes))
 
     def read_changes(self, upserts: Sequence[Version]) -> DataFrame:
         """The rows that entered or left the table in some upserts."""
@@ -219,6 +228,21 @@ class Table:
             return self._data_path
         return f"{self._data_path}/{next(iter(version.folders))}"
 
+    def _pending_rows(self, version: Version) -> DataFrame:
+        return self._scan(version.pending, f"{version.struct.toDDL()}, {CHANGE_COLUMNS}")
+
+    def _conflicts(self, version: Version) -> Screen | None:
+        """Catches the keys with several stored or pending rows; None if the changes are few."""
+        if sum(version.pending.values()) <= _FEW_CHANGES:
+            return None
+        layout = version.folders, version.pending, version.key
+        with self._screening:
+            if self._last_screen is None or self._last_screen[0] != layout:
+                stored = self.read_version(replace(version, pending={}))
+                screen = screen_conflicts(stored, self._pending_rows(version), version.key)
+                self._last_screen = layout, screen
+            return self._last_screen[1]
+
     def _scan(
         self, folders: Collection[str], schema: StructType | str, file_format: str = "parquet"
     ) -> DataFrame:
