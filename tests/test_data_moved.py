@@ -12,6 +12,8 @@ from tarnhouse.contract import RAW_COLUMNS, RAW_TYPES
 from tarnhouse.models.silver import SOURCE_EVENTS
 from tarnhouse.operators.screens import screen_repeats
 from tarnhouse.session import scoped_setting
+from tarnhouse.streaming.layers import keep_current
+from tarnhouse.streaming.runner import arriving_files
 from tests.compare import assert_same_rows
 from tests.records import frame, on_day
 
@@ -83,3 +85,21 @@ def test_reading_pending_changes_leaves_untouched_rows_unshuffled(spark, lake, m
     assert [count for _, count in sorted(days)] == [ROWS - 150, 2800, 100]
     assert moved["shuffled_bytes"] < ROWS * HASH_BYTES / 2
     assert_same_rows(table.read(), spark.table(table.name.qualified))
+
+
+def test_many_new_keys_are_written_once_and_many_replaced_ones_are_folded_in(lake, metered):
+    table = SOURCE_EVENTS.table(lake)
+    table.replace(records())
+    with metered() as moved:
+        assert table.upsert(records(ROWS), ["record_hash"]).row_count == 2 * ROWS
+    assert moved["written_rows"] == ROWS
+    assert moved["shuffled_bytes"] < ROWS * HASH_BYTES
+    folded = table.upsert(records(day=1), ["record_hash"])
+    assert (folded.row_count, folded.pending) == (2 * ROWS, {})
+
+
+def test_a_stream_writes_no_copy_of_its_batch_beside_the_layers(spark, lake, metered, tmp_path):
+    records().write.parquet(inbox := str(tmp_path / "inbox"))
+    with metered() as moved:
+        keep_current(lake, arriving_files(spark, inbox), gated=False).awaitTermination()
+    assert 3 * ROWS <= moved["written_rows"] < 3.1 * ROWS
