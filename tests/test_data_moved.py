@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.contract import RAW_COLUMNS, RAW_TYPES
-from tarnhouse.models.silver import SOURCE_EVENTS
+from tarnhouse.models.gold import ENVIRONMENT
+from tarnhouse.models.silver import DATASET_FRESHNESS, METRIC_OBSERVATIONS, SOURCE_EVENTS
 from tarnhouse.operators.screens import screen_repeats
 from tarnhouse.session import scoped_setting
 from tarnhouse.streaming.layers import keep_current
@@ -103,3 +104,21 @@ def test_a_stream_writes_no_copy_of_its_batch_beside_the_layers(spark, lake, met
     with metered() as moved:
         keep_current(lake, arriving_files(spark, inbox), gated=False).awaitTermination()
     assert 3 * ROWS <= moved["written_rows"] < 3.1 * ROWS
+
+
+def test_touched_groups_are_recomputed_without_shuffling_their_rows(lake, metered):
+    events, groups = SOURCE_EVENTS.table(lake), (DATASET_FRESHNESS, ENVIRONMENT)
+    events.replace(records())
+    for model in (METRIC_OBSERVATIONS, *groups):
+        model.rebuild(lake)
+    events.upsert(records(0, 210, day=1), ["record_hash"], records(0, 210))
+    events.upsert(records(0, 5, day=2), ["record_hash"], records(0, 5, day=1))
+    METRIC_OBSERVATIONS.catch_up(lake)
+    events.upsert(records(ROWS, 3000), ["record_hash"])
+    METRIC_OBSERVATIONS.catch_up(lake)
+    with metered() as moved:
+        for model in groups:
+            model.catch_up(lake)
+    assert moved["shuffled_bytes"] < ROWS * HASH_BYTES / 4
+    for model in (METRIC_OBSERVATIONS, *groups):
+        assert_same_rows(model.read(lake), model.transform(model.upstream.read(lake)))
