@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tarnhouse.contract import RAW_COLUMNS, RAW_TYPES
 from tarnhouse.models.gold import ENVIRONMENT
 from tarnhouse.models.silver import DATASET_FRESHNESS, METRIC_OBSERVATIONS, SOURCE_EVENTS
+from tarnhouse.models.staging import stage
 from tarnhouse.operators.screens import screen_repeats
 from tarnhouse.session import scoped_setting
 from tarnhouse.streaming.layers import keep_current
@@ -122,3 +123,11 @@ def test_touched_groups_are_recomputed_without_shuffling_their_rows(lake, metere
     assert moved["shuffled_bytes"] < ROWS * HASH_BYTES / 4
     for model in (METRIC_OBSERVATIONS, *groups):
         assert_same_rows(model.read(lake), model.transform(model.upstream.read(lake)))
+
+
+def test_staging_shuffles_only_redelivered_records(lake, metered):
+    with metered() as moved:
+        SOURCE_EVENTS.rebuild(lake, stage(records().union(records(0, 500, day=1))))
+    assert moved["shuffled_bytes"] < ROWS * HASH_BYTES
+    current = records(0, 500, day=1).union(records(500, ROWS - 500))
+    assert_same_rows(SOURCE_EVENTS.read(lake), current)
