@@ -13,6 +13,7 @@ from tarnhouse.lakehouse import METADATA, Lakehouse
 from tarnhouse.models.gold import DAILY_MARTS, mart_name
 from tarnhouse.models.silver import METRIC_OBSERVATIONS, SOURCE_EVENTS, is_observation
 from tarnhouse.operators.joins import union_all
+from tarnhouse.operators.screens import screen_repeats
 from tarnhouse.plans.rebuild import gold_lakehouse
 from tarnhouse.session import in_parallel
 from tarnhouse.sources.inputs import load_raw
@@ -50,6 +51,13 @@ def row_accounts(lake: Lakehouse, raw: DataFrame, quarantined: DataFrame) -> Dat
     )
 
 
+def count_records(raw: DataFrame) -> int:
+    """The exact number of different hashes, with null as one. Only repeated ones are shuffled."""
+    hashes = raw.select("record_hash")
+    repeated, sole = screen_repeats(hashes, ["record_hash"]).split(hashes)
+    return sole.union(repeated.distinct()).count()
+
+
 def reconcile(lake: Lakehouse, raw: DataFrame, quarantined: DataFrame | None = None) -> DataFrame:
     """Store and return the accounts, raising `ReconciliationError` unless they add up.
 
@@ -61,7 +69,7 @@ def reconcile(lake: Lakehouse, raw: DataFrame, quarantined: DataFrame | None = N
         lake.spark,
         [
             lambda: lake.publish(METADATA, "layer_reconciliation", counted),
-            raw.select("record_hash").distinct().count,
+            lambda: count_records(raw),
         ],
     )
     unbalanced = F.expr(

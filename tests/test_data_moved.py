@@ -13,6 +13,8 @@ from tarnhouse.models.gold import ENVIRONMENT
 from tarnhouse.models.silver import DATASET_FRESHNESS, METRIC_OBSERVATIONS, SOURCE_EVENTS
 from tarnhouse.models.staging import stage
 from tarnhouse.operators.screens import screen_repeats
+from tarnhouse.plans.rebuild import rebuild_gold, rebuild_silver
+from tarnhouse.quality.reconciliation import reconcile
 from tarnhouse.session import scoped_setting
 from tarnhouse.streaming.layers import keep_current
 from tarnhouse.streaming.runner import arriving_files
@@ -131,3 +133,14 @@ def test_staging_shuffles_only_redelivered_records(lake, metered):
     assert moved["shuffled_bytes"] < ROWS * HASH_BYTES
     current = records(0, 500, day=1).union(records(500, ROWS - 500))
     assert_same_rows(SOURCE_EVENTS.read(lake), current)
+
+
+def test_reconciling_counts_records_without_shuffling_every_hash(lake, metered):
+    nameless = records(ROWS, 2).withColumn("record_hash", F.lit(None).cast("string"))
+    landed = records().union(records(0, 500)).union(nameless)
+    rebuild_silver(lake, stage(landed))
+    rebuild_gold(lake)
+    with metered() as moved:
+        accounts = reconcile(lake, landed)
+    assert_same_rows(accounts.select("silver_rows", "superseded_rows"), [(ROWS + 1, 501)])
+    assert moved["shuffled_bytes"] < ROWS * HASH_BYTES / 2
