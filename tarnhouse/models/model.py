@@ -80,6 +80,10 @@ class Model:
 
     def _changes(self, above: Table, missed: list[Version]) -> tuple[DataFrame, DataFrame]:
         """The rows that enter and leave this table with some upserts of the one above it."""
+        if [version.key for version in missed] == [list(self.key)]:
+            # An upsert by the same key holds all rows that its keys have now.
+            entered, left = above.read_upsert(missed[0])
+            return self.transform(entered), self.transform(left)
         touched = self.transform(above.read_changes(missed))
         # The groups downstream need a record's old values; of a group, the key says enough.
         touched = materialize(touched if self.key == self.upstream.key else touched.select(*self.key))

@@ -124,6 +124,11 @@ class Table:
         folders = [folder for version in upserts for folder in version.changes]
         return self._scan(folders, schema).select(*schema.names)
 
+    def read_upsert(self, upsert: Version) -> tuple[DataFrame, DataFrame]:
+        """The rows that entered the table in one upsert, and those that were named as leaving."""
+        rows, names = self._pending_rows(replace(upsert, pending=upsert.changes)), upsert.struct.names
+        return rows.where("not _leaves").select(*names), rows.where("_leaves").select(*names)
+
     def read_as_of(self, time: datetime) -> DataFrame:
         """The rows that were current at a UTC time."""
         earlier = [v for v in self.versions() if datetime.fromisoformat(v.written_at) <= time]
@@ -233,7 +238,8 @@ class Table:
         return f"{self._data_path}/{next(iter(version.folders))}"
 
     def _pending_rows(self, version: Version) -> DataFrame:
-        return self._scan(version.pending, f"{version.struct.toDDL()}, {CHANGE_COLUMNS}")
+        schema = StructType.fromDDL(f"{version.struct.toDDL()}, {CHANGE_COLUMNS}")
+        return self._scan(version.pending, schema)
 
     def _conflicts(self, version: Version) -> Screen | None:
         """Catches the keys with several stored or pending rows; None if the changes are few."""

@@ -144,3 +144,15 @@ def test_reconciling_counts_records_without_shuffling_every_hash(lake, metered):
         accounts = reconcile(lake, landed)
     assert_same_rows(accounts.select("silver_rows", "superseded_rows"), [(ROWS + 1, 501)])
     assert moved["shuffled_bytes"] < ROWS * HASH_BYTES / 2
+
+
+def test_observations_follow_an_upsert_from_its_changes_alone(lake, monkeypatch):
+    events = SOURCE_EVENTS.table(lake)
+    rebuild_silver(lake, records(0, 10))
+    withdrawn = records(0, 1).withColumn("metric_value", F.lit(None).cast("double"))
+    leaving = records(0, 1).union(records(8, 2))
+    events.upsert(withdrawn.union(records(8, 5, day=1)), ["record_hash"], leaving)
+    monkeypatch.setattr(events, "read_version", lambda *_: pytest.fail("All events were read"))
+    METRIC_OBSERVATIONS.catch_up(lake)
+    expected = METRIC_OBSERVATIONS.transform(records(1, 7).union(records(8, 5, day=1)))
+    assert_same_rows(METRIC_OBSERVATIONS.read(lake), expected)
