@@ -13,6 +13,7 @@ from tarnhouse.models.gold import ENVIRONMENT
 from tarnhouse.models.silver import DATASET_FRESHNESS, METRIC_OBSERVATIONS, SOURCE_EVENTS
 from tarnhouse.models.staging import stage
 from tarnhouse.operators.screens import screen_repeats
+from tarnhouse.plans.event_merge import merge_events
 from tarnhouse.plans.rebuild import rebuild_gold, rebuild_silver
 from tarnhouse.quality.reconciliation import reconcile
 from tarnhouse.session import scoped_setting
@@ -156,3 +157,15 @@ def test_observations_follow_an_upsert_from_its_changes_alone(lake, monkeypatch)
     METRIC_OBSERVATIONS.catch_up(lake)
     expected = METRIC_OBSERVATIONS.transform(records(1, 7).union(records(8, 5, day=1)))
     assert_same_rows(METRIC_OBSERVATIONS.read(lake), expected)
+
+
+def test_a_merge_shuffles_neither_the_table_nor_the_new_records(lake, metered):
+    merge_events(lake, records(), "1")
+    fresh, wins_tie = records(ROWS - 50, 3000, day=1), records(0, 10)
+    wins_tie = wins_tie.withColumn("raw_payload", F.lit("z"))
+    with metered() as moved:
+        batch = fresh.union(wins_tie).union(records(10, 10)).union(records(20, 10, day=-1))
+        merge_events(lake, batch, "2")
+    assert moved["shuffled_bytes"] < ROWS * HASH_BYTES / 2
+    assert moved["written_rows"] < 3500
+    assert_same_rows(SOURCE_EVENTS.read(lake), fresh.union(wins_tie).union(records(10, ROWS - 60)))
