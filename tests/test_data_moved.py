@@ -15,6 +15,7 @@ from tarnhouse.models.staging import stage
 from tarnhouse.operators.screens import screen_repeats
 from tarnhouse.plans.event_merge import merge_events
 from tarnhouse.plans.rebuild import rebuild_gold, rebuild_silver
+from tarnhouse.quality.payloads import replay_audit
 from tarnhouse.quality.reconciliation import reconcile
 from tarnhouse.session import scoped_setting
 from tarnhouse.streaming.layers import keep_current
@@ -169,3 +170,11 @@ def test_a_merge_shuffles_neither_the_table_nor_the_new_records(lake, metered):
     assert moved["shuffled_bytes"] < ROWS * HASH_BYTES / 2
     assert moved["written_rows"] < 3500
     assert_same_rows(SOURCE_EVENTS.read(lake), fresh.union(wins_tie).union(records(10, ROWS - 60)))
+
+
+def test_filtering_on_the_audits_verdict_extracts_each_value_once():
+    doubtful = replay_audit(records()).where("verdict != 'consistent'").select("source")
+    plan = doubtful._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_extract" in line]
+    # One type test for the time, and two for the value, which may be a number or text.
+    assert plan.count("schemaOfVariant") == 3
