@@ -16,6 +16,7 @@ from tarnhouse.operators.screens import screen_repeats
 from tarnhouse.plans.event_merge import merge_events
 from tarnhouse.plans.rebuild import rebuild_gold, rebuild_silver
 from tarnhouse.quality.payloads import replay_audit
+from tarnhouse.quality.quarantine import quarantine_table, set_aside_failures
 from tarnhouse.quality.reconciliation import reconcile
 from tarnhouse.session import scoped_setting
 from tarnhouse.streaming.layers import keep_current
@@ -178,3 +179,14 @@ def test_filtering_on_the_audits_verdict_extracts_each_value_once():
     assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_extract" in line]
     # One type test for the time, and two for the value, which may be a number or text.
     assert plan.count("schemaOfVariant") == 3
+
+
+def test_quarantining_shuffles_only_doubtful_records(lake, metered):
+    twins = records(0, 50).withColumn("record_hash", F.expr("'twin of ' || record_hash"))
+    lacking = records(ROWS, 50).withColumn("metric_value", F.lit(None).cast("double"))
+    with metered() as moved:
+        SOURCE_EVENTS.rebuild(lake, set_aside_failures(lake, records().union(twins).union(lacking)))
+    assert moved["shuffled_bytes"] < ROWS * HASH_BYTES
+    assert moved["written_rows"] < 1.1 * ROWS
+    assert_same_rows(SOURCE_EVENTS.read(lake), twins.union(records(50, ROWS - 50)))
+    assert_same_rows(quarantine_table(lake).read().drop("reason"), lacking.union(records(0, 50)))
