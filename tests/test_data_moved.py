@@ -190,3 +190,13 @@ def test_quarantining_shuffles_only_doubtful_records(lake, metered):
     assert moved["written_rows"] < 1.1 * ROWS
     assert_same_rows(SOURCE_EVENTS.read(lake), twins.union(records(50, ROWS - 50)))
     assert_same_rows(quarantine_table(lake).read().drop("reason"), lacking.union(records(0, 50)))
+
+
+def test_stored_files_use_zstandard_unless_the_session_chose_a_codec(spark, lake):
+    def codecs(rows) -> set[str]:
+        return {path.split(".")[-2] for path in rows.inputFiles()}
+
+    lake.raw.append(rows := records(0, 10))
+    assert codecs(lake.raw.read()) == codecs(lake.publish("silver", "events", rows)) == {"zstd"}
+    with scoped_setting(spark, "spark.sql.parquet.compression.codec", "snappy"):
+        assert codecs(lake.publish("silver", "events", rows)) == {"snappy"}
