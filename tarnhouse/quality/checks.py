@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from tarnhouse.lakehouse import Lakehouse
 from tarnhouse.models.model import Model
 from tarnhouse.models.selection import ALL_MODELS
 from tarnhouse.operators.joins import union_all
-from tarnhouse.session import small_frame
+from tarnhouse.operators.screens import screen_repeats
+from tarnhouse.session import in_parallel, small_frame
 
 # The metadata table that keeps the results of every run.
 RESULTS_TABLE = "quality_results"
@@ -74,6 +76,7 @@ def failure_counts(rows: DataFrame, model: Model, within: Sequence[str] = ()) ->
 
     With `within`, each group of those columns is checked alone, and clean groups may be absent.
     All not-null checks share one scan, whose filter lets Parquet skip row groups without nulls.
+    A uniqueness check compares in full only the values whose short digests repeat.
     """
 
     def count(offenders: DataFrame, check_name: str, failures: dict[str, str]) -> DataFrame:
@@ -87,10 +90,10 @@ def failure_counts(rows: DataFrame, model: Model, within: Sequence[str] = ()) ->
             "explode(by_column) as (column_name, failures)",
         )
 
-    parts = [
-        count(repeated_values(rows, name, within), "unique", {name: "count(*)"})
-        for name in model.unique
-    ]
+    parts = []
+    for name in model.unique:
+        suspects = screen_repeats(rows, [*within, name]).caught(rows)
+        parts.append(count(repeated_values(suspects, name, within), "unique", {name: "count(*)"}))
     if model.not_null:
         nulls = {name: f"count_if(`{name}` is null)" for name in model.not_null}
         parts.append(count(rows.where(any_null(model.not_null)), "not_null", nulls))
@@ -98,8 +101,9 @@ def failure_counts(rows: DataFrame, model: Model, within: Sequence[str] = ()) ->
 
 
 def check_models(lake: Lakehouse, models: Iterable[Model]) -> CheckReport:
-    """Run all checks of the published models in one Spark query. A failure stops no other check."""
-    counts = union_all(failure_counts(model.read(lake), model) for model in models)
+    """Run all checks of the published models side by side. A failure stops no other check."""
+    checks = [partial(failure_counts, model.read(lake), model) for model in models]
+    counts = union_all(in_parallel(lake.spark, checks))
     return CheckReport(tuple(CheckResult(**row.asDict()) for row in counts.collect()))
 
 

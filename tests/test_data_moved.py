@@ -15,6 +15,7 @@ from tarnhouse.models.staging import stage
 from tarnhouse.operators.screens import screen_repeats
 from tarnhouse.plans.event_merge import merge_events
 from tarnhouse.plans.rebuild import rebuild_gold, rebuild_silver
+from tarnhouse.quality.checks import check_models
 from tarnhouse.quality.payloads import replay_audit
 from tarnhouse.quality.quarantine import quarantine_table, set_aside_failures
 from tarnhouse.quality.reconciliation import reconcile
@@ -200,3 +201,11 @@ def test_stored_files_use_zstandard_unless_the_session_chose_a_codec(spark, lake
     assert codecs(lake.raw.read()) == codecs(lake.publish("silver", "events", rows)) == {"zstd"}
     with scoped_setting(spark, "spark.sql.parquet.compression.codec", "snappy"):
         assert codecs(lake.publish("silver", "events", rows)) == {"snappy"}
+
+
+def test_a_uniqueness_check_shuffles_only_suspected_values_in_full(lake, metered):
+    SOURCE_EVENTS.rebuild(lake, records().union(records(0, 7)).union(records(0, 3)))
+    with metered() as moved:
+        failed = check_models(lake, [SOURCE_EVENTS]).failed
+    assert [(result.check_name, result.failures) for result in failed] == [("unique", 7)]
+    assert moved["shuffled_bytes"] < ROWS * HASH_BYTES / 2
