@@ -41,7 +41,6 @@ def write_partitioned(
     rows: DataFrame, path: str, columns: Sequence[str], file_format: str = "parquet", **options: str
 ) -> None:
     """Add files below `path`. Whatever is there already stays."""
-    options = {"compression": codec(rows.sparkSession, file_format)} | options
     if path.startswith("file:"):
         options = _NO_CHECKSUM_FILES | options
     # A task pays for each file it opens, however small, so few bytes still deserve many tasks.

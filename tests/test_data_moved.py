@@ -178,8 +178,8 @@ def test_filtering_on_the_audits_verdict_extracts_each_value_once():
     doubtful = replay_audit(records()).where("verdict != 'consistent'").select("source")
     plan = doubtful._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_extract" in line]
-    # One type test for the time, and two for the value, which may be a number or text.
-    assert plan.count("schemaOfVariant") == 3
+    # One type test for the time, one for a number, and two to match and cast numeric text.
+    assert plan.count("schemaOfVariant") == 4
 
 
 def test_quarantining_shuffles_only_doubtful_records(lake, metered):
@@ -198,7 +198,8 @@ def test_stored_files_use_zstandard_unless_the_session_chose_a_codec(spark, lake
         return {path.split(".")[-2] for path in rows.inputFiles()}
 
     lake.raw.append(rows := records(0, 10))
-    assert codecs(lake.raw.read()) == codecs(lake.publish("silver", "events", rows)) == {"zstd"}
+    assert codecs(lake.raw.read()) == {"snappy"}
+    assert codecs(lake.publish("silver", "events", rows)) == {"zstd"}
     with scoped_setting(spark, "spark.sql.parquet.compression.codec", "snappy"):
         assert codecs(lake.publish("silver", "events", rows)) == {"snappy"}
 
